@@ -13,13 +13,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle, patient_documents, with_patient_id
+from chartfold.fhir.bundles import bundle_pages
+from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle, patient_documents, patient_resources, with_patient_id
 from chartfold.operators.cleaning import clean_datasets
-from chartfold.operators.persons import consolidate
+from chartfold.operators.persons import consolidate, flat_persons
 from chartfold.sources import layers
 from chartfold.sources.csv_drops import SOURCE_FILE, Drops, fingerprint, land
 from chartfold.sources.schemas import Datasets
-from chartfold.sources.tables import write_lines, write_parquet
+from chartfold.sources.tables import write_csv, write_json, write_lines, write_parquet
+
+EXPORT_FORMATS = ("json", "csv", "bundles")
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +95,18 @@ class Lake:
             built.append("gold")
         return built
 
+    def export(self, form: str, path: str) -> None:
+        """Write the persons of the Silver layer as nested JSON, as flat CSV or as Bundle lines."""
+        silver = self.silver()
+        if form == "json":
+            write_json(patient_resources(consolidate(silver), self.style).select("resource.*"), path)
+        elif form == "csv":
+            write_csv(flat_persons(silver), path)
+        elif form == "bundles":
+            write_lines(bundle_pages(patient_documents(consolidate(silver), self.style)), path)
+        else:
+            raise ValueError(f"the format must be one of {', '.join(EXPORT_FORMATS)}")
+
     def _silver_input(self) -> str | None:
         return layers.last_run(self.spark, self.bronze_folder)
 

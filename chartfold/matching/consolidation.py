@@ -50,25 +50,25 @@ def candidate_pairs(evidence: Evidence) -> DataFrame:
     """The pairs ``(a, b)`` of persons worth scoring.
 
     Persons meet if one of their names or their birth date is a typing error apart and the rest is
-    equal, if their names are swapped, or if they share a national number, a contact or an address
-    and also a given name or birth date. Those under one such exact key are each paired with the
-    least of them, which is all that clustering needs and stays linear for any number of holders.
+    equal. They also meet under exact keys: both names in either order with or without the birth
+    date, one name with the birth date, and each shared value with or without one of the three. Those
+    under one exact key are each paired with the least of them, which stays linear for any number of
+    holders; where a wide key is crowded, the narrower ones bring the right persons together.
     """
     keys = evidence.profiles.selectExpr("entity", "profile.birth", "profile.family", "get(profile.names, 0) AS given")
-    complete = keys.dropna()
-    identities = materialize(complete.groupBy(*MATCH_KEYS).agg(F.min("entity").alias("identity")), "identities")
+    identities = keys.dropna().groupBy(*MATCH_KEYS).agg(F.min("entity").alias("identity"))
     # One deletion on each side also covers two neighbouring characters changing places.
-    mistyped = one_key_apart(identities, MATCH_KEYS, edits=1)
+    mistyped = one_key_apart(materialize(identities, "identities"), MATCH_KEYS, edits=1)
 
-    same_names = complete.selectExpr("entity", "xxhash64(birth, least(family, given), greatest(family, given)) AS key")
-    same_value = (
-        evidence.values.where(F.col("trait").isin(*SHARED_TRAITS) & F.isnotnull("value"))
+    names = "if(family < given, family || ' ' || given, given || ' ' || family)"
+    by_traits = keys.selectExpr("entity", f"array({names}, {names} || birth, family || birth, given || birth) AS keys")
+    by_values = (
+        evidence.values.where(F.col("trait").isin(*SHARED_TRAITS))
         .join(keys, "entity")
-        .selectExpr("*", "explode(array(given, birth, if(trait = 'national_id', '', NULL))) AS companion")
-        .where("companion IS NOT NULL")
-        .selectExpr("entity", "xxhash64(trait, value, companion) AS key")
+        .selectExpr("entity", "array(value, value || family, value || given, value || birth) AS keys")
     )
-    keyed = materialize(same_names.union(same_value), "match-keys")
+    keyed = by_traits.union(by_values).select("entity", F.explode("keys").alias("key")).dropna()
+    keyed = materialize(keyed.withColumn("key", F.xxhash64("key")), "match-keys")
     stars = with_group_figures(keyed, ["key"], {"a": F.min("entity")}).selectExpr("a", "entity AS b").where("a < b")
     return materialize(mistyped.union(stars).distinct(), "candidates")
 

@@ -17,6 +17,8 @@ from chartfold.session import side_by_side
 from chartfold.sources.scratch import materialize
 
 RECORD_TRAITS = ("family", "given", "birth", "sex")
+# What clerks enter when the birth date is not known.
+PLACEHOLDER_BIRTH = "1900-01-01"
 
 
 class Evidence(NamedTuple):
@@ -46,11 +48,11 @@ def record_values(patients: DataFrame) -> DataFrame:
 
 def profile_of(record: Column) -> Column:
     """A ranked record in the form it is compared in; what is missing is null."""
-    names = F.when(record.prenoms != UNKNOWN_NAME, F.transform(F.split(record.prenoms, ","), fold))
+    names = F.when(record.prenoms != UNKNOWN_NAME, F.array_remove(F.transform(F.split(record.prenoms, ","), fold), ""))
     return F.struct(
         non_empty(fold(record.nom_naissance)).alias("family"),
         names.alias("names"),
-        record.date_naissance.alias("birth"),
+        F.nullif(record.date_naissance, F.lit(PLACEHOLDER_BIRTH)).alias("birth"),
         record.sexe.alias("sex"),
         record.date_deces.alias("death"),
     )

@@ -13,17 +13,27 @@ from pyspark.sql import functions as F
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import small_table
 
+
+def _one_slip_apart(one: str, other: str) -> str:
+    """SQL for whether two texts differ by at most one edit, or by two characters that changed places."""
+    same_letters = f"sort_array(split({one}, '')) = sort_array(split({other}, ''))"
+    return f"CASE levenshtein({one}, {other}, 2) WHEN 0 THEN true WHEN 1 THEN true WHEN 2 THEN {same_letters} END"
+
+
 _TERMS = {
+    "family_a": "profile_a.family",
+    "family_b": "profile_b.family",
     "given_a": "get(profile_a.names, 0)",
     "given_b": "get(profile_b.names, 0)",
-    "swapped": "profile_a.family = given_b AND profile_b.family = given_a",
-    "close_family": """array_contains(agreed, 'family') OR swapped
-                       OR levenshtein(profile_a.family, profile_b.family, 2) >= 0""",
-    "close_given": """array_contains(agreed, 'given') OR swapped OR levenshtein(given_a, given_b, 1) >= 0
-                      OR levenshtein(given_a, given_b, 2) = 2 AND sort_array(split(given_a, '')) = sort_array(split(given_b, ''))
-                      OR array_contains(profile_a.names, given_b) OR array_contains(profile_b.names, given_a)""",
-    "close_birth": """array_contains(agreed, 'birth') OR levenshtein(profile_a.birth, profile_b.birth, 1) >= 0
-                      OR sort_array(split(profile_a.birth, '')) = sort_array(split(profile_b.birth, ''))""",
+    "birth_a": "profile_a.birth",
+    "birth_b": "profile_b.birth",
+    "swapped": "family_a = given_b AND family_b = given_a",
+    "close_family": """array_contains(agreed, 'family') OR swapped OR levenshtein(family_a, family_b, 2) >= 0
+                       OR contains(family_a, family_b) OR contains(family_b, family_a)""",
+    "close_given": f"""array_contains(agreed, 'given') OR swapped OR {_one_slip_apart("given_a", "given_b")}
+                       OR contains(given_a, given_b) OR contains(given_b, given_a)
+                       OR array_contains(profile_a.names, given_b) OR array_contains(profile_b.names, given_a)""",
+    "close_birth": f"array_contains(agreed, 'birth') OR {_one_slip_apart('birth_a', 'birth_b')}",
 }
 
 _AGREEMENTS = (
@@ -34,10 +44,12 @@ _AGREEMENTS = (
     "close_birth",
     "close_family AND close_given AND close_birth",
     "close_given AND close_birth",
+    "close_family AND (close_given OR given_a IS NULL OR given_b IS NULL) AND close_birth",
+    "close_family AND close_given AND (close_birth OR birth_a IS NULL OR birth_b IS NULL)",
+    "close_given AND arrays_overlap(agreed, array('national_id', 'contact', 'address'))",
     "levenshtein(given_a, given_b, 2) >= 0",
-    "startswith(given_a, given_b) OR startswith(given_b, given_a)",
     "size(array_intersect(profile_a.names, profile_b.names)) > 1",
-    "levenshtein(profile_a.birth, profile_b.birth, 2) >= 0",
+    "levenshtein(birth_a, birth_b, 2) >= 0",
     "profile_a.death = profile_b.death",
 )
 _DISAGREEMENTS = (
@@ -49,9 +61,9 @@ _DISAGREEMENTS = (
 )
 _CIRCUMSTANCES = (
     "swapped",
-    "profile_a.family IS NULL OR profile_b.family IS NULL",
+    "family_a IS NULL OR family_b IS NULL",
     "given_a IS NULL OR given_b IS NULL",
-    "profile_a.birth IS NULL OR profile_b.birth IS NULL",
+    "birth_a IS NULL OR birth_b IS NULL",
 )
 _FEATURES = (*_AGREEMENTS, *_DISAGREEMENTS, *_CIRCUMSTANCES)
 

@@ -67,7 +67,7 @@ def gold_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_partitioned_store(
-    spark: SparkSession, folder: str, output: str | None = None, partitions: int | None = None
+    spark: SparkSession, folder: str, output: str | None = None, partitions: int = 0
 ) -> DataFrame:
     """Store Silver records, addresses and answers by person; returns each person's row counts and partition."""
     return PersonStore.write(Tables(spark, folder).silver, output_path(spark, output, "by_person"), partitions).census()

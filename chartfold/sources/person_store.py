@@ -42,8 +42,8 @@ class PersonStore:
         }
 
     @classmethod
-    def write(cls, silver: Datasets, path: str, partitions: int | None = None) -> "PersonStore":
-        """Overwrite the store. By default the number of partitions follows the size of the crosswalk."""
+    def write(cls, silver: Datasets, path: str, partitions: int = 0) -> "PersonStore":
+        """Overwrite the store. Unless given, the number of partitions follows the size of the crosswalk."""
         spark = silver.patients.sparkSession
         links = materialize(person_links(silver.crosswalk), "links")
         partitions = partitions or max(MIN_PARTITIONS, links.count() // NUMBERS_PER_PARTITION)
