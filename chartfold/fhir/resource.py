@@ -107,8 +107,12 @@ def patient_documents(persons: DataFrame, style: DocumentStyle = DEFAULT_STYLE)
 
 
 def with_patient_id(lines: DataFrame) -> DataFrame:
-    """Give stored ``json`` lines their ``patient_id`` back."""
-    return lines.selectExpr("bigint(get_json_object(json, '$.id')) AS patient_id", "json")
+    """Give stored ``json`` lines of ``patient_documents`` their ``patient_id`` back.
+
+    The id is a document's second member, so the rest of the line need not be parsed.
+    """
+    opening = F.substring_index("json", ",", 2)
+    return lines.select(F.regexp_extract(opening, '"id":"(.+)"', 1).cast("bigint").alias("patient_id"), "json")
 
 
 def persons_from_resources(resources: DataFrame, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:

@@ -16,11 +16,7 @@ DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy", "yyyy/MM/dd")
 # Stands for the end of a period that has not ended.
 END_OF_TIME = "9999-12-31"
 
-_FIELD_PATTERNS = {
-    "yyyy": "(?<year>(?!0000)[0-9]{4})",
-    "MM": "(?<month>0[1-9]|1[0-2])",
-    "dd": "(?<day>0[1-9]|[12][0-9]|3[01])",
-}
+_FIELD_PATTERNS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[01][0-9]", "dd": "[0-3][0-9]"}
 
 
 def _shape(date_format: str) -> str:
@@ -31,10 +27,9 @@ def _shape(date_format: str) -> str:
 
 
 def _in_iso_order(text: Column, date_format: str) -> Column:
-    shape = _shape(date_format)
     if date_format == ISO_FORMAT:
-        return F.when(text.rlike(shape), text)
-    return F.when(text.rlike(shape), F.regexp_replace(text, shape, "${year}-${month}-${day}"))
+        return text
+    return F.concat_ws("-", *[text.substr(date_format.index(field) + 1, len(field)) for field in _FIELD_PATTERNS])
 
 
 def normalize_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -43,7 +38,7 @@ def normalize_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Colum
     The form is recognised by its shape and only then checked against the calendar. Trying a parser
     per form instead would cost a JVM exception for every miss.
     """
-    rearranged = F.coalesce(*[_in_iso_order(text, date_format) for date_format in formats])
+    rearranged = F.coalesce(*[F.when(text.rlike(_shape(form)), _in_iso_order(text, form)) for form in formats])
     return rearranged.try_cast("date").cast("string")
 
 

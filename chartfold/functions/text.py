@@ -21,7 +21,9 @@ STREET_ABBREVIATIONS = {
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn each run of ASCII white space into one space and drop the outer ones."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    # Most texts need no rewriting, and finding that out costs a third of doing it.
+    untidy = text.contains("  ") | text.rlike(r"[\t-\r]")
+    return F.trim(F.when(untidy, F.regexp_replace(text, r"\s+", " ")).otherwise(text))
 
 
 def canonical_text(text: Column, collapse: bool = True) -> Column:
@@ -44,23 +46,24 @@ def is_filled(text: Column) -> Column:
     return F.coalesce(F.trim(text) != "", F.lit(False))
 
 
+def _plain_capitals(text: Column) -> Column:
+    return F.replace(F.translate(F.upper(text), ACCENTED_LETTERS, PLAIN_LETTERS), F.lit("Œ"), F.lit("OE"))
+
+
 def fold(text: Column) -> Column:
     """Keep only unaccented capitals and digits, so that spellings of a name compare equal.
 
     Null folds to empty text.
     """
-    plain = F.translate(F.upper(text), ACCENTED_LETTERS, PLAIN_LETTERS)
-    spelled = F.replace(plain, F.lit("Œ"), F.lit("OE"))
-    return F.coalesce(F.regexp_replace(spelled, "[^A-Z0-9]+", ""), F.lit(""))
+    return F.coalesce(F.regexp_replace(_plain_capitals(text), "[^A-Z0-9]+", ""), F.lit(""))
 
 
 def street_key(line: Column) -> Column:
     """Fold a street line word by word and spell out its abbreviations."""
-    spelled_out = F.create_map(*[F.lit(word) for pair in STREET_ABBREVIATIONS.items() for word in pair])
-    words = F.array_remove(F.transform(F.split(line, "[ \N{NO-BREAK SPACE}]"), fold), "")
-    return F.array_join(
-        F.transform(words, lambda word: F.coalesce(F.try_element_at(spelled_out, word), word)), " "
-    )
+    spaced = F.replace(_plain_capitals(line), F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
+    words = F.array_remove(F.split(F.regexp_replace(spaced, "[^A-Z0-9 ]+", ""), " "), "")
+    spelled_out = F.map_from_arrays(F.lit(list(STREET_ABBREVIATIONS)), F.lit(list(STREET_ABBREVIATIONS.values())))
+    return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(spelled_out, word), word)), " ")
 
 
 def labels_where(conditions: dict[str, Column]) -> Column:

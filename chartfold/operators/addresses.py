@@ -4,16 +4,14 @@ An *entry* is a place with its FHIR use. Equal entries merge whatever their date
 rank of their address types; entries of one rank are ordered by their own values, nulls first.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.codes import PREFERRED_ADDRESS_TYPES, address_use, rank_codes
 from chartfold.functions.text import canonical_text, fold, street_key
-from chartfold.operators.crosswalk import attach_person, attach_person_to_rows
+from chartfold.operators.crosswalk import attach_person, attach_person_to_rows, transform_by_person
 from chartfold.operators.ordering import sequence_across_tasks, sequence_in_task
-from chartfold.operators.skew import find_hot_keys, with_group_figures
+from chartfold.operators.skew import with_group_figures
 from chartfold.sources.scratch import materialize
 
 # The columns of an entry, with the names they take inside a FHIR address.
@@ -41,18 +39,27 @@ def with_entry_columns(addresses: DataFrame) -> DataFrame:
     )
 
 
+def _entry_rows(addresses: DataFrame) -> DataFrame:
+    return with_entry_columns(addresses).select("ipp", "rank", *ENTRY_FIELDS)
+
+
+def _merge_entries(attached: DataFrame) -> DataFrame:
+    return attached.groupBy("patient_id", *ENTRY_FIELDS).agg(F.min("rank").alias("rank"))
+
+
 def distinct_entries(addresses: DataFrame, links: DataFrame) -> DataFrame:
     """One row per person and entry, with its best ``rank``."""
-    rows = with_entry_columns(addresses).select("ipp", "rank", *ENTRY_FIELDS)
-    return attach_person_to_rows(rows, links).groupBy("patient_id", *ENTRY_FIELDS).agg(F.min("rank").alias("rank"))
+    return _merge_entries(attach_person_to_rows(_entry_rows(addresses), links))
 
 
 def numbered_entries(addresses: DataFrame, links: DataFrame) -> DataFrame:
     """One row per person and entry, with its ``entry_no`` in the person's list."""
-    entries = materialize(distinct_entries(addresses, links), "entries")
-    order = {"keys": ["patient_id"], "order": ["rank", *ENTRY_FIELDS]}
-    numbered = find_hot_keys(entries, ["patient_id"]).split(
-        entries, usual=partial(sequence_in_task, **order), hot=partial(sequence_across_tasks, **order)
+    person, order = ["patient_id"], ["rank", *ENTRY_FIELDS]
+    numbered = transform_by_person(
+        _entry_rows(addresses),
+        links,
+        usual=lambda rows: sequence_in_task(_merge_entries(rows), person, order),
+        hot=lambda rows: sequence_across_tasks(_merge_entries(rows), person, order),
     )
     return numbered.select("patient_id", F.col("position").cast("int").alias("entry_no"), *ENTRY_FIELDS)
 
@@ -70,15 +77,28 @@ def first_entries(addresses: DataFrame, links: DataFrame, use: str) -> DataFrame
     return per_person.select("patient_id", *[f"entry.{name}" for name in ENTRY_FIELDS])
 
 
-def sightings_per_number(addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """Per person and number: ``sightings``, the distinct pairs of entry and rank.
+def address_sightings(addresses: DataFrame) -> DataFrame:
+    """Each Silver address row as ``ipp``, its ``entry`` in FHIR's terms and the ``rank`` it was seen with.
 
-    Dates stay out of the set, so a catch-all number that repeats a few places endlessly shrinks to
-    those places inside each task, before any shuffle.
+    Dates are left out, so a catch-all number that repeats a few places endlessly shrinks to those
+    places as soon as its sightings are gathered into a set.
     """
     entry = F.struct(*[F.col(column).alias(member) for column, member in ENTRY_FIELDS.items()])
-    sightings = F.collect_set(F.struct(entry.alias("entry"), "rank")).alias("sightings")
-    return attach_person(with_entry_columns(addresses).groupBy("ipp").agg(sightings), links)
+    return with_entry_columns(addresses).select("ipp", entry.alias("entry"), "rank")
+
+
+def sightings_per_number(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """Per person and number: ``sightings``, the distinct pairs of entry and rank."""
+    sightings = F.collect_set(F.struct("entry", "rank")).alias("sightings")
+    return attach_person(address_sightings(addresses).groupBy("ipp").agg(sightings), links)
+
+
+def best_sightings(sorted_sightings: Column) -> Column:
+    """Every entry of a sorted list of sightings once, with its best rank."""
+    # Equal entries are neighbours. array_distinct would compare every pair of structs.
+    return F.filter(
+        sorted_sightings, lambda item, index: ~item.entry.eqNullSafe(F.get(sorted_sightings, index - 1).entry)
+    )
 
 
 def merge_sightings(partial_sets: DataFrame) -> DataFrame:
@@ -88,9 +108,7 @@ def merge_sightings(partial_sets: DataFrame) -> DataFrame:
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set("sighting")).alias("sorted"))
     )
-    # Equal entries are neighbours now. array_distinct would compare every pair of structs.
-    first_of_each = F.filter("sorted", lambda item, index: ~item.entry.eqNullSafe(F.get("sorted", index - 1).entry))
-    return united.select("patient_id", first_of_each.alias("sightings"))
+    return united.select("patient_id", best_sightings(F.col("sorted")).alias("sightings"))
 
 
 def address_list(sightings: Column) -> Column:
@@ -98,17 +116,9 @@ def address_list(sightings: Column) -> Column:
     return F.sort_array(F.transform(sightings, lambda item: F.struct(item.rank, item.entry))).entry
 
 
-def address_lists(addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """Per person with any address: the ordered list ``address``."""
-    merged = merge_sightings(sightings_per_number(addresses, links))
-    return merged.select("patient_id", address_list(F.col("sightings")).alias("address"))
-
-
 def near_duplicates(entries: DataFrame) -> DataFrame:
     """The numbered entries that repeat an earlier one's street and city in another spelling."""
-    keyed = entries.select(
-        "patient_id", "entry_no", street_key(F.col("line")).alias("street_key"), fold(F.col("city")).alias("city_key")
-    )
-    matched = with_group_figures(keyed, ["patient_id", "street_key", "city_key"], {"same_as": F.min("entry_no")})
-    repeats = matched.where("entry_no > same_as AND street_key != ''")
-    return repeats.select("patient_id", "entry_no", "same_as", "street_key")
+    keys = {"street_key": street_key(F.col("line")), "city_key": fold(F.col("city"))}
+    keyed = materialize(entries.withColumns(keys).select("patient_id", "entry_no", *keys), "street-keys")
+    matched = with_group_figures(keyed.where("street_key != ''"), ["patient_id", *keys], {"same_as": F.min("entry_no")})
+    return matched.where("entry_no > same_as").select("patient_id", "entry_no", "same_as", "street_key")

@@ -4,6 +4,8 @@ Every function is one projection: no row is dropped, no bad value stops a job, a
 not know pass through. They apply to streams as they do to tables.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,10 @@ CLEANING_RULES = {
 }
 
 
-def _apply_rules(rows: DataFrame, source: Source) -> DataFrame:
-    return rows.withColumns({name: rule(F.col(name)) for name, rule in CLEANING_RULES[source].items()})
+@cache
+def cleaned_columns(source: Source) -> dict[str, Column]:
+    """The Silver expression of each column that has a rule. Built once, as streams ask at every batch."""
+    return {name: rule(F.col(name)) for name, rule in CLEANING_RULES[source].items()}
 
 
 def with_numbers(rows: DataFrame, *columns: str) -> DataFrame:
@@ -58,22 +62,23 @@ def with_numbers(rows: DataFrame, *columns: str) -> DataFrame:
 
 def clean_patients(rows: DataFrame) -> DataFrame:
     """Typed number, canonical family names, list of given names, sex code and ISO dates."""
-    return _apply_rules(rows, PATIENTS)
+    return rows.withColumns(cleaned_columns(PATIENTS))
 
 
 def clean_addresses(rows: DataFrame) -> DataFrame:
     """Typed number, canonical city and country, ISO dates. Line, postal code and type stay as given."""
-    return _apply_rules(rows, ADDRESSES)
+    return rows.withColumns(cleaned_columns(ADDRESSES))
 
 
 def clean_crosswalk(rows: DataFrame) -> DataFrame:
     """Typed numbers, status code, ISO date, and ``is_deprecated``, which is never null."""
-    return _apply_rules(rows, CROSSWALK).withColumn("is_deprecated", F.col("statut").eqNullSafe("DEPRECIE"))
+    cleaned = rows.withColumns(cleaned_columns(CROSSWALK))
+    return cleaned.withColumn("is_deprecated", F.col("statut").eqNullSafe("DEPRECIE"))
 
 
 def clean_answers(rows: DataFrame) -> DataFrame:
     """Typed number, O/N code and ISO date of the answers on opting out of research."""
-    return _apply_rules(rows, ANSWERS)
+    return rows.withColumns(cleaned_columns(ANSWERS))
 
 
 def clean_messages(feed: DataFrame) -> DataFrame:

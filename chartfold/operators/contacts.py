@@ -11,7 +11,7 @@ from chartfold.functions.identifiers import (
     patient_number,
 )
 from chartfold.functions.text import canonical_text, lookup_key
-from chartfold.operators.crosswalk import attach_person, attach_person_to_rows
+from chartfold.operators.crosswalk import attach_person_to_rows
 
 
 def usable_telecoms(telecoms: DataFrame) -> DataFrame:
@@ -43,21 +43,6 @@ def national_identifiers(external_ids: DataFrame, valid_only: bool = True) -> Da
     return rows.where(F.col("id_type").isin(*NATIONAL_ID_TYPES)).drop("id_type")
 
 
-def _value_columns(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name != "ipp"]
-
-
 def values_per_person(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Replace ``ipp`` by ``patient_id`` and keep each person's values once."""
-    return attach_person_to_rows(rows, links).select("patient_id", *_value_columns(rows)).distinct()
-
-
-def value_lists(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Per person: their distinct values as one sorted list of structs, called ``name``."""
-    per_number = rows.groupBy("ipp").agg(F.collect_set(F.struct(*_value_columns(rows))).alias("values"))
-    return (
-        attach_person(per_number, links)
-        .select("patient_id", F.explode("values").alias("value"))
-        .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_set("value")).alias(name))
-    )
+    return attach_person_to_rows(rows, links).select("patient_id", *rows.drop("ipp").columns).distinct()

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.ordering import union_all
-from chartfold.operators.skew import HotKeys, find_hot_keys, salted_join
+from chartfold.operators.skew import HotKeys, Transform, find_hot_keys, salted_join
+from chartfold.session import together
 from chartfold.sources.schemas import Datasets
 
 
@@ -36,9 +37,14 @@ def attach_person(summaries: DataFrame, links: DataFrame) -> DataFrame:
     return _or_itself(summaries.where("ipp IS NOT NULL").join(links, "ipp", "left"))
 
 
-def attach_person_to_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """``attach_person`` for rows that are not aggregated, with catch-all numbers salted."""
-    return _or_itself(salted_join(rows.where("ipp IS NOT NULL"), links, ["ipp"]))
+def _hot_numbers(rows: DataFrame) -> HotKeys:
+    return find_hot_keys(rows.select("ipp"), ["ipp"], via=DataFrame.dropna)
+
+
+def attach_person_to_rows(rows: DataFrame, links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """``attach_person`` for rows that are not aggregated, with the ``hot`` catch-all numbers salted."""
+    hot = _hot_numbers(rows) if hot is None else hot
+    return _or_itself(salted_join(rows.where("ipp IS NOT NULL"), links, ["ipp"], hot=hot))
 
 
 def persons_with_many_numbers(crosswalk: DataFrame) -> HotKeys:
@@ -51,6 +57,19 @@ def persons_with_many_rows(rows: DataFrame, links: DataFrame) -> HotKeys:
     return find_hot_keys(rows.select("ipp"), ["patient_id"], via=lambda sample: attach_person(sample, links))
 
 
+def transform_by_person(rows: DataFrame, links: DataFrame, usual: Transform, hot: Transform) -> DataFrame:
+    """Attach the rows to their persons and transform each person's rows.
+
+    ``usual`` gets its rows partitioned by person, so that all its windows and aggregates share one
+    shuffle. ``hot`` gets the persons who are too large for a task, and must spread its own work.
+    """
+    hot_numbers, hot_persons = together(
+        rows.sparkSession, lambda: _hot_numbers(rows), lambda: persons_with_many_rows(rows, links)
+    )
+    attached = attach_person_to_rows(rows, links, hot_numbers)
+    return hot_persons.split(attached, usual=lambda part: usual(part.repartition("patient_id")), hot=hot)
+
+
 def join_persons(summaries: DataFrame, persons: DataFrame, crosswalk: DataFrame, how: str = "left") -> DataFrame:
     """Join rows per number, through the crosswalk, to a table with one row per person."""
     attached = attach_person(summaries, person_links(crosswalk))

@@ -1,7 +1,7 @@
 """First rows, positions and neighbours in an order, for groups of any size."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from chartfold.sources.tables import small_table
 Neighbours = Mapping[str, tuple[str, int]]
 
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of tables with the same column names."""
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Sequence[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of tables with the same column names; with ``fill``, a column that some lack is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill), tables)
 
 
 def nulls_last(*names: str) -> list[Column]:

@@ -1,28 +1,40 @@
 """The Gold person: best record, addresses and opposition in one typed row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.codes import fhir_gender
-from chartfold.operators.addresses import address_lists, distinct_entries, entry_in_list_order
-from chartfold.operators.contacts import usable_identifiers, usable_telecoms, value_lists
-from chartfold.operators.crosswalk import person_links
+from chartfold.operators.addresses import (
+    address_list,
+    address_sightings,
+    best_sightings,
+    distinct_entries,
+    entry_in_list_order,
+)
+from chartfold.operators.crosswalk import attach_person, person_links
 from chartfold.operators.opposition import opposition_flags
-from chartfold.operators.survivorship import master_records
+from chartfold.operators.ordering import union_all
+from chartfold.operators.survivorship import candidate, master_records, named_survivors, ranked_record
 from chartfold.sources.schemas import Datasets
 
 
-def identities(patients: DataFrame, links: DataFrame) -> DataFrame:
-    """The master records in published terms. A person is active unless a death date is known."""
-    return master_records(patients, links).select(
-        "patient_id",
+def _published_identity() -> list[Column]:
+    """A master record in published terms. A person is active unless a death date is known."""
+    return [
         F.col("nom_naissance").alias("family"),
         F.col("prenoms").alias("given"),
         fhir_gender(F.col("sexe")).alias("gender"),
         F.col("date_naissance").alias("birth_date"),
         F.col("date_deces").alias("death_date"),
         F.isnull("date_deces").alias("active"),
-    )
+    ]
+
+
+def identities(patients: DataFrame, links: DataFrame) -> DataFrame:
+    """The Gold persons without their addresses and opposition."""
+    return master_records(patients, links).select("patient_id", *_published_identity())
 
 
 def with_opposition(persons: DataFrame, answers: DataFrame, links: DataFrame) -> DataFrame:
@@ -31,21 +43,50 @@ def with_opposition(persons: DataFrame, answers: DataFrame, links: DataFrame) ->
     return joined.withColumn("opposed", F.col("opposed").eqNullSafe(True))
 
 
-def consolidate(silver: Datasets, links: DataFrame | None = None) -> DataFrame:
+def _fold(facts: DataFrame, key: str, best: str, lists: Iterable[str]) -> DataFrame:
+    """Per key: the least ``best``, whether any fact is ``opposed``, and each list's distinct items, sorted."""
+    return facts.groupBy(key).agg(
+        F.min(best).alias(best),
+        F.bool_or("opposed").alias("opposed"),
+        *[F.sort_array(F.collect_set(name)).alias(name) for name in lists],
+    )
+
+
+def consolidate(silver: Datasets, links: DataFrame | None = None, **further_lists: DataFrame) -> DataFrame:
     """One row per Gold person. ``links`` replaces the one-hop reading of the crosswalk.
 
-    All three parts come out of an aggregation by person, so joining them needs no shuffle.
+    Each of ``further_lists``, rows of ``ipp`` and values, adds a column with the person's distinct
+    values in order. Lists are null, never empty.
+
+    Records, addresses and oppositions travel as one table of facts. It is folded per number, joined
+    to the links and folded per person, so any number of sources take two shuffles and one join.
+    Tasks fold their own rows before each shuffle, which leaves of a catch-all number only what its
+    document will show.
     """
     if links is None:
         links = person_links(silver.crosswalk)
-    persons = identities(silver.patients, links).join(address_lists(silver.addresses, links), "patient_id", "left")
-    return with_opposition(persons, silver.answers, links)
+    lists = {"sightings": address_sightings(silver.addresses), **further_lists}
+    facts = [
+        silver.patients.select("ipp", ranked_record().alias("record")),
+        silver.answers.where("opposition = 'O'").selectExpr("ipp", "true AS opposed"),
+        *[rows.selectExpr("ipp", f"struct(* EXCEPT (ipp)) AS {name}") for name, rows in lists.items()],
+    ]
+    per_number = attach_person(_fold(union_all(facts, fill=True), "ipp", "record", lists), links)
+
+    # Lists go on item by item, so that many numbers of one person add each item once. The record rides on the first.
+    itemized = per_number.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("item_no", "items"))
+    riding = F.when(F.expr("record IS NOT NULL AND coalesce(item_no, 0) = 0"), candidate()).alias("candidate")
+    per_person = _fold(itemized.select("patient_id", riding, "opposed", "items.*"), "patient_id", "candidate", lists)
 
+    def filled(name: str, value: Column) -> Column:
+        return F.when(F.array_size(name) > 0, value)
 
-def with_contacts(persons: DataFrame, links: DataFrame, telecoms: DataFrame, external_ids: DataFrame) -> DataFrame:
-    """Add the lists ``telecoms`` and ``identifiers``, null for persons without any."""
-    return persons.join(value_lists(usable_telecoms(telecoms), links, "telecoms"), "patient_id", "left").join(
-        value_lists(usable_identifiers(external_ids), links, "identifiers"), "patient_id", "left"
+    return named_survivors(per_person).select(
+        "patient_id",
+        *_published_identity(),
+        filled("sightings", address_list(best_sightings(F.col("sightings")))).alias("address"),
+        F.isnotnull("opposed").alias("opposed"),
+        *[filled(name, F.col(name)).alias(name) for name in further_lists],
     )
 
 

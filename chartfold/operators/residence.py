@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.dates import day_number, or_end_of_time
 from chartfold.operators.addresses import with_entry_columns
-from chartfold.operators.crosswalk import attach_person, attach_person_to_rows, persons_with_many_rows
+from chartfold.operators.crosswalk import attach_person, transform_by_person
 from chartfold.operators.ordering import nulls_last
 from chartfold.operators.skew import salted_join
 from chartfold.sources.scratch import materialize
@@ -23,7 +23,9 @@ def _latest_earlier_end(*keys: str) -> Column:
 def _merge_periods(periods: DataFrame) -> DataFrame:
     """Stays per person and place. The window sees one row per day, so the calendar bounds it."""
     keys = ("patient_id", *_PLACE)
-    per_day = periods.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.count("*").alias("row_count"))
+    # Counting the sound periods, rather than filtering for them, reads each date only once.
+    sound = F.count_if(F.col("start") <= F.col("end")).alias("row_count")
+    per_day = periods.groupBy(*keys, "start").agg(F.max("end").alias("end"), sound).where("row_count > 0")
     continues = (F.col("start") <= _latest_earlier_end(*keys) + 1).eqNullSafe(True)
     marked = per_day.withColumn("opens", F.when(~continues, F.col("start")))
     return (
@@ -39,7 +41,7 @@ def _meets_another() -> Column:
 
 
 def _stays_in_task(periods: DataFrame) -> DataFrame:
-    return _merge_periods(periods.repartition("patient_id")).withColumn("overlaps_other", _meets_another())
+    return _merge_periods(periods).withColumn("overlaps_other", _meets_another())
 
 
 def _stays_across_tasks(periods: DataFrame) -> DataFrame:
@@ -55,18 +57,9 @@ def stays(addresses: DataFrame, links: DataFrame) -> DataFrame:
 
     Periods include both ends. Those without a start, or ending before it, are left out.
     """
-    periods = (
-        with_entry_columns(addresses)
-        .select(
-            "ipp",
-            *_PLACE,
-            day_number(F.col("date_debut")).alias("start"),
-            day_number(or_end_of_time(F.col("date_fin"))).alias("end"),
-        )
-        .where("start <= end")
-    )
-    hot = persons_with_many_rows(addresses, links)
-    merged = hot.split(attach_person_to_rows(periods, links), usual=_stays_in_task, hot=_stays_across_tasks)
+    days = {"start": day_number(F.col("date_debut")), "end": day_number(or_end_of_time(F.col("date_fin")))}
+    periods = with_entry_columns(addresses).withColumns(days).select("ipp", *_PLACE, *days)
+    merged = transform_by_person(periods, links, usual=_stays_in_task, hot=_stays_across_tasks)
     return merged.selectExpr(
         "patient_id",
         *_PLACE,

@@ -28,11 +28,15 @@ def ranked_record() -> Column:
     )
 
 
+def candidate() -> Column:
+    """A ranked ``record`` behind its number's ``is_deprecated``, the order in which a person's records compete."""
+    return F.struct("is_deprecated", "record")
+
+
 def candidate_records(patients: DataFrame, links: DataFrame, *figures: Column) -> DataFrame:
     """Per person and number: the number's best record as ``candidate``, and any further aggregates."""
     per_number = patients.groupBy("ipp").agg(F.min(ranked_record()).alias("record"), *figures)
-    attached = attach_person(per_number, links)
-    return attached.withColumn("candidate", F.struct("is_deprecated", "record")).drop("is_deprecated", "record")
+    return attach_person(per_number, links).withColumn("candidate", candidate()).drop("is_deprecated", "record")
 
 
 def best_candidates(candidates: DataFrame, *figures: Column) -> DataFrame:
@@ -57,7 +61,7 @@ def named_survivors(best: DataFrame) -> DataFrame:
 
     The name is required after the choice, not before: a worse record never stands in for the best.
     """
-    return best.select("patient_id", *survivor_columns()).where("nom_naissance IS NOT NULL")
+    return best.select("*", *survivor_columns()).drop("candidate").where("nom_naissance IS NOT NULL")
 
 
 def master_records(patients: DataFrame, links: DataFrame) -> DataFrame:

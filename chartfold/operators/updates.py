@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartfold.fhir.resource import DEFAULT_STYLE, DOCUMENT_SCHEMA, DocumentStyle, patient_documents
 from chartfold.functions.identifiers import patient_number
 from chartfold.operators.crosswalk import attach_person, person_links, persons_of, possible_numbers_of
-from chartfold.operators.feed import SENDING_ORDER, deciding_messages
+from chartfold.operators.feed import deciding_messages
 from chartfold.operators.persons import consolidate
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import PATIENTS, TABLE_SCHEMAS, Datasets

@@ -16,8 +16,8 @@ from chartfold.fhir.resource import (
     with_patient_id,
 )
 from chartfold.fhir.rules import validate
-from chartfold.operators.crosswalk import person_links
-from chartfold.operators.persons import consolidate, flat_persons, with_contacts
+from chartfold.operators.contacts import usable_identifiers, usable_telecoms
+from chartfold.operators.persons import consolidate, flat_persons
 from chartfold.plans.inputs import Tables, output_path
 from chartfold.sources.tables import write_csv, write_json, write_lines, write_parquet
 
@@ -27,12 +27,18 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fhir_extended_job(
-    spark: SparkSession, folder: str, output: str | None = None, system_prefix: str = DEFAULT_STYLE.identifier_system_prefix
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    system_prefix: str = DEFAULT_STYLE.identifier_system_prefix,
 ) -> DataFrame:
     """Write fuller Patient lines: further identifiers, phones and e-mail, and address lines as lists."""
     tables = Tables(spark, folder)
-    links = person_links(tables.silver.crosswalk)
-    persons = with_contacts(consolidate(tables.silver, links), links, tables.raw("telecoms"), tables.raw("external_ids"))
+    persons = consolidate(
+        tables.silver,
+        telecoms=usable_telecoms(tables.raw("telecoms")),
+        identifiers=usable_identifiers(tables.raw("external_ids")),
+    )
     documents = patient_documents(persons, DocumentStyle(identifier_system_prefix=system_prefix, line_as_list=True))
     return with_patient_id(write_lines(documents, output_path(spark, output, "gold/patients_fhir_extended")))
 
@@ -70,11 +76,11 @@ def fhir_profile_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def fhir_validate_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Report which of the exchange rules each line received from a partner breaks."""
-    checked = validate(Tables(spark, folder).raw("partner_resources"), "json_line")
+    checked = validate(Tables(spark, folder).raw("partner_resources", spread=True), "json_line")
     findings = checked.select("line_id", F.explode_outer("broken").alias("rule_name")).dropna()
     return write_parquet(findings, output_path(spark, output, "reports/partner_findings"))
 
 
 def fhir_load_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the partners' valid lines into a typed table with the current version of each resource."""
-    return exchange.load(Tables(spark, folder).raw("partner_resources"), output_path(spark, output, "partners"))
+    return exchange.load(Tables(spark, folder).raw("partner_resources", spread=True), output_path(spark, output, "partners"))

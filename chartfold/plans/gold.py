@@ -7,7 +7,6 @@ from chartfold.operators.addresses import near_duplicates, numbered_entries
 from chartfold.operators.contacts import usable_identifiers, usable_telecoms, values_per_person
 from chartfold.operators.crosswalk import resolve_numbers
 from chartfold.operators.opposition import opposition_flags
-from chartfold.operators.opposition import opposition_flags
 from chartfold.operators.persons import consolidate
 from chartfold.operators.survivorship import lineage
 from chartfold.plans.inputs import Tables, output_path

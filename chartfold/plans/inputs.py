@@ -9,7 +9,7 @@ from chartfold.operators.crosswalk import person_links
 from chartfold.operators.survivorship import master_records
 from chartfold.session import side_by_side
 from chartfold.sources.line_archive import archived_lines
-from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, SOURCES, Datasets
+from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, SOURCES, Datasets, Source
 from chartfold.sources.scratch import scratch_folder
 from chartfold.sources.tables import read_table
 
@@ -24,13 +24,17 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
-    def raw(self, name: str) -> DataFrame:
+    def raw(self, name: str, spread: bool = False) -> DataFrame:
         """A table as it is stored."""
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, spread)
+
+    def _extract(self, source: Source) -> DataFrame:
+        # Names and street lines are what takes time to clean.
+        return self.raw(source.name, spread=source in (PATIENTS, ADDRESSES))
 
     @cached_property
     def bronze(self) -> Datasets:
-        return Datasets(*side_by_side(self.spark, self.raw, [source.name for source in SOURCES]))
+        return Datasets(*side_by_side(self.spark, self._extract, SOURCES))
 
     @cached_property
     def silver(self) -> Datasets:
@@ -38,19 +42,19 @@ class Tables:
 
     @cached_property
     def patients(self) -> DataFrame:
-        return cleaning.clean_patients(self.raw(PATIENTS.name))
+        return cleaning.clean_patients(self._extract(PATIENTS))
 
     @cached_property
     def addresses(self) -> DataFrame:
-        return cleaning.clean_addresses(self.raw(ADDRESSES.name))
+        return cleaning.clean_addresses(self._extract(ADDRESSES))
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return cleaning.clean_crosswalk(self.raw(CROSSWALK.name))
+        return cleaning.clean_crosswalk(self._extract(CROSSWALK))
 
     @cached_property
     def answers(self) -> DataFrame:
-        return cleaning.clean_answers(self.raw(ANSWERS.name))
+        return cleaning.clean_answers(self._extract(ANSWERS))
 
     @cached_property
     def links(self) -> DataFrame:

@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file, or None for a folder."""
+    storage, location = locate(spark, path)
+    status = storage.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder is missing."""
     storage, location = locate(spark, folder)

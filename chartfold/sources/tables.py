@@ -21,10 +21,22 @@ _CSV_OPTIONS = {
 # A CSV file with quoted line breaks is read by one task, so no file may grow large.
 _CSV_RECORDS_PER_FILE = 1_000_000
 
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``<folder>/<name>.parquet`` and check that it has the columns of that table."""
-    return check_columns(spark.read.parquet(f"{folder}/{name}.parquet"), name)
+_SPREAD_FROM_BYTES = 512 * 2**10
+_ROW_GROUP_BYTES = 128 * 2**20
+_MAX_SPREAD = 64
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Open ``<folder>/<name>.parquet`` and check that it has the columns of that table.
+
+    A file of one row group is read by one task. Ask for ``spread`` ahead of costly work on each row,
+    and such a file is dealt out to all cores; larger tables are never shuffled for this.
+    """
+    path = f"{folder}/{name}.parquet"
+    rows = check_columns(spark.read.parquet(path), name)
+    if spread and _SPREAD_FROM_BYTES <= (files.file_size(spark, path) or 0) <= _ROW_GROUP_BYTES:
+        return rows.repartition(min(spark.sparkContext.defaultParallelism, _MAX_SPREAD))
+    return rows
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
