@@ -6,7 +6,7 @@ Both validate every line once, into a scratch table, and split the outcome from
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.fhir.rules import official_names, text_of, validate
+from chartfold.fhir.rules import official_names, validate
 from chartfold.functions import json_values as json
 from chartfold.operators.ordering import first_per_key
 from chartfold.sources.scratch import materialize
@@ -19,25 +19,24 @@ def _rule_names() -> Column:
 
 def publish(documents: DataFrame, folder: str) -> DataFrame:
     """Write passing documents to ``published`` and the others to ``quarantine``; return each verdict."""
-    checked = validate(documents, "json").select("patient_id", _rule_names(), F.col("passes").alias("published"), "json")
-    checked = materialize(checked, "validated")
+    verdict = [_rule_names(), F.col("passes").alias("published")]
+    checked = materialize(validate(documents, "json").select("patient_id", *verdict, "json"), "validated")
     write_parquet(checked.where("NOT published").drop("published"), f"{folder}/quarantine")
     write_lines(checked.where("published"), f"{folder}/published")
     return checked.drop("json")
 
 
 def _typed_columns(patient: Column) -> dict[str, Column]:
-    name = F.get(official_names(patient), 0)
-    given = F.transform(json.items(json.member(name, "given")), json.text)
-    addresses = json.items(patient["address"])
+    name, address = F.get(official_names(patient), 0), F.get(patient["address"], 0)
+    given = F.transform(json.items(name.given), json.text)
     return {
-        "family": text_of(name, "family"),
+        "family": json.text(name.family),
         "given": F.when(F.forall(given, F.isnotnull), given),
         "gender": json.text(patient["gender"]),
         "birth_date": json.text(patient["birthDate"]),
-        "postal_code": json.member(F.get(addresses, 0), "postalCode").cast("string"),
-        "city": json.member(F.get(addresses, 0), "city").cast("string"),
-        "address_count": F.coalesce(F.array_size(addresses), F.lit(0)),
+        "postal_code": address.postalCode,
+        "city": address.city,
+        "address_count": F.coalesce(F.array_size(patient["address"]), F.lit(0)),
     }
 
 

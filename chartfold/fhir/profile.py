@@ -33,10 +33,20 @@ def _definition_table(spark: SparkSession) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def _json_kind(written: Column) -> Column:
-    kinds = {"{": "object", "[": "list", '"': "text", "t": "boolean", "f": "boolean", "n": "null"}
-    first = F.substring(written, 1, 1)
-    return F.coalesce(*[F.when(first == character, kind) for character, kind in kinds.items()], F.lit("number"))
+def _with_kind(values: DataFrame) -> DataFrame:
+    """Add the JSON ``kind`` of each ``value``, with the ``members`` of an object or the ``text`` of a scalar."""
+    value = F.col("value")
+    kind = F.expr(
+        """CASE WHEN members IS NOT NULL THEN 'object'
+                WHEN nested IS NOT NULL THEN if(size(nested) = 0, 'empty list', 'list')
+                ELSE decode(schema_of_variant(value), 'STRING', 'text', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')
+           END"""
+    )
+    return (
+        values.withColumns({"members": json.shaped(value, "map<string,variant>"), "nested": json.items(value)})
+        .withColumn("kind", kind)
+        .withColumn("text", F.expr("if(members IS NULL AND nested IS NULL, string(value), NULL)"))
+    )
 
 
 def _object_rules() -> Column:
@@ -92,8 +102,8 @@ def _value_rules() -> Column:
             "unknown_member": F.expr("type IS NULL"),
             "cardinality": F.expr("many != listed"),
             # In a list, null holds the place of an item that only has, or only lacks, extensions.
-            "ele-1": F.expr("type IS NOT NULL AND (written = '[]' OR kind = 'null' AND NOT (listed AND has_twin))"),
-            "type": F.expr("kind != wanted_kind AND kind != 'null' AND written != '[]' AND (many OR NOT listed)"),
+            "ele-1": F.expr("type IS NOT NULL AND (kind = 'empty list' OR kind = 'null' AND NOT (listed AND twinned))"),
+            "type": F.expr("kind != wanted_kind AND kind NOT IN ('null', 'empty list') AND (many OR NOT listed)"),
             "format": F.expr("kind = wanted_kind") & (~well_formed | no_such_day),
             "value_set": F.expr("kind = wanted_kind AND size(codes) > 0 AND NOT array_contains(codes, text)"),
         }
@@ -114,15 +124,28 @@ def _values_of(objects: DataFrame, definitions: DataFrame, key: str) -> DataFram
             {
                 "path": F.expr("concat(path, '.', name, if(itemized, concat('[', index, ']'), ''))"),
                 "listed": F.isnotnull("items"),
-                "has_twin": F.expr("startswith(name, '_') OR array_contains(names, '_' || name)"),
-                "written": F.to_json("value"),
+                "twinned": F.expr("startswith(name, '_') OR array_contains(names, '_' || name)"),
             }
         )
-        .withColumn("kind", _json_kind(F.col("written")))
-        .withColumn("text", F.expr("if(kind IN ('object', 'list'), NULL, string(value))"))
     )
 
 
+def _examine(values: DataFrame, key: str, broken: Column, object_rules: Column) -> DataFrame:
+    """The values that need more attention: for their ``broken`` rules, their ``members`` or their ``narrative``."""
+    opens = (F.col("kind") == "object") & F.col("type").isin(*TYPES)
+    examined = _with_kind(values).select(
+        key,
+        "path",
+        "type",
+        F.when(opens, F.col("members")).alias("members"),
+        F.when(opens, F.concat(broken, object_rules)).otherwise(broken).alias("broken"),
+        F.expr("if(type = 'xhtml' AND kind = 'text', text, NULL) AS narrative"),
+    )
+    # A filter would be pushed below the projection, which would run every rule twice.
+    wanted = "size(broken) > 0 OR members IS NOT NULL OR narrative IS NOT NULL"
+    return examined.selectExpr(f"inline(if({wanted}, array(struct(*)), NULL))")
+
+
 def profile_findings(lines: DataFrame, key: str, column: str) -> DataFrame:
     """One row per line, ``path`` and broken ``rule_name``, with its ``severity``.
 
@@ -132,35 +155,19 @@ def profile_findings(lines: DataFrame, key: str, column: str) -> DataFrame:
     """
     definitions = _definition_table(lines.sparkSession)
     object_rules, value_rules = _object_rules(), _value_rules()
-    opens = (F.col("kind") == "object") & F.col("type").isin(*TYPES)
-    members = F.when(opens, F.col("value").cast("map<string,variant>"))
-
-    def examine(values: DataFrame, broken: Column) -> DataFrame:
-        return values.withColumn("members", members).select(
-            key,
-            "path",
-            "type",
-            "members",
-            F.when(opens, F.concat(broken, object_rules)).otherwise(broken).alias("broken"),
-            F.expr("if(type = 'xhtml' AND kind = 'text', text, NULL) AS narrative"),
-        )
-
     line = F.col(column)
     parsed = lines.select(key, F.when(json.read_object(line, []).isNotNull(), F.try_parse_json(line)).alias("value"))
-    roots = parsed.selectExpr(
-        "*", "'Patient' AS path", "'Patient' AS type", "nvl2(value, 'object', 'null') AS kind", "string(NULL) AS text"
-    )
-    level = examine(roots, labels_where({"json": F.isnull("value")}))
+    roots = parsed.selectExpr("*", "'Patient' AS path", "'Patient' AS type")
+    level = _examine(roots, key, labels_where({"json": F.isnull("value")}), object_rules)
     levels = []
     while True:
-        levels.append(materialize(level.withColumn("members", F.to_json("members")), "elements"))
+        levels.append(materialize(level, "elements"))
         objects = levels[-1].where("members IS NOT NULL")
         if objects.isEmpty():
             break
-        reopened = objects.withColumn("members", F.parse_json("members").cast("map<string,variant>"))
-        level = examine(_values_of(reopened, definitions, key), value_rules)
+        level = _examine(_values_of(objects, definitions, key), key, value_rules, object_rules)
 
-    elements = union_all(levels)
+    elements = union_all([each.drop("members") for each in levels])
     structure = elements.select(key, "path", F.explode("broken").alias("rule_name"))
     markup = elements.where("narrative IS NOT NULL").select(
         key, "path", F.explode(F.array(narrative_fault(F.col("narrative")))).alias("rule_name")

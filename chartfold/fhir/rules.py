@@ -1,5 +1,7 @@
 """The constraints that a Patient JSON line must meet to be published or loaded."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,71 +9,84 @@ from chartfold.functions import json_values as json
 from chartfold.functions.dates import ISO_FORMAT, normalize_date
 from chartfold.functions.text import is_filled, labels_where
 
-# The members of a Patient that the rules and the loader read.
-PATIENT_MEMBERS = ("resourceType", "id", "text", "identifier", "name", "gender", "birthDate", "address", "extension")
+# The Patient schema that lines are read with. Single values stay VARIANT, so that their JSON type is known.
+RECEIVED_PATIENT = {
+    "resourceType": "variant",
+    "id": "variant",
+    "text": "struct<div: variant>",
+    "identifier": "array<struct<system: variant, value: variant>>",
+    "name": "array<struct<use: variant, family: variant, given: variant>>",
+    "gender": "variant",
+    "birthDate": "variant",
+    "address": "array<struct<line: variant, postalCode: string, city: string>>",
+    "extension": "array<struct<url: variant>>",
+}
 GENDERS = ("male", "female", "other", "unknown")
 RESERVED_DOMAIN = "example.org"
 # Rules whose breach is reported without holding the document back.
 WARNING_RULES = ("address_line",)
 
 
-def text_of(value: Column, name: str) -> Column:
-    """A member of a JSON object if it is text, else null."""
-    return json.text(json.member(value, name))
-
-
 def official_names(patient: Column) -> Column:
     """The name entries with use ``official`` and a filled family."""
     return F.filter(
-        json.items(patient["name"]),
-        lambda name: (text_of(name, "use") == "official") & is_filled(text_of(name, "family")),
+        patient["name"], lambda name: (json.text(name.use) == "official") & is_filled(json.text(name.family))
     )
 
 
-def _requirements(patient: Column) -> dict[str, Column]:
-    """Each rule with what must be true; null counts as a breach."""
-    identifiers, addresses = json.items(patient["identifier"]), json.items(patient["address"])
-    narrative = text_of(patient["text"], "div")
+def _none_of(entries: Column, test: Callable[[Column], Column]) -> Column:
+    return ~F.exists(entries, test).eqNullSafe(True)
 
-    def if_present(name: str, holds: Column) -> Column:
-        return ~json.is_present(patient[name]) | holds
 
-    def none_of(entries: Column, test) -> Column:
-        return ~F.exists(entries, test).eqNullSafe(True)
+def _is_complete(identifier: Column) -> Column:
+    return is_filled(json.text(identifier.system)) & is_filled(json.text(identifier.value))
 
-    def has_line_but_no_list(address: Column) -> Column:
-        line = json.member(address, "line")
-        return json.is_present(line) & ~json.is_list(line)
 
-    def is_complete(identifier: Column) -> Column:
-        return is_filled(text_of(identifier, "system")) & is_filled(text_of(identifier, "value"))
+def _is_reserved(url: Column) -> Column:
+    return json.text(url).contains(RESERVED_DOMAIN)
 
-    def is_unreserved(entries: Column, name: str) -> Column:
-        return none_of(entries, lambda entry: text_of(entry, name).contains(RESERVED_DOMAIN))
+
+def _requirements(patient: Column, members: Column) -> dict[str, Column]:
+    """Each rule with what must be true; null counts as a breach."""
+    identifiers, addresses = patient["identifier"], patient["address"]
+    narrative = json.text(patient["text"]["div"])
+    birth_date = normalize_date(json.text(patient["birthDate"]), [ISO_FORMAT])
+
+    def if_present(name: str, holds: Column) -> Column:
+        return ~json.is_present(members[name]) | holds
 
     return {
         "resource_type": json.text(patient["resourceType"]) == "Patient",
         "id": json.text(patient["id"]).rlike(r"\A[A-Za-z0-9.-]{1,64}\z"),
-        "identifier": (F.array_size(identifiers) > 0) & F.forall(identifiers, is_complete),
+        "identifier": (F.array_size(identifiers) > 0) & F.forall(identifiers, _is_complete),
         "name": F.array_size(official_names(patient)) > 0,
         "gender": if_present("gender", json.text(patient["gender"]).isin(*GENDERS)),
-        "birth_date": if_present("birthDate", normalize_date(json.text(patient["birthDate"]), [ISO_FORMAT]).isNotNull()),
-        "address": if_present("address", F.forall(addresses, json.is_object)),
-        "address_line": none_of(addresses, has_line_but_no_list),
+        "birth_date": if_present("birthDate", birth_date.isNotNull()),
+        "address": if_present("address", F.forall(addresses, F.isnotnull)),
+        "address_line": _none_of(addresses["line"], lambda line: json.is_present(line) & ~json.is_list(line)),
         "narrative": narrative.startswith("<div") & narrative.endswith("</div>"),
-        "reserved_url": is_unreserved(identifiers, "system") & is_unreserved(json.items(patient["extension"]), "url"),
+        "reserved_url": (
+            _none_of(identifiers["system"], _is_reserved) & _none_of(patient["extension"]["url"], _is_reserved)
+        ),
     }
 
 
 def validate(lines: DataFrame, column: str) -> DataFrame:
-    """Add the parsed ``patient``, the sorted list ``broken`` of rule names, and whether it ``passes``.
+    """Add the ``patient`` as read, the sorted list ``broken`` of rule names, and whether it ``passes``.
 
     A line that is not one JSON object breaks only the rule ``json``.
     """
-    patient = F.col("patient")
-    breaches = {rule: ~holds.eqNullSafe(True) for rule, holds in sorted(_requirements(patient).items())}
+    members = F.col("_members")
+    declared = [
+        (members[name] if shape == "variant" else json.shaped(members[name], shape)).alias(name)
+        for name, shape in RECEIVED_PATIENT.items()
+    ]
+    requirements = _requirements(F.col("patient"), members)
+    breaches = {rule: ~holds.eqNullSafe(True) for rule, holds in sorted(requirements.items())}
     return (
-        lines.withColumn("patient", json.read_object(F.col(column), PATIENT_MEMBERS))
-        .withColumn("broken", F.when(patient.isNull(), F.lit(["json"])).otherwise(labels_where(breaches)))
+        lines.withColumn("_members", json.read_object(F.col(column), list(RECEIVED_PATIENT)))
+        .withColumn("patient", F.struct(*declared))
+        .withColumn("broken", F.when(members.isNull(), F.lit(["json"])).otherwise(labels_where(breaches)))
         .withColumn("passes", F.array_size(F.array_except("broken", F.lit(list(WARNING_RULES)))) == 0)
+        .drop("_members")
     )

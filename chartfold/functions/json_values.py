@@ -31,9 +31,9 @@ def read_object(line: Column, members: Sequence[str]) -> Column:
     return F.transform(F.array(parsed), only_object)[0]
 
 
-def member(value: Column, name: str) -> Column:
-    """A member of a JSON object; null for anything that is no object or lacks it."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def shaped(value: Column, shape: str) -> Column:
+    """The value as the DDL type ``shape``, with null in every place where it has another shape."""
+    return F.try_variant_get(value, "$", shape)
 
 
 def text(value: Column) -> Column:
@@ -43,7 +43,7 @@ def text(value: Column) -> Column:
 
 def items(value: Column) -> Column:
     """The items of a JSON list, else null."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    return shaped(value, "array<variant>")
 
 
 def is_present(value: Column) -> Column:
@@ -54,8 +54,3 @@ def is_present(value: Column) -> Column:
 def is_list(value: Column) -> Column:
     """Whether the value is a JSON list."""
     return items(value).isNotNull()
-
-
-def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object."""
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()

@@ -17,6 +17,7 @@ from chartfold.fhir.bundles import bundle_pages
 from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle, patient_documents, patient_resources, with_patient_id
 from chartfold.operators.cleaning import clean_datasets
 from chartfold.operators.persons import consolidate, flat_persons
+from chartfold.session import together
 from chartfold.sources import layers
 from chartfold.sources.csv_drops import SOURCE_FILE, Drops, fingerprint, land
 from chartfold.sources.schemas import Datasets
@@ -58,11 +59,13 @@ class Lake:
         """Land the delivered files whose headers are right, and report the others."""
         with layers.writing_layer(self.spark, self.bronze_folder, fingerprint(self.spark, drops)):
             landing = land(self.spark, drops)
-            refused = write_parquet(landing.refused, f"{self.bronze_folder}/refused_files").count()
-            if refused:
-                log.warning("refused %d files; see %s/refused_files", refused, self.bronze_folder)
             records = Datasets(*[rows.drop(SOURCE_FILE) for rows in landing.datasets])
-            return layers.write_datasets(records, self.bronze_folder)
+            stored, _ = together(
+                self.spark,
+                lambda: layers.write_datasets(records, self.bronze_folder),
+                lambda: self._report_refused(landing.refused),
+            )
+            return stored
 
     def build_silver(self, bronze: Datasets | None = None) -> Datasets:
         """Clean this lake's Bronze layer, or one that is kept elsewhere."""
@@ -107,6 +110,11 @@ class Lake:
         else:
             raise ValueError(f"the format must be one of {', '.join(EXPORT_FORMATS)}")
 
+    def _report_refused(self, refused: DataFrame) -> None:
+        count = write_parquet(refused, f"{self.bronze_folder}/refused_files").count()
+        if count:
+            log.warning("refused %d files; see %s/refused_files", count, self.bronze_folder)
+
     def _silver_input(self) -> str | None:
         return layers.last_run(self.spark, self.bronze_folder)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.text import canonical_text, fold, non_empty, street_key
 from chartfold.matching.duplicates import MATCH_KEYS, one_key_apart
-from chartfold.matching.evidence import Evidence, profile_of, record_values
+from chartfold.matching.evidence import Evidence, compare, profile_of, record_values
+from chartfold.matching.matcher import pair_features
 from chartfold.operators.contacts import national_identifiers, usable_telecoms, values_per_person
 from chartfold.operators.crosswalk import attach_person, person_links, possible_numbers_of
 from chartfold.operators.graphs import connected_components
@@ -73,6 +74,12 @@ def candidate_pairs(evidence: Evidence) -> DataFrame:
     return materialize(mistyped.union(stars).distinct(), "candidates")
 
 
+def compared_candidates(silver: Datasets, values: DataFrame) -> tuple[Evidence, DataFrame]:
+    """The evidence on all Gold persons, and the matcher's features for their candidate pairs."""
+    evidence = person_evidence(silver.patients, values, person_links(silver.crosswalk))
+    return evidence, materialize(pair_features(compare(candidate_pairs(evidence), evidence)), "features")
+
+
 def absorptions(matches: DataFrame, evidence: Evidence) -> DataFrame:
     """Cluster matched pairs: ``patient_id`` is absorbed by ``leader``, the member with the best record."""
     members = connected_components(matches.select("a", "b")).toDF("entity", "cluster").join(evidence.profiles, "entity")

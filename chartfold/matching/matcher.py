@@ -10,8 +10,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartfold.matching.evidence import Evidence, compare, numbered_pairs
+from chartfold.operators.skew import salted_join
 from chartfold.sources.scratch import materialize
-from chartfold.sources.tables import small_table
+from chartfold.sources.tables import small_table, write_parquet
 
 
 def _one_slip_apart(one: str, other: str) -> str:
@@ -135,3 +137,14 @@ def matcher_quality(scored: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(accepted * matches), sum(matches)) AS recall"),
         )
     )
+
+
+def learn(reviewed: DataFrame, evidence: Evidence, folder: str) -> DataFrame:
+    """Train the matcher, save it as ``model``, score all reviewed pairs with it and report its ``quality``."""
+    pairs = with_roles(numbered_pairs(reviewed))
+    features = materialize(pair_features(compare(pairs, evidence.stored())), "features")
+    examples = salted_join(pairs, features, ["a", "b"], "inner")
+    train_matcher(examples.where("role = 'train'"), f"{folder}/model")
+    scored = write_parquet(score_pairs(examples, f"{folder}/model"), f"{folder}/reviewed_scores")
+    write_parquet(matcher_quality(scored), f"{folder}/quality")
+    return scored

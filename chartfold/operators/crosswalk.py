@@ -22,7 +22,7 @@ def person_links(crosswalk: DataFrame, only: DataFrame | None = None) -> DataFra
     """
     rows = crosswalk.where("ipp IS NOT NULL")
     if only is not None:
-        rows = rows.join(only.select("ipp"), "ipp", "left_semi")
+        rows = rows.join(only.select("ipp").distinct(), "ipp", "left_semi")
     return rows.groupBy("ipp", F.coalesce("ipp_principal", "ipp").alias("patient_id")).agg(
         F.bool_and("is_deprecated").alias("is_deprecated")
     )

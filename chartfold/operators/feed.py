@@ -32,6 +32,14 @@ def is_later_than(limit: timedelta) -> Column:
     return delay_seconds() > limit.total_seconds()
 
 
+def in_order_of_receipt(feed: DataFrame, batches: int) -> list[DataFrame]:
+    """All messages, raw or cleaned, in batches of about equal size, each received before the next."""
+    moment = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("received_at")).cast("double")
+    cuts = feed.select(moment.alias("moment")).approxQuantile("moment", [n / batches for n in range(1, batches)], 0.01)
+    batch_no = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
+    return [feed.where(batch_no == number) for number in range(batches)]
+
+
 def deciding_messages(messages: DataFrame) -> DataFrame:
     """The last message sent for each number."""
     return first_per_key(messages.where("ipp IS NOT NULL"), ["ipp"], [F.desc(name) for name in SENDING_ORDER])
@@ -80,15 +88,14 @@ def record_versions(messages: DataFrame) -> DataFrame:
 
 
 def trait_changes(messages: DataFrame) -> DataFrame:
-    """Each message with the one sent before it for its number, and the list of traits that ``changed``.
+    """Compare each message with the one sent before it for its number.
 
-    A trait changes only from one known value to another.
+    Adds ``previous_message_id``, ``next_sent_at`` and the list of traits that ``changed``. A trait
+    changes only from one known value to another.
     """
     identities = messages.select("ipp", *SENDING_ORDER, F.struct("message_id", *IDENTITY_TRAITS).alias("now"))
-    paired = _in_sending_order(
-        identities, lambda rows, sequence: sequence(rows, ["ipp"], SENDING_ORDER, {"before": ("now", -1)})
-    )
+    neighbours = {"before": ("now", -1), "next_sent_at": ("sent_at", 1)}
+    paired = _in_sending_order(identities, lambda rows, sequence: sequence(rows, ["ipp"], SENDING_ORDER, neighbours))
     changed = labels_where({trait: F.col(f"now.{trait}") != F.col(f"before.{trait}") for trait in IDENTITY_TRAITS})
-    return paired.select(
-        "message_id", "ipp", "sent_at", F.col("before.message_id").alias("previous_message_id"), changed.alias("changed")
-    )
+    previous = F.col("before.message_id").alias("previous_message_id")
+    return paired.select("ipp", "sent_at", "now.*", previous, "next_sent_at", changed.alias("changed"))

@@ -124,13 +124,12 @@ def fits_broadcast(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -
 
 
 def look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", small: bool | None = None
 ) -> DataFrame:
-    """Join to a table that should be small: broadcast if it measures so, salted if not."""
-    if fits_broadcast(table, max_bytes):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    """Join to a table that should be small: broadcast if it measures so, salted if not.
+
+    Pass what ``fits_broadcast`` said as ``small`` to measure a table once for several joins.
+    """
+    if small is None:
+        small = fits_broadcast(table)
+    return rows.join(F.broadcast(table), list(keys), how) if small else salted_join(rows, table, keys, how)

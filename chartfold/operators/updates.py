@@ -11,6 +11,7 @@ from chartfold.functions.identifiers import patient_number
 from chartfold.operators.crosswalk import attach_person, person_links, persons_of, possible_numbers_of
 from chartfold.operators.feed import deciding_messages
 from chartfold.operators.persons import consolidate
+from chartfold.operators.skew import fits_broadcast, look_up
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import PATIENTS, TABLE_SCHEMAS, Datasets
 from chartfold.sources.scratch import materialize
@@ -67,22 +68,25 @@ def unnumbered_messages(feed: DataFrame) -> DataFrame:
     return feed.where(patient_number(F.col("ipp")).isNull()).distinct()
 
 
-def rebuild_documents(persons: DataFrame, silver: Datasets, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
-    """Add to each of the persons their ``json`` as a full run would give it, null if they have none.
+class Concerned:
+    """The persons that a change concerns, one row each, with the numbers whose rows can belong to them."""
 
-    The datasets are cut down to these persons' numbers before anything is aggregated.
-    """
-    persons = materialize(persons, "persons")
-    numbers = materialize(possible_numbers_of(persons, silver.crosswalk), "numbers")
-    concerned = Datasets(*[rows.join(numbers, "ipp", "left_semi") for rows in silver])
-    return persons.join(patient_documents(consolidate(concerned), style), "patient_id", "left")
+    def __init__(self, persons: DataFrame, crosswalk: DataFrame):
+        self.persons = materialize(persons, "persons")
+        self.numbers = materialize(possible_numbers_of(self.persons, crosswalk), "numbers")
+        self._few = fits_broadcast(self.numbers)
+
+    def documents(self, silver: Datasets, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
+        """Add to each person their ``json`` as a full run would give it, null if they have none.
 
+        The datasets are cut down to these persons' numbers before anything is aggregated.
+        """
+        own_rows = Datasets(*[look_up(rows, self.numbers, ["ipp"], "left_semi", self._few) for rows in silver])
+        return self.persons.join(patient_documents(consolidate(own_rows), style), "patient_id", "left")
 
-def refresh_documents(
-    store: KeyedTable, persons: DataFrame, silver: Datasets, style: DocumentStyle = DEFAULT_STYLE
-) -> None:
-    """Insert, replace or delete the stored documents of the persons."""
-    store.upsert(rebuild_documents(persons, silver, style), delete_where=F.isnull("json"))
+    def refresh(self, store: KeyedTable, silver: Datasets, style: DocumentStyle = DEFAULT_STYLE) -> None:
+        """Insert, replace or delete these persons' stored documents."""
+        store.upsert(self.documents(silver, style), delete_where=F.isnull("json"))
 
 
 def persons_concerned_by_merges(new_rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -109,9 +113,8 @@ def compare_documents(before: DataFrame, after: DataFrame) -> DataFrame:
         lambda name: ~F.try_element_at("old", name).eqNullSafe(F.try_element_at("new", name)),
     )
     kind = F.when(F.isnull("old_json"), "create").when(F.isnull("json"), "delete").otherwise("update")
-    return members.select(
-        "patient_id", kind.alias("change_kind"), F.array_join(F.sort_array(differing), ",").alias("changed_members"), "json"
-    )
+    changed_members = F.array_join(F.sort_array(differing), ",").alias("changed_members")
+    return members.select("patient_id", kind.alias("change_kind"), changed_members, "json")
 
 
 def changes_since(store: KeyedTable, version: int) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from chartfold.fhir.resource import patient_documents, with_patient_id
 from chartfold.matching import consolidation, duplicates, matcher, sex_model
-from chartfold.matching.evidence import Evidence, compare, number_evidence, numbered_pairs
+from chartfold.matching.evidence import number_evidence, numbered_pairs
 from chartfold.matching.weights import agreement_weights
-from chartfold.operators.crosswalk import person_links
 from chartfold.operators.persons import consolidate
 from chartfold.plans.exchange import fhir_load_lines
 from chartfold.plans.inputs import Tables, output_path
+from chartfold.session import together
 from chartfold.sources.layers import write_datasets
 from chartfold.sources.scratch import materialize, scratch_folder
 from chartfold.sources.tables import write_lines, write_parquet
@@ -38,22 +38,11 @@ def match_weights_em(spark: SparkSession, folder: str, iterations: int = 20) ->
     return agreement_weights(numbered_pairs(tables.raw("reviewed_pairs")), evidence, iterations)
 
 
-def _learn_from_verdicts(reviewed: DataFrame, evidence: Evidence, root: str) -> DataFrame:
-    """Train and save the matcher, score all reviewed pairs with it and report its quality."""
-    pairs = matcher.with_roles(numbered_pairs(reviewed))
-    features = materialize(matcher.pair_features(compare(pairs, evidence.stored())), "features")
-    examples = pairs.join(features, ["a", "b"])
-    matcher.train_matcher(examples.where("role = 'train'"), f"{root}/model")
-    scored = write_parquet(matcher.score_pairs(examples, f"{root}/model"), f"{root}/reviewed_scores")
-    write_parquet(matcher.matcher_quality(scored), f"{root}/quality")
-    return scored
-
-
 def match_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from clerks' verdicts whether two numbers are one person, and score every pair put before them."""
     tables = Tables(spark, folder)
     root = output_path(spark, output, "models/matcher")
-    scored = _learn_from_verdicts(tables.raw("reviewed_pairs"), number_evidence(tables.patients), root)
+    scored = matcher.learn(tables.raw("reviewed_pairs"), number_evidence(tables.patients), root)
     return scored.select("pair_id", "role", "score")
 
 
@@ -79,15 +68,18 @@ def probabilistic_consolidation(
     root = output_path(spark, output, "linkage")
     silver = write_datasets(tables.silver, scratch_folder(spark, "silver"))
     values = materialize(consolidation.all_values(silver, tables.raw("telecoms"), tables.raw("external_ids")), "values")
-    _learn_from_verdicts(tables.raw("reviewed_pairs"), number_evidence(silver.patients, values), root)
-
-    evidence = consolidation.person_evidence(silver.patients, values, person_links(silver.crosswalk))
-    features = matcher.pair_features(compare(consolidation.candidate_pairs(evidence), evidence))
-    scored = write_parquet(matcher.score_pairs(features, f"{root}/model"), f"{root}/candidate_scores")
+    _, (evidence, candidates) = together(
+        spark,
+        lambda: matcher.learn(tables.raw("reviewed_pairs"), number_evidence(silver.patients, values), root),
+        lambda: consolidation.compared_candidates(silver, values),
+    )
+    scored = write_parquet(matcher.score_pairs(candidates, f"{root}/model"), f"{root}/candidate_scores")
     absorbed = consolidation.absorptions(scored.where(F.col("score") >= min_score), evidence)
     proposals = write_parquet(consolidation.proposed_rows(absorbed, silver.crosswalk), f"{root}/proposed_crosswalk")
 
     amended = silver._replace(crosswalk=consolidation.amend_crosswalk(silver.crosswalk, proposals))
     documents = with_patient_id(write_lines(patient_documents(consolidate(amended)), f"{root}/patients_fhir"))
     gains = absorbed.groupBy(F.col("leader").alias("patient_id")).count()
-    return documents.join(gains, "patient_id", "left").selectExpr("patient_id", "coalesce(count, 0) AS absorbed_persons", "json")
+    return documents.join(gains, "patient_id", "left").selectExpr(
+        "patient_id", "coalesce(count, 0) AS absorbed_persons", "json"
+    )

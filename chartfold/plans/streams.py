@@ -1,6 +1,6 @@
-"""The streaming jobs, backfilled from the stored tables in several deliveries.
+"""The streaming jobs, backfilled from the stored tables in several batches.
 
-Each returns what its job's tables hold after the last delivery. To run a job on a live folder,
+Each returns what its job's tables hold after the last batch. To run a job on a live folder,
 use its class in ``chartfold.streaming`` or the ``stream`` command.
 """
 
@@ -10,56 +10,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartfold.operators.csv_records import FILE
 from chartfold.plans.inputs import Tables, output_path
-from chartfold.sources.line_archive import LINE_SEP, restore, with_archived_name
+from chartfold.sources.line_archive import LINE_SEP, with_archived_name
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
-from chartfold.streaming.job import StreamJob
 from chartfold.streaming.landing import FileLanding
 from chartfold.streaming.registers import AddressLists, MasterRecords, OppositionRegister, Register
-from chartfold.streaming.replay import deliveries_by_receipt, replay, scattered_deliveries
+from chartfold.streaming.replay import replay_archive, replay_feed_in_order, replay_table
 
 
-def _replay_register(kind: type[Register], tables: Tables, root: str) -> DataFrame:
-    return replay(kind(tables.spark, root, tables.crosswalk), scattered_deliveries(tables.raw(kind.source.name)))
-
-
-def _replay_feed(job: StreamJob, tables: Tables) -> DataFrame:
-    return replay(job, deliveries_by_receipt(tables.raw("patient_feed")))
+def _replay_register(kind: type[Register], spark: SparkSession, folder: str, root: str) -> DataFrame:
+    return replay_table(kind(spark, root, Tables(spark, folder).crosswalk), folder, kind.source.name)
 
 
 def stream_bronze_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land CSV files as they are dropped; returns per file the records, nulls and characters in Bronze."""
     lines = Tables(spark, folder).csv_lines
     job = FileLanding(spark, output_path(spark, output, "streams/landing"), LINE_SEP)
-    landed = with_archived_name(replay(job, scattered_deliveries(lines, *FILE), restore), lines)
+    landed = with_archived_name(replay_archive(job, lines), lines)
     figures = ("record_count", "null_values", "char_count")
     return landed.groupBy(*FILE).sum(*figures).toDF(*FILE, *figures)
 
 
 def stream_master_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each person's best record current while patient rows stream in."""
-    return _replay_register(MasterRecords, Tables(spark, folder), output_path(spark, output, "streams/master_records"))
+    return _replay_register(MasterRecords, spark, folder, output_path(spark, output, "streams/master_records"))
 
 
 def stream_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each person's ordered list of distinct addresses current while address rows stream in."""
-    return _replay_register(AddressLists, Tables(spark, folder), output_path(spark, output, "streams/addresses"))
+    return _replay_register(AddressLists, spark, folder, output_path(spark, output, "streams/addresses"))
 
 
 def stream_opposition(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep a live register of the persons opposed to research while answers stream in."""
-    return _replay_register(OppositionRegister, Tables(spark, folder), output_path(spark, output, "streams/opposition"))
+    return _replay_register(OppositionRegister, spark, folder, output_path(spark, output, "streams/opposition"))
 
 
 def stream_silver_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean feed messages as they arrive, drop redeliveries and attach each message to its person."""
-    tables = Tables(spark, folder)
-    return _replay_feed(SilverFeed(spark, output_path(spark, output, "streams/silver_feed"), tables.crosswalk), tables)
+    job = SilverFeed(spark, output_path(spark, output, "streams/silver_feed"), Tables(spark, folder).crosswalk)
+    return replay_table(job, folder, "patient_feed")
 
 
 def stream_fhir_upserts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn the feed into fresh Patient documents and deletion marks, in a table that an API can read."""
-    tables = Tables(spark, folder)
-    return _replay_feed(DocumentUpserts(spark, output_path(spark, output, "streams/documents"), tables.silver), tables)
+    job = DocumentUpserts(spark, output_path(spark, output, "streams/documents"), Tables(spark, folder).silver)
+    return replay_table(job, folder, "patient_feed")
 
 
 def stream_feed_quality(
@@ -67,7 +62,7 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Watch the feed's volume, lateness and data faults per site and day."""
     job = FeedQuality(spark, output_path(spark, output, "streams/feed_quality"), late_after)
-    return _replay_feed(job, Tables(spark, folder))
+    return replay_table(job, folder, "patient_feed")
 
 
 def stream_identity_changes(
@@ -75,4 +70,4 @@ def stream_identity_changes(
 ) -> DataFrame:
     """Raise an alert when a message overwrites a number's identity, as when a clerk types into the wrong chart."""
     job = IdentityAlerts(spark, output_path(spark, output, "streams/identity_alerts"), max_delay)
-    return _replay_feed(job, Tables(spark, folder))
+    return replay_feed_in_order(job, Tables(spark, folder).raw("patient_feed"))

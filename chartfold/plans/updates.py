@@ -3,6 +3,7 @@
 Run again on the same ``output``, a job finds its starting tables there and leaves the same result.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,15 @@ from chartfold.fhir.resource import patient_documents
 from chartfold.operators import updates
 from chartfold.operators.cleaning import clean_messages
 from chartfold.operators.crosswalk import persons_of
-from chartfold.operators.feed import record_versions
+from chartfold.operators.feed import in_order_of_receipt, record_versions
 from chartfold.operators.persons import consolidate
 from chartfold.plans.inputs import Tables, output_path
+from chartfold.session import together
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import Datasets
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import write_json, write_parquet
-from chartfold.streaming.replay import DEFAULT_DELIVERIES, deliveries_by_receipt
+from chartfold.streaming.replay import DEFAULT_BATCHES
 
 _STARTING_VERSION = 1
 
@@ -31,30 +33,40 @@ def _started_store(silver: Datasets, root: str) -> KeyedTable:
     return store
 
 
+def _fed_patients(patients: DataFrame, batches: Iterable[DataFrame], root: str) -> DataFrame:
+    store = updates.PatientStore(patients.sparkSession, f"{root}/patients")
+    store.start_from(patients)
+    for messages in batches:
+        store.apply(messages)
+    return store.records()
+
+
 def _store_after_feed(spark: SparkSession, folder: str, root: str) -> KeyedTable:
     tables = Tables(spark, folder)
     silver, messages = tables.silver, clean_messages(tables.raw("patient_feed"))
-    store = _started_store(silver, root)
-    patients = updates.PatientStore(spark, f"{root}/patients")
-    patients.start_from(silver.patients)
-    patients.apply(messages)
-    updates.refresh_documents(store, persons_of(messages, silver.crosswalk), silver._replace(patients=patients.records()))
+    store, patients, concerned = together(
+        spark,
+        lambda: _started_store(silver, root),
+        lambda: _fed_patients(silver.patients, [messages], root),
+        lambda: updates.Concerned(persons_of(messages, silver.crosswalk), silver.crosswalk),
+    )
+    concerned.refresh(store, silver._replace(patients=patients))
     return store
 
 
 def silver_feed_upsert(
-    spark: SparkSession, folder: str, output: str | None = None, batches: int = DEFAULT_DELIVERIES
+    spark: SparkSession, folder: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Merge the feed into the stored Silver patients, batch by batch; returns the final records."""
     tables = Tables(spark, folder)
     root = output_path(spark, output, "fed")
     feed = tables.raw("patient_feed")
-    patients = updates.PatientStore(spark, f"{root}/patients")
-    patients.start_from(tables.patients)
-    updates.message_quarantine(spark, f"{root}/quarantine").upsert(updates.unnumbered_messages(feed))
-    for batch in deliveries_by_receipt(clean_messages(feed), batches):
-        patients.apply(batch)
-    return patients.records()
+    records, _ = together(
+        spark,
+        lambda: _fed_patients(tables.patients, in_order_of_receipt(clean_messages(feed), batches), root),
+        lambda: updates.message_quarantine(spark, f"{root}/quarantine").upsert(updates.unnumbered_messages(feed)),
+    )
+    return records
 
 
 def gold_incremental_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -77,12 +89,16 @@ def crosswalk_remerge(
     An absorbed person's deletion names the person that replaces it.
     """
     silver = Tables(spark, folder).silver
+    root, crosswalk = output_path(spark, output, "remerged"), silver.crosswalk
     is_new = (F.col("date_modification") >= cut_off.isoformat()).eqNullSafe(True)
-    store = _started_store(silver._replace(crosswalk=silver.crosswalk.where(~is_new)), output_path(spark, output, "remerged"))
-    concerned = updates.persons_concerned_by_merges(silver.crosswalk.where(is_new), silver.crosswalk)
-    updates.refresh_documents(store, concerned, silver)
+    store, concerned = together(
+        spark,
+        lambda: _started_store(silver._replace(crosswalk=crosswalk.where(~is_new)), root),
+        lambda: updates.Concerned(updates.persons_concerned_by_merges(crosswalk.where(is_new), crosswalk), crosswalk),
+    )
+    concerned.refresh(store, silver)
     changes = materialize(updates.changes_since(store, _STARTING_VERSION).drop("changed_members"), "changes")
-    return updates.with_successors(changes, store, silver.crosswalk).select("patient_id", "change_kind", "replaced_by", "json")
+    return updates.with_successors(changes, store, crosswalk).select("patient_id", "change_kind", "replaced_by", "json")
 
 
 def patient_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from chartfold.functions.csv_text import split_record
 from chartfold.operators.csv_records import check_headers, whole_records
 from chartfold.operators.ordering import sequence_in_task, union_all
-from chartfold.operators.skew import fits_broadcast, salted_join
+from chartfold.operators.skew import fits_broadcast, look_up
+from chartfold.session import side_by_side, together
 from chartfold.sources import files
 from chartfold.sources.schemas import SOURCES, Datasets, Source
 from chartfold.sources.scratch import materialize
@@ -139,10 +140,7 @@ def _bind(values: DataFrame, accepted: DataFrame, source: Source, layout: _Layou
     headers = [*source.columns, *extras]
     positions = F.transform(F.lit(headers), lambda name: (F.array_position("cells", name) - 1).cast("int"))
     layouts = accepted.select("file_name", positions.alias("positions"))
-    if few_files:
-        placed = values.join(F.broadcast(layouts), "file_name")
-    else:
-        placed = salted_join(values, layouts, ["file_name"], "inner")
+    placed = look_up(values, layouts, ["file_name"], "inner", small=few_files)
     bound = [f"nullif(get(values, positions[{index}]), '')" for index in range(len(headers))]
     return placed.selectExpr(*bound, "file_name").toDF(*_column_names(headers), SOURCE_FILE)
 
@@ -168,15 +166,17 @@ def land(spark: SparkSession, drops: Drops, paths: Iterable[str] | None = None)
     other text is unchanged.
     """
     delivered = _paths_by_dataset(spark, drops, paths)
-    scans = [_read_lines(spark, drops, dataset, delivered[dataset]) for dataset in delivered or [UNKNOWN_DATASET]]
+    datasets = list(delivered) or [UNKNOWN_DATASET]
+    scans = side_by_side(spark, lambda dataset: _read_lines(spark, drops, dataset, delivered[dataset]), datasets)
     figures = [
         F.max("file_size").alias("file_size"),
         F.bool_or(F.col("line_text").rlike(_BLANK_LINE)).alias("has_blank_lines"),
     ]
     checked = materialize(check_headers(union_all(scans), *figures), "headers")
     accepted = checked.where("accepted")
-    layouts = _layouts(accepted)
-    few_files = fits_broadcast(accepted.select("file_name", "cells"))
+    layouts, few_files = together(
+        spark, lambda: _layouts(accepted), lambda: fits_broadcast(accepted.select("file_name", "cells"))
+    )
 
     def read(source: Source) -> DataFrame:
         layout = layouts.get(source.name, _Layout())
@@ -186,4 +186,4 @@ def land(spark: SparkSession, drops: Drops, paths: Iterable[str] | None = None)
     refused = checked.where("NOT accepted").selectExpr(
         "dataset", f"file_name AS {SOURCE_FILE}", "header.line_text AS header", "missing_columns", "line_count"
     )
-    return Landing(Datasets(*map(read, SOURCES)), refused)
+    return Landing(Datasets(*side_by_side(spark, read, SOURCES)), refused)

@@ -76,7 +76,7 @@ class KeyedTable:
 
         def scan(paths: list[str], schema: T.StructType) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*paths)
-            return rows if only is None else self._match(rows, only, "left_semi")
+            return rows if only is None else self._match(rows, only.select(*self.keys).distinct(), "left_semi")
 
         if not changed:
             return scan(snapshot, self.schema)

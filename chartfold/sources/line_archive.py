@@ -41,14 +41,14 @@ def _in_parts(lines: DataFrame) -> DataFrame:
 
 
 def restore(lines: DataFrame, folder: str) -> Drops:
-    """Add archived files to a drop folder, as ``dataset=<source>/delivery=<file name>/part=<n>/``.
+    """Write the archived files as a drop folder, each under ``dataset=<source>/delivery=<file name>/part=<n>/``.
 
     A file too long for one task is restored as several parts that together hold its records.
     """
     placed = find_hot_keys(lines, FILE).split(lines, usual=_as_one_part, hot=_in_parts)
-    named = placed.withColumns({"dataset": _folder_name(F.col("dataset")), "delivery": _folder_name(F.col("file_name"))})
-    in_order = named.repartition(*_FOLDERS).sortWithinPartitions(*_FOLDERS, "line_id")
-    in_order.select(*_FOLDERS, "line_text").write.mode("append").partitionBy(*_FOLDERS).text(folder)
+    folders = {"dataset": _folder_name(F.col("dataset")), "delivery": _folder_name(F.col("file_name"))}
+    in_order = placed.withColumns(folders).repartition(*_FOLDERS).sortWithinPartitions(*_FOLDERS, "line_id")
+    in_order.select(*_FOLDERS, "line_text").write.mode("overwrite").partitionBy(*_FOLDERS).text(folder)
     return Drops(folder, LINE_SEP)
 
 

@@ -26,13 +26,18 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _MAX_SPREAD = 64
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a source table lies: a Parquet file, or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Open ``<folder>/<name>.parquet`` and check that it has the columns of that table.
 
     A file of one row group is read by one task. Ask for ``spread`` ahead of costly work on each row,
     and such a file is dealt out to all cores; larger tables are never shuffled for this.
     """
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     rows = check_columns(spark.read.parquet(path), name)
     if spread and _SPREAD_FROM_BYTES <= (files.file_size(spark, path) or 0) <= _ROW_GROUP_BYTES:
         return rows.repartition(min(spark.sparkContext.defaultParallelism, _MAX_SPREAD))

@@ -1,22 +1,25 @@
 """Jobs on the live feed of changes to patient records."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from chartfold.fhir.resource import DEFAULT_STYLE, DOCUMENT_SCHEMA, DocumentStyle
 from chartfold.operators.cleaning import clean_messages
 from chartfold.operators.crosswalk import attach_person, attach_person_to_rows, person_links
-from chartfold.operators.feed import IDENTITY_TRAITS, SENDING_ORDER, deciding_messages, is_later_than, trait_changes
+from chartfold.operators.feed import IDENTITY_TRAITS, is_later_than, trait_changes
 from chartfold.operators.updates import (
     SILVER_PATIENT_SCHEMA,
+    Concerned,
     PatientStore,
     message_quarantine,
-    rebuild_documents,
     unnumbered_messages,
 )
+from chartfold.session import together
+from chartfold.sources import files
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import PATIENTS, Datasets
 from chartfold.sources.scratch import materialize
@@ -45,14 +48,18 @@ class SilverFeed(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful query's own session has adaptive execution off; the job's session has not.
         fresh = materialize(batch, "messages", self.spark)
-        write_batch(unnumbered_messages(fresh), f"{self.folder}/quarantine", batch_id)
         cleaned = clean_messages(fresh).select("message_id", "sent_at", "withdrawn", *PATIENTS.columns)
-        attached = attach_person_to_rows(cleaned, person_links(self.crosswalk, only=cleaned))
-        write_batch(attached.drop("is_deprecated"), f"{self.folder}/messages", batch_id)
+
+        def append_messages() -> None:
+            attached = attach_person_to_rows(cleaned, person_links(self.crosswalk, only=cleaned))
+            write_batch(attached.drop("is_deprecated"), f"{self.folder}/messages", batch_id)
+
+        quarantine = partial(write_batch, unnumbered_messages(fresh), f"{self.folder}/quarantine", batch_id)
+        together(self.spark, append_messages, quarantine)
 
     def result(self) -> DataFrame:
-        schema = f"message_id bigint, patient_id bigint, sent_at timestamp_ntz, withdrawn boolean, {SILVER_PATIENT_SCHEMA}"
-        return read_batches(self.spark, f"{self.folder}/messages", schema)
+        envelope = "message_id bigint, patient_id bigint, sent_at timestamp_ntz, withdrawn boolean"
+        return read_batches(self.spark, f"{self.folder}/messages", f"{envelope}, {SILVER_PATIENT_SCHEMA}")
 
 
 class DocumentUpserts(StreamJob):
@@ -73,20 +80,27 @@ class DocumentUpserts(StreamJob):
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return _messages(reader, inbox)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.upsert(unnumbered_messages(batch))
-        messages = clean_messages(batch)
+    def _update_patients(self, messages: DataFrame) -> None:
         self.patients.start_from(self.silver.patients)
         self.patients.apply(messages)
 
+    def _concerned_persons(self, messages: DataFrame) -> Concerned:
         per_number = messages.groupBy("ipp").agg(F.max("sent_at").alias("last_sent_at"))
-        news = attach_person(per_number, person_links(self.silver.crosswalk, only=messages)).select("patient_id", "last_sent_at")
-        persons = (
-            news.union(self.documents.read(only=news).select(*news.columns))
-            .groupBy("patient_id")
-            .agg(F.max("last_sent_at").alias("last_sent_at"))
+        attached = attach_person(per_number, person_links(self.silver.crosswalk, only=messages))
+        news = attached.select("patient_id", "last_sent_at")
+        known = self.documents.read(only=news).select(*news.columns)
+        persons = news.union(known).groupBy("patient_id").agg(F.max("last_sent_at").alias("last_sent_at"))
+        return Concerned(persons, self.silver.crosswalk)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        messages = clean_messages(batch)
+        concerned, *_ = together(
+            self.spark,
+            partial(self._concerned_persons, messages),
+            partial(self._update_patients, messages),
+            partial(self.quarantine.upsert, unnumbered_messages(batch)),
         )
-        rebuilt = rebuild_documents(persons, self.silver._replace(patients=self.patients.records()), self.style)
+        rebuilt = concerned.documents(self.silver._replace(patients=self.patients.records()), self.style)
         self.documents.upsert(rebuilt.withColumn("deleted", F.isnull("json")))
 
     def result(self) -> DataFrame:
@@ -132,35 +146,61 @@ class IdentityAlerts(StreamJob):
     """Keeps an alert for each message that changes several identity traits of its number at once.
 
     Alerts are raised at once rather than after ``max_delay``. When a straggler then slips in between
-    two messages, the comparisons from there on are made again and their alerts corrected or taken
-    back. Messages later than ``max_delay`` are set aside.
+    two messages, the comparisons are made again and their alerts corrected or taken back.
+
+    The feed must come in order of receipt. The *horizon* trails the latest receipt by ``max_delay``,
+    like a watermark, but a message sent before it is set aside rather than dropped. Nothing can slip
+    in behind the horizon, so of a number's messages there only the last is kept for comparing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=24), min_traits: int = 2):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_delay: timedelta = timedelta(hours=24), min_traits: int = 2
+    ):
         super().__init__(spark, folder)
         self.max_delay = max_delay
         self.min_traits = min_traits
         self.too_late = message_quarantine(spark, f"{folder}/too_late")
-        schema = "message_id bigint, ipp bigint, sent_at timestamp_ntz, previous_message_id bigint, changed_traits string"
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["message_id"])
+        message = "message_id bigint, ipp bigint, sent_at timestamp_ntz"
+        traits = ", ".join(f"{trait} string" for trait in IDENTITY_TRAITS)
+        self.recent = KeyedTable(spark, f"{folder}/recent", f"{message}, {traits}", ["message_id"])
+        alert = f"{message}, previous_message_id bigint, changed_traits string"
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, ["message_id"])
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return _messages(reader, inbox)
 
+    def _horizon(self, batch_id: int) -> Column:
+        """The horizon that the batches before this one have set, the same if the batch is run again."""
+        note = files.read_note(self.spark, f"{self.folder}/horizons/{batch_id % 2}")
+        return F.lit(note or None).cast("timestamp_ntz")
+
+    def _advance_horizon(self, batch: DataFrame, batch_id: int) -> None:
+        reached = F.greatest(self._horizon(batch_id), F.max("received_at") - self.max_delay)
+        (horizon,) = batch.select(reached.cast("string")).first()
+        files.write_note(self.spark, f"{self.folder}/horizons/{(batch_id + 1) % 2}", horizon or "")
+
+    def _compare(self, messages: DataFrame, horizon: Column) -> None:
+        news = messages.where("NOT withdrawn AND ipp IS NOT NULL").select(*self.recent.schema.names)
+        known = self.recent.read().join(news.select("ipp").distinct(), "ipp", "left_semi")
+        compared = materialize(trait_changes(materialize(news.unionByName(known), "unsettled")), "compared")
+        alerts = compared.where("previous_message_id IS NOT NULL")
+        together(
+            self.spark,
+            lambda: self.recent.upsert(compared, delete_where=F.col("next_sent_at") < horizon),
+            lambda: self.alerts.upsert(
+                alerts.withColumn("changed_traits", F.array_join("changed", ",")),
+                delete_where=F.size("changed") < self.min_traits,
+            ),
+        )
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        late = is_later_than(self.max_delay)
-        self.too_late.upsert(batch.where(late).distinct())
-        accepted = clean_messages(batch.where(~late)).where("NOT withdrawn AND ipp IS NOT NULL")
-        accepted = accepted.select("ipp", *SENDING_ORDER, *IDENTITY_TRAITS)
-        write_batch(accepted, f"{self.folder}/identities", batch_id)
-
-        earliest = accepted.groupBy("ipp").agg(F.min("sent_at").alias("since"))
-        history = read_batches(self.spark, f"{self.folder}/identities", accepted.schema).join(earliest, "ipp")
-        unsettled = history.where("sent_at >= since").union(deciding_messages(history.where("sent_at < since")))
-        compared = trait_changes(materialize(unsettled, "unsettled")).where("previous_message_id IS NOT NULL")
-        self.alerts.upsert(
-            compared.withColumn("changed_traits", F.array_join("changed", ",")),
-            delete_where=F.size("changed") < self.min_traits,
+        horizon = self._horizon(batch_id)
+        late = is_later_than(self.max_delay) | (F.col("sent_at") < horizon).eqNullSafe(True)
+        together(
+            self.spark,
+            partial(self._compare, clean_messages(batch.where(~late)), horizon),
+            partial(self.too_late.upsert, batch.where(late).distinct()),
+            partial(self._advance_horizon, batch, batch_id),
         )
 
     def result(self) -> DataFrame:

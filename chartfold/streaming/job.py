@@ -64,7 +64,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
+    def start(
+        self, inbox: str, interval: str | None = None, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    ) -> StreamingQuery:
         """Watch ``inbox`` every ``interval``, such as ``"1 minute"``; without one, take what is there and stop."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
@@ -77,6 +79,6 @@ class StreamJob(ABC):
         with _state_on_disk(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
         """Process the files that have arrived since the last run, and return when that is done."""
-        self.start(inbox).awaitTermination()
+        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()

@@ -52,10 +52,11 @@ class Register(StreamJob):
         """Partial or merged summaries as one per person."""
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return self.clean(table_stream(reader, inbox, self.source.name))
+        return table_stream(reader, inbox, self.source.name)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        news = self.summarize(batch, person_links(self.crosswalk, only=batch))
+        rows = self.clean(batch)
+        news = self.summarize(rows, person_links(self.crosswalk, only=rows))
         news = materialize(news.select(*self.table.schema.names), "news", self.spark)
         self.table.upsert(self.merge(news.union(self.table.read(only=news))))
 

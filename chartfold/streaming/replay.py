@@ -1,40 +1,56 @@
-"""Backfilling a streaming job from an archived table, one delivery after another."""
+"""Backfilling a streaming job from stored data, in several batches.
 
-from collections.abc import Callable, Iterable
+A backfill that is run again on the same job folder resumes from the job's checkpoint.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import math
+from collections.abc import Callable
+from functools import partial
 
-from chartfold.functions.dates import seconds_between
-from chartfold.streaming.job import StreamJob
+from pyspark.sql import DataFrame
 
-DEFAULT_DELIVERIES = 3
+from chartfold.operators.feed import in_order_of_receipt
+from chartfold.sources import files
+from chartfold.sources.line_archive import restore
+from chartfold.sources.tables import read_table, table_path, write_parquet
+from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
 
+DEFAULT_BATCHES = 3
 
-def scattered_deliveries(rows: DataFrame, *by: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
-    """All rows in ``count`` deliveries of no particular order; rows equal in ``by`` travel together."""
-    delivery = F.pmod(F.xxhash64(*(by or rows.columns)), F.lit(count))
-    return [rows.where(delivery == number) for number in range(count)]
 
+def _deliver_once(job: StreamJob, name: str, write: Callable[[str], object]) -> str:
+    """Have ``write`` fill a folder of the job's own, unless an earlier run got that far."""
+    folder = f"{job.folder}/{name}"
+    if not files.exists(job.spark, f"{folder}/_SUCCESS"):
+        write(folder)
+    return folder
 
-def deliveries_by_receipt(feed: DataFrame, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
-    """All messages in ``count`` deliveries of about equal size, in the order they were received."""
-    moment = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("received_at")).cast("double")
-    cuts = feed.select(moment.alias("moment")).approxQuantile("moment", [n / count for n in range(1, count)], 0.01)
-    delivery: Column = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
-    return [feed.where(delivery == number) for number in range(count)]
+
+def _drain(job: StreamJob, inbox: str, file_count: int, batches: int) -> DataFrame:
+    job.catch_up(inbox, files_per_batch=min(math.ceil(file_count / batches) or 1, DEFAULT_FILES_PER_BATCH))
+    return job.result()
 
 
-def _deliver_parquet(rows: DataFrame, inbox: str) -> None:
-    rows.write.mode("append").parquet(inbox)
+def replay_table(job: StreamJob, folder: str, name: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Stream a table's files where they lie. Only a table of fewer files than batches is copied, to cut it up."""
+    rows = read_table(job.spark, folder, name)
+    file_count = len(rows.inputFiles())
+    if file_count >= max(batches, 2):
+        return _drain(job, table_path(folder, name), file_count, batches)
+    inbox = _deliver_once(job, "inbox", lambda path: write_parquet(rows.repartition(batches), path))
+    return _drain(job, inbox, batches, batches)
 
 
-def replay(
-    job: StreamJob, deliveries: Iterable[DataFrame], deliver: Callable[[DataFrame, str], object] = _deliver_parquet
-) -> DataFrame:
-    """Put each delivery into the job's inbox, let the job resume from its checkpoint, and return its result."""
-    inbox = f"{job.folder}/inbox"
-    for rows in deliveries:
-        deliver(rows, inbox)
-        job.catch_up(inbox)
+def replay_feed_in_order(job: StreamJob, feed: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Stream the feed's messages in the order they were received."""
+    for number, messages in enumerate(in_order_of_receipt(feed, batches)):
+        _deliver_once(job, f"inbox/delivery-{number}", partial(write_parquet, messages))
+        job.catch_up(f"{job.folder}/inbox/*")
     return job.result()
+
+
+def replay_archive(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
+    """Restore archived CSV files into the job's inbox and stream them from there."""
+    inbox = _deliver_once(job, "inbox", partial(restore, lines))
+    listing = job.spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
+    return _drain(job, inbox, len(listing.inputFiles()), batches)

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartfold.operators.ordering import sequence_across_tasks, sequence_in_task, with_position
-from chartfold.operators.skew import HOT_ROWS_SETTING, find_hot_keys, look_up, salted_join, with_group_figures
+from chartfold.operators.skew import (
+    HOT_ROWS_SETTING,
+    find_hot_keys,
+    fits_broadcast,
+    look_up,
+    salted_join,
+    with_group_figures,
+)
 from chartfold.plans import gold, quality
 from tests.support import executed_plan, settings, tuples
 
@@ -45,7 +52,7 @@ def test_salting_spreads_the_hot_key(rows, names):
 
 def test_a_table_is_broadcast_only_within_its_size_limit(rows, names):
     assert "BroadcastHashJoin" in executed_plan(look_up(rows, names, ["key"]))
-    assert "Broadcast" not in executed_plan(look_up(rows, names, ["key"], max_bytes=100))
+    assert "Broadcast" not in executed_plan(look_up(rows, names, ["key"], small=fits_broadcast(names, max_bytes=100)))
 
 
 def test_group_figures_reach_every_row(rows):
