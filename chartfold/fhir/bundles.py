@@ -1,29 +1,49 @@
-"""Patient documents packed into numbered FHIR Bundles, for an API to serve page by page."""
+"""Patient documents packed into numbered FHIR Bundles, for an API to serve or load page by page.
 
-from pyspark.sql import DataFrame
+Documents are spliced in as text, so each stays the same character for character.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.ordering import with_position
 
 DEFAULT_PAGE_SIZE = 100
 
-_BUNDLE = '{"resourceType":"Bundle","id":"%d","type":"collection","entry":[%s]}'
-
+_BUNDLE = '{"resourceType":"Bundle","id":"%d","type":"%s","entry":[%s]}'
+_REQUEST = '"request":{"method":"%s","url":"Patient/%d"}'
 
-def bundle_pages(documents: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Cut the documents, by ascending ``patient_id``, into pages of which only the last may be short.
 
-    Documents are spliced in as text, so each stays the same character for character.
-    """
+def _pages(rows: DataFrame, bundle_type: str, entry_members: Column, page_size: int) -> DataFrame:
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    entries = with_position(documents, ["patient_id"]).selectExpr(
-        f"(position - 1) DIV {page_size} + 1 AS page_no", "patient_id", """concat('{"resource":', json, '}') AS entry"""
+    entries = with_position(rows.select("patient_id", "json"), ["patient_id"]).select(
+        F.expr(f"(position - 1) DIV {page_size} + 1 AS page_no"),
+        "patient_id",
+        F.concat(F.lit("{"), entry_members, F.lit("}")).alias("entry"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("patient_id", "entry"))).entry
     return entries.groupBy("page_no").agg(
         F.min("patient_id").alias("first_id"),
         F.max("patient_id").alias("last_id"),
         F.count("*").cast("int").alias("entry_count"),
-        F.format_string(_BUNDLE, "page_no", F.array_join(in_order, ",")).alias("json"),
+        F.format_string(_BUNDLE, "page_no", F.lit(bundle_type), F.array_join(in_order, ",")).alias("json"),
     )
+
+
+def _resource() -> Column:
+    return F.concat(F.lit('"resource":'), "json")
+
+
+def bundle_pages(documents: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Cut the documents, by ascending ``patient_id``, into collections of which only the last may be short."""
+    return _pages(documents, "collection", _resource(), page_size)
+
+
+def transaction_pages(changes: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Cut changes into transactions for a FHIR server: a PUT for each ``json``, a DELETE where it is null.
+
+    Both methods are idempotent and each person is in one page, so pages may be posted again and in any order.
+    """
+    request = F.format_string(_REQUEST, F.when(F.isnull("json"), "DELETE").otherwise("PUT"), "patient_id")
+    return _pages(changes, "transaction", F.concat_ws(",", _resource(), request), page_size)

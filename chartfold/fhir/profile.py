@@ -5,6 +5,8 @@ become rows, which are joined to the table of element definitions and tested; me
 objects themselves make the next level.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,26 @@ def _with_kind(values: DataFrame) -> DataFrame:
     )
 
 
+def _containment_rules() -> dict[str, Column]:
+    """The invariants on the resources contained in a Patient with the map ``members``, as tests for a breach."""
+    shape = "id string, contained variant, meta struct<versionId string, lastUpdated string, security variant>"
+    contained = json.items(F.try_element_at("members", F.lit("contained")))
+
+    def any_contained(test: Callable[[Column], Column]) -> Column:
+        return F.exists(contained, lambda resource: test(json.shaped(resource, f"struct<{shape}>")))
+
+    def is_unreferenced(resource: Column) -> Column:
+        local_reference = F.concat_ws("", F.lit('"#'), json.shaped(resource, "struct<id string>").id, F.lit('"'))
+        return ~F.to_json("members").contains(local_reference) & ~F.to_json(resource).contains('"#"')
+
+    return {
+        "dom-2": any_contained(lambda resource: json.is_present(resource.contained)),
+        "dom-3": F.exists(contained, is_unreferenced),
+        "dom-4": any_contained(lambda it: F.coalesce(it.meta.versionId, it.meta.lastUpdated).isNotNull()),
+        "dom-5": any_contained(lambda resource: json.is_present(resource.meta.security)),
+    }
+
+
 def _object_rules() -> Column:
     """The rules that an object of ``type`` with the map ``members`` breaks as a whole."""
     names = F.map_keys("members")
@@ -81,6 +103,7 @@ def _object_rules() -> Column:
     invariants = {
         "att-1": is_a("Attachment") & has("data") & ~has("contentType"),
         "cpt-2": is_a("ContactPoint") & has("value") & ~has("system"),
+        **{name: is_a("Patient") & breached for name, breached in _containment_rules().items()},
         "dom-6": is_a("Patient") & ~has("text"),
         "ele-1": ~is_a("Patient") & ~is_a("Element") & (F.size(F.array_remove(names, "id")) == 0),
         "ext-1": is_a("Extension") & (has("extension") == has(*choices["Extension", "value"])),
@@ -151,7 +174,8 @@ def profile_findings(lines: DataFrame, key: str, column: str) -> DataFrame:
 
     Covered are unknown members, cardinalities, JSON types, the formats of primitives, required
     value sets, choices, the invariants of Patient and its data types, and the narrative's XHTML.
-    Contained resources are not opened, and terminology that needs a server is not looked up.
+    Contained resources are not checked against their own definitions, references are not resolved,
+    and terminology that needs a server is not looked up.
     """
     definitions = _definition_table(lines.sparkSession)
     object_rules, value_rules = _object_rules(), _value_rules()
@@ -174,3 +198,11 @@ def profile_findings(lines: DataFrame, key: str, column: str) -> DataFrame:
     )
     severity = F.when(F.col("rule_name").isin(*_WARNINGS), "warning").otherwise("error")
     return structure.union(markup.where("rule_name IS NOT NULL")).withColumn("severity", severity)
+
+
+def findings_summary(findings: DataFrame, key: str) -> DataFrame:
+    """Per ``element`` and rule: the count of ``findings``, and the least key among them as an ``example``."""
+    element = F.regexp_replace("path", r"\[[0-9]+\]", "").alias("element")
+    return findings.groupBy(element, "rule_name", "severity").agg(
+        F.count("*").alias("findings"), F.min(key).alias("example")
+    )

@@ -106,6 +106,27 @@ def patient_documents(persons: DataFrame, style: DocumentStyle = DEFAULT_STYLE)
     return patient_resources(persons, style).select("patient_id", as_text.alias("json"))
 
 
+def redirect_documents(retired: DataFrame, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
+    """Add ``json`` to retired numbers: an inactive Patient, without personal data, that links to its successor.
+
+    Where the crosswalk names several successors, the link claims no more than ``seealso``.
+    """
+    number = F.col("ipp").cast("string")
+    link = json_object(
+        other=json_object(reference=F.format_string("Patient/%d", "replaced_by")),
+        type=F.when(F.col("successor_count") == 1, "replaced-by").otherwise("seealso"),
+    )
+    resource = json_object(
+        resourceType="Patient",
+        id=number,
+        text=json_object(status="generated", div=style.narrative),
+        identifier=F.array(json_object(use="old", system=style.ipp_system, value=number)),
+        active=False,
+        link=F.array(link),
+    )
+    return retired.withColumn("json", F.to_json(resource))
+
+
 def with_patient_id(lines: DataFrame) -> DataFrame:
     """Give stored ``json`` lines of ``patient_documents`` their ``patient_id`` back.
 

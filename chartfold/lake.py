@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartfold.fhir.bundles import bundle_pages
 from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle, patient_documents, patient_resources, with_patient_id
 from chartfold.operators.cleaning import clean_datasets
+from chartfold.operators.mappings import MappingTable
 from chartfold.operators.persons import consolidate, flat_persons
 from chartfold.session import together
 from chartfold.sources import layers
@@ -29,11 +30,18 @@ log = logging.getLogger(__name__)
 
 
 class Lake:
-    """The layers under one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str, style: DocumentStyle = DEFAULT_STYLE):
+    """The layers under one folder. With ``mappings``, Silver takes its codes from that table."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        style: DocumentStyle = DEFAULT_STYLE,
+        mappings: MappingTable | None = None,
+    ):
         self.spark = spark
         self.style = style
+        self.mappings = mappings
         self.bronze_folder = f"{folder}/bronze"
         self.silver_folder = f"{folder}/silver"
         self.gold_folder = f"{folder}/gold"
@@ -70,7 +78,8 @@ class Lake:
     def build_silver(self, bronze: Datasets | None = None) -> Datasets:
         """Clean this lake's Bronze layer, or one that is kept elsewhere."""
         built_from = self._silver_input() if bronze is None else None
-        cleaned = clean_datasets(bronze or self.bronze())
+        clean = self.mappings.clean if self.mappings else clean_datasets
+        cleaned = clean(bronze or self.bronze())
         with layers.writing_layer(self.spark, self.silver_folder, built_from):
             return layers.write_datasets(cleaned, self.silver_folder)
 
@@ -116,7 +125,8 @@ class Lake:
             log.warning("refused %d files; see %s/refused_files", count, self.bronze_folder)
 
     def _silver_input(self) -> str | None:
-        return layers.last_run(self.spark, self.bronze_folder)
+        run = layers.last_run(self.spark, self.bronze_folder)
+        return f"{run} with mappings {self.mappings.digest()}" if run and self.mappings else run
 
     def _gold_input(self) -> str | None:
         run = layers.last_run(self.spark, self.silver_folder)

@@ -22,6 +22,8 @@ ENTRY_FIELDS = {
     "country": "country",
     "address_use": "use",
 }
+# Silver addresses have this column when a mapping table has decided their FHIR use.
+MAPPED_USE = "mapped_use"
 
 
 def with_entry_columns(addresses: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def with_entry_columns(addresses: DataFrame) -> DataFrame:
             "postal_code": F.col("code_postal"),
             "city": F.col("ville"),
             "country": F.col("pays"),
-            "address_use": address_use(address_type),
+            "address_use": F.col(MAPPED_USE) if MAPPED_USE in addresses.columns else address_use(address_type),
             "rank": rank_codes(address_type, PREFERRED_ADDRESS_TYPES),
         }
     )
@@ -77,14 +79,14 @@ def first_entries(addresses: DataFrame, links: DataFrame, use: str) -> DataFrame
     return per_person.select("patient_id", *[f"entry.{name}" for name in ENTRY_FIELDS])
 
 
-def address_sightings(addresses: DataFrame) -> DataFrame:
-    """Each Silver address row as ``ipp``, its ``entry`` in FHIR's terms and the ``rank`` it was seen with.
+def address_sightings(addresses: DataFrame, key: str = "ipp") -> DataFrame:
+    """Each Silver address row as its ``key``, its ``entry`` in FHIR's terms and the ``rank`` it was seen with.
 
     Dates are left out, so a catch-all number that repeats a few places endlessly shrinks to those
     places as soon as its sightings are gathered into a set.
     """
     entry = F.struct(*[F.col(column).alias(member) for column, member in ENTRY_FIELDS.items()])
-    return with_entry_columns(addresses).select("ipp", entry.alias("entry"), "rank")
+    return with_entry_columns(addresses).select(key, entry.alias("entry"), "rank")
 
 
 def sightings_per_number(addresses: DataFrame, links: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.ordering import union_all
+from chartfold.session import side_by_side
 from chartfold.sources.scratch import materialize
 
-# Shortcuts around a cycle could double for ever; beyond this many doublings they only add cost.
-_MAX_DOUBLINGS = 30
+# Shortcuts around a cycle could double for ever; beyond this length they only add cost.
+_LONGEST_SHORTCUT = 2**30
 
 
 def _walk(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -109,6 +110,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _relax(known: DataFrame, routes: DataFrame) -> DataFrame:
+    """Offer the distances that ``improved`` in the last pass along every route."""
+    offers = (
+        known.where("improved")
+        .join(_both_ways(routes), "node")
+        .selectExpr("other AS node", "struct(nearest.distance + length AS distance, nearest.origin) AS offer")
+    )
+    return (
+        union_all([known.select("node", "nearest"), offers], fill=True)
+        .groupBy("node")
+        .agg(F.min("nearest").alias("before"), F.min("offer").alias("offer"))
+        .selectExpr("node", "least(before, offer) AS nearest", "before IS NULL OR offer < before AS improved")
+    )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    onward = shortcuts.join(shortcuts.toDF("b", "beyond", "further"), "b").where(f"length < {_LONGEST_SHORTCUT}")
+    return onward.selectExpr("a", "beyond AS b", "length + further AS length")
+
+
 def nearest_marked(edges: DataFrame, marked: DataFrame) -> DataFrame:
     """Per node that reaches a ``marked`` one: the ``distance`` and the least such node, ``origin``.
 
@@ -116,31 +137,20 @@ def nearest_marked(edges: DataFrame, marked: DataFrame) -> DataFrame:
     Distances are relaxed until none improves. Each pass adds shortcuts twice as long as the last
     along the direction from ``a`` to ``b``; they are lengths of real paths, so results stay exact.
     """
+
+    def stored(*tables: DataFrame) -> list[DataFrame]:
+        return side_by_side(edges.sparkSession, lambda rows: materialize(rows, "distances"), tables)
+
     steps = materialize(edges.where("a != b").distinct().withColumn("length", F.lit(1).cast("bigint")), "edges")
     origins = marked.distinct().selectExpr("node", "struct(0L AS distance, node AS origin) AS nearest")
     linked = _both_ways(steps).select("node").distinct()
-    known = origins.join(linked, "node", "left_semi").withColumn("improved", F.lit(True))
-    routes = [steps]
-    shortcuts = steps.groupBy("a").agg(F.min("b").alias("b"), F.min("length").alias("length"))
-    while True:
-        offers = (
-            known.where("improved")
-            .join(_both_ways(union_all(routes)), "node")
-            .selectExpr("other AS node", "struct(nearest.distance + length AS distance, nearest.origin) AS offer")
-        )
-        compared = (
-            known.select("node", "nearest")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("nearest").alias("before"), F.min("offer").alias("offer"))
-            .selectExpr("node", "least(before, offer) AS nearest", "before IS NULL OR offer < before AS improved")
-        )
-        known = materialize(compared, "distances")
-        if known.where("improved").isEmpty():
-            break
-        if len(routes) <= _MAX_DOUBLINGS:
-            doubled = shortcuts.join(shortcuts.toDF("b", "beyond", "further"), "b")
-            shortcuts = materialize(doubled.selectExpr("a", "beyond AS b", "length + further AS length"), "shortcuts")
-            routes.append(shortcuts)
+    known, shortcuts = stored(
+        origins.join(linked, "node", "left_semi").withColumn("improved", F.lit(True)),
+        steps.groupBy("a").agg(F.min("b").alias("b"), F.min("length").alias("length")),
+    )
+    routes = steps
+    while not known.where("improved").isEmpty():
+        known, shortcuts = stored(_relax(known, routes), _doubled(shortcuts))
+        routes = routes.union(shortcuts)
     unlinked = origins.join(linked, "node", "left_anti")
     return known.select("node", "nearest.*").union(unlinked.select("node", "nearest.*"))

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from chartfold.functions.codes import DEFAULT_ADDRESS_USE, address_use, opposition_code, sex_code
 from chartfold.functions.identifiers import patient_number
 from chartfold.functions.text import lookup_key
+from chartfold.operators.addresses import MAPPED_USE
+from chartfold.operators.cleaning import clean_addresses, clean_answers, clean_crosswalk, clean_patients
 from chartfold.operators.ordering import union_all
-from chartfold.operators.skew import look_up
+from chartfold.operators.skew import fits_broadcast, look_up
+from chartfold.sources.schemas import Datasets
 
 BUILTIN_RECODERS = {"sexe": sex_code, "opposition": opposition_code, "type_adresse": address_use}
 DEFAULT_CODES = {"type_adresse": DEFAULT_ADDRESS_USE}
@@ -31,22 +34,51 @@ def coded_values(patients: DataFrame, answers: DataFrame, addresses: DataFrame)
     )
 
 
-def recode(values: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Add ``mapped_code`` and ``in_table`` to rows with a ``field_name`` and a ``raw_value``.
+class MappingTable:
+    """The entries of a ``code_mappings`` table, ready to be joined to any number of datasets.
 
     Of rival codes the greatest wins, so an opposition beats an acceptance and no row multiplies.
     """
-    entries = (
-        _with_spelling(mappings)
-        .groupBy(*_ENTRY)
-        .agg(F.max("mapped_code").alias("mapped_code"), F.lit(True).alias("in_table"))
-    )
-    defaults = [F.when(F.col("field_name") == field, code) for field, code in DEFAULT_CODES.items()]
-    return look_up(_with_spelling(values), entries, _ENTRY).select(
-        *values.columns,
-        F.coalesce("mapped_code", *defaults).alias("mapped_code"),
-        F.isnotnull("in_table").alias("in_table"),
-    )
+
+    def __init__(self, mappings: DataFrame):
+        codes = _with_spelling(mappings).groupBy(*_ENTRY).agg(F.max("mapped_code").alias("mapped_code"))
+        self.entries = codes.withColumn("in_table", F.lit(True))
+        self._small = fits_broadcast(self.entries)
+
+    def recode(self, values: DataFrame) -> DataFrame:
+        """Add ``mapped_code`` and ``in_table`` to rows with a ``field_name`` and a ``raw_value``."""
+        defaults = [F.when(F.col("field_name") == field, code) for field, code in DEFAULT_CODES.items()]
+        found = look_up(_with_spelling(values), self.entries, _ENTRY, small=self._small)
+        return found.select(
+            *[f"`{name}`" for name in values.columns],
+            F.coalesce("mapped_code", *defaults).alias("mapped_code"),
+            F.isnotnull("in_table").alias("in_table"),
+        )
+
+    def clean(self, bronze: Datasets) -> Datasets:
+        """The Silver layer with sex, opposition and address use as the table says.
+
+        A spelling that the table lacks keeps its built-in code, so a gap in it never loses an opposition.
+        """
+
+        def with_code(rows: DataFrame, field: str) -> DataFrame:
+            found = self.recode(rows.withColumns({"field_name": F.lit(field), "raw_value": F.col(field)}))
+            code = F.when(F.col("in_table"), F.col("mapped_code")).otherwise(BUILTIN_RECODERS[field](F.col(field)))
+            return found.withColumn("mapped_code", code).drop("field_name", "raw_value", "in_table")
+
+        def stored_as(rows: DataFrame, column: str) -> DataFrame:
+            return rows.withColumn(column, F.col("mapped_code")).drop("mapped_code")
+
+        return Datasets(
+            stored_as(clean_patients(with_code(bronze.patients, "sexe")), "sexe"),
+            stored_as(clean_addresses(with_code(bronze.addresses, "type_adresse")), MAPPED_USE),
+            clean_crosswalk(bronze.crosswalk),
+            stored_as(clean_answers(with_code(bronze.answers, "opposition")), "opposition"),
+        )
+
+    def digest(self) -> int | None:
+        """A value that changes whenever the table's meaning does."""
+        return self.entries.selectExpr("bit_xor(xxhash64(*))").first()[0]
 
 
 def rival_codes(mappings: DataFrame) -> DataFrame:
@@ -65,7 +97,8 @@ def change_impact(values: DataFrame, mappings: DataFrame) -> DataFrame:
         *[F.when(F.col("field_name") == field, code(F.col("raw_value"))) for field, code in BUILTIN_RECODERS.items()]
     )
     return (
-        recode(spellings, mappings)
+        MappingTable(mappings)
+        .recode(spellings)
         .withColumn("builtin_code", builtin)
         .selectExpr(
             "field_name",

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.functions.text import labels_where
 from chartfold.operators.cleaning import with_numbers
 from chartfold.operators.contacts import national_identifiers
 from chartfold.operators.crosswalk import person_links
 from chartfold.operators.graphs import connected_components, follow_to_roots, nearest_marked
 from chartfold.operators.ordering import first_per_key, union_all
 from chartfold.operators.persons import with_opposition
-from chartfold.operators.skew import with_group_figures
+from chartfold.operators.skew import salted_join, with_group_figures
 from chartfold.operators.survivorship import master_records
 from chartfold.sources.scratch import materialize
 
@@ -45,6 +46,58 @@ def chained_links(crosswalk: DataFrame) -> DataFrame:
     return materialize(links.selectExpr("ipp", "coalesce(root, ipp) AS patient_id", "is_deprecated"), "links")
 
 
+def repaired_crosswalk(crosswalk: DataFrame) -> DataFrame:
+    """A Silver crosswalk without anomalies: one row per number, pointing straight at the end of its chain.
+
+    A number is deprecated exactly when it points to another. ``repairs`` says what that changed:
+    the row was ``added`` for a principal that had none, ``deduplicated``, ``repointed``, or given
+    another ``status``.
+    """
+    target = F.coalesce("ipp_principal", "ipp")
+    before = (
+        crosswalk.where("ipp IS NOT NULL")
+        .groupBy("ipp")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min(target).alias("least_target"),
+            F.max(target).alias("greatest_target"),
+            F.count_if("is_deprecated").alias("deprecated_rows"),
+            F.expr("count_if(statut = 'ACTIF') AS active_rows"),
+            F.expr("string(max(to_date(date_modification))) AS date_modification"),
+        )
+    )
+    repairs = {
+        "added": F.isnull("rows"),
+        "deduplicated": F.col("rows") > 1,
+        "repointed": F.expr("least_target != root_ipp OR greatest_target != root_ipp"),
+        "status": F.expr("if(hops > 0, deprecated_rows, active_rows) < rows"),
+    }
+    return (
+        resolve_chains(crosswalk)
+        .join(before, "ipp", "left")
+        .withColumn("repairs", F.array_join(labels_where(repairs), ","))
+        .selectExpr(
+            "ipp",
+            "if(hops > 0, 'DEPRECIE', 'ACTIF') AS statut",
+            "if(hops > 0, root_ipp, NULL) AS ipp_principal",
+            "date_modification",
+            "hops > 0 AS is_deprecated",
+            "repairs",
+        )
+    )
+
+
+def retired_numbers(masters: DataFrame, links: DataFrame) -> DataFrame:
+    """The numbers that are no Gold person but belong to some: the least, ``replaced_by``, and ``successor_count``."""
+    persons = materialize(masters.select("patient_id"), "persons")
+    successors = (
+        salted_join(materialize(links.where("ipp != patient_id"), "merges"), persons, ["patient_id"], "left_semi")
+        .groupBy("ipp")
+        .agg(F.min("patient_id").alias("replaced_by"), F.count("*").alias("successor_count"))
+    )
+    return successors.join(persons.toDF("ipp"), "ipp", "left_anti")
+
+
 def number_clusters(patients: DataFrame, crosswalk: DataFrame, external_ids: DataFrame) -> DataFrame:
     """Every number with the cluster that merges and shared valid national numbers tie it into.
 
@@ -55,7 +108,8 @@ def number_clusters(patients: DataFrame, crosswalk: DataFrame, external_ids: Dat
     shared = with_group_figures(holders, ["id_value"], {"b": F.min("ipp")}).selectExpr("ipp AS a", "b")
     components = materialize(connected_components(_merge_edges(crosswalk).union(shared)), "components")
     clusters = with_group_figures(components, ["component"], {"least": F.min("node"), "size": F.count("*")})
-    numbers = union_all([patients.select("ipp"), with_numbers(external_ids, "ipp").select("ipp"), _listed_numbers(crosswalk)])
+    numbered = (patients, with_numbers(external_ids, "ipp"), _listed_numbers(crosswalk))
+    numbers = union_all([rows.select("ipp") for rows in numbered])
     return (
         numbers.dropna()
         .distinct()

@@ -1,6 +1,6 @@
 """The Gold person: best record, addresses and opposition in one typed row."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def with_opposition(persons: DataFrame, answers: DataFrame, links: DataFrame) ->
     return joined.withColumn("opposed", F.col("opposed").eqNullSafe(True))
 
 
-def _fold(facts: DataFrame, key: str, best: str, lists: Iterable[str]) -> DataFrame:
+def _fold(facts: DataFrame, key: str, best: str, lists: Collection[str]) -> DataFrame:
     """Per key: the least ``best``, whether any fact is ``opposed``, and each list's distinct items, sorted."""
     return facts.groupBy(key).agg(
         F.min(best).alias(best),
@@ -52,6 +52,28 @@ def _fold(facts: DataFrame, key: str, best: str, lists: Iterable[str]) -> DataFr
     )
 
 
+def _facts(key: str, records: DataFrame, answers: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """One table in which each row has the ``key`` and either a record, an opposition or an item of one list."""
+    oppositions = answers.where("opposition = 'O'").selectExpr(key, "true AS opposed")
+    items = [rows.selectExpr(key, f"struct(* EXCEPT ({key})) AS {name}") for name, rows in lists.items()]
+    return union_all([records, oppositions, *items], fill=True)
+
+
+def _persons(facts: DataFrame, further_lists: Collection[str] = ()) -> DataFrame:
+    """Fold facts that know their person into Gold persons."""
+
+    def filled(name: str, value: Column) -> Column:
+        return F.when(F.array_size(name) > 0, value)
+
+    return named_survivors(_fold(facts, "patient_id", "candidate", ["sightings", *further_lists])).select(
+        "patient_id",
+        *_published_identity(),
+        filled("sightings", address_list(best_sightings(F.col("sightings")))).alias("address"),
+        F.isnotnull("opposed").alias("opposed"),
+        *[filled(name, F.col(name)).alias(name) for name in further_lists],
+    )
+
+
 def consolidate(silver: Datasets, links: DataFrame | None = None, **further_lists: DataFrame) -> DataFrame:
     """One row per Gold person. ``links`` replaces the one-hop reading of the crosswalk.
 
@@ -66,28 +88,19 @@ def consolidate(silver: Datasets, links: DataFrame | None = None, **further_list
     if links is None:
         links = person_links(silver.crosswalk)
     lists = {"sightings": address_sightings(silver.addresses), **further_lists}
-    facts = [
-        silver.patients.select("ipp", ranked_record().alias("record")),
-        silver.answers.where("opposition = 'O'").selectExpr("ipp", "true AS opposed"),
-        *[rows.selectExpr("ipp", f"struct(* EXCEPT (ipp)) AS {name}") for name, rows in lists.items()],
-    ]
-    per_number = attach_person(_fold(union_all(facts, fill=True), "ipp", "record", lists), links)
-
+    facts = _facts("ipp", silver.patients.select("ipp", ranked_record().alias("record")), silver.answers, lists)
+    per_number = attach_person(_fold(facts, "ipp", "record", lists), links)
     # Lists go on item by item, so that many numbers of one person add each item once. The record rides on the first.
     itemized = per_number.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("item_no", "items"))
     riding = F.when(F.expr("record IS NOT NULL AND coalesce(item_no, 0) = 0"), candidate()).alias("candidate")
-    per_person = _fold(itemized.select("patient_id", riding, "opposed", "items.*"), "patient_id", "candidate", lists)
+    return _persons(itemized.select("patient_id", riding, "opposed", "items.*"), further_lists)
 
-    def filled(name: str, value: Column) -> Column:
-        return F.when(F.array_size(name) > 0, value)
 
-    return named_survivors(per_person).select(
-        "patient_id",
-        *_published_identity(),
-        filled("sightings", address_list(best_sightings(F.col("sightings")))).alias("address"),
-        F.isnotnull("opposed").alias("opposed"),
-        *[filled(name, F.col(name)).alias(name) for name in further_lists],
-    )
+def consolidate_attached(records: DataFrame, addresses: DataFrame, answers: DataFrame) -> DataFrame:
+    """``consolidate`` for Silver rows that are attached to their persons already: one shuffle and no join."""
+    candidates = records.withColumn("record", ranked_record()).select("patient_id", candidate().alias("candidate"))
+    lists = {"sightings": address_sightings(addresses, "patient_id")}
+    return _persons(_facts("patient_id", candidates, answers, lists))
 
 
 def flat_persons(silver: Datasets) -> DataFrame:

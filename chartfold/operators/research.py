@@ -1,14 +1,20 @@
 """What research may see: the persons who have not opposed, and how many did."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartfold.functions.dates import year_of
+from chartfold.functions.text import non_empty
 from chartfold.operators.addresses import first_entries
 from chartfold.operators.crosswalk import person_links
 from chartfold.operators.opposition import answer_tallies
 from chartfold.operators.persons import identities
+from chartfold.operators.skew import look_up
 from chartfold.sources.schemas import Datasets
+from chartfold.sources.scratch import materialize
+
+# From fine to coarse: how many birth years form a band, and how many digits of the postal code are shown.
+GENERALIZATION_LEVELS = ((1, 5), (1, 2), (5, 2), (10, 2), (10, 0))
 
 
 def _persons_with_answers(patients: DataFrame, answers: DataFrame, links: DataFrame) -> DataFrame:
@@ -33,6 +39,36 @@ def cohort(silver: Datasets) -> DataFrame:
     )
 
 
+def _shown_at(level: int) -> Column:
+    years, digits = GENERALIZATION_LEVELS[level]
+    first_year = F.col("traits.birth_year") - F.col("traits.birth_year") % years
+    return F.struct(
+        F.col("traits.gender"),
+        first_year.alias("born_from"),
+        (first_year + years - 1).alias("born_to"),
+        non_empty(F.substring("traits.postal_code", 1, digits)).alias("postal_prefix"),
+        F.lit(level).alias("level"),
+    )
+
+
+def generalize(members: DataFrame, min_group: int) -> DataFrame:
+    """Coarsen a cohort's gender, birth year and postal code until ``min_group`` persons look alike (k-anonymity).
+
+    Persons are shown at the finest ``level`` at which enough of those not yet shown share their
+    traits. The few left after the coarsest have all traits withheld. Levels are chosen on the counts
+    per combination of traits, which the calendar and the five digits of a postal code keep bounded.
+    """
+    postal_code = F.regexp_substr("postal_code", F.lit(r"\A[0-9]{5}\z")).alias("postal_code")
+    traits = F.struct("gender", "birth_year", postal_code).alias("traits")
+    persons = materialize(members.select("patient_id", traits), "traits")
+    groups = persons.groupBy("traits").count().withColumn("shown", F.lit(None))
+    for shown in map(_shown_at, range(len(GENERALIZATION_LEVELS))):
+        alike = F.sum(F.when(F.isnull("shown"), F.col("count"))).over(Window.partitionBy(shown))
+        groups = groups.withColumn("shown", F.coalesce("shown", F.when(alike >= min_group, shown)))
+    chosen = materialize(groups.select("traits", "shown"), "levels")
+    return look_up(persons, chosen, ["traits"]).select("patient_id", "shown.*")
+
+
 def opposition_by_gender_and_decade(patients: DataFrame, answers: DataFrame, links: DataFrame) -> DataFrame:
     """How many Gold persons answered and opposed; ``all`` stands for a total over that column."""
     persons = _persons_with_answers(patients, answers, links).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartfold.fhir import exchange
 from chartfold.fhir.bundles import DEFAULT_PAGE_SIZE, bundle_pages
-from chartfold.fhir.profile import profile_findings
+from chartfold.fhir.profile import findings_summary, profile_findings
 from chartfold.fhir.resource import (
     DEFAULT_STYLE,
     PATIENT_SCHEMA,
@@ -19,7 +19,7 @@ from chartfold.fhir.rules import validate
 from chartfold.operators.contacts import usable_identifiers, usable_telecoms
 from chartfold.operators.persons import consolidate, flat_persons
 from chartfold.plans.inputs import Tables, output_path
-from chartfold.sources.tables import write_csv, write_json, write_lines, write_parquet
+from chartfold.sources.tables import write_csv, write_json, write_lines, write_parquet, write_table_and_lines
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +58,8 @@ def fhir_bundle_pages(
     spark: SparkSession, folder: str, output: str | None = None, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """Pack the documents into numbered Bundles, stored as text lines and as a table to find a page by id."""
-    root = output_path(spark, output, "exports/bundles")
-    pages = write_parquet(bundle_pages(_documents(spark, folder), page_size), f"{root}/pages")
-    write_lines(pages, f"{root}/lines")
-    return pages
+    pages = bundle_pages(_documents(spark, folder), page_size)
+    return write_table_and_lines(pages, output_path(spark, output, "exports/bundles"))
 
 
 def fhir_conformance_gate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -69,9 +67,15 @@ def fhir_conformance_gate(spark: SparkSession, folder: str, output: str | None =
     return exchange.publish(_documents(spark, folder), output_path(spark, output, "gold/gate"))
 
 
-def fhir_profile_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Check each document against the full FHIR R4 Patient definition; one row per place and broken rule."""
-    return profile_findings(_documents(spark, folder), "patient_id", "json")
+def fhir_profile_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Check each document against the full FHIR R4 Patient definition; one row per place and broken rule.
+
+    Stores these findings, and a summary that tells faults of the format from those of single records.
+    """
+    root = output_path(spark, output, "reports/profile")
+    findings = write_parquet(profile_findings(_documents(spark, folder), "patient_id", "json"), f"{root}/findings")
+    write_parquet(findings_summary(findings, "patient_id"), f"{root}/summary")
+    return findings
 
 
 def fhir_validate_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from chartfold.lake import Lake
 from chartfold.operators.addresses import near_duplicates, numbered_entries
 from chartfold.operators.contacts import usable_identifiers, usable_telecoms, values_per_person
 from chartfold.operators.crosswalk import resolve_numbers
+from chartfold.operators.mappings import MappingTable
 from chartfold.operators.opposition import opposition_flags
 from chartfold.operators.persons import consolidate
 from chartfold.operators.survivorship import lineage
@@ -20,6 +21,14 @@ def gold_job(spark: SparkSession, folder: str, output: str | None = None) -> Dat
     return lake.build_gold()
 
 
+def gold_mapped_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the Patient lines with codes from ``code_mappings``, so that a new spelling needs no release."""
+    tables = Tables(spark, folder)
+    lake = Lake(spark, output_path(spark, output, "mapped"), mappings=MappingTable(tables.raw("code_mappings")))
+    lake.build_silver(tables.bronze)
+    return lake.build_gold()
+
+
 def ipp_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve every patient number in use to its person, or persons, through the crosswalk."""
     return resolve_numbers(Tables(spark, folder).silver)

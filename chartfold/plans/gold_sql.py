@@ -5,6 +5,9 @@
 
 from chartfold.plans.silver_sql import SILVER, canonical, fold, number, upper
 
+IPP_SYSTEM = "'http://fhir.healthdata.fr/sid/ipp'"
+NARRATIVE = """{'status': 'generated', 'div': '<div xmlns="http://www.w3.org/1999/xhtml">Patient details</div>'}"""
+
 
 def attached(relation: str) -> str:
     """SQL for a relation's rows, once for each person they belong to."""
@@ -27,12 +30,12 @@ def document(identifiers: str = "[]", telecom: str = "NULL", line: str = "a.line
     address = _object(
         line=_plain(line), **{name: _plain(f'a."{name}"') for name in ("postalCode", "city", "country", "use")}
     )
-    own_identifier = "{'use': 'usual', 'system': 'http://fhir.healthdata.fr/sid/ipp', 'value': patient_id::VARCHAR}"
+    own_identifier = f"{{'use': 'usual', 'system': {IPP_SYSTEM}, 'value': patient_id::VARCHAR}}"
     opposition = "{'url': 'http://fhir.healthdata.fr/StructureDefinition/opposition', 'valueBoolean': true}"
     return _object(
         resourceType=_plain("'Patient'"),
         id=_plain("patient_id::VARCHAR"),
-        text=_plain("""{'status': 'generated', 'div': '<div xmlns="http://www.w3.org/1999/xhtml">Patient details</div>'}"""),
+        text=_plain(NARRATIVE),
         identifier=_plain(f"list_concat([{own_identifier}], {identifiers})"),
         active=_plain("active"),
         name=_plain("[{'use': 'official', 'family': family, 'given': given}]"),
@@ -46,7 +49,10 @@ def document(identifiers: str = "[]", telecom: str = "NULL", line: str = "a.line
 
 
 LINKS = """links AS (
-    SELECT ipp, coalesce(ipp_principal, ipp) AS person, bool_and(is_deprecated) AS deprecated FROM crosswalk GROUP BY ALL)"""
+    SELECT ipp, coalesce(ipp_principal, ipp) AS person, bool_and(is_deprecated) AS deprecated
+    FROM crosswalk GROUP BY ALL)"""
+
+_ADDRESS_USE = "if(type_adresse = 'ancienne', 'old', 'home')"
 
 CONSOLIDATION = f"""
 ranked AS (
@@ -62,7 +68,7 @@ masters AS (
     FROM ranked WHERE place = 1 AND nom_naissance IS NOT NULL),
 person_places AS (
     SELECT *, {canonical("ligne_adresse")} AS line, code_postal AS postal_code, ville AS city, pays AS country,
-           if(type_adresse = 'ancienne', 'old', 'home') AS address_use
+           {_ADDRESS_USE} AS address_use
     FROM {attached("places")}),
 entries AS (
     SELECT patient_id, row_number() OVER (
@@ -150,3 +156,22 @@ streets AS (
     FROM entries)
 SELECT patient_id, entry_no, min(entry_no) OVER (PARTITION BY patient_id, street_key, city_key) AS same_as, street_key
 FROM streets WHERE street_key != '' QUALIFY same_as < entry_no"""
+
+
+def _mapped(field: str, builtin: str) -> str:
+    """SQL for a field's code in the mapping table, or its built-in code if the table lacks the spelling."""
+    applying = f"""FROM code_mappings
+        WHERE field_name = '{field}' AND lower(trim(raw_value, ' ')) = lower(trim(written, ' '))"""
+    return f"if(EXISTS ({applying}), (SELECT max(mapped_code) {applying}), {builtin})"
+
+
+MAPPED_DOCUMENTS = f"""
+WITH patients AS (SELECT *, sexe AS written FROM main.patients),
+adresses AS (SELECT *, type_adresse AS written FROM main.adresses),
+opposition_recherche AS (SELECT *, opposition AS written FROM main.opposition_recherche),
+{SILVER}, {LINKS},
+mapped_records AS (SELECT * REPLACE ({_mapped("sexe", "sexe")} AS sexe) FROM records),
+mapped_answers AS (SELECT * REPLACE ({_mapped("opposition", "opposition")} AS opposition) FROM answers)
+FROM (WITH records AS (FROM mapped_records), answers AS (FROM mapped_answers),
+      {CONSOLIDATION.replace(_ADDRESS_USE, _mapped("type_adresse", _ADDRESS_USE))}
+      SELECT * FROM documents)"""

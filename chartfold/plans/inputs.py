@@ -8,6 +8,7 @@ from chartfold.operators import cleaning
 from chartfold.operators.crosswalk import person_links
 from chartfold.operators.survivorship import master_records
 from chartfold.session import side_by_side
+from chartfold.sources import layers
 from chartfold.sources.line_archive import archived_lines
 from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, SOURCES, Datasets, Source
 from chartfold.sources.scratch import scratch_folder
@@ -15,18 +16,27 @@ from chartfold.sources.tables import read_table
 
 
 class Tables:
-    """A folder of source tables, one ``<name>.parquet`` each, and the views of them that many plans need.
+    """A folder of source tables, and the views of them that many plans need.
 
-    Nothing is opened before it is used, and nothing is computed here.
+    The folder holds one ``<name>.parquet`` per table, or is the Bronze layer of a lake. Nothing is
+    opened before it is used, and nothing is computed here.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        extract = next((source for source in SOURCES if source.name == name), None)
+        if extract and layers.layer_state(self.spark, self.folder):
+            layers.require_finished(self.spark, self.folder)
+            return f"{self.folder}/{extract.folder}"
+        return f"{self.folder}/{name}.parquet"
+
     def raw(self, name: str, spread: bool = False) -> DataFrame:
         """A table as it is stored."""
-        return read_table(self.spark, self.folder, name, spread)
+        return read_table(self.spark, self.path(name), name, spread)
 
     def _extract(self, source: Source) -> DataFrame:
         # Names and street lines are what takes time to clean.

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.fhir.resource import patient_documents, with_patient_id
+from chartfold.fhir.resource import patient_documents, redirect_documents, with_patient_id
 from chartfold.operators import merges
 from chartfold.operators.persons import consolidate
 from chartfold.plans.inputs import Tables, output_path
-from chartfold.sources.tables import write_lines
+from chartfold.sources.tables import write_lines, write_parquet, write_table_and_lines
 
 
 def ipp_chain_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +21,19 @@ def gold_chained_job(spark: SparkSession, folder: str, output: str | None = None
     return with_patient_id(write_lines(documents, output_path(spark, output, "gold/patients_fhir_chained")))
 
 
+def crosswalk_repair(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Propose a crosswalk free of chains, cycles and conflicts, which one hop resolves completely."""
+    repaired = merges.repaired_crosswalk(Tables(spark, folder).crosswalk)
+    return write_parquet(repaired, output_path(spark, output, "proposals/repaired_crosswalk"))
+
+
+def fhir_merge_redirects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write an inactive Patient for each merged number, so that a system that still holds it finds the person."""
+    tables = Tables(spark, folder)
+    redirects = redirect_documents(merges.retired_numbers(tables.masters, tables.links))
+    return write_table_and_lines(redirects, output_path(spark, output, "gold/redirects"))
+
+
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group all numbers that merges or a shared valid national number tie together."""
     tables = Tables(spark, folder)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the plans in ``merges``, walking one link at a time."""
 
-from chartfold.plans.gold_sql import CONSOLIDATION, GOLD
+from chartfold.plans.gold_sql import CONSOLIDATION, GOLD, IPP_SYSTEM, NARRATIVE
 from chartfold.plans.silver_sql import SILVER, number
 
 CHAIN_ROOTS = f"""
@@ -24,6 +24,26 @@ links AS (
 {CONSOLIDATION}
 SELECT * FROM documents"""
 
+REPAIRED_CROSSWALK = f"""
+WITH {SILVER},
+roots AS (SELECT *, if(hops > 0, 'DEPRECIE', 'ACTIF') AS due_status FROM ({CHAIN_ROOTS}))
+SELECT r.ipp, due_status AS statut, nullif(root_ipp, r.ipp) AS ipp_principal,
+       max(date_modification) AS date_modification, root_ipp != r.ipp AS is_deprecated,
+       if(count(c.ipp) = 0, 'added', concat_ws(',',
+           if(count(*) > 1, 'deduplicated', NULL),
+           if(bool_or(coalesce(c.ipp_principal, c.ipp) != root_ipp), 'repointed', NULL),
+           if(bool_or(c.statut IS DISTINCT FROM due_status), 'status', NULL))) AS repairs
+FROM roots r LEFT JOIN crosswalk c ON c.ipp = r.ipp GROUP BY r.ipp, root_ipp, due_status"""
+
+REDIRECTS = f"""
+WITH {GOLD}
+SELECT ipp, min(person) AS replaced_by, count(*) AS successor_count,
+       to_json({{'resourceType': 'Patient', 'id': ipp::VARCHAR, 'text': {NARRATIVE},
+                'identifier': [{{'use': 'old', 'system': {IPP_SYSTEM}, 'value': ipp::VARCHAR}}], 'active': false,
+                'link': [{{'other': {{'reference': 'Patient/' || min(person)}},
+                          'type': if(count(*) = 1, 'replaced-by', 'seealso')}}]}})::VARCHAR AS json
+FROM links JOIN masters ON patient_id = person WHERE ipp NOT IN (SELECT patient_id FROM masters) GROUP BY ipp"""
+
 NUMBER_CLUSTERS = f"""
 WITH RECURSIVE {GOLD},
 holders AS (SELECT DISTINCT ipp, id_value FROM ids WHERE is_national AND is_valid),
@@ -43,6 +63,7 @@ opposing AS (SELECT DISTINCT ipp FROM answers WHERE opposition = 'O' AND ipp IS
 walks (trail) AS (
     SELECT [patient_id] FROM persons WHERE NOT opposed
     UNION ALL
-    SELECT list_append(trail, b) FROM walks JOIN ties ON a = trail[-1] WHERE b NOT IN trail AND a NOT IN (FROM opposing))
+    SELECT list_append(trail, b) FROM walks JOIN ties ON a = trail[-1]
+    WHERE b NOT IN trail AND a NOT IN (FROM opposing))
 SELECT DISTINCT ON (patient_id) trail[1] AS patient_id, ipp AS opposing_ipp, (len(trail) - 1)::INT AS distance
 FROM walks JOIN opposing ON ipp = trail[-1] ORDER BY distance, opposing_ipp"""

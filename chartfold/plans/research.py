@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.operators.research import cohort, opposition_by_gender_and_decade
+from chartfold.operators.research import cohort, generalize, opposition_by_gender_and_decade
 from chartfold.operators.residence import residences, stays
 from chartfold.plans.inputs import Tables, output_path
 from chartfold.sources.tables import write_parquet
@@ -15,6 +15,14 @@ def research_cohort(spark: SparkSession, folder: str, output: str | None = None)
     return write_parquet(cohort(Tables(spark, folder).silver), output_path(spark, output, "research/cohort"))
 
 
+def research_cohort_generalized(
+    spark: SparkSession, folder: str, output: str | None = None, min_group: int = 5
+) -> DataFrame:
+    """Store the cohort with birth year and postal code made just coarse enough that they single nobody out."""
+    extract = generalize(cohort(Tables(spark, folder).silver), min_group)
+    return write_parquet(extract, output_path(spark, output, "research/cohort_generalized"))
+
+
 def opposition_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Count the persons who answered and who opposed, by gender and decade of birth, with totals."""
     tables = Tables(spark, folder)

@@ -31,7 +31,8 @@ gaps AS (
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_gap
     FROM periods),
 stays AS (
-    SELECT patient_id, line, postal_code, city, min(first_day) AS first_day, max(last_day) AS last_day, count(*) AS row_count
+    SELECT patient_id, line, postal_code, city, min(first_day) AS first_day, max(last_day) AS last_day,
+           count(*) AS row_count
     FROM (SELECT *, count(*) FILTER (after_gap)
                     OVER (PARTITION BY patient_id, line, postal_code, city ORDER BY first_day, id) AS stay_no FROM gaps)
     GROUP BY patient_id, line, postal_code, city, stay_no)

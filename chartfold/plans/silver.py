@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartfold.lake import Lake
-from chartfold.operators.mappings import change_impact, coded_values, recode, rival_codes
+from chartfold.operators.mappings import MappingTable, change_impact, coded_values, rival_codes
 from chartfold.plans.inputs import Tables, output_path
 from chartfold.quality.profiles import row_census
 from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, Source
@@ -49,7 +49,7 @@ def mapping_table_codes(spark: SparkSession, folder: str, output: str | None = N
     tables = Tables(spark, folder)
     mappings = tables.raw("code_mappings")
     write_parquet(rival_codes(mappings), output_path(spark, output, "reports/rival_codes"))
-    return recode(_coded_values(tables), mappings).drop("in_table")
+    return MappingTable(mappings).recode(_coded_values(tables)).drop("in_table")
 
 
 def mapping_change_impact(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,13 +12,18 @@ from chartfold.operators.csv_records import FILE
 from chartfold.plans.inputs import Tables, output_path
 from chartfold.sources.line_archive import LINE_SEP, with_archived_name
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
+from chartfold.streaming.job import TableStreamJob
 from chartfold.streaming.landing import FileLanding
 from chartfold.streaming.registers import AddressLists, MasterRecords, OppositionRegister, Register
 from chartfold.streaming.replay import replay_archive, replay_feed_in_order, replay_table
 
 
+def _replay(job: TableStreamJob, folder: str) -> DataFrame:
+    return replay_table(job, Tables(job.spark, folder).path(job.table_name))
+
+
 def _replay_register(kind: type[Register], spark: SparkSession, folder: str, root: str) -> DataFrame:
-    return replay_table(kind(spark, root, Tables(spark, folder).crosswalk), folder, kind.source.name)
+    return _replay(kind(spark, root, Tables(spark, folder).crosswalk), folder)
 
 
 def stream_bronze_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -48,13 +53,13 @@ def stream_opposition(spark: SparkSession, folder: str, output: str | None = Non
 def stream_silver_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean feed messages as they arrive, drop redeliveries and attach each message to its person."""
     job = SilverFeed(spark, output_path(spark, output, "streams/silver_feed"), Tables(spark, folder).crosswalk)
-    return replay_table(job, folder, "patient_feed")
+    return _replay(job, folder)
 
 
 def stream_fhir_upserts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn the feed into fresh Patient documents and deletion marks, in a table that an API can read."""
     job = DocumentUpserts(spark, output_path(spark, output, "streams/documents"), Tables(spark, folder).silver)
-    return replay_table(job, folder, "patient_feed")
+    return _replay(job, folder)
 
 
 def stream_feed_quality(
@@ -62,7 +67,7 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Watch the feed's volume, lateness and data faults per site and day."""
     job = FeedQuality(spark, output_path(spark, output, "streams/feed_quality"), late_after)
-    return replay_table(job, folder, "patient_feed")
+    return _replay(job, folder)
 
 
 def stream_identity_changes(

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartfold.fhir.bundles import DEFAULT_PAGE_SIZE, transaction_pages
 from chartfold.fhir.resource import patient_documents
 from chartfold.operators import updates
 from chartfold.operators.cleaning import clean_messages
@@ -20,7 +21,7 @@ from chartfold.session import together
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import Datasets
 from chartfold.sources.scratch import materialize
-from chartfold.sources.tables import write_json, write_parquet
+from chartfold.sources.tables import write_json, write_parquet, write_table_and_lines
 from chartfold.streaming.replay import DEFAULT_BATCHES
 
 _STARTING_VERSION = 1
@@ -81,6 +82,14 @@ def gold_change_set(spark: SparkSession, folder: str, output: str | None = None)
     return write_json(changes, f"{root}/change_set")
 
 
+def fhir_change_transactions(
+    spark: SparkSession, folder: str, output: str | None = None, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """Pack what the feed changed into transaction Bundles, which bring a FHIR server up to date when posted."""
+    pages = transaction_pages(gold_change_set(spark, folder, output), page_size)
+    return write_table_and_lines(pages, output_path(spark, output, "fed/transactions"))
+
+
 def crosswalk_remerge(
     spark: SparkSession, folder: str, output: str | None = None, cut_off: date = date(2024, 1, 1)
 ) -> DataFrame:

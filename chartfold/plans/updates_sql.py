@@ -6,8 +6,10 @@ from chartfold.plans.silver_sql import cleaned_records
 _VALUES = ("nom_naissance", "nom_usuel", "prenoms", "date_naissance", "sexe", "date_deces", "date_fin_validite")
 RECORD_COLUMNS = ", ".join(("ipp", *_VALUES))
 
+_DISTINCT_MESSAGES = "(SELECT DISTINCT * REPLACE (coalesce(withdrawn, false) AS withdrawn) FROM patient_feed)"
+
 FED = f"""{GOLD},
-messages AS ({cleaned_records("(SELECT DISTINCT * REPLACE (coalesce(withdrawn, false) AS withdrawn) FROM patient_feed)")}),
+messages AS ({cleaned_records(_DISTINCT_MESSAGES)}),
 deciding AS (SELECT DISTINCT ON (ipp) * FROM messages WHERE ipp IS NOT NULL ORDER BY sent_at DESC, message_id DESC),
 fed_records AS (
     SELECT {RECORD_COLUMNS}, message_id FROM deciding WHERE NOT withdrawn
@@ -28,6 +30,16 @@ SELECT patient_id, {_CHANGE_KIND} AS change_kind,
        ) AS changed_members, later.json
 FROM documents earlier FULL JOIN fed_documents later USING (patient_id) WHERE earlier.json IS DISTINCT FROM later.json"""
 
+CHANGE_TRANSACTIONS = f"""
+SELECT page_no, min(patient_id) AS first_id, max(patient_id) AS last_id, count(*)::INT AS entry_count,
+       printf('{{"resourceType":"Bundle","id":"%d","type":"transaction","entry":[%s]}}',
+              page_no, string_agg(entry, ',' ORDER BY patient_id)) AS json
+FROM (SELECT patient_id, (row_number() OVER (ORDER BY patient_id) + 99) // 100 AS page_no,
+             if(change_kind = 'delete', printf('{{"request":{{"method":"DELETE","url":"Patient/%d"}}}}', patient_id),
+                printf('{{"resource":%s,"request":{{"method":"PUT","url":"Patient/%d"}}}}', json, patient_id)) AS entry
+      FROM ({FEED_CHANGES}))
+GROUP BY page_no"""
+
 MERGE_CHANGES = f"""
 WITH {GOLD},
 old_rows AS (FROM crosswalk WHERE date_modification IS NULL OR date_modification < '2024-01-01'),
@@ -46,7 +58,8 @@ states AS (
 versions AS (
     SELECT ipp, version_no, min(sent_at) AS valid_from, count(*) AS message_count, any_value(state) AS state
     FROM (SELECT *, count(*) FILTER (differs) OVER (PARTITION BY ipp ORDER BY sent_at, message_id) AS version_no
-          FROM (SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY ipp ORDER BY sent_at, message_id) AS differs
+          FROM (SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY ipp ORDER BY sent_at, message_id)
+                          AS differs
                 FROM states))
     GROUP BY ipp, version_no)
 SELECT ipp, version_no::INT AS version_no, valid_from,

@@ -1,7 +1,8 @@
 """Silver records, addresses and answers stored by person, partitioned alike.
 
-All rows of a person lie under the same ``partition_no`` in all three datasets. A consolidation can
-therefore work through the store partition by partition, and one person is read from one folder.
+All rows of a person lie under the same ``partition_no`` in all three datasets. So
+``consolidate_attached`` can work through the store a few partitions at a time, without the
+crosswalk, and one person is read from one folder.
 """
 
 import json
@@ -70,9 +71,13 @@ class PersonStore:
         wanted = in_partition & (F.col("patient_id") == patient_id)
         return {name: rows.where(wanted) for name, rows in self.datasets.items()}
 
+    def in_partitions(self, *numbers: int) -> dict[str, DataFrame]:
+        """All rows of the persons in some partitions, in each dataset."""
+        return {name: rows.where(F.col("partition_no").isin(*numbers)) for name, rows in self.datasets.items()}
+
     def census(self) -> DataFrame:
         """Per stored person: their number of rows in each dataset, and their partition."""
-        tagged = [rows.select("patient_id", "partition_no", F.lit(name).alias("dataset")) for name, rows in self.datasets.items()]
+        tagged = [rows.withColumn("dataset", F.lit(name)) for name, rows in self.datasets.items()]
         counts = [F.count_if(F.col("dataset") == name).alias(column) for name, column in _ROW_COUNTS.items()]
-        counted = union_all(tagged).groupBy("patient_id", "partition_no").agg(*counts)
+        counted = union_all(tagged, fill=True).groupBy("patient_id", "partition_no").agg(*counts)
         return counted.select("patient_id", *_ROW_COUNTS.values(), "partition_no")

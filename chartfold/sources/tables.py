@@ -26,18 +26,12 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _MAX_SPREAD = 64
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a source table lies: a Parquet file, or a folder of them."""
-    return f"{folder}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Open ``<folder>/<name>.parquet`` and check that it has the columns of that table.
+def read_table(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
+    """Open a Parquet file or folder and check that it has the columns of the table ``name``.
 
     A file of one row group is read by one task. Ask for ``spread`` ahead of costly work on each row,
     and such a file is dealt out to all cores; larger tables are never shuffled for this.
     """
-    path = table_path(folder, name)
     rows = check_columns(spark.read.parquet(path), name)
     if spread and _SPREAD_FROM_BYTES <= (files.file_size(spark, path) or 0) <= _ROW_GROUP_BYTES:
         return rows.repartition(min(spark.sparkContext.defaultParallelism, _MAX_SPREAD))
@@ -79,6 +73,13 @@ def write_lines(rows: DataFrame, path: str, column: str = "json") -> DataFrame:
     return rows.sparkSession.read.text(path, lineSep="\n").toDF(column)
 
 
+def write_table_and_lines(rows: DataFrame, folder: str) -> DataFrame:
+    """Store the ``json`` column as ``lines`` to hand out, and all columns as a ``table`` to search."""
+    stored = write_parquet(rows, f"{folder}/table")
+    write_lines(stored, f"{folder}/lines")
+    return stored
+
+
 def write_json(rows: DataFrame, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Store each row as a JSON object; ``schema`` declares how to read them back."""
     rows.write.mode("overwrite").json(path, ignoreNullFields=True)

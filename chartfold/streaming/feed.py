@@ -24,14 +24,16 @@ from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import PATIENTS, Datasets
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import read_batches, write_batch
-from chartfold.streaming.job import StreamJob, table_stream
+from chartfold.streaming.job import TableStreamJob
 
 
-def _messages(reader: DataStreamReader, inbox: str) -> DataFrame:
-    return table_stream(reader, inbox, "patient_feed")
+class FeedJob(TableStreamJob):
+    """A job on files of feed messages."""
 
+    table_name = "patient_feed"
 
-class SilverFeed(StreamJob):
+
+class SilverFeed(FeedJob):
     """Appends each message, cleaned, once per person it belongs to; those without a number are quarantined.
 
     A redelivery may come at any time, so the ids seen are kept without a watermark. That is one
@@ -43,7 +45,7 @@ class SilverFeed(StreamJob):
         self.crosswalk = crosswalk
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return _messages(reader, inbox).dropDuplicates(["message_id"])
+        return super().stream(reader, inbox).dropDuplicates(["message_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful query's own session has adaptive execution off; the job's session has not.
@@ -62,7 +64,7 @@ class SilverFeed(StreamJob):
         return read_batches(self.spark, f"{self.folder}/messages", f"{envelope}, {SILVER_PATIENT_SCHEMA}")
 
 
-class DocumentUpserts(StreamJob):
+class DocumentUpserts(FeedJob):
     """Keeps a fresh document, or a deletion mark, for every person that the feed has concerned.
 
     ``silver`` is the state before the first message.
@@ -77,9 +79,6 @@ class DocumentUpserts(StreamJob):
         self.documents = KeyedTable(spark, f"{folder}/documents", schema, ["patient_id"])
         self.patients = PatientStore(spark, f"{folder}/patients")
 
-    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return _messages(reader, inbox)
-
     def _update_patients(self, messages: DataFrame) -> None:
         self.patients.start_from(self.silver.patients)
         self.patients.apply(messages)
@@ -107,7 +106,7 @@ class DocumentUpserts(StreamJob):
         return self.documents.read()
 
 
-class FeedQuality(StreamJob):
+class FeedQuality(FeedJob):
     """Keeps counts of the feed's volume, lateness and faults per day of sending and site.
 
     A late message still counts in the day it was sent, so no watermark closes a day.
@@ -129,9 +128,8 @@ class FeedQuality(StreamJob):
         self.report = KeyedTable(spark, f"{folder}/report", schema, ["sent_day", "site"])
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        flags = clean_messages(_messages(reader, inbox)).select(
-            "message_id", F.to_date("sent_at").alias("sent_day"), "site", *[test.alias(name) for name, test in self.counted.items()]
-        )
+        marks = {"sent_day": F.to_date("sent_at"), **self.counted}
+        flags = clean_messages(super().stream(reader, inbox)).withColumns(marks).select("message_id", "site", *marks)
         counts = [F.count_if(name).alias(name) for name in self.counted]
         return flags.dropDuplicates(["message_id"]).groupBy("sent_day", "site").agg(*counts)
 
@@ -142,7 +140,7 @@ class FeedQuality(StreamJob):
         return self.report.read()
 
 
-class IdentityAlerts(StreamJob):
+class IdentityAlerts(FeedJob):
     """Keeps an alert for each message that changes several identity traits of its number at once.
 
     Alerts are raised at once rather than after ``max_delay``. When a straggler then slips in between
@@ -166,9 +164,6 @@ class IdentityAlerts(StreamJob):
         alert = f"{message}, previous_message_id bigint, changed_traits string"
         self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, ["message_id"])
 
-    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return _messages(reader, inbox)
-
     def _horizon(self, batch_id: int) -> Column:
         """The horizon that the batches before this one have set, the same if the batch is run again."""
         note = files.read_note(self.spark, f"{self.folder}/horizons/{batch_id % 2}")

@@ -34,11 +34,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def table_stream(reader: DataStreamReader, inbox: str, table: str) -> DataFrame:
-    """The Parquet files arriving in ``inbox``, read with the declared schema of a source table."""
-    return reader.schema(TABLE_SCHEMAS[table]).parquet(inbox)
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint under ``folder``.
 
@@ -82,3 +77,12 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
         """Process the files that have arrived since the last run, and return when that is done."""
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+
+
+class TableStreamJob(StreamJob):
+    """A job on arriving Parquet files, which are read with the declared schema of the table ``table_name``."""
+
+    table_name: str
+
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return reader.schema(TABLE_SCHEMAS[self.table_name]).parquet(inbox)

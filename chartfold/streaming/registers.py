@@ -11,7 +11,6 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from chartfold.operators.addresses import address_list, merge_sightings, sightings_per_number
 from chartfold.operators.cleaning import clean_addresses, clean_answers, clean_patients
@@ -19,21 +18,19 @@ from chartfold.operators.crosswalk import person_links
 from chartfold.operators.opposition import merge_opposition_periods, opposition_periods_per_number
 from chartfold.operators.survivorship import best_candidates, candidate_records, named_survivors
 from chartfold.sources.keyed_table import KeyedTable
-from chartfold.sources.schemas import ADDRESSES, ANSWERS, PATIENTS, Source
+from chartfold.sources.schemas import ADDRESSES, ANSWERS, PATIENTS
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import empty_table
-from chartfold.streaming.job import StreamJob, table_stream
+from chartfold.streaming.job import TableStreamJob
 
 
-class Register(StreamJob):
-    """A stored summary per person of the rows of ``source``, resolved through a static Silver crosswalk."""
-
-    source: Source
+class Register(TableStreamJob):
+    """A stored summary per person of a table's rows, resolved through a static Silver crosswalk."""
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: DataFrame):
         super().__init__(spark, folder)
         self.crosswalk = crosswalk
-        no_rows = self.merge(self.summarize(self.clean(empty_table(spark, self.source.name)), person_links(crosswalk)))
+        no_rows = self.merge(self.summarize(self.clean(empty_table(spark, self.table_name)), person_links(crosswalk)))
         self.table = KeyedTable(spark, f"{folder}/register", no_rows.schema, ["patient_id"])
 
     @staticmethod
@@ -51,9 +48,6 @@ class Register(StreamJob):
     def merge(summaries: DataFrame) -> DataFrame:
         """Partial or merged summaries as one per person."""
 
-    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return table_stream(reader, inbox, self.source.name)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.clean(batch)
         news = self.summarize(rows, person_links(self.crosswalk, only=rows))
@@ -67,7 +61,7 @@ class Register(StreamJob):
 class MasterRecords(Register):
     """Each person's best record. A nameless one is stored too, since it keeps worse named ones out."""
 
-    source = PATIENTS
+    table_name = PATIENTS.name
     clean = staticmethod(clean_patients)
     summarize = staticmethod(candidate_records)
     merge = staticmethod(best_candidates)
@@ -79,7 +73,7 @@ class MasterRecords(Register):
 class AddressLists(Register):
     """Each person's ordered, distinct addresses. Ranks are stored, so a later copy can move one forward."""
 
-    source = ADDRESSES
+    table_name = ADDRESSES.name
     clean = staticmethod(clean_addresses)
     summarize = staticmethod(sightings_per_number)
     merge = staticmethod(merge_sightings)
@@ -93,7 +87,7 @@ class AddressLists(Register):
 class OppositionRegister(Register):
     """The persons who have opposed research, with the first and last day they did. Nobody ever leaves it."""
 
-    source = ANSWERS
+    table_name = ANSWERS.name
     clean = staticmethod(clean_answers)
     summarize = staticmethod(opposition_periods_per_number)
     merge = staticmethod(merge_opposition_periods)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from chartfold.operators.feed import in_order_of_receipt
 from chartfold.sources import files
 from chartfold.sources.line_archive import restore
-from chartfold.sources.tables import read_table, table_path, write_parquet
-from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob
+from chartfold.sources.tables import read_table, write_parquet
+from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob, TableStreamJob
 
 DEFAULT_BATCHES = 3
 
@@ -31,14 +31,13 @@ def _drain(job: StreamJob, inbox: str, file_count: int, batches: int) -> DataFra
     return job.result()
 
 
-def replay_table(job: StreamJob, folder: str, name: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def replay_table(job: TableStreamJob, path: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream a table's files where they lie. Only a table of fewer files than batches is copied, to cut it up."""
-    rows = read_table(job.spark, folder, name)
+    rows = read_table(job.spark, path, job.table_name)
     file_count = len(rows.inputFiles())
     if file_count >= max(batches, 2):
-        return _drain(job, table_path(folder, name), file_count, batches)
-    inbox = _deliver_once(job, "inbox", lambda path: write_parquet(rows.repartition(batches), path))
-    return _drain(job, inbox, batches, batches)
+        return _drain(job, path, file_count, batches)
+    return _drain(job, _deliver_once(job, "inbox", partial(write_parquet, rows.repartition(batches))), batches, batches)
 
 
 def replay_feed_in_order(job: StreamJob, feed: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:

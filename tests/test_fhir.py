@@ -22,7 +22,8 @@ RICH_AND_VALID = {
     "birthDate": "1980-02",
     "multipleBirthInteger": 2,
     "contact": [{"name": {"text": "B"}}],
-    "contained": [{"resourceType": "Organization"}],
+    "contained": [{"resourceType": "Organization", "id": "o"}, {"target": [{"reference": "#"}]}],
+    "managingOrganization": {"reference": "#o"},
     "extension": [{"url": "urn:x", "extension": [{"url": "y", "valueQuantity": {"value": 1.5}}]}],
     **narrative('<p class="a">Ana &amp; <b>B</b></p>'),
 }
@@ -44,6 +45,8 @@ CASES = [
     ({"extension": [{"url": "urn:x"}]}, [(".extension[0]", "ext-1")]),
     ({"contact": [{"gender": "male"}], "photo": [{"data": "AAAA"}]}, [(".contact[0]", "pat-1"), (".photo[0]", "att-1")]),
     ({"name": [{"period": {"start": "2021-01-01", "end": "2020"}}]}, [(".name[0].period", "per-1")]),
+    ({"contained": [{"id": "o", "contained": [{}]}]}, [("", "dom-2"), ("", "dom-3")]),
+    ({"contained": [{"for": "#", "meta": {"versionId": "1", "security": [{}]}}]}, [("", "dom-4"), ("", "dom-5")]),
     (narrative("<p>open"), [(".text.div", "xhtml")]),
     ({"text": {"status": "generated", "div": "<div>no namespace</div>"}}, [(".text.div", "xhtml")]),
     (narrative("<script>x</script>"), [(".text.div", "txt-1")]),

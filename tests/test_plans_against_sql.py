@@ -39,6 +39,7 @@ STATEMENTS = {
     silver.mapping_table_codes: silver_sql.MAPPED_CODES,
     silver.mapping_change_impact: silver_sql.MAPPING_IMPACT,
     gold.gold_job: gold_sql.DOCUMENTS,
+    gold.gold_mapped_job: gold_sql.MAPPED_DOCUMENTS,
     gold.ipp_resolution: gold_sql.RESOLVED_NUMBERS,
     gold.gold_master_records: gold_sql.MASTER_RECORDS,
     gold.survivorship_lineage: gold_sql.LINEAGE,
@@ -74,6 +75,8 @@ STATEMENTS = {
     quality.opposition_conflicts: quality_sql.CONFLICTING_ANSWERS,
     merges.ipp_chain_resolution: merges_sql.CHAIN_ROOTS,
     merges.gold_chained_job: merges_sql.CHAINED_DOCUMENTS,
+    merges.crosswalk_repair: merges_sql.REPAIRED_CROSSWALK,
+    merges.fhir_merge_redirects: merges_sql.REDIRECTS,
     merges.identity_clusters: merges_sql.NUMBER_CLUSTERS,
     merges.missed_oppositions: merges_sql.MISSED_OPPOSITIONS,
     matching.duplicate_person_candidates: matching_sql.NEAR_NAME_PAIRS,
@@ -82,6 +85,7 @@ STATEMENTS = {
     updates.silver_feed_upsert: updates_sql.FED_RECORDS,
     updates.gold_incremental_merge: updates_sql.FED_DOCUMENTS,
     updates.gold_change_set: updates_sql.FEED_CHANGES,
+    updates.fhir_change_transactions: updates_sql.CHANGE_TRANSACTIONS,
     updates.crosswalk_remerge: updates_sql.MERGE_CHANGES,
     updates.patient_versions: updates_sql.RECORD_VERSIONS,
     streams.stream_bronze_files: streams_sql.LANDED_FILES,
