@@ -7,11 +7,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle
+from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle, patient_documents
 from chartfold.lake import EXPORT_FORMATS, Lake
+from chartfold.operators.mappings import MappingTable
+from chartfold.operators.persons import consolidate_attached
 from chartfold.plans import bronze, exchange, gold, matching, merges, quality, research, silver, streams, updates
 from chartfold.session import build_session
 from chartfold.sources.csv_drops import Drops
+from chartfold.sources.person_store import PersonStore
+from chartfold.sources.schemas import check_columns
 from chartfold.sources.tables import write_parquet
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
 from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH
@@ -51,8 +55,16 @@ def _preview(args: argparse.Namespace, datasets: Mapping[str, DataFrame]) -> Non
             rows.show(truncate=False)
 
 
-def _styled_lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.lake, DocumentStyle(args.ipp_system, args.opposition_url, line_as_list=args.line_as_list))
+def _style(args: argparse.Namespace) -> DocumentStyle:
+    return DocumentStyle(args.ipp_system, args.opposition_url, line_as_list=args.line_as_list)
+
+
+def _mappings(spark: SparkSession, args: argparse.Namespace) -> MappingTable | None:
+    if not args.mappings:
+        return None
+    is_csv = args.mappings.endswith(".csv")
+    rows = spark.read.csv(args.mappings, header=True, escape='"') if is_csv else spark.read.parquet(args.mappings)
+    return MappingTable(check_columns(rows, "code_mappings"))
 
 
 def _run_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -60,19 +72,28 @@ def _run_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_silver(spark: SparkSession, args: argparse.Namespace) -> None:
-    _preview(args, Lake(spark, args.lake).build_silver().by_name())
+    _preview(args, Lake(spark, args.lake, mappings=_mappings(spark, args)).build_silver().by_name())
 
 
 def _run_gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    _preview(args, {"documents": _styled_lake(spark, args).build_gold()})
+    _preview(args, {"documents": Lake(spark, args.lake, _style(args)).build_gold()})
 
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
-    print("built:", ", ".join(_styled_lake(spark, args).build(Drops(args.drops))) or "nothing, all is up to date")
+    lake = Lake(spark, args.lake, _style(args), _mappings(spark, args))
+    print("built:", ", ".join(lake.build(Drops(args.drops))) or "nothing, all is up to date")
 
 
 def _run_export(spark: SparkSession, args: argparse.Namespace) -> None:
-    _styled_lake(spark, args).export(args.format, args.output)
+    Lake(spark, args.lake, _style(args)).export(args.format, args.output)
+
+
+def _run_person(spark: SparkSession, args: argparse.Namespace) -> None:
+    own_rows = PersonStore(spark, args.store).person(args.patient_id)
+    document = patient_documents(consolidate_attached(**own_rows), _style(args)).first()
+    if document is None:
+        raise SystemExit(f"person {args.patient_id} has no document")
+    print(document.json)
 
 
 def _parameters(plan: Callable) -> list[inspect.Parameter]:
@@ -101,7 +122,7 @@ def _add_plan_commands(parser: argparse.ArgumentParser) -> None:
     for name, plan in PLANS.items():
         about = inspect.getdoc(plan)
         command = names.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
+        command.add_argument("--tables", required=True, help="folder of <table>.parquet files, or a lake's bronze/")
         command.add_argument("--output", help="folder for all the plan writes; without it, the first rows are shown")
         for each in _parameters(plan):
             if each.name != "output":
@@ -110,9 +131,10 @@ def _add_plan_commands(parser: argparse.ArgumentParser) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, drops, style, preview = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, drops, codes, style, preview = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="folder that holds bronze/, silver/ and gold/")
     drops.add_argument("--drops", required=True, help="folder of CSV deliveries: <source>.csv or <source>/...")
+    codes.add_argument("--mappings", help="CSV or Parquet table of codes: field_name, raw_value, mapped_code")
     style.add_argument("--ipp-system", default=DEFAULT_STYLE.ipp_system, help="URI of the patient numbers")
     style.add_argument("--opposition-url", default=DEFAULT_STYLE.opposition_url, help="URL of the opt-out extension")
     style.add_argument("--line-as-list", action="store_true", help="write address lines as lists, as FHIR asks")
@@ -127,12 +149,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("bronze", _run_bronze, "land the CSV deliveries as Parquet", drops, lake, preview)
-    command("silver", _run_silver, "clean the Bronze layer", lake, preview)
+    command("silver", _run_silver, "clean the Bronze layer", lake, codes, preview)
     command("gold", _run_gold, "consolidate the Silver layer into Patient lines", lake, style, preview)
-    command("all", _run_all, "build every layer that is missing, unfinished or out of date", drops, lake, style)
+    command("all", _run_all, "build every layer that is missing, unfinished or out of date", drops, lake, codes, style)
     export = command("export", _run_export, "write the persons in another format", lake, style)
     export.add_argument("--format", required=True, choices=EXPORT_FORMATS)
     export.add_argument("--output", required=True, help="folder to overwrite")
+    person = command("person", _run_person, "print one person's document from a store by person", style)
+    person.add_argument("patient_id", type=int)
+    person.add_argument("--store", required=True, help="the by_person folder of the plan person_partitioned_store")
     _add_plan_commands(command("plan", _run_plan, "run a ready-made query or job on a folder of tables"))
     stream = command("stream", _run_stream, "run a streaming job, keeping its tables in <lake>/streams", lake)
     stream.add_argument("name", choices=STREAMS)

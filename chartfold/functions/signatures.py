@@ -28,9 +28,8 @@ def _deletion_variants(text: Column, edits: int) -> Column:
 def _shifted_segments(text: Column, edits: int) -> Column:
     def segments(width: Column) -> Column:
         cuts = [(number, shift) for number in range(edits + 1) for shift in range(-number, number + 1)]
-        return F.array(
-            *[F.concat(F.lit(f"{number}:"), F.substring(text, width * number + shift + 1, width)) for number, shift in cuts]
-        )
+        pieces = [(number, F.substring(text, width * number + shift + 1, width)) for number, shift in cuts]
+        return F.array(*[F.concat(F.lit(f"{number}:"), piece) for number, piece in pieces])
 
     partner_lengths = F.sequence(F.greatest(F.length(text) - edits, F.lit(0)), F.length(text))
     widths = F.array_distinct(F.transform(partner_lengths, lambda length: F.floor(length / (edits + 1)).cast("int")))

@@ -65,7 +65,10 @@ class Lake:
 
     def build_bronze(self, drops: Drops) -> Datasets:
         """Land the delivered files whose headers are right, and report the others."""
-        with layers.writing_layer(self.spark, self.bronze_folder, fingerprint(self.spark, drops)):
+        return self._land(drops, fingerprint(self.spark, drops))
+
+    def _land(self, drops: Drops, delivery: str) -> Datasets:
+        with layers.writing_layer(self.spark, self.bronze_folder, delivery):
             landing = land(self.spark, drops)
             records = Datasets(*[rows.drop(SOURCE_FILE) for rows in landing.datasets])
             stored, _ = together(
@@ -96,8 +99,9 @@ class Lake:
         After a stop this resumes behind the last finished layer.
         """
         built = []
-        if not layers.is_up_to_date(self.spark, self.bronze_folder, fingerprint(self.spark, drops)):
-            self.build_bronze(drops)
+        delivery = fingerprint(self.spark, drops)
+        if not layers.is_up_to_date(self.spark, self.bronze_folder, delivery):
+            self._land(drops, delivery)
             built.append("bronze")
         if not layers.is_up_to_date(self.spark, self.silver_folder, self._silver_input()):
             self.build_silver()

@@ -95,7 +95,9 @@ def compare(pairs: DataFrame, evidence: Evidence) -> DataFrame:
         .join(profiles.toDF("a", "bulk_a", "profile_a"), "a")
         .join(profiles.toDF("b", "bulk_b", "profile_b"), "b")
     )
-    oriented = described.selectExpr("a", "b", "if(bulk_a <= bulk_b, a, b) AS entity", "if(bulk_a <= bulk_b, b, a) AS other")
+    oriented = described.selectExpr(
+        "a", "b", "if(bulk_a <= bulk_b, a, b) AS entity", "if(bulk_a <= bulk_b, b, a) AS other"
+    )
     agreed = (
         oriented.join(evidence.values, "entity")
         .join(evidence.values.withColumnRenamed("entity", "other"), ["other", "trait", "value"])

@@ -112,7 +112,8 @@ def train_matcher(verdicts: DataFrame, path: str) -> None:
 
 def score_pairs(features: DataFrame, path: str) -> DataFrame:
     """Replace ``pattern`` by ``score``, the saved model's probability of one person."""
-    scored = LogisticRegressionModel.load(path).transform(features.withColumn("features", array_to_vector(F.col("pattern"))))
+    vectors = features.withColumn("features", array_to_vector(F.col("pattern")))
+    scored = LogisticRegressionModel.load(path).transform(vectors)
     return scored.select(*features.drop("pattern").columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 

@@ -129,8 +129,7 @@ def ragged_records(lines: DataFrame) -> DataFrame:
     values = _by_quoting(lambda escape: written_values(F.col("line_text"), escape))
     return (
         look_up(whole_records(lines).where("line_text != ''"), headers, FILE, "inner")
-        .select(
-            "line_id", *FILE, "header_cells", F.size(values).alias("value_count"), F.col("line_text").alias("record_text")
-        )
+        .withColumn("value_count", F.size(values))
         .where("value_count != header_cells")
+        .selectExpr("line_id", *FILE, "header_cells", "value_count", "line_text AS record_text")
     )

@@ -57,9 +57,12 @@ def follow_to_roots(successors: DataFrame) -> DataFrame:
     ended, endless = _walk(steps)
     # The least node of a cycle is its own lowest. Every other endless walk leads to such a node.
     cycle_roots = endless.where("lowest.node = node").selectExpr("node", "node AS ahead", "0L AS hops")
-    into_cycles, _ = _walk(endless.where("lowest.node != node").selectExpr("node", "lowest.node AS ahead", "lowest.hops"))
+    leading_in = endless.where("lowest.node != node").selectExpr("node", "lowest.node AS ahead", "lowest.hops")
+    into_cycles, _ = _walk(leading_in)
     kinds = [(ended, False), (cycle_roots, True), (into_cycles, True)]
-    return union_all([rows.selectExpr("node", "ahead AS root", "hops", f"{cyclic} AS cyclic") for rows, cyclic in kinds])
+    return union_all(
+        [rows.selectExpr("node", "ahead AS root", "hops", f"{cyclic} AS cyclic") for rows, cyclic in kinds]
+    )
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -23,11 +23,13 @@ csv_values AS (
     FROM csv_records),
 csv_headers AS (
     SELECT dataset, file_name, cells AS header, coalesce(known.names, []) AS expected,
-           len(expected) > 0 AND list_sort([cell FOR cell IN cells IF cell IN expected]) = list_sort(expected) AS accepted
+           len(expected) > 0 AND list_sort([cell FOR cell IN cells IF cell IN expected]) = list_sort(expected)
+               AS accepted
     FROM csv_values LEFT JOIN (VALUES {_EXPECTED}) known (dataset, names) USING (dataset) WHERE record_no = 1),
 landed AS (
     SELECT *, [nullif(cells[list_position(header, name)], '') FOR name IN expected] AS field_values
-    FROM csv_values JOIN csv_headers USING (dataset, file_name) WHERE accepted AND record_no > 1 AND record_text != '')"""
+    FROM csv_values JOIN csv_headers USING (dataset, file_name)
+    WHERE accepted AND record_no > 1 AND record_text != '')"""
 
 LANDED_RECORDS = f"WITH {LANDING} SELECT dataset, field_values FROM landed"
 
@@ -35,7 +37,8 @@ HEADER_CHECKS = f"""
 WITH {LANDING}
 SELECT dataset, file_name, line_count, len([cell FOR cell IN header IF cell = ''])::INT AS unnamed_cells,
        coalesce(array_to_string([name FOR name IN expected IF name NOT IN header], ','), '') AS missing_columns,
-       coalesce(array_to_string([cell FOR cell IN header IF cell != '' AND cell NOT IN expected], ','), '') AS extra_columns,
+       coalesce(array_to_string([cell FOR cell IN header IF cell != '' AND cell NOT IN expected], ','), '')
+           AS extra_columns,
        positions != list_sort(positions) AS reordered, accepted
 FROM (SELECT *, [list_position(header, name) FOR name IN expected IF name IN header] AS positions FROM csv_headers)
 JOIN (SELECT dataset, file_name, count(*) AS line_count FROM csv_lines GROUP BY ALL) USING (dataset, file_name)"""

@@ -87,4 +87,5 @@ def fhir_validate_lines(spark: SparkSession, folder: str, output: str | None = N
 
 def fhir_load_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the partners' valid lines into a typed table with the current version of each resource."""
-    return exchange.load(Tables(spark, folder).raw("partner_resources", spread=True), output_path(spark, output, "partners"))
+    lines = Tables(spark, folder).raw("partner_resources", spread=True)
+    return exchange.load(lines, output_path(spark, output, "partners"))

@@ -28,8 +28,10 @@ _REQUIREMENTS = {
     "identifier": f"""len({_entries("identifier")}) > 0
         AND len({_entries("identifier", f"NOT ({_filled('e', 'system')} AND {_filled('e', 'value')})")}) = 0""",
     "name": f"len({_OFFICIAL_NAMES}) > 0",
-    "gender": f"{_kind('doc', 'gender')} = 'NULL' OR {_text('doc', 'gender')} IN ('male', 'female', 'other', 'unknown')",
-    "birth_date": f"{_kind('doc', 'birthDate')} = 'NULL' OR {day(_text('doc', 'birthDate'))} = {_text('doc', 'birthDate')}",
+    "gender": f"""{_kind("doc", "gender")} = 'NULL'
+        OR {_text("doc", "gender")} IN ('male', 'female', 'other', 'unknown')""",
+    "birth_date": f"""{_kind("doc", "birthDate")} = 'NULL'
+        OR {day(_text("doc", "birthDate"))} = {_text("doc", "birthDate")}""",
     "address": f"""{_kind("doc", "address")} IN ('NULL', 'ARRAY')
         AND len({_entries("address", "json_type(e) IS DISTINCT FROM 'OBJECT'")}) = 0""",
     "address_line": f"""len({_entries("address", _kind("e", "line") + " NOT IN ('NULL', 'ARRAY')")}) = 0""",
@@ -82,12 +84,14 @@ FROM persons LEFT JOIN id_lists USING (patient_id) LEFT JOIN contact_lists USING
 
 EXPORTED_RESOURCES = f"""
 WITH {GOLD}
-SELECT patient_id::VARCHAR AS id, active, family, given, gender, birth_date, death_date, address, opposed FROM persons"""
+SELECT patient_id::VARCHAR AS id, active, family, given, gender, birth_date, death_date, address, opposed
+FROM persons"""
 
 FLAT_PERSONS = f"""
 WITH {GOLD}
 SELECT patient_id, nullif(family, '') AS family, array_to_string(given, ',') AS given_names, gender, birth_date,
-       death_date, active, opposed, nullif(address[1].line, '') AS line, nullif(address[1].postalCode, '') AS postal_code,
+       death_date, active, opposed, nullif(address[1].line, '') AS line,
+       nullif(address[1].postalCode, '') AS postal_code,
        nullif(address[1].city, '') AS city, nullif(address[1].country, '') AS country,
        coalesce(len(address), 0)::INT AS address_count
 FROM persons"""

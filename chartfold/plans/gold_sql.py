@@ -108,7 +108,8 @@ ids AS (
                  {upper("regexp_replace(id_value, '[ .-]', '', 'g')")} AS id_value
           FROM external_ids)
     WHERE id_type != '' AND id_value != ''),
-person_ids AS (SELECT DISTINCT patient_id, id_type, id_value FROM {attached("ids")} WHERE is_valid OR NOT is_national)"""
+person_ids AS (
+    SELECT DISTINCT patient_id, id_type, id_value FROM {attached("ids")} WHERE is_valid OR NOT is_national)"""
 
 GOLD = f"{SILVER}, {LINKS}, {CONSOLIDATION}, {_CONTACTS}"
 

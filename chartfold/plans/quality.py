@@ -32,7 +32,9 @@ def layer_null_profile(spark: SparkSession, folder: str, output: str | None = No
         "silver": tables.silver.by_name(),
         "gold": {"gold_persons": consolidate(tables.silver)},
     }
-    parts = [profiles.null_profile(datasets).select(F.lit(layer).alias("layer"), "*") for layer, datasets in layers.items()]
+    parts = [
+        profiles.null_profile(datasets).select(F.lit(layer).alias("layer"), "*") for layer, datasets in layers.items()
+    ]
     return _report(union_all(parts), output, "null_profile")
 
 

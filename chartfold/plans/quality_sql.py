@@ -19,7 +19,9 @@ RECONCILIATION = f"WITH {GOLD} " + " UNION ALL ".join(
     f"""SELECT '{table}' AS dataset, count(*) AS source_rows, count(*) - count(ipp) AS no_number_rows,
                count(ipp) FILTER (reaches) AS attached_rows, count(ipp) FILTER (NOT reaches) AS unattached_rows,
                (SELECT {items} FROM persons) AS gold_items
-        FROM (SELECT ipp, ipp IN (SELECT ipp FROM {attached(RELATIONS[table])} SEMI JOIN masters USING (patient_id)) AS reaches
+        FROM (SELECT ipp,
+                     ipp IN (SELECT ipp FROM {attached(RELATIONS[table])}
+                             SEMI JOIN masters USING (patient_id)) AS reaches
               FROM {RELATIONS[table]})"""
     for table, items in _GOLD_ITEMS.items()
 )
@@ -27,14 +29,16 @@ RECONCILIATION = f"WITH {GOLD} " + " UNION ALL ".join(
 _PERSON_COLUMNS = "patient_id family given gender birth_date death_date active address opposed".split()
 _PROFILED = [
     *[("bronze", table, table, column) for table, column in _CELLS],
-    *[("silver", table, RELATIONS[table], column) for table, column in [*_CELLS, ("identifiants_ipp", "is_deprecated")]],
+    *[("silver", table, RELATIONS[table], column) for table, column in _CELLS],
+    ("silver", "identifiants_ipp", "crosswalk", "is_deprecated"),
     *[("gold", "gold_persons", "persons", column) for column in _PERSON_COLUMNS],
 ]
 
 NULL_PROFILE = f"WITH {GOLD} " + " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, '{dataset}' AS dataset, '{column}' AS column_name, count(*) AS row_count,
                count(*) - count({column}) AS null_count,
-               count(*) FILTER (trim({column}::VARCHAR, ' ') = if(typeof({column}) = 'VARCHAR', '', '[]')) AS blank_count
+               count(*) FILTER (trim({column}::VARCHAR, ' ') = if(typeof({column}) = 'VARCHAR', '', '[]'))
+                   AS blank_count
         FROM {relation}"""
     for layer, dataset, relation, column in _PROFILED
 )
@@ -64,7 +68,8 @@ events AS MATERIALIZED (
 breaches (dataset, ipp, rule_name) AS (
     SELECT 'patients', ipp, 'death_before_birth' FROM records WHERE date_deces < date_naissance
     UNION ALL SELECT 'patients', ipp, 'validity_before_birth' FROM records WHERE date_fin_validite < date_naissance
-    UNION ALL SELECT 'patients', ipp, 'future' FROM records WHERE date_naissance > '2025-01-01' OR date_deces > '2025-01-01'
+    UNION ALL SELECT 'patients', ipp, 'future' FROM records
+              WHERE date_naissance > '2025-01-01' OR date_deces > '2025-01-01'
     UNION ALL SELECT 'adresses', ipp, 'end_before_start' FROM places WHERE date_fin < date_debut
     UNION ALL SELECT 'identifiants_ipp', ipp, 'future' FROM crosswalk WHERE date_modification > '2025-01-01'
     UNION ALL SELECT dataset, ipp, 'future' FROM events WHERE happened > '2025-01-01'
@@ -95,7 +100,8 @@ JOIN masters USING (patient_id)"""
 
 CROSSWALK_FAULTS = f"""
 WITH {SILVER},
-listed AS (SELECT *, coalesce(ipp_principal, ipp) AS target, target != ipp AS redirects FROM crosswalk WHERE ipp IS NOT NULL)
+listed AS (
+    SELECT *, coalesce(ipp_principal, ipp) AS target, target != ipp AS redirects FROM crosswalk WHERE ipp IS NOT NULL)
 SELECT ipp, 'repeated' AS anomaly FROM listed GROUP BY ipp HAVING count(*) > 1
 UNION SELECT ipp, 'conflicting' FROM listed GROUP BY ipp HAVING count(DISTINCT target) > 1
 UNION SELECT ipp, 'deprecated_alone' FROM listed WHERE is_deprecated AND NOT redirects
@@ -127,7 +133,8 @@ REPEATED_RECORDS = f"""
 WITH {SILVER},
 counted AS (SELECT ipp, count(*) AS record_count FROM records GROUP BY ipp HAVING count(*) > 1),
 as_given AS (
-    SELECT ipp, count(*) AS raw_variants FROM (SELECT DISTINCT * REPLACE ({number("ipp")} AS ipp) FROM patients) GROUP BY ipp),
+    SELECT ipp, count(*) AS raw_variants
+    FROM (SELECT DISTINCT * REPLACE ({number("ipp")} AS ipp) FROM patients) GROUP BY ipp),
 as_cleaned AS (
     SELECT ipp, count(*) AS clean_variants, count(*) FILTER (age = 1) AS latest_variants
     FROM (SELECT ipp, rank() OVER (PARTITION BY ipp ORDER BY coalesce(date_fin_validite, '9999-12-31') DESC) AS age
@@ -150,8 +157,10 @@ DISAGREEING_MERGES = f"WITH {GOLD} " + " UNION ALL ".join(
 
 CONFLICTING_ANSWERS = f"""
 WITH {GOLD}
-SELECT patient_id, count(*) FILTER (opposition = 'O') AS opposed_rows, count(*) FILTER (opposition = 'N') AS accepted_rows,
-       max(date_recueil) FILTER (opposition = 'O') AS last_opposed, max(date_recueil) FILTER (opposition = 'N') AS last_accepted,
+SELECT patient_id, count(*) FILTER (opposition = 'O') AS opposed_rows,
+       count(*) FILTER (opposition = 'N') AS accepted_rows,
+       max(date_recueil) FILTER (opposition = 'O') AS last_opposed,
+       max(date_recueil) FILTER (opposition = 'N') AS last_accepted,
        CASE last_accepted > last_opposed WHEN true THEN 'N' WHEN false THEN 'O' ELSE 'undated' END AS latest_answer
 FROM person_answers GROUP BY patient_id HAVING count(DISTINCT opposition) = 2"""
 

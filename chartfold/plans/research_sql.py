@@ -27,7 +27,8 @@ periods AS MATERIALIZED (
            coalesce(date_fin, '9999-12-31')::DATE AS last_day, row_number() OVER () AS id
     FROM person_places WHERE date_debut <= coalesce(date_fin, '9999-12-31')),
 gaps AS (
-    SELECT *, first_day > 1 + max(last_day) OVER (PARTITION BY patient_id, line, postal_code, city ORDER BY first_day, id
+    SELECT *, first_day > 1 + max(last_day) OVER (PARTITION BY patient_id, line, postal_code, city
+                                                  ORDER BY first_day, id
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_gap
     FROM periods),
 stays AS (
@@ -48,4 +49,5 @@ SELECT patient_id, study_year, postal_code, city, country, date_debut AS since
 FROM person_places JOIN masters USING (patient_id)
 JOIN years ON date_debut <= new_year AND (date_fin IS NULL OR date_fin >= new_year)
 WHERE date_deces IS NULL OR date_deces >= new_year
-QUALIFY row_number() OVER (PARTITION BY patient_id, study_year ORDER BY date_debut DESC, postal_code, city, country) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY patient_id, study_year ORDER BY date_debut DESC, postal_code, city, country) = 1"""

@@ -65,7 +65,8 @@ def cleaned_records(table: str) -> str:
                 {number("ipp")} AS ipp,
                 {canonical("nom_naissance")} AS nom_naissance,
                 {canonical("nom_usuel")} AS nom_usuel,
-                [array_to_string([{upper("piece[1]")} || piece[2:] FOR piece IN split(lower(trim(item, ' ')), '-')], '-')
+                [array_to_string([{upper("piece[1]")} || piece[2:]
+                                  FOR piece IN split(lower(trim(item, ' ')), '-')], '-')
                  FOR item IN split(translate(prenoms, '[]"', ''), ',') IF trim(item, ' ') != ''] AS prenoms,
                 {day("date_naissance")} AS date_naissance,
                 {sex("sexe")} AS sexe,

@@ -28,7 +28,8 @@ SELECT patient_id, {_CHANGE_KIND} AS change_kind,
            [member FOR member IN list_sort(list_distinct(json_keys(earlier.json) || json_keys(later.json)))
             IF json_extract(earlier.json, member) IS DISTINCT FROM json_extract(later.json, member)], ','), NULL
        ) AS changed_members, later.json
-FROM documents earlier FULL JOIN fed_documents later USING (patient_id) WHERE earlier.json IS DISTINCT FROM later.json"""
+FROM documents earlier FULL JOIN fed_documents later USING (patient_id)
+WHERE earlier.json IS DISTINCT FROM later.json"""
 
 CHANGE_TRANSACTIONS = f"""
 SELECT page_no, min(patient_id) AS first_id, max(patient_id) AS last_id, count(*)::INT AS entry_count,

@@ -83,7 +83,8 @@ def faulty_postal_codes(addresses: DataFrame) -> DataFrame:
 def national_id_verdicts(external_ids: DataFrame, masters: DataFrame, links: DataFrame) -> DataFrame:
     """Per Gold person and national number: the first check it fails, and how many persons hold it."""
     rows = national_identifiers(external_ids, valid_only=False)
-    held = salted_join(values_per_person(rows, links), masters, ["patient_id"], "inner", persons_with_many_rows(rows, links))
+    hot_persons = persons_with_many_rows(rows, links)
+    held = salted_join(values_per_person(rows, links), masters, ["patient_id"], "inner", hot_persons)
     value = F.col("id_value")
     verdict = (
         F.when(~has_national_form(value), "format")

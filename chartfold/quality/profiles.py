@@ -71,7 +71,8 @@ def distinct_estimates(datasets: Mapping[str, DataFrame], precision_bits: int =
         columns = [
             F.expr(
                 f"""struct('{name}' AS column_name, count(`{name}`) AS filled_rows,
-                           hll_sketch_estimate(hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {precision_bits}))
+                           hll_sketch_estimate(
+                               hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {precision_bits}))
                                AS distinct_estimate)"""
             )
             for name in rows.columns

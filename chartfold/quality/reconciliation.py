@@ -97,9 +97,16 @@ def nameless_persons(silver: Datasets) -> DataFrame:
     links = person_links(silver.crosswalk)
     any_name = F.min(non_empty(F.col("nom_naissance"))).alias("other_name")
     candidates = candidate_records(silver.patients, links, F.count("*").alias("record_count"), any_name)
-    best = best_candidates(candidates, F.sum("record_count").alias("record_count"), F.min("other_name").alias("other_name"))
+    best = best_candidates(
+        candidates, F.sum("record_count").alias("record_count"), F.min("other_name").alias("other_name")
+    )
     nameless = best.select("*", *survivor_columns()).where("nom_naissance IS NULL")
     counted = nameless.join(_entry_counts(silver.addresses, links), "patient_id", "left")
     return with_opposition(counted, silver.answers, links).selectExpr(
-        "patient_id", "source_ipp", "record_count", "other_name", "int(coalesce(entries, 0)) AS address_count", "opposed"
+        "patient_id",
+        "source_ipp",
+        "record_count",
+        "other_name",
+        "int(coalesce(entries, 0)) AS address_count",
+        "opposed",
     )

@@ -37,7 +37,9 @@ class FileLanding(StreamJob):
         landing = land(self.spark, Drops(arrived[0].inbox, self.line_sep), [file.path for file in arrived])
         tables = {source.folder: rows for source, rows in zip(SOURCES, landing.datasets)}
         tables["refused_files"] = landing.refused
-        side_by_side(self.spark, lambda name: write_batch(tables[name], f"{self.folder}/bronze/{name}", batch_id), tables)
+        side_by_side(
+            self.spark, lambda name: write_batch(tables[name], f"{self.folder}/bronze/{name}", batch_id), tables
+        )
 
     def records(self, source: Source) -> DataFrame:
         """The landed records of one source, with their ``source_file``."""
@@ -58,5 +60,9 @@ class FileLanding(StreamJob):
         return (
             union_all(sizes)
             .groupBy("dataset", SOURCE_FILE)
-            .agg(F.count("*").alias("record_count"), F.sum("nulls").alias("null_values"), F.sum("characters").alias("char_count"))
+            .agg(
+                F.count("*").alias("record_count"),
+                F.sum("nulls").alias("null_values"),
+                F.sum("characters").alias("char_count"),
+            )
         )

@@ -11,19 +11,25 @@ from chartfold.sources.schemas import SOURCES, Source
 from tests.support import message
 
 CATCH_ALL = "4000099999"
-ODD_NUMBERS = [None, "", "x7", "12.0", "1 2", "9223372036854775808", "9223372036854775807", "-9223372036854775808", "-5"]
+ODD_NUMBERS = [None, "", "x7", "12.0", "1 2", str(2**63), str(2**63 - 1), str(-(2**63)), "-5"]
 DAYS = ["1980-02-29", "29/02/1980", "1980/03/01", "01-03-1980", "2020-01-01", "31/12/2019", "2021-06-15", "2024-01-01"]
 ODD_DAYS = [
     *["", " ", "1981-02-29", "2020-1-5", " 1985-03-12", "1985-03-12\n", "03/25/1985", "12/03-1985", "0000-01-01"],
     *["0001-01-01", "1582-10-10", "9999-12-31", "2025-01-01", "2025-01-02", "2018-06-01 10:00:00", "inconnue"],
 ]
-FAMILIES = ["Vidal", " vidal ", "VIDALE", "Vi\tdal", "Cœur", "COEUR", "Weiß", "d'Été", "A\nB", 'Le "Gris", dit X', "", " ", None]
+FAMILIES = [
+    *["Vidal", " vidal ", "VIDALE", "Vi\tdal", "Cœur", "COEUR", "Weiß", "d'Été"],
+    *["A\nB", 'Le "Gris", dit X', "", " ", None],
+]
 GIVENS = [
     *['["Ana"]', '["ana ","ANA","lou-anne"]', "Anna", '["Ané"]', '["Ana b","Z"]', '["Ana","c"]', "Anne - lise,-x-"],
     *['["éLO die"]', '["élo"]', '["\tAna"]', '["Jean",]', "[]", " ", '[""]', '["unknown"]', '["?"]', None],
 ]
 SEXES = ["M", " h ", "2", "Femme", "FEMALE", "Masculin", "autre", "f\t", "", None]
-LINES = ["1 rue A", "1  RUE a", "1 r. A", "1 r A", "2 bd Été", "2 boulevard ete", 'rés. "B", bât \\C', "a\\\\b", "--", " ", None]
+LINES = [
+    *["1 rue A", "1  RUE a", "1 r. A", "1 r A", "2 bd Été", "2 boulevard ete"],
+    *['rés. "B", bât \\C', "a\\\\b", "--", " ", None],
+]
 POSTAL_CODES = ["01000", "01000", "69002", "6900", " 69002", "NW1 6XE", "a\r\nb", "1\x01", "", None]
 CITIES = ["Lyon", "LYON ", "Évry", "evry", "Saint  Jean", "", None]
 COUNTRIES = ["France", " france", "FRANCE\t", "Royaume  Uni", "", None]
@@ -32,7 +38,10 @@ STATUSES = ["ACTIF", "inactif", "DEPRECIE", "Déprécié ", "déprécié", "fus
 ANSWERS = ["O", "Opposé", "N", "non ", "0", "false", "N", "refus", "oui\t", "à revoir", "", None]
 CONTACTS = ["+999 1 23 45 67", "00999.123-4567", "(0)1234567", "1234567", "A@b.test ", "a@b@c", "a b@c", "@c", "", None]
 # Fifteen digits with a right key, three times; then a wrong key, a letter and empty values.
-IDENTIFIERS = ["1 80 02 00 000 001 38", "280.03.00000002-03", "299990000000028", "180020000000100", "18002A000000187", "-", None]
+IDENTIFIERS = [
+    *["1 80 02 00 000 001 38", "280.03.00000002-03", "299990000000028"],
+    *["180020000000100", "18002A000000187", "-", None],
+]
 
 
 class _Maker:
@@ -89,23 +98,33 @@ class _Maker:
         return messages + self.random.sample(messages, count // 8)
 
     def partner_line(self) -> str | None:
-        official = {"use": "official", "family": self.pick(FAMILIES), "given": self.pick([["Ana"], ["ANNA", "B"], [], ["a", 1], "Ana", [None]])}
+        givens = [["Ana"], ["ANNA", "B"], [], ["a", 1], "Ana", [None]]
+        official = {"use": "official", "family": self.pick(FAMILIES), "given": self.pick(givens)}
         variants = {
             "resourceType": ["Patient", "patient", ["Patient"], None],
             "id": [f"r-{self.random.randrange(25)}", 7, "", "a" * 65, "é", "a\n", None],
             "text": [{"div": "<div>x</div>"}, {"div": " <div></div>"}, {"div": 1}, "<div></div>", None],
-            "identifier": [[{"system": "s", "value": "v"}], [], [{"system": "s", "value": 1}], [{"system": "x.example.org", "value": " "}], [None], {"system": "s", "value": "v"}],
+            "identifier": [
+                *[[{"system": "s", "value": "v"}], [], [{"system": "s", "value": 1}]],
+                *[[{"system": "x.example.org", "value": " "}], [None], {"system": "s", "value": "v"}],
+            ],
             "name": [[{"use": "usual", "family": "U"}, 3, official], official, [], None],
             "gender": ["female", "other", "F", 1, "", None],
             "birthDate": [self.pick(["1980-02-29", "1980-03-01"]), "1981-02-29", "29/02/1980", "1980", 19800229, None],
-            "address": [[{"line": ["1 rue A"], "postalCode": "01000", "city": "É"}, {}], [{"line": "x"}], [{"line": None}], [], ["x"], [None], {"line": "x"}, None],
+            "address": [
+                [{"line": ["1 rue A"], "postalCode": "01000", "city": "É"}, {}],
+                *[[{"line": "x"}], [{"line": None}], [], ["x"], [None], {"line": "x"}, None],
+            ],
             "extension": [None, [{"url": "http://example.org/x"}], [{"url": 1}], {"url": "example.org"}],
             "Gender": ["?"],
         }
-        members = [(name, forms[0] if self.random.random() < 0.88 else self.pick(forms)) for name, forms in variants.items()]
+        members = [
+            (name, forms[0] if self.random.random() < 0.88 else self.pick(forms)) for name, forms in variants.items()
+        ]
         self.random.shuffle(members)
         line = json.dumps(dict(members), ensure_ascii=self.pick([True, False]))
-        return self.pick([line] * 50 + [f" {line} ", line[:-1], line + "x", line + line, f"[{line}]", f"{line},", "null", "7", "", None])
+        damaged = [f" {line} ", line[:-1], line + "x", line + line, f"[{line}]", f"{line},", "null", "7", "", None]
+        return self.pick([line] * 50 + damaged)
 
     def csv_file(self, source: Source, header: list[str], rows: list[tuple]) -> list[str]:
         def written(value: str | None) -> str:
@@ -158,12 +177,18 @@ def odd_tables(seed: int) -> dict[str, list]:
         "csv_lines": make.csv_lines(extracts),
         "patient_feed": make.feed(120),
         "telecoms": make.rows(200, lambda: (make.number(), pick(["phone", " EMAIL", "fax", None]), pick(CONTACTS))),
-        "external_ids": make.rows(70, lambda: (make.number(), pick(["NIR", " ins", "ext  lab", " ", None]), pick(IDENTIFIERS))),
+        "external_ids": make.rows(
+            70, lambda: (make.number(), pick(["NIR", " ins", "ext  lab", " ", None]), pick(IDENTIFIERS))
+        ),
         "code_mappings": [
-            *[("sexe", "Masculin ", "H"), ("sexe", "m", "H"), ("sexe", "m", "H"), ("sexe", "autre", None), ("SEXE", "2", "F")],
-            *[("opposition", "À revoir", "N"), ("opposition", "à revoir", "O"), ("opposition", None, "O"), ("opposition", " ", "N")],
+            *[("sexe", "Masculin ", "H"), ("sexe", "m", "H"), ("sexe", "m", "H")],
+            *[("sexe", "autre", None), ("SEXE", "2", "F")],
+            *[("opposition", "À revoir", "N"), ("opposition", "à revoir", "O")],
+            *[("opposition", None, "O"), ("opposition", " ", "N")],
             *[("type_adresse", "ancienne", "old"), ("type_adresse", "travail", None), (None, "m", "X")],
         ],
         "partner_resources": [(line_id, pick(["one", "two"]), make.partner_line()) for line_id in range(400)],
-        "reviewed_pairs": [(pair_id, pick([True, False, None]), make.number(), make.number()) for pair_id in range(150)],
+        "reviewed_pairs": [
+            (pair_id, pick([True, False, None]), make.number(), make.number()) for pair_id in range(150)
+        ],
     }

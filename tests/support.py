@@ -19,7 +19,8 @@ FEED_START = datetime(2025, 3, 29)
 def arrow_table(name: str, rows) -> pa.Table:
     """A source table from dicts or tuples; whatever a row leaves out is null."""
     schema = to_arrow_schema(TABLE_SCHEMAS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def table(spark, name: str, rows) -> DataFrame:

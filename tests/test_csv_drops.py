@@ -30,7 +30,9 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, few_
         tmp_path,
         {
             "opposition_recherche.csv": "\ufeffipp,opposition,date_recueil\r\n1,O,d1\r\n",
-            "opposition_recherche/2025/a [1].csv": ',date_recueil,_city,"opposition",ipp,IPP,a.b\nx,d2,Nice,N,2,big,dot\n',
+            "opposition_recherche/2025/a [1].csv": (
+                ',date_recueil,_city,"opposition",ipp,IPP,a.b\nx,d2,Nice,N,2,big,dot\n'
+            ),
             "opposition_recherche/twice.csv": "ipp,opposition,date_recueil,ipp\n3,O,d3,4\n",
             "visits/a.csv": "ipp\n5\n",
         },
@@ -38,7 +40,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, monkeypatch, few_
     landing = land(spark, Drops(folder))
     answers = landing.datasets.answers.drop("source_file")
     assert answers.columns == [*ANSWERS.columns, "IPP_", "_city", "a.b"]
-    assert sorted(map(tuple, answers.collect())) == [("1", "O", "d1", None, None, None), ("2", "N", "d2", "big", "Nice", "dot")]
+    expected = [("1", "O", "d1", None, None, None), ("2", "N", "d2", "big", "Nice", "dot")]
+    assert sorted(map(tuple, answers.collect())) == expected
     assert tuples(landing.refused.select("dataset", "line_count")) == [("opposition_recherche", 2), ("unknown", 2)]
     assert landing.datasets.patients.isEmpty()
 
@@ -50,7 +53,10 @@ def test_a_missing_drop_folder_is_an_error_not_an_empty_delivery(spark, tmp_path
 
 def test_a_large_file_read_in_blocks_gives_the_records_it_was_written_from(spark, tmp_path):
     draw = random.Random(0)
-    records = [(f"{number:03d}", *("".join(draw.choices('ab",\n ', k=draw.randint(1, 6))) for _ in range(7))) for number in range(300)]
+    records = [
+        (f"{number:03d}", *("".join(draw.choices('ab",\n ', k=draw.randint(1, 6))) for _ in range(7)))
+        for number in range(300)
+    ]
     records.append(("999", "a value over many blocks\n" * 200, *"abcdef"))
     content = io.StringIO()
     csv.writer(content, lineterminator="\n").writerows([PATIENTS.columns, *records])

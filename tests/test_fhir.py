@@ -38,12 +38,16 @@ CASES = [
     ({"birthDate": "1981-02-29", "id": "a b"}, [(".birthDate", "format"), (".id", "format")]),
     ({"deceasedDateTime": "2020-01-01T10:00:00"}, [(".deceasedDateTime", "format")]),
     ({"name": [{"family": ""}, "x"]}, [(".name[0].family", "format"), (".name[1]", "type")]),
-    ({"name": [], "address": [{}], "gender": None}, [(".address[0]", "ele-1"), (".gender", "ele-1"), (".name", "ele-1")]),
+    (
+        {"name": [], "address": [{}], "gender": None},
+        [(".address[0]", "ele-1"), (".gender", "ele-1"), (".name", "ele-1")],
+    ),
     ({"deceasedBoolean": True, "deceasedDateTime": "2020"}, [("", "choice:deceased")]),
     ({"link": [{"type": "refer"}]}, [(".link[0]", "required:other")]),
     ({"telecom": [{"value": "0", "rank": 0}]}, [(".telecom[0]", "cpt-2"), (".telecom[0].rank", "format")]),
     ({"extension": [{"url": "urn:x"}]}, [(".extension[0]", "ext-1")]),
-    ({"contact": [{"gender": "male"}], "photo": [{"data": "AAAA"}]}, [(".contact[0]", "pat-1"), (".photo[0]", "att-1")]),
+    ({"contact": [{"gender": "male"}]}, [(".contact[0]", "pat-1")]),
+    ({"photo": [{"data": "AAAA"}]}, [(".photo[0]", "att-1")]),
     ({"name": [{"period": {"start": "2021-01-01", "end": "2020"}}]}, [(".name[0].period", "per-1")]),
     ({"contained": [{"id": "o", "contained": [{}]}]}, [("", "dom-2"), ("", "dom-3")]),
     ({"contained": [{"for": "#", "meta": {"versionId": "1", "security": [{}]}}]}, [("", "dom-4"), ("", "dom-5")]),
@@ -58,10 +62,13 @@ CASES = [
 def test_each_fault_is_found_at_its_path(spark):
     lines = [json.dumps({"resourceType": "Patient", **narrative("x"), **members}) for members, _ in CASES]
     lines += ['{"resourceType":"Patient"}', "{} {}", "[]", None]
-    expected = [(key, f"Patient{path}", rule, "error") for key, (_, faults) in enumerate(CASES) for path, rule in faults]
+    expected = [
+        (key, f"Patient{path}", rule, "error") for key, (_, faults) in enumerate(CASES) for path, rule in faults
+    ]
     expected.append((len(CASES), "Patient", "dom-6", "warning"))
     expected += [(len(CASES) + offset, "Patient", "json", "error") for offset in (1, 2, 3)]
-    assert tuples(profile_findings(small_table(spark, list(enumerate(lines)), "key int, line string"), "key", "line")) == expected
+    rows = small_table(spark, list(enumerate(lines)), "key int, line string")
+    assert tuples(profile_findings(rows, "key", "line")) == expected
 
 
 def test_produced_documents_fail_only_on_plain_lines_and_unusable_text(spark, odd_folder):
@@ -71,10 +78,15 @@ def test_produced_documents_fail_only_on_plain_lines_and_unusable_text(spark, od
         if isinstance(value, list):
             return [fault for index, item in enumerate(value) for fault in faults(f"{path}[{index}]", item)]
         unusable = isinstance(value, str) and re.search(r"\A\s*\Z|[\x00-\x08]", value, re.ASCII)
-        return [(path, rule) for rule, broken in [("cardinality", path.endswith(".line")), ("format", unusable)] if broken]
+        rules = {"cardinality": path.endswith(".line"), "format": unusable}
+        return [(path, rule) for rule, broken in rules.items() if broken]
 
     documents = sql_rows(odd_folder, gold_sql.DOCUMENTS)
-    expected = [(row["patient_id"], *fault, "error") for row in documents for fault in faults("Patient", json.loads(row["json"]))]
+    expected = [
+        (row["patient_id"], *fault, "error")
+        for row in documents
+        for fault in faults("Patient", json.loads(row["json"]))
+    ]
     assert tuples(exchange.fhir_profile_validation(spark, odd_folder)) == sorted(expected)
 
 
@@ -92,7 +104,8 @@ def test_refused_partner_lines_are_quarantined_as_received(spark, odd_folder, tm
         WHERE line_id IN (SELECT line_id FROM ({exchange_sql.PARTNER_FINDINGS}) WHERE rule_name != 'address_line')
         ORDER BY line_id"""
     quarantine = spark.read.parquet(str(tmp_path / "partners/quarantine"))
-    assert tuples(quarantine.select("line_id", "json_line")) == [tuple(row.values()) for row in sql_rows(odd_folder, refused)]
+    expected = [tuple(row.values()) for row in sql_rows(odd_folder, refused)]
+    assert tuples(quarantine.select("line_id", "json_line")) == expected
 
 
 def test_bundles_hold_every_document_once_and_in_order(spark, odd_folder, tmp_path):

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from functools import partial
 
 import pytest
 from hypothesis import HealthCheck, given
@@ -16,6 +17,7 @@ from tests.support import settings
 few_batches = hypothesis_settings(
     max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
+date_formats = st.sampled_from(dates.DATE_FORMATS)
 
 
 def batches_of(values):
@@ -39,9 +41,16 @@ EXAMPLES = {
         "29/02/2000": "2000-02-29",
         "01/01/0001": "0001-01-01",
         "1582-10-10": "1582-10-10",
-        **dict.fromkeys(["29/02/1900", "0000-01-01", "1991-3-7", " 1991-03-07", "1991-03-07\n", "03/25/1985", "", None]),
+        **dict.fromkeys(["29/02/1900", "0000-01-01", "03/25/1985"]),
+        **dict.fromkeys(["1991-3-7", " 1991-03-07", "1991-03-07\n", "", None]),
+    },
+    text.canonical_text: {
+        " de\t la\n\x0bforêt ": "DE LA FORÊT",
+        "weiß": "WEISS",
+        "a\xa0b": "A\xa0B",
+        " ": "",
+        None: None,
     },
-    text.canonical_text: {" de\t la\n\x0bforêt ": "DE LA FORÊT", "weiß": "WEISS", "a\xa0b": "A\xa0B", " ": "", None: None},
     text.fold: {"Cœur d'Été-2": "COEURDETE2", "Ÿ ñ": "Y", None: ""},
     text.street_key: {"7 bd. de l'Été": "7 BOULEVARD DE LETE", "1\xa0r - Rue": "1 RUE RUE", "--": "", None: None},
     names.parse_name_list: {
@@ -72,11 +81,8 @@ def test_examples(spark, function, ansi):
 
 
 def test_dates_in_other_formats(spark):
-    assert evaluate(spark, lambda day: dates.normalize_date(day, ["dd.MM.yyyy", "yyyyMMdd"]), ["07.03.1991", "19910307", "07x03x1991"]) == [
-        "1991-03-07",
-        "1991-03-07",
-        None,
-    ]
+    read = partial(dates.normalize_date, formats=["dd.MM.yyyy", "yyyyMMdd"])
+    assert evaluate(spark, read, ["07.03.1991", "19910307", "07x03x1991"]) == ["1991-03-07", "1991-03-07", None]
     with pytest.raises(ValueError, match="once each"):
         dates.normalize_date(F.lit(""), ["MM/yyyy"])
 
@@ -89,7 +95,7 @@ def test_a_custom_code_list(spark):
 
 
 @few_batches
-@given(batches_of(st.tuples(st.integers(0, 9999), st.integers(0, 13), st.integers(27, 32), st.sampled_from(dates.DATE_FORMATS))))
+@given(batches_of(st.tuples(st.integers(0, 9999), st.integers(0, 13), st.integers(27, 32), date_formats)))
 def test_dates_agree_with_the_calendar(spark, days):
     def real(year, month, day, _):
         try:
@@ -97,7 +103,9 @@ def test_dates_agree_with_the_calendar(spark, days):
         except ValueError:
             return None
 
-    written = [form.replace("yyyy", f"{y:04d}").replace("MM", f"{m:02d}").replace("dd", f"{d:02d}") for y, m, d, form in days]
+    written = [
+        form.replace("yyyy", f"{y:04d}").replace("MM", f"{m:02d}").replace("dd", f"{d:02d}") for y, m, d, form in days
+    ]
     assert evaluate(spark, dates.normalize_date, written) == [real(*day) for day in days]
 
 
@@ -106,7 +114,8 @@ def test_dates_agree_with_the_calendar(spark, days):
 def test_text_cleaning_matches_a_plain_statement(spark, values):
     def given_names(value):
         items = [item.strip(" ").lower() for item in re.sub(r'[\[\]"]', "", value).split(",")]
-        return list(dict.fromkeys("-".join(part[:1].upper() + part[1:] for part in item.split("-")) for item in items if item))
+        capitalized = ["-".join(part[:1].upper() + part[1:] for part in item.split("-")) for item in items if item]
+        return list(dict.fromkeys(capitalized))
 
     canonical = [re.sub(r"\s+", " ", value, flags=re.ASCII).strip(" ").upper() for value in values]
     assert evaluate(spark, text.canonical_text, values) == canonical

@@ -49,7 +49,9 @@ def search(edges, origins):
             neighbours[b].add(a)
     reached = frontier = {origin: (0, origin) for origin in origins}
     while frontier:
-        offers = sorted(((far + 1, origin), other) for node, (far, origin) in frontier.items() for other in neighbours[node])
+        offers = sorted(
+            ((far + 1, origin), other) for node, (far, origin) in frontier.items() for other in neighbours[node]
+        )
         frontier = {other: offer for offer, other in reversed(offers) if other not in reached}
         reached = reached | frontier
     return reached
@@ -81,7 +83,8 @@ def test_connected_components(spark, edges, passes):
 def test_nearest_marked_node(spark, edges, passes):
     marked = [1001, 5001, 5002, 6007, 6003, 7999, 9000, 12345]
     nearest = graphs.nearest_marked(
-        small_table(spark, edges, "a bigint, b bigint"), small_table(spark, [(node,) for node in marked * 2], "node bigint")
+        small_table(spark, edges, "a bigint, b bigint"),
+        small_table(spark, [(node,) for node in marked * 2], "node bigint"),
     )
     expected = sorted((node, *found) for node, found in search(edges, marked).items())
     assert tuples(nearest) == expected

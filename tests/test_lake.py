@@ -116,7 +116,8 @@ def test_exports_hold_the_same_persons(built, tmp_path):
     assert sorted(text_lines(tmp_path / "json")) == DOCUMENTS
     (bundle,) = map(json.loads, text_lines(tmp_path / "bundles"))
     assert [entry["resource"] for entry in bundle["entry"]] == [json.loads(line) for line in DOCUMENTS]
-    assert '10,VIDAL ROCHE,"Ana,Lou-Anne",female,1991-03-07,,true,true,1 RUE A,01000,LYON,FRANCE,2' in text_lines(tmp_path / "csv")
+    record = '10,VIDAL ROCHE,"Ana,Lou-Anne",female,1991-03-07,,true,true,1 RUE A,01000,LYON,FRANCE,2'
+    assert record in text_lines(tmp_path / "csv")
 
 
 def test_the_stream_command_resolves_numbers_through_the_lake(spark, built, tmp_path):
@@ -132,6 +133,35 @@ def test_the_plan_command_passes_parameters(spark, small_folder, tmp_path):
     assert tuples(result.select("study_year").distinct()) == [(2019,), (2022,)]
 
 
+def test_a_report_runs_on_the_bronze_layer_of_a_lake(spark, built, tmp_path):
+    main(["plan", "orphan_rows", "--tables", str(built / "bronze"), "--output", str(tmp_path)])
+    assert tuples(spark.read.parquet(str(tmp_path / "results/orphan_rows"))) == [
+        ("opposition_recherche", 99, 1, False, True)
+    ]
+
+
+def test_one_document_is_read_from_the_store_by_person(built, tmp_path, capsys):
+    main(["plan", "person_partitioned_store", "--tables", str(built / "bronze"), "--output", str(tmp_path)])
+    main(["person", "10", "--store", str(tmp_path / "by_person")])
+    assert capsys.readouterr().out.splitlines() == DOCUMENTS[:1]
+    with pytest.raises(SystemExit, match="no document"):
+        main(["person", "30", "--store", str(tmp_path / "by_person")])
+
+
+def test_an_edited_mapping_table_rebuilds_from_silver(spark, tmp_path, capsys):
+    mappings = tmp_path / "codes.csv"
+    command = ["all", "--drops", deliver(tmp_path / "drops"), "--lake", str(tmp_path), "--mappings", str(mappings)]
+
+    def opposed_with(entry):
+        mappings.write_text(f"field_name,raw_value,mapped_code\n{entry}\n")
+        main(command)
+        return [number for number, line in tuples(Lake(spark, str(tmp_path)).documents()) if "extension" in line]
+
+    assert opposed_with("opposition,?,N") == [10]
+    assert opposed_with("opposition,?,O") == [10, 20]
+    assert capsys.readouterr().out.splitlines() == ["built: bronze, silver, gold", "built: silver, gold"]
+
+
 def test_the_help_lists_every_plan(capsys):
     with pytest.raises(SystemExit):
         main(["plan", "--help"])

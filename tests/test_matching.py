@@ -54,7 +54,10 @@ def test_similar_persons_are_exact_and_nearly_complete(spark, request, folder):
     for row in sql_rows(folder, matching_sql.COMPARABLE_PERSONS):
         spelling = row["family_key"] + row["given_key"] + row["date_naissance"].replace("-", "")
         trigrams[row["patient_id"]] = {spelling[start : start + 3] for start in range(len(spelling) - 2)}
-    measured = [(a, b, len(trigrams[a] & trigrams[b]) / len(trigrams[a] | trigrams[b])) for a, b in combinations(sorted(trigrams), 2)]
+    measured = [
+        (a, b, len(trigrams[a] & trigrams[b]) / len(trigrams[a] | trigrams[b]))
+        for a, b in combinations(sorted(trigrams), 2)
+    ]
     wanted = {pair for pair in measured if pair[2] >= 0.8}
     identical = {pair for pair in wanted if pair[2] == 1}
 
@@ -66,7 +69,8 @@ def test_similar_persons_are_exact_and_nearly_complete(spark, request, folder):
 
 def area_under_curve(scored):
     matches, others = ([score for score, label in scored if label is wanted] for wanted in (True, False))
-    return sum((match > other) + (match == other) / 2 for match in matches for other in others) / len(matches) / len(others)
+    wins = sum((match > other) + (match == other) / 2 for match in matches for other in others)
+    return wins / len(matches) / len(others)
 
 
 def test_the_matcher_beats_counting_agreements(spark, medium_folder, tmp_path):

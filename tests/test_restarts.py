@@ -11,6 +11,7 @@ from chartfold.sources.schemas import ANSWERS, Datasets
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
 from chartfold.streaming.landing import FileLanding
 from chartfold.streaming.registers import AddressLists, MasterRecords, OppositionRegister
+from chartfold.streaming.replay import replay_table
 from tests.support import assert_same_rows, dicts, message, sql_rows, table, tuples
 
 MERGES = [("1", "ACTIF"), ("2", "DEPRECIE", "1")]
@@ -59,7 +60,8 @@ def test_a_nameless_survivor_removes_the_person_until_a_better_record_comes(spar
 def test_a_later_copy_of_an_address_moves_it_forward(spark, tmp_path, crosswalk):
     job = AddressLists(spark, str(tmp_path), crosswalk)
     deliver(job, "adresses", [{"ipp": "1", "ligne_adresse": line} for line in "ab"])
-    lists = deliver(job, "adresses", [{"ipp": "2", "ligne_adresse": "B ", "type_adresse": "actuelle"}], interrupted=True)
+    copy = {"ipp": "2", "ligne_adresse": "B ", "type_adresse": "actuelle"}
+    lists = deliver(job, "adresses", [copy], interrupted=True)
     assert tuples(lists.select("patient_id", "address.line")) == [(1, ["B", "A"])]
 
 
@@ -84,26 +86,56 @@ def test_a_redelivered_message_counts_once(spark, tmp_path, crosswalk):
 
 def test_a_late_message_does_not_revive_a_withdrawn_number(spark, tmp_path):
     rows = {"patients": [("1", "Live"), ("2", "Retired")], "adresses": [], "identifiants_ipp": MERGES, ANSWERS.name: []}
-    job = DocumentUpserts(spark, str(tmp_path), clean_datasets(Datasets(*[table(spark, *each) for each in rows.items()])))
+    silver = clean_datasets(Datasets(*[table(spark, *each) for each in rows.items()]))
+    job = DocumentUpserts(spark, str(tmp_path), silver)
     (fallen_back,) = deliver(job, "patient_feed", [message(5, "1", hour=5, withdrawn=True)]).collect()
     assert json.loads(fallen_back.json)["name"][0]["family"] == "RETIRED"
-    stragglers = [message(4, "1", hour=4, delay=9, nom_naissance="Revived"), message(3, "2", hour=3, delay=9, withdrawn=True)]
-    assert tuples(deliver(job, "patient_feed", stragglers, interrupted=True)) == [(1, None, True, fallen_back.last_sent_at)]
+    stragglers = [
+        message(4, "1", hour=4, delay=9, nom_naissance="Revived"),
+        message(3, "2", hour=3, delay=9, withdrawn=True),
+    ]
+    documents = deliver(job, "patient_feed", stragglers, interrupted=True)
+    assert tuples(documents) == [(1, None, True, fallen_back.last_sent_at)]
 
 
 def test_a_straggler_corrects_the_alerts_after_it(spark, tmp_path):
     job = IdentityAlerts(spark, str(tmp_path))
 
     def alerts_after(messages, **how):
-        return tuples(deliver(job, "patient_feed", messages, **how).select("message_id", "previous_message_id", "changed_traits"))
+        alerts = deliver(job, "patient_feed", messages, **how)
+        return tuples(alerts.select("message_id", "previous_message_id", "changed_traits"))
 
     ana, max_ = {"nom_naissance": "Vidal", "sexe": "F"}, {"nom_naissance": "Blanc", "sexe": "M"}
-    assert alerts_after([message(1, "1", hour=0, **ana), message(3, "1", hour=9, **max_)]) == [(3, 1, "nom_naissance,sexe")]
+    on_time = [message(1, "1", hour=0, **ana), message(3, "1", hour=9, **max_)]
+    assert alerts_after(on_time) == [(3, 1, "nom_naissance,sexe")]
     stragglers = [message(2, "1", hour=5, delay=24, **max_), message(4, "1", hour=6, delay=24.5, **ana)]
     assert alerts_after(stragglers, interrupted=True) == [(2, 1, "nom_naissance,sexe")]
     assert tuples(job.too_late.read().select("message_id")) == [(4,)]
 
 
+def test_alerts_forget_settled_messages_and_ignore_their_redelivery(spark, tmp_path):
+    job = IdentityAlerts(spark, str(tmp_path))
+    ana, max_ = {"nom_naissance": "Vidal", "sexe": "F"}, {"nom_naissance": "Blanc", "sexe": "M"}
+    early = [message(1, "1", hour=0, **ana), message(2, "1", hour=1, **max_), message(3, "1", hour=2, **max_)]
+    deliver(job, "patient_feed", [*early, message(4, "2", hour=100)])
+    deliver(job, "patient_feed", [message(5, "1", hour=101, **ana)], interrupted=True)
+    alerts = deliver(job, "patient_feed", early[:1])
+    assert tuples(alerts.select("message_id", "previous_message_id")) == [(2, 1), (5, 3)]
+    assert tuples(job.recent.read().select("message_id")) == [(3,), (4,), (5,)]
+    assert tuples(job.too_late.read().select("message_id")) == [(1,)]
+
+
+@pytest.mark.parametrize("file_count", [1, 7])
+def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, tmp_path, crosswalk, file_count):
+    answers = table(spark, ANSWERS.name, [(str(number), "oui") for number in range(10, 80)])
+    answers.repartition(file_count).write.parquet(str(tmp_path / "answers"))
+    job = OppositionRegister(spark, str(tmp_path / "job"), crosswalk)
+    for _ in range(2):
+        assert replay_table(job, str(tmp_path / "answers")).count() == 70
+        assert job.table.version == 3
+    assert (tmp_path / "job/inbox").exists() == (file_count == 1)
+
+
 def test_each_dropped_file_lands_once(spark, tmp_path):
     job, inbox = FileLanding(spark, str(tmp_path)), tmp_path / "in box"
     (inbox / ANSWERS.name).mkdir(parents=True)

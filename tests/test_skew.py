@@ -73,7 +73,8 @@ def test_positions_run_through_all_partitions(rows):
 def test_consolidation_aggregates_before_every_shuffle_and_reads_only_what_it_needs(spark, small_folder):
     with settings(spark, AS_IF_LARGE):
         plan = executed_plan(gold.gold_persons(spark, small_folder))
-    assert plan.count("Exchange hashpartitioning(patient_id") == 3
+    assert plan.count("Exchange hashpartitioning(patient_id") == plan.count("Join ") == 1
+    assert plan.count("FileScan") == 4
     for unwanted in ("Python", "Window", "Cartesian", "Broadcast", "nom_usuel", "date_debut", "date_recueil"):
         assert unwanted not in plan
 

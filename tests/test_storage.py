@@ -6,7 +6,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from chartfold.operators.persons import consolidate_attached
 from chartfold.plans import gold, gold_sql
+from chartfold.plans.inputs import Tables
+from chartfold.session import together
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.person_store import PersonStore
 from chartfold.sources.scratch import materialize, scratch_scope, shared_folder
@@ -24,9 +27,10 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     outer = stored_at(materialize(spark.range(3), "outer"))
     with scratch_scope(spark):
         inner = stored_at(materialize(spark.range(3), "inner"))
-        assert inner.exists()
+        (from_thread,) = together(spark, lambda: stored_at(materialize(spark.range(3), "inner")))
+        assert inner.exists() and from_thread.exists()
     assert outer.is_relative_to(urlparse(shared_folder(spark)).path)
-    assert outer.exists() and not inner.exists()
+    assert outer.exists() and not inner.exists() and not from_thread.exists()
 
 
 @pytest.mark.parametrize("max_changes", [2, 100])
@@ -65,3 +69,9 @@ def test_the_person_store_keeps_each_person_in_one_partition(spark, odd_folder,
     assert [rows.count() for rows in own_rows.values()] == counts
     partition_filters = executed_plan(own_rows["records"]).split("PartitionFilters")[1].split("]")[0]
     assert partition_filters.endswith(f"= {partition_of[patient_id]})")
+
+
+def test_the_person_store_consolidates_a_few_partitions_at_a_time(spark, odd_folder, tmp_path):
+    store = PersonStore.write(Tables(spark, odd_folder).silver, str(tmp_path), partitions=3)
+    parts = [dicts(consolidate_attached(**store.in_partitions(*numbers))) for numbers in ([0, 2], [1])]
+    assert_same_rows(parts[0] + parts[1], sql_rows(odd_folder, gold_sql.PERSONS))
