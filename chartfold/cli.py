@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     command("all", _run_all, "build every layer that is missing, unfinished or out of date", drops, lake, codes, style)
     export = command("export", _run_export, "write the persons in another format", lake, style)
     export.add_argument("--format", required=True, choices=EXPORT_FORMATS)
-    export.add_argument("--output", required=True, help="folder to overwrite")
+    export.add_argument("--output", required=True, help="folder that gets a subfolder named after the format")
     person = command("person", _run_person, "print one person's document from a store by person", style)
     person.add_argument("patient_id", type=int)
     person.add_argument("--store", required=True, help="the by_person folder of the plan person_partitioned_store")

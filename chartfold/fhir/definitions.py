@@ -25,7 +25,7 @@ _MONTH = "-(0[1-9]|1[0-2])"
 _DAY = "-(0[1-9]|[12][0-9]|3[01])"
 _TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:([0-5][0-9]|60)(\.[0-9]+)?"
 _ZONE = "(Z|[+-]((0[0-9]|1[0-3]):[0-5][0-9]|14:00))"
-_TEXT = r"(?=\s*+\S)[^\x00-\x08\x0b\x0c\x0e-\x1f]++"
+_TEXT = r"(?=\s*+\S)[ -\x{10FFFF}\t\n\r]++"
 
 PRIMITIVES = {
     "boolean": Primitive("boolean", "true|false"),

@@ -14,7 +14,7 @@ from chartfold.fhir.definitions import CALENDAR_TYPES, PRIMITIVES, TYPES
 from chartfold.fhir.narrative import narrative_fault
 from chartfold.functions import json_values as json
 from chartfold.functions.text import labels_where
-from chartfold.operators.ordering import union_all
+from chartfold.operators.ordering import keep_where, union_all
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import small_table
 
@@ -164,9 +164,7 @@ def _examine(values: DataFrame, key: str, broken: Column, object_rules: Column)
         F.when(opens, F.concat(broken, object_rules)).otherwise(broken).alias("broken"),
         F.expr("if(type = 'xhtml' AND kind = 'text', text, NULL) AS narrative"),
     )
-    # A filter would be pushed below the projection, which would run every rule twice.
-    wanted = "size(broken) > 0 OR members IS NOT NULL OR narrative IS NOT NULL"
-    return examined.selectExpr(f"inline(if({wanted}, array(struct(*)), NULL))")
+    return keep_where(examined, "size(broken) > 0 OR members IS NOT NULL OR narrative IS NOT NULL")
 
 
 def profile_findings(lines: DataFrame, key: str, column: str) -> DataFrame:
@@ -193,11 +191,10 @@ def profile_findings(lines: DataFrame, key: str, column: str) -> DataFrame:
 
     elements = union_all([each.drop("members") for each in levels])
     structure = elements.select(key, "path", F.explode("broken").alias("rule_name"))
-    markup = elements.where("narrative IS NOT NULL").select(
-        key, "path", F.explode(F.array(narrative_fault(F.col("narrative")))).alias("rule_name")
-    )
+    fault = narrative_fault(F.col("narrative")).alias("rule_name")
+    markup = keep_where(elements.where("narrative IS NOT NULL").select(key, "path", fault), "rule_name IS NOT NULL")
     severity = F.when(F.col("rule_name").isin(*_WARNINGS), "warning").otherwise("error")
-    return structure.union(markup.where("rule_name IS NOT NULL")).withColumn("severity", severity)
+    return structure.union(markup).withColumn("severity", severity)
 
 
 def findings_summary(findings: DataFrame, key: str) -> DataFrame:

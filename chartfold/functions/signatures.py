@@ -25,7 +25,12 @@ def _deletion_variants(text: Column, edits: int) -> Column:
     return variants
 
 
-def _shifted_segments(text: Column, edits: int) -> Column:
+def segment_signatures(text: Column, edits: int) -> Column:
+    """Texts within ``edits`` insertions, deletions or substitutions always share one of these few.
+
+    Of ``edits + 1`` segments, one must survive unedited near its place (Li et al., Pass-Join).
+    """
+
     def segments(width: Column) -> Column:
         cuts = [(number, shift) for number in range(edits + 1) for shift in range(-number, number + 1)]
         pieces = [(number, F.substring(text, width * number + shift + 1, width)) for number, shift in cuts]
@@ -33,15 +38,14 @@ def _shifted_segments(text: Column, edits: int) -> Column:
 
     partner_lengths = F.sequence(F.greatest(F.length(text) - edits, F.lit(0)), F.length(text))
     widths = F.array_distinct(F.transform(partner_lengths, lambda length: F.floor(length / (edits + 1)).cast("int")))
-    return F.flatten(F.transform(widths, segments))
+    return F.array_distinct(F.flatten(F.transform(widths, segments)))
 
 
 def edit_signatures(text: Column, edits: int) -> Column:
-    """Texts within ``edits`` insertions, deletions or substitutions always share one of these.
+    """Like ``segment_signatures``, but selective enough to search among very many short texts.
 
-    Short texts give what is left after up to that many deletions, which few others share (Bocek et
-    al., FastSS). That would be too many for long ones. They give ``edits + 1`` segments, of which
-    one must survive unedited near its place (Li et al., Pass-Join). Texts near the border give both.
+    Short texts give what is left after up to ``edits`` deletions, which few others share (Bocek et
+    al., FastSS). That would be too many for long ones, which give segments. Texts near the border give both.
     """
     longest_short = max(
         length
@@ -51,7 +55,7 @@ def edit_signatures(text: Column, edits: int) -> Column:
     length = F.length(text)
     return F.array_union(
         F.when(length <= longest_short, _deletion_variants(text, edits)).otherwise(F.array()),
-        F.when(length > longest_short - edits, _shifted_segments(text, edits)).otherwise(F.array()),
+        F.when(length > longest_short - edits, segment_signatures(text, edits)).otherwise(F.array()),
     )
 
 

@@ -68,4 +68,5 @@ def street_key(line: Column) -> Column:
 
 def labels_where(conditions: dict[str, Column]) -> Column:
     """The labels whose condition is true, in the given order; null counts as false."""
-    return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
+    # Under array_compact, Spark would interpret the conditions instead of compiling them.
+    return F.array_remove(F.array(*[F.when(holds, label).otherwise("") for label, holds in conditions.items()]), "")

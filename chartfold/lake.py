@@ -111,9 +111,9 @@ class Lake:
             built.append("gold")
         return built
 
-    def export(self, form: str, path: str) -> None:
-        """Write the persons of the Silver layer as nested JSON, as flat CSV or as Bundle lines."""
-        silver = self.silver()
+    def export(self, form: str, folder: str) -> None:
+        """Write the persons of the Silver layer to ``<folder>/<form>``, as nested JSON, flat CSV or Bundle lines."""
+        silver, path = self.silver(), f"{folder}/{form}"
         if form == "json":
             write_json(patient_resources(consolidate(silver), self.style).select("resource.*"), path)
         elif form == "csv":

@@ -3,7 +3,7 @@
 Nothing here changes the crosswalk itself: the merges are proposals for a clerk to confirm.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.text import canonical_text, fold, non_empty, street_key
@@ -20,6 +20,8 @@ from chartfold.sources.schemas import Datasets
 from chartfold.sources.scratch import materialize
 
 SHARED_TRAITS = ("national_id", "contact", "address")
+# Records with more family names and more birth dates than this describe a crowd, not a human with typing errors.
+MAX_TRAIT_VARIANTS = 5
 
 
 def all_values(silver: Datasets, telecoms: DataFrame, external_ids: DataFrame) -> DataFrame:
@@ -37,40 +39,58 @@ def all_values(silver: Datasets, telecoms: DataFrame, external_ids: DataFrame) -
 
 
 def person_evidence(patients: DataFrame, values: DataFrame, links: DataFrame) -> Evidence:
-    """Stored evidence on every Gold person. Profiles also carry the person's winning ``candidate``."""
+    """Stored evidence on every Gold person. Profiles also carry the winning ``candidate`` and ``is_crowd``."""
     held = materialize(values_per_person(values, links).withColumnRenamed("patient_id", "entity"), "evidence")
     best = best_candidates(candidate_records(patients, links)).where("candidate.record.nom_naissance IS NOT NULL")
     profiles = best.select(
         F.col("patient_id").alias("entity"), profile_of(F.col("candidate.record")).alias("profile"), "candidate"
     )
-    bulks = held.groupBy("entity").agg(F.count("*").alias("bulk"))
-    return Evidence(materialize(profiles.join(bulks, "entity"), "evidence"), held)
+    variants = F.least(*[F.count_if(F.col("trait") == trait) for trait in ("family", "birth")])
+    sizes = held.groupBy("entity").agg(F.count("*").alias("bulk"), (variants > MAX_TRAIT_VARIANTS).alias("is_crowd"))
+    return Evidence(materialize(profiles.join(sizes, "entity"), "evidence"), held)
+
+
+def _hub() -> Column:
+    """The person who stands for a group of look-alikes: the least, but a catch-all only if there is no other."""
+    return F.min_by("entity", F.struct("is_crowd", "entity"))
+
+
+def _exact_keys(persons: DataFrame, values: DataFrame) -> DataFrame:
+    """Each person's hashed keys.
+
+    These are both names in either order, the birth date with one name or both, and each shared
+    value, alone and with a name or the birth date.
+    """
+    names = "if(family < given, family || ' ' || given, given || ' ' || family)"
+    by_traits = persons.selectExpr(
+        "entity", "is_crowd", f"array({names}, {names} || birth, family || birth, given || birth) AS keys"
+    )
+    by_values = (
+        values.where(F.col("trait").isin(*SHARED_TRAITS))
+        .join(persons, "entity")
+        .selectExpr("entity", "is_crowd", "array(value, value || family, value || given, value || birth) AS keys")
+    )
+    keyed = by_traits.union(by_values).select("entity", "is_crowd", F.explode("keys").alias("key")).dropna()
+    return keyed.withColumn("key", F.xxhash64("key"))
 
 
 def candidate_pairs(evidence: Evidence) -> DataFrame:
-    """The pairs ``(a, b)`` of persons worth scoring.
+    """The pairs ``a < b`` of persons worth scoring.
 
     Persons meet if one of their names or their birth date is a typing error apart and the rest is
-    equal. They also meet under exact keys: both names in either order with or without the birth
-    date, one name with the birth date, and each shared value with or without one of the three. Those
-    under one exact key are each paired with the least of them, which stays linear for any number of
-    holders; where a wide key is crowded, the narrower ones bring the right persons together.
+    equal. They also meet under exact keys. Those under one key are each paired with its hub, which
+    stays linear for any number of holders; where a wide key is crowded, the narrower ones bring the
+    right persons together.
     """
-    keys = evidence.profiles.selectExpr("entity", "profile.birth", "profile.family", "get(profile.names, 0) AS given")
-    identities = keys.dropna().groupBy(*MATCH_KEYS).agg(F.min("entity").alias("identity"))
+    persons = evidence.profiles.selectExpr(
+        "entity", "is_crowd", "profile.birth", "profile.family", "get(profile.names, 0) AS given"
+    )
+    identities = persons.dropna().groupBy(*MATCH_KEYS).agg(_hub().alias("identity"))
     # One deletion on each side also covers two neighbouring characters changing places.
     mistyped = one_key_apart(materialize(identities, "identities"), MATCH_KEYS, edits=1)
-
-    names = "if(family < given, family || ' ' || given, given || ' ' || family)"
-    by_traits = keys.selectExpr("entity", f"array({names}, {names} || birth, family || birth, given || birth) AS keys")
-    by_values = (
-        evidence.values.where(F.col("trait").isin(*SHARED_TRAITS))
-        .join(keys, "entity")
-        .selectExpr("entity", "array(value, value || family, value || given, value || birth) AS keys")
-    )
-    keyed = by_traits.union(by_values).select("entity", F.explode("keys").alias("key")).dropna()
-    keyed = materialize(keyed.withColumn("key", F.xxhash64("key")), "match-keys")
-    stars = with_group_figures(keyed, ["key"], {"a": F.min("entity")}).selectExpr("a", "entity AS b").where("a < b")
+    keyed = materialize(_exact_keys(persons, evidence.values), "match-keys")
+    spokes = with_group_figures(keyed, ["key"], {"hub": _hub()}).where("entity != hub")
+    stars = spokes.select(F.least("hub", "entity"), F.greatest("hub", "entity"))
     return materialize(mistyped.union(stars).distinct(), "candidates")
 
 
@@ -80,6 +100,19 @@ def compared_candidates(silver: Datasets, values: DataFrame) -> tuple[Evidence,
     return evidence, materialize(pair_features(compare(candidate_pairs(evidence), evidence)), "features")
 
 
+def decisions(scored: DataFrame, evidence: Evidence, min_score: float) -> DataFrame:
+    """Add a ``decision`` to each scored pair: ``merge``, ``clerk`` for a doubtful one, or ``apart``.
+
+    A catch-all person resembles whoever was once filed under it. Merging would hand that human the
+    addresses and answers of all the others, so such a pair always goes to a clerk.
+    """
+    crowds = evidence.profiles.where("is_crowd").select("entity", "is_crowd")
+    marked = scored.join(crowds.toDF("a", "crowd_a"), "a", "left").join(crowds.toDF("b", "crowd_b"), "b", "left")
+    sure = (F.col("score") >= min_score) & F.isnull("crowd_a") & F.isnull("crowd_b")
+    decision = F.when(sure, "merge").when(F.col("score") >= min(min_score, 0.5), "clerk").otherwise("apart")
+    return marked.select("a", "b", "score", decision.alias("decision"))
+
+
 def absorptions(matches: DataFrame, evidence: Evidence) -> DataFrame:
     """Cluster matched pairs: ``patient_id`` is absorbed by ``leader``, the member with the best record."""
     members = connected_components(matches.select("a", "b")).toDF("entity", "cluster").join(evidence.profiles, "entity")
@@ -106,3 +139,17 @@ def amend_crosswalk(crosswalk: DataFrame, proposals: DataFrame) -> DataFrame:
     targets = crosswalk.where("ipp IS NOT NULL").withColumn("replaces", F.coalesce("ipp_principal", "ipp"))
     kept = targets.join(proposals, ["ipp", "replaces"], "left_anti")
     return kept.unionByName(proposals, allowMissingColumns=True).select(*crosswalk.columns)
+
+
+def merge_quality(reviewed: DataFrame, absorbed: DataFrame, evidence: Evidence) -> DataFrame:
+    """Precision and recall of the final merges, on the held-out verdicts about two Gold persons."""
+    persons = evidence.profiles.selectExpr("entity AS patient_id").join(absorbed, "patient_id", "left")
+    leaders = materialize(persons.selectExpr("patient_id", "coalesce(leader, patient_id) AS leader"), "leaders")
+    verdicts = reviewed.where("role = 'test' AND a != b").groupBy("a", "b", "same_person").count()
+    judged = verdicts.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
+    right = "sum(if(same_person AND leader_a = leader_b, count, 0))"
+    return judged.selectExpr(
+        "coalesce(sum(count), 0) AS pairs",
+        f"try_divide({right}, sum(if(leader_a = leader_b, count, 0))) AS precision",
+        f"try_divide({right}, sum(if(same_person, count, 0))) AS recall",
+    )

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.names import UNKNOWN_NAME, first_name
-from chartfold.functions.signatures import band_shape, edit_signatures, minhash_bands, trigrams
+from chartfold.functions.signatures import band_shape, edit_signatures, minhash_bands, segment_signatures, trigrams
 from chartfold.functions.text import fold
 from chartfold.matching.pairs import Identities, pairs_sharing_signature
+from chartfold.operators.ordering import keep_where
 from chartfold.operators.skew import salted_join, with_group_figures
 from chartfold.sources.scratch import materialize
 
 MATCH_KEYS = ("birth", "family", "given")
+# Up to this many identities in a block, a few coarse signatures cost less than many selective ones.
+SMALL_BLOCK = 64
 
 
 def comparable_persons(masters: DataFrame) -> DataFrame:
@@ -36,7 +39,10 @@ def one_key_apart(identities: DataFrame, loose_keys: tuple[str, ...], edits: int
     blocked = identities.select("identity", F.inline(F.array(*views)))
     # Signatures are many, so they are made only for identities that are not alone in their block.
     crowded = materialize(with_group_figures(blocked, ["block"], {"size": F.count("*")}).where("size > 1"), "blocks")
-    signatures = F.transform(edit_signatures(F.col("loose"), edits), lambda variant: F.xxhash64("block", variant))
+    variants = edit_signatures(F.col("loose"), edits)
+    if edits > 1:
+        variants = F.when(F.col("size") <= SMALL_BLOCK, segment_signatures(F.col("loose"), edits)).otherwise(variants)
+    signatures = F.transform(variants, lambda variant: F.xxhash64("block", variant))
     return pairs_sharing_signature(crowded, "identity", signatures)
 
 
@@ -59,13 +65,13 @@ def similar_identity_pairs(masters: DataFrame, threshold: float = 0.8, miss_rate
     spelling = F.concat("family", "given", F.translate("birth", "-", ""))
     identities = Identities(comparable_persons(masters).withColumn("spelling", spelling), ["spelling"])
     bands = minhash_bands(F.col("spelling"), *band_shape(threshold, miss_rate))
-    similar = (
+    measured = (
         identities.describe(pairs_sharing_signature(identities.distinct, "identity", bands))
         .withColumns({"in_a": trigrams(F.col("a.spelling")), "in_b": trigrams(F.col("b.spelling"))})
-        .withColumn("similarity", F.size(F.array_intersect("in_a", "in_b")) / F.size(F.array_union("in_a", "in_b")))
-        .where(F.col("similarity") >= threshold)
+        .withColumn("shared", F.size(F.array_intersect("in_a", "in_b")))
+        .selectExpr("a", "b", "shared / (size(in_a) + size(in_b) - shared) AS similarity")
     )
-    return identities.person_pairs(similar, {"similarity": 1.0})
+    return identities.person_pairs(keep_where(measured, F.col("similarity") >= threshold), {"similarity": 1.0})
 
 
 def match_resources(resources: DataFrame, masters: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ An *entity* is a patient number when learning from clerks' verdicts, and a perso
 for duplicates.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from chartfold.functions.identifiers import patient_number
 from chartfold.functions.names import UNKNOWN_NAME, first_name
 from chartfold.functions.text import fold, non_empty
+from chartfold.operators.skew import fits_broadcast, look_up
 from chartfold.operators.survivorship import ranked_record
 from chartfold.session import side_by_side
 from chartfold.sources.scratch import materialize
@@ -29,10 +31,6 @@ class Evidence(NamedTuple):
     profiles: DataFrame
     values: DataFrame
 
-    def stored(self) -> "Evidence":
-        """The same evidence, computed once."""
-        return Evidence(*side_by_side(self.values.sparkSession, lambda rows: materialize(rows, "evidence"), self))
-
 
 def record_values(patients: DataFrame) -> DataFrame:
     """``(ipp, trait, value)`` for the filled ``RECORD_TRAITS`` of every Silver record."""
@@ -58,18 +56,20 @@ def profile_of(record: Column) -> Column:
     )
 
 
-def number_evidence(patients: DataFrame, values: DataFrame | None = None) -> Evidence:
-    """Evidence on every number with a record. ``values`` replaces those of the records themselves."""
-    best = (
-        patients.where("ipp IS NOT NULL")
-        .groupBy(F.col("ipp").alias("entity"))
-        .agg(F.min(ranked_record()).alias("record"), F.count("*").alias("bulk"))
+def number_evidence(patients: DataFrame, pairs: DataFrame, values: DataFrame | None = None) -> Evidence:
+    """Stored evidence on the numbers in ``pairs`` that have a record. ``values`` replaces those of the records."""
+    paired = materialize(pairs.selectExpr("explode(array(a, b)) AS ipp").distinct(), "numbers")
+    only_paired = partial(look_up, table=paired, keys=["ipp"], how="left_semi", small=fits_broadcast(paired))
+    records = only_paired(patients)
+    best = records.groupBy(F.col("ipp").alias("entity")).agg(
+        F.min(ranked_record()).alias("record"), F.count("*").alias("bulk")
     )
-    values = record_values(patients) if values is None else values
-    return Evidence(
+    held = record_values(records) if values is None else only_paired(values)
+    tables = [
         best.select("entity", "bulk", profile_of(F.col("record")).alias("profile")),
-        values.where("ipp IS NOT NULL").withColumnRenamed("ipp", "entity").distinct(),
-    )
+        held.withColumnRenamed("ipp", "entity").distinct(),
+    ]
+    return Evidence(*side_by_side(pairs.sparkSession, lambda rows: materialize(rows, "evidence"), tables))
 
 
 def numbered_pairs(reviewed: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartfold.matching.evidence import Evidence, compare, numbered_pairs
+from chartfold.matching.evidence import compare, number_evidence, numbered_pairs
 from chartfold.operators.skew import salted_join
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import small_table, write_parquet
@@ -140,10 +140,13 @@ def matcher_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def learn(reviewed: DataFrame, evidence: Evidence, folder: str) -> DataFrame:
-    """Train the matcher, save it as ``model``, score all reviewed pairs with it and report its ``quality``."""
+def learn(reviewed: DataFrame, patients: DataFrame, folder: str, values: DataFrame | None = None) -> DataFrame:
+    """Train the matcher, save it as ``model``, score all reviewed pairs with it and report its ``quality``.
+
+    ``values`` are the trait values to compare, if more are known than those of the records.
+    """
     pairs = with_roles(numbered_pairs(reviewed))
-    features = materialize(pair_features(compare(pairs, evidence.stored())), "features")
+    features = materialize(pair_features(compare(pairs, number_evidence(patients, pairs, values))), "features")
     examples = salted_join(pairs, features, ["a", "b"], "inner")
     train_matcher(examples.where("role = 'train'"), f"{folder}/model")
     scored = write_parquet(score_pairs(examples, f"{folder}/model"), f"{folder}/reviewed_scores")

@@ -33,11 +33,14 @@ def is_later_than(limit: timedelta) -> Column:
 
 
 def in_order_of_receipt(feed: DataFrame, batches: int) -> list[DataFrame]:
-    """All messages, raw or cleaned, in batches of about equal size, each received before the next."""
-    moment = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("received_at")).cast("double")
-    cuts = feed.select(moment.alias("moment")).approxQuantile("moment", [n / batches for n in range(1, batches)], 0.01)
-    batch_no = sum(((moment > cut).cast("int") for cut in cuts), F.lit(0))
-    return [feed.where(batch_no == number) for number in range(batches)]
+    """All messages, raw or cleaned, in batches that each cover an equal span of their times of receipt.
+
+    The same feed always gives the same batches, so a job that stopped between two can go on with the next.
+    """
+    first, last = F.min("received_at"), F.max("received_at")
+    starts = [(first + (last - first) * (number / batches)).cast("string") for number in range(batches)]
+    begun = [F.col("received_at") >= F.lit(start).cast("timestamp_ntz") for start in feed.agg(*starts).first()]
+    return [feed.where(this & ~following) for this, following in zip(begun, [*begun[1:], F.lit(False)])]
 
 
 def deciding_messages(messages: DataFrame) -> DataFrame:

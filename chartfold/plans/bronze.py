@@ -8,19 +8,24 @@ from chartfold.operators.csv_records import check_headers, ragged_records
 from chartfold.operators.ordering import union_all
 from chartfold.plans.inputs import Tables, output_path
 from chartfold.sources.csv_drops import Drops
-from chartfold.sources.line_archive import restore
+from chartfold.sources.line_archive import restore, restore_once
 from chartfold.sources.schemas import SOURCES
 from chartfold.sources.scratch import scratch_folder
 from chartfold.sources.tables import write_parquet
 
 
-def _restored(spark: SparkSession, folder: str) -> Drops:
-    return restore(Tables(spark, folder).csv_lines, scratch_folder(spark, "drops"))
+def _restored(spark: SparkSession, folder: str, output: str | None) -> Drops:
+    lines = Tables(spark, folder).csv_lines
+    return restore_once(lines, f"{output}/restored") if output else restore(lines, scratch_folder(spark, "drops"))
 
 
 def bronze_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Land the CSV files as Bronze Parquet, all values as text; returns each landed record's values."""
-    bronze = Lake(spark, output_path(spark, output)).build_bronze(_restored(spark, folder))
+    """Land the CSV files as Bronze Parquet, all values as text; returns each landed record's values.
+
+    Bronze keeps what was delivered, so that later layers can be rebuilt without the files. A file whose
+    header lacks or repeats a column is refused as a whole and listed in ``bronze/refused_files``.
+    """
+    bronze = Lake(spark, output_path(spark, output)).build_bronze(_restored(spark, folder, output))
     return union_all(
         [
             rows.select(F.lit(source.name).alias("dataset"), F.array(*source.columns).alias("field_values"))
@@ -30,18 +35,30 @@ def bronze_job(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 
 def csv_to_fhir_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Run Bronze, Silver and Gold in order, from CSV files to Patient lines; returns the documents."""
+    """Run Bronze, Silver and Gold in order, from CSV files to Patient lines; returns the documents.
+
+    Each layer reads the stored one before it and refuses one that is half-written. Run again on the
+    same ``output``, the job goes on behind the last finished layer.
+    """
     lake = Lake(spark, output_path(spark, output))
-    lake.build(_restored(spark, folder))
+    lake.build(_restored(spark, folder, output))
     return lake.documents()
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare each file's header with its source's columns, to see before landing what will be refused."""
+    """Compare each file's header with its source's columns, to see before landing what will be refused.
+
+    One row per file names its missing and extra columns, counts its unnamed ones, and says whether the
+    columns are ``reordered`` and the file ``accepted``.
+    """
     return check_headers(Tables(spark, folder).csv_lines).drop("header", "cells")
 
 
 def csv_ragged_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Report the records that landing pads with nulls or cuts short without a word."""
+    """Report the records that landing pads with nulls or cuts short without a word.
+
+    A record with too many or too few values usually has a stray comma, which puts the rest in wrong
+    columns. Each is shown as written, with its file and first line.
+    """
     report = ragged_records(Tables(spark, folder).csv_lines)
     return write_parquet(report, output_path(spark, output, "reports/ragged_records"))

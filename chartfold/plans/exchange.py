@@ -63,7 +63,11 @@ def fhir_bundle_pages(
 
 
 def fhir_conformance_gate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Validate each document, publish those that pass and quarantine the others; returns every verdict."""
+    """Validate each document, publish those that pass and quarantine the others; returns every verdict.
+
+    The JSON text itself is checked, so nothing can change between check and publication. A plain-text
+    address line is noted among the ``broken_rules`` but holds no document back.
+    """
     return exchange.publish(_documents(spark, folder), output_path(spark, output, "gold/gate"))
 
 
@@ -79,13 +83,21 @@ def fhir_profile_validation(spark: SparkSession, folder: str, output: str | None
 
 
 def fhir_validate_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Report which of the exchange rules each line received from a partner breaks."""
+    """Report which of the exchange rules each line received from a partner breaks.
+
+    The rules ask for a Patient with an id, complete identifiers, an official name and a narrative, for
+    a well-formed gender, birth date and address list, and for no reserved URL. An unreadable line
+    breaks just the rule ``json``.
+    """
     checked = validate(Tables(spark, folder).raw("partner_resources", spread=True), "json_line")
     findings = checked.select("line_id", F.explode_outer("broken").alias("rule_name")).dropna()
     return write_parquet(findings, output_path(spark, output, "reports/partner_findings"))
 
 
 def fhir_load_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the partners' valid lines into a typed table with the current version of each resource."""
+    """Load the partners' valid lines into a typed table with the current version of each resource.
+
+    The line received last wins. Refused lines go to a quarantine with the rules they break.
+    """
     lines = Tables(spark, folder).raw("partner_resources", spread=True)
     return exchange.load(lines, output_path(spark, output, "partners"))

@@ -15,7 +15,11 @@ from chartfold.sources.person_store import PersonStore
 
 
 def gold_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store Silver, consolidate it and write one FHIR Patient line per person; returns the documents."""
+    """Store Silver, consolidate it and write one FHIR Patient line per person; returns the documents.
+
+    A document shows the person's best record, the distinct addresses from all their numbers, and an
+    extension if they ever opposed research.
+    """
     lake = Lake(spark, output_path(spark, output))
     lake.build_silver(Tables(spark, folder).bronze)
     return lake.build_gold()
@@ -30,23 +34,39 @@ def gold_mapped_job(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def ipp_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve every patient number in use to its person, or persons, through the crosswalk."""
+    """Resolve every patient number in use to its person, or persons, through the crosswalk.
+
+    A number stands for itself unless the crosswalk names a principal. ``is_deprecated`` is null for a
+    number that the crosswalk does not list.
+    """
     return resolve_numbers(Tables(spark, folder).silver)
 
 
 def gold_master_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each person's best record; persons whose best record has no birth name are left out."""
+    """Keep each person's best record; persons whose best record has no birth name are left out.
+
+    A live number beats a deprecated one, and an unlisted number beats both. Next, the record valid
+    longest wins. ``source_ipp`` is the number it was filed under.
+    """
     return Tables(spark, folder).masters
 
 
 def survivorship_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which of a person's numbers supplied the kept record, and why each other number lost."""
+    """Show which of a person's numbers supplied the kept record, and why each other number lost.
+
+    The ``outcome`` is ``kept``, or the first criterion that went against the number: its ``status`` in
+    the crosswalk, its record's ``validity``, or a ``tie`` broken by the values themselves.
+    """
     tables = Tables(spark, folder)
     return lineage(tables.patients, tables.crosswalk)
 
 
 def gold_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """List each person's distinct addresses from all their numbers, numbered with current ones first."""
+    """List each person's distinct addresses from all their numbers, numbered with current ones first.
+
+    Rows that agree on line, postal code, city, country and use are one entry, whatever their dates.
+    Persons without a patient record are listed too.
+    """
     tables = Tables(spark, folder)
     return numbered_entries(tables.addresses, tables.links)
 
@@ -77,10 +97,18 @@ def gold_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 def person_partitioned_store(
     spark: SparkSession, folder: str, output: str | None = None, partitions: int = 0
 ) -> DataFrame:
-    """Store Silver records, addresses and answers by person; returns each person's row counts and partition."""
+    """Store Silver records, addresses and answers by person; returns each person's row counts and partition.
+
+    All of a person's rows share one partition, so one document, or one slice of all, is built without
+    reading the rest. ``partitions`` of 0 follows the size of the crosswalk.
+    """
     return PersonStore.write(Tables(spark, folder).silver, output_path(spark, output, "by_person"), partitions).census()
 
 
 def address_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the addresses a person still has twice, apart only by abbreviation, accent or a missing field."""
+    """Find the addresses a person still has twice, apart only by abbreviation, accent or a missing field.
+
+    Entries match on their folded street and city. ``same_as`` is the first matching entry in the
+    person's list, which a clerk would keep.
+    """
     return near_duplicates(gold_addresses(spark, folder))

@@ -166,6 +166,8 @@ def _mapped(field: str, builtin: str) -> str:
     return f"if(EXISTS ({applying}), (SELECT max(mapped_code) {applying}), {builtin})"
 
 
+_MAPPED_USE = f"""coalesce({_mapped("type_adresse", _ADDRESS_USE)}, 'home')"""
+
 MAPPED_DOCUMENTS = f"""
 WITH patients AS (SELECT *, sexe AS written FROM main.patients),
 adresses AS (SELECT *, type_adresse AS written FROM main.adresses),
@@ -174,5 +176,5 @@ opposition_recherche AS (SELECT *, opposition AS written FROM main.opposition_re
 mapped_records AS (SELECT * REPLACE ({_mapped("sexe", "sexe")} AS sexe) FROM records),
 mapped_answers AS (SELECT * REPLACE ({_mapped("opposition", "opposition")} AS opposition) FROM answers)
 FROM (WITH records AS (FROM mapped_records), answers AS (FROM mapped_answers),
-      {CONSOLIDATION.replace(_ADDRESS_USE, _mapped("type_adresse", _ADDRESS_USE))}
+      {CONSOLIDATION.replace(_ADDRESS_USE, _MAPPED_USE)}
       SELECT * FROM documents)"""

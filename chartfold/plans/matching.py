@@ -17,37 +17,60 @@ from chartfold.sources.tables import write_lines, write_parquet
 
 
 def duplicate_person_candidates(spark: SparkSession, folder: str, max_distance: int = 2) -> DataFrame:
-    """Pair the persons born on one day whose names differ by no more than a typing error in one of them."""
+    """Pair the persons born on one day whose names differ by no more than a typing error in one of them.
+
+    Family name and first given name are compared without case, accents or punctuation. One must be
+    equal and the other within ``max_distance`` edits. No such pair is missed.
+    """
     return duplicates.near_name_pairs(Tables(spark, folder).masters, max_distance)
 
 
 def approx_similar_persons(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
-    """Search all persons for near-identical identities, even where no single trait is equal."""
+    """Search all persons for near-identical identities, even where no single trait is equal.
+
+    ``similarity`` is the exact Jaccard index of the trigrams of names and birth date. The search is by
+    MinHash and misses about one in two hundred of the pairs right at the ``threshold``.
+    """
     return duplicates.similar_identity_pairs(Tables(spark, folder).masters, threshold)
 
 
 def partner_matching(spark: SparkSession, folder: str) -> DataFrame:
-    """Attach each resource received from a partner to the one person with its names and birth date."""
+    """Attach each resource received from a partner to the one person with its names and birth date.
+
+    The ``outcome`` is ``matched``, ``new`` if nobody fits, or ``ambiguous`` if several do.
+    """
     return duplicates.match_resources(fhir_load_lines(spark, folder), Tables(spark, folder).masters)
 
 
 def match_weights_em(spark: SparkSession, folder: str, iterations: int = 20) -> DataFrame:
-    """Estimate, without the verdicts, how strongly agreement on each trait speaks for one person."""
+    """Estimate, without the verdicts, how strongly agreement on each trait speaks for one person.
+
+    ``m`` is the chance that a trait agrees in a pair that is one person, and ``u`` in one that is not.
+    The larger ``m / u``, the more an agreement is worth.
+    """
     tables = Tables(spark, folder)
-    evidence = number_evidence(tables.patients).stored()
-    return agreement_weights(numbered_pairs(tables.raw("reviewed_pairs")), evidence, iterations)
+    pairs = numbered_pairs(tables.raw("reviewed_pairs"))
+    return agreement_weights(pairs, number_evidence(tables.patients, pairs), iterations)
 
 
 def match_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Learn from clerks' verdicts whether two numbers are one person, and score every pair put before them."""
+    """Learn from clerks' verdicts whether two numbers are one person, and score every pair put before them.
+
+    A fifth of the verdicts, with the ``role`` ``test``, is kept from training to measure the saved
+    model. The scores of ``pending`` pairs tell clerks where to start.
+    """
     tables = Tables(spark, folder)
     root = output_path(spark, output, "models/matcher")
-    scored = matcher.learn(tables.raw("reviewed_pairs"), number_evidence(tables.patients), root)
+    scored = matcher.learn(tables.raw("reviewed_pairs"), tables.patients, root)
     return scored.select("pair_id", "role", "score")
 
 
 def sex_code_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Learn how given names relate to recorded sex, and flag probable keying errors for a clerk."""
+    """Learn how given names relate to recorded sex, and flag probable keying errors for a clerk.
+
+    A person is ``suspect`` when the name gives the other sex more than nine chances in ten. A fifth of
+    the persons is kept from training to measure the saved model. No record is changed.
+    """
     root = output_path(spark, output, "models/sex")
     persons = materialize(sex_model.named_persons(Tables(spark, folder).masters), "persons")
     sex_model.train_sex_model(persons, f"{root}/model")
@@ -61,25 +84,30 @@ def probabilistic_consolidation(
 ) -> DataFrame:
     """Find unmerged duplicates with a learned matcher, propose crosswalk rows and rebuild the documents.
 
-    Stores the model and its quality, the scored candidates, the proposed rows and the documents.
-    Returns each document with ``absorbed_persons``, the count of Gold persons newly merged into it.
+    Stores the model, the decision on each candidate pair, the proposed rows, the documents, and how
+    well model and merges agree with held-out verdicts. Returns each document with
+    ``absorbed_persons``, the count of Gold persons newly merged into it.
     """
     tables = Tables(spark, folder)
     root = output_path(spark, output, "linkage")
     silver = write_datasets(tables.silver, scratch_folder(spark, "silver"))
     values = materialize(consolidation.all_values(silver, tables.raw("telecoms"), tables.raw("external_ids")), "values")
-    _, (evidence, candidates) = together(
+    reviewed, (evidence, candidates) = together(
         spark,
-        lambda: matcher.learn(tables.raw("reviewed_pairs"), number_evidence(silver.patients, values), root),
+        lambda: matcher.learn(tables.raw("reviewed_pairs"), silver.patients, root, values),
         lambda: consolidation.compared_candidates(silver, values),
     )
-    scored = write_parquet(matcher.score_pairs(candidates, f"{root}/model"), f"{root}/candidate_scores")
-    absorbed = consolidation.absorptions(scored.where(F.col("score") >= min_score), evidence)
+    decided = consolidation.decisions(matcher.score_pairs(candidates, f"{root}/model"), evidence, min_score)
+    matches = write_parquet(decided, f"{root}/candidates").where("decision = 'merge'")
+    absorbed = consolidation.absorptions(matches, evidence)
     proposals = write_parquet(consolidation.proposed_rows(absorbed, silver.crosswalk), f"{root}/proposed_crosswalk")
 
     amended = silver._replace(crosswalk=consolidation.amend_crosswalk(silver.crosswalk, proposals))
-    documents = with_patient_id(write_lines(patient_documents(consolidate(amended)), f"{root}/patients_fhir"))
-    gains = absorbed.groupBy(F.col("leader").alias("patient_id")).count()
-    return documents.join(gains, "patient_id", "left").selectExpr(
-        "patient_id", "coalesce(count, 0) AS absorbed_persons", "json"
+    lines, _ = together(
+        spark,
+        lambda: write_lines(patient_documents(consolidate(amended)), f"{root}/patients_fhir"),
+        lambda: write_parquet(consolidation.merge_quality(reviewed, absorbed, evidence), f"{root}/merge_quality"),
     )
+    gains = absorbed.groupBy(F.col("leader").alias("patient_id")).count()
+    counted = with_patient_id(lines).join(gains, "patient_id", "left")
+    return counted.selectExpr("patient_id", "coalesce(count, 0) AS absorbed_persons", "json")

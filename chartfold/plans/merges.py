@@ -10,7 +10,11 @@ from chartfold.sources.tables import write_lines, write_parquet, write_table_and
 
 
 def ipp_chain_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow every chain of merges to its final number, however long, through conflicts and cycles."""
+    """Follow every chain of merges to its final number, however long, through conflicts and cycles.
+
+    Of a number's rival merges the latest counts. A chain that runs into a cycle is ``cyclic`` and ends
+    at the cycle's least number.
+    """
     return merges.resolve_chains(Tables(spark, folder).crosswalk)
 
 
@@ -35,12 +39,19 @@ def fhir_merge_redirects(spark: SparkSession, folder: str, output: str | None =
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group all numbers that merges or a shared valid national number tie together."""
+    """Group all numbers that merges or a shared valid national number tie together.
+
+    A cluster is named by its least number. One that spans several Gold persons suggests missing merges.
+    """
     tables = Tables(spark, folder)
     return merges.number_clusters(tables.patients, tables.crosswalk, tables.raw("external_ids"))
 
 
 def missed_oppositions(spark: SparkSession, folder: str) -> DataFrame:
-    """Find persons published as not opposed although a number further along their merges has opposed."""
+    """Find persons published as not opposed although a number further along their merges has opposed.
+
+    Gold follows one hop only, so these persons may be studied against their will. Links count in both
+    directions; ``opposing_ipp`` is the nearest opposing number.
+    """
     tables = Tables(spark, folder)
     return merges.oppositions_further_along(tables.patients, tables.crosswalk, tables.answers)

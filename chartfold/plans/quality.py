@@ -19,7 +19,11 @@ def _report(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Account for every source row from Bronze to Gold, and fail if the figures do not add up."""
+    """Account for every source row from Bronze to Gold, and fail if the figures do not add up.
+
+    A row has no readable number, is attached to a published person, or is unattached. ``gold_items``
+    counts what came of the rows: persons, address entries or oppositions.
+    """
     report = reconciliation.reconcile(Tables(spark, folder).silver)
     return reconciliation.check_balance(_report(report, output, "reconciliation"))
 
@@ -27,10 +31,13 @@ def layer_reconciliation(spark: SparkSession, folder: str, output: str | None =
 def layer_null_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count rows, nulls and blanks in every column of Bronze, Silver and the Gold persons."""
     tables = Tables(spark, folder)
+    # The profile does not look inside lists. With their places blanked, no person's addresses make a long one.
+    blanked = dict.fromkeys(("ligne_adresse", "code_postal", "ville", "pays"), F.lit(""))
+    persons = consolidate(tables.silver._replace(addresses=tables.silver.addresses.withColumns(blanked)))
     layers = {
         "bronze": tables.bronze.by_name(),
         "silver": tables.silver.by_name(),
-        "gold": {"gold_persons": consolidate(tables.silver)},
+        "gold": {"gold_persons": persons},
     }
     parts = [
         profiles.null_profile(datasets).select(F.lit(layer).alias("layer"), "*") for layer, datasets in layers.items()
@@ -39,7 +46,11 @@ def layer_null_profile(spark: SparkSession, folder: str, output: str | None = No
 
 
 def silver_lost_values(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Report the bad numbers, unreadable dates and unknown codes that cleaning turns into null."""
+    """Report the bad numbers, unreadable dates and unknown codes that cleaning turns into null.
+
+    Each spelling is listed as delivered, with its rows, so that the frequent ones can be fixed at the
+    source or given a code.
+    """
     return _report(profiles.lost_values(Tables(spark, folder).bronze), output, "lost_values")
 
 
@@ -51,49 +62,83 @@ def date_format_census(spark: SparkSession, folder: str) -> DataFrame:
 def date_coherence(
     spark: SparkSession, folder: str, output: str | None = None, extracted_on: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Report dates that contradict each other, the person's life or the day of extraction."""
+    """Report dates that contradict each other, the person's life or the day of extraction.
+
+    Rows are counted per dataset, number and rule: ``death_before_birth``, ``validity_before_birth``,
+    ``end_before_start`` for an address, ``future``, and ``outside_life`` for a move or an answer before
+    the person's birth or after their death.
+    """
     return _report(plausibility.incoherent_dates(Tables(spark, folder).silver, extracted_on), output, "date_coherence")
 
 
 def postal_code_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Find missing or malformed French postal codes, and suggest each city's usual one."""
+    """Find missing or malformed French postal codes, and suggest each city's usual one.
+
+    An address without a country counts as French. The suggestion is the city's most frequent five-digit
+    code; no address is changed.
+    """
     return plausibility.faulty_postal_codes(Tables(spark, folder).addresses)
 
 
 def national_id_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Check national numbers for form, check key and agreement with the person, and count their holders."""
+    """Check national numbers for form, check key and agreement with the person, and count their holders.
+
+    The ``verdict`` is ``ok`` or the first failure among ``format``, ``check_key``, ``sex`` and
+    ``birth``. Several holders point to a duplicate, a placeholder or a relative's card.
+    """
     tables = Tables(spark, folder)
     return plausibility.national_id_verdicts(tables.raw("external_ids"), tables.masters, tables.links)
 
 
 def crosswalk_anomalies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Report the repeats, conflicts, chains and contradictory statuses that one-hop resolution hides."""
+    """Report the repeats, conflicts, chains and contradictory statuses that one-hop resolution hides.
+
+    A number may be ``repeated``, or ``conflicting`` if its rows name different persons. It may point to
+    an ``unknown_principal``, or into a ``chain`` if that number points on. Its status may be wrong:
+    ``deprecated_alone`` without a principal, ``live_redirect`` despite one, or ``unknown_status``.
+    """
     return _report(identity_audits.crosswalk_faults(Tables(spark, folder).crosswalk), output, "crosswalk_anomalies")
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """List the numbers whose addresses or answers reach no patient record, and so no document."""
+    """List the numbers whose addresses or answers reach no patient record, and so no document.
+
+    ``holds_opposition`` marks the urgent ones: an opt-out that protects nobody.
+    """
     return reconciliation.orphans(Tables(spark, folder).silver)
 
 
 def excluded_persons(spark: SparkSession, folder: str) -> DataFrame:
-    """List the persons dropped for lack of a birth name, with the addresses and opposition lost too."""
+    """List the persons dropped for lack of a birth name, with the addresses and opposition lost too.
+
+    ``other_name`` is a name from one of their other records, with which a clerk could restore them.
+    """
     return reconciliation.nameless_persons(Tables(spark, folder).silver)
 
 
 def repeated_patient_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Sort the numbers with several records into copies, respellings, versions and real conflicts."""
+    """Sort the numbers with several records into copies, respellings, versions and real conflicts.
+
+    ``copies`` are equal as delivered and ``respellings`` once cleaned. Among ``versions`` one is valid
+    longest. In a ``conflict`` several are, so only the tie-break chooses.
+    """
     return identity_audits.repeated_records(Tables(spark, folder).raw(PATIENTS.name))
 
 
 def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Find merged persons whose records disagree on name, sex or dates, a sign of a wrong merge."""
+    """Find merged persons whose records disagree on name, sex or dates, a sign of a wrong merge.
+
+    One row per person and disputed ``trait`` sets the value that was kept beside the most frequent one.
+    """
     tables = Tables(spark, folder)
     return identity_audits.disagreeing_merges(tables.patients, tables.crosswalk)
 
 
 def opposition_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """List the persons who both opposed and accepted research, with the answer they gave last."""
+    """List the persons who both opposed and accepted research, with the answer they gave last.
+
+    All of them stay opposed in Gold. Those whose ``latest_answer`` is ``N`` are the ones to ask again.
+    """
     tables = Tables(spark, folder)
     return conflicting_answers(tables.answers, tables.links)
 
@@ -104,7 +149,11 @@ def approx_column_distincts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_numbers(spark: SparkSession, folder: str, share: float = 0.0025) -> DataFrame:
-    """Spot the catch-all numbers that hold an outsized share of the records, addresses or answers."""
+    """Spot the catch-all numbers that hold an outsized share of the records, addresses or answers.
+
+    A sketch proposes the numbers and a second scan counts just those, so ``row_estimate`` is in fact
+    exact.
+    """
     tables = Tables(spark, folder)
     datasets = {PATIENTS.name: tables.patients, ADDRESSES.name: tables.addresses, ANSWERS.name: tables.answers}
     return profiles.heavy_numbers(datasets, share)

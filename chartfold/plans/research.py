@@ -11,7 +11,11 @@ from chartfold.sources.tables import write_parquet
 
 
 def research_cohort(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the persons who have not opposed research, without their names or street lines."""
+    """Store the persons who have not opposed research, without their names or street lines.
+
+    Only an opposition excludes, so those never asked are in; ``answered_no`` marks those who said that
+    they do not oppose. Dates are cut to years, and the place is that of the first home address.
+    """
     return write_parquet(cohort(Tables(spark, folder).silver), output_path(spark, output, "research/cohort"))
 
 
@@ -24,18 +28,29 @@ def research_cohort_generalized(
 
 
 def opposition_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the persons who answered and who opposed, by gender and decade of birth, with totals."""
+    """Count the persons who answered and who opposed, by gender and decade of birth, with totals.
+
+    This shows which groups a research cohort under-represents. ``all`` in a column stands for its
+    total.
+    """
     tables = Tables(spark, folder)
     return opposition_by_gender_and_decade(tables.patients, tables.answers, tables.links)
 
 
 def address_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge each person's repeated periods at a place into stays, and flag the stays that overlap."""
+    """Merge each person's repeated periods at a place into stays, and flag the stays that overlap.
+
+    Periods that overlap or follow on the next day make one stay; an open one ends on 9999-12-31.
+    ``overlaps_other`` means that the person is recorded at two places on some day.
+    """
     tables = Tables(spark, folder)
     return stays(tables.addresses, tables.links)
 
 
 def residence_by_year(spark: SparkSession, folder: str, years: Iterable[int] = range(2020, 2025)) -> DataFrame:
-    """Tell where each living person resided on 1 January of each study year."""
+    """Tell where each living person resided on 1 January of each study year.
+
+    Of the addresses valid on that day, the one moved into last counts. A year without any gives no row.
+    """
     tables = Tables(spark, folder)
     return residences(tables.addresses, tables.masters, tables.links, years)

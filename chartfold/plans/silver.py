@@ -19,7 +19,11 @@ def _coded_values(tables: Tables) -> DataFrame:
 
 
 def silver_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Clean all four extracts into the Silver layer; returns counts of what each dataset now holds."""
+    """Clean all four extracts into the Silver layer; returns counts of what each dataset now holds.
+
+    No row is dropped, so ``row_count`` equals Bronze's. The other counts show how many rows cleaning
+    made equal, and how many have no readable number.
+    """
     silver = Lake(spark, output_path(spark, output)).build_silver(Tables(spark, folder).bronze)
     return row_census(silver.by_name())
 
@@ -45,7 +49,11 @@ def silver_opposition(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def mapping_table_codes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Recode every sex, opposition and address type from ``code_mappings``, and report its rival codes."""
+    """Recode every sex, opposition and address type from ``code_mappings``, and report its rival codes.
+
+    Spellings match whatever their case and outer spaces. An unmapped address type counts as ``home``;
+    other unmapped values get no code.
+    """
     tables = Tables(spark, folder)
     mappings = tables.raw("code_mappings")
     write_parquet(rival_codes(mappings), output_path(spark, output, "reports/rival_codes"))
@@ -53,6 +61,10 @@ def mapping_table_codes(spark: SparkSession, folder: str, output: str | None = N
 
 
 def mapping_change_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Show per source spelling what moving from the built-in code lists to ``code_mappings`` would change."""
+    """Show per source spelling what moving from the built-in code lists to ``code_mappings`` would change.
+
+    ``changed`` marks the spellings whose code would differ. Those not ``in_table`` are what to add
+    next, and ``row_count`` says how urgently.
+    """
     tables = Tables(spark, folder)
     return change_impact(_coded_values(tables), tables.raw("code_mappings"))

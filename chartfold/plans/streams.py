@@ -36,7 +36,10 @@ def stream_bronze_files(spark: SparkSession, folder: str, output: str | None = N
 
 
 def stream_master_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Keep each person's best record current while patient rows stream in."""
+    """Keep each person's best record current while patient rows stream in.
+
+    After the last batch the table equals ``gold_master_records``, in whatever order the rows came.
+    """
     return _replay_register(MasterRecords, spark, folder, output_path(spark, output, "streams/master_records"))
 
 
@@ -57,7 +60,10 @@ def stream_silver_feed(spark: SparkSession, folder: str, output: str | None = No
 
 
 def stream_fhir_upserts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Turn the feed into fresh Patient documents and deletion marks, in a table that an API can read."""
+    """Turn the feed into fresh Patient documents and deletion marks, in a table that an API can read.
+
+    Returns a row for every person that any message concerned, with the time the last one was sent.
+    """
     job = DocumentUpserts(spark, output_path(spark, output, "streams/documents"), Tables(spark, folder).silver)
     return _replay(job, folder)
 
@@ -65,7 +71,10 @@ def stream_fhir_upserts(spark: SparkSession, folder: str, output: str | None = N
 def stream_feed_quality(
     spark: SparkSession, folder: str, output: str | None = None, late_after: timedelta = timedelta(hours=1)
 ) -> DataFrame:
-    """Watch the feed's volume, lateness and data faults per site and day."""
+    """Watch the feed's volume, lateness and data faults per site and day.
+
+    Each message counts once, in the day it was sent. It is late if it took longer than ``late_after``.
+    """
     job = FeedQuality(spark, output_path(spark, output, "streams/feed_quality"), late_after)
     return _replay(job, folder)
 
@@ -73,6 +82,10 @@ def stream_feed_quality(
 def stream_identity_changes(
     spark: SparkSession, folder: str, output: str | None = None, max_delay: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """Raise an alert when a message overwrites a number's identity, as when a clerk types into the wrong chart."""
+    """Raise an alert when a message overwrites a number's identity, as when a clerk types into the wrong chart.
+
+    That is when at least two of birth date, birth name and sex differ from the number's previous
+    message. Messages that took longer than ``max_delay`` are set aside.
+    """
     job = IdentityAlerts(spark, output_path(spark, output, "streams/identity_alerts"), max_delay)
     return replay_feed_in_order(job, Tables(spark, folder).raw("patient_feed"))

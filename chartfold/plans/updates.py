@@ -58,7 +58,11 @@ def _store_after_feed(spark: SparkSession, folder: str, root: str) -> KeyedTable
 def silver_feed_upsert(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Merge the feed into the stored Silver patients, batch by batch; returns the final records."""
+    """Merge the feed into the stored Silver patients, batch by batch; returns the final records.
+
+    The message sent last replaces or withdraws all records of its number, however late the others
+    arrive. Messages without a readable number are quarantined.
+    """
     tables = Tables(spark, folder)
     root = output_path(spark, output, "fed")
     feed = tables.raw("patient_feed")
@@ -71,12 +75,18 @@ def silver_feed_upsert(
 
 
 def gold_incremental_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Bring stored documents up to date with the feed, rebuilding only the persons it concerns."""
+    """Bring stored documents up to date with the feed, rebuilding only the persons it concerns.
+
+    Returns all documents in the store, which equal those of a full run on the updated records.
+    """
     return _store_after_feed(spark, folder, output_path(spark, output, "fed")).read()
 
 
 def gold_change_set(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the documents that an API must create, update or delete once the feed is applied."""
+    """Write the documents that an API must create, update or delete once the feed is applied.
+
+    An update names its ``changed_members``. A message that leaves a document as it was gives no row.
+    """
     root = output_path(spark, output, "fed")
     changes = updates.changes_since(_store_after_feed(spark, folder, root), _STARTING_VERSION)
     return write_json(changes, f"{root}/change_set")
@@ -111,6 +121,10 @@ def crosswalk_remerge(
 
 
 def patient_versions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store each number's history as versions with periods of validity, from the feed."""
+    """Store each number's history as versions with periods of validity, from the feed.
+
+    Consecutive messages that say the same make one version. A withdrawal is a version without values,
+    and the current version has no ``valid_to``.
+    """
     versions = record_versions(clean_messages(Tables(spark, folder).raw("patient_feed")))
     return write_parquet(versions, output_path(spark, output, "history/patient_versions"))

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.functions.csv_text import split_record
@@ -27,9 +27,6 @@ SOURCE_FILE = "source_file"
 UNKNOWN_DATASET = "unknown"
 MAX_EXTRA_COLUMNS = 1000
 
-# Spark's reader skips lines of white space as if they were empty.
-_BLANK_LINE = r"\A[\x00-\x20]++\z"
-
 
 @dataclass(frozen=True)
 class Drops:
@@ -88,6 +85,12 @@ def _read_lines(spark: SparkSession, drops: Drops, dataset: str, paths: list[str
     )
 
 
+def _is_blank_line() -> Column:
+    """Whether a line is all white space. Spark's reader skips it as if it were empty, but it is a record."""
+    text = F.col("line_text")
+    return (text < "!") & text.rlike(r"\A[\x00-\x20]++\z")
+
+
 class _Layout(NamedTuple):
     """What the accepted files of one source call for, taken together."""
 
@@ -113,7 +116,7 @@ def _read_values(spark: SparkSession, drops: Drops, source: Source, paths: list[
         renumbered = numbered.withColumn("line_id", F.col("position"))
         leftover = whole_records(renumbered).where("line_text != '' AND (block > 0 OR line_id > 1)")
     elif not source.multiline and layout.has_blank_lines:
-        leftover = _read_lines(spark, drops, source.name, paths).where(F.col("line_text").rlike(_BLANK_LINE))
+        leftover = _read_lines(spark, drops, source.name, paths).where(_is_blank_line())
 
     values = records.select(F.col("_metadata.file_path").alias("file_name"), F.array(*positions).alias("values"))
     if leftover is None:
@@ -170,7 +173,8 @@ def land(spark: SparkSession, drops: Drops, paths: Iterable[str] | None = None)
     scans = side_by_side(spark, lambda dataset: _read_lines(spark, drops, dataset, delivered[dataset]), datasets)
     figures = [
         F.max("file_size").alias("file_size"),
-        F.bool_or(F.col("line_text").rlike(_BLANK_LINE)).alias("has_blank_lines"),
+        # With a set among the aggregates, Spark keeps one entry per file instead of sorting all lines.
+        F.array_contains(F.collect_set(_is_blank_line()), True).alias("has_blank_lines"),
     ]
     checked = materialize(check_headers(union_all(scans), *figures), "headers")
     accepted = checked.where("accepted")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chartfold.operators.csv_records import FILE, LINE_COLUMNS, whole_records
 from chartfold.operators.skew import find_hot_keys, hot_row_count, with_group_figures
+from chartfold.sources import files
 from chartfold.sources.csv_drops import SOURCE_FILE, Drops
 
 # In the archive only a line feed ends a line; a carriage return is data.
@@ -40,7 +41,7 @@ def _in_parts(lines: DataFrame) -> DataFrame:
     return records.select(*LINE_COLUMNS, F.explode(dealt_to).alias("part"))
 
 
-def restore(lines: DataFrame, folder: str) -> Drops:
+def restore(lines: DataFrame, folder: str, mode: str = "errorifexists") -> Drops:
     """Write the archived files as a drop folder, each under ``dataset=<source>/delivery=<file name>/part=<n>/``.
 
     A file too long for one task is restored as several parts that together hold its records.
@@ -48,10 +49,19 @@ def restore(lines: DataFrame, folder: str) -> Drops:
     placed = find_hot_keys(lines, FILE).split(lines, usual=_as_one_part, hot=_in_parts)
     folders = {"dataset": _folder_name(F.col("dataset")), "delivery": _folder_name(F.col("file_name"))}
     in_order = placed.withColumns(folders).repartition(*_FOLDERS).sortWithinPartitions(*_FOLDERS, "line_id")
-    in_order.select(*_FOLDERS, "line_text").write.mode("overwrite").partitionBy(*_FOLDERS).text(folder)
+    in_order.select(*_FOLDERS, "line_text").write.mode(mode).partitionBy(*_FOLDERS).text(folder)
     return Drops(folder, LINE_SEP)
 
 
+def restore_once(lines: DataFrame, folder: str) -> Drops:
+    """``restore`` into a subfolder named after the archive's content, unless an earlier run has done so."""
+    (digest,) = lines.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()
+    restored = f"{folder}/{digest}"
+    if files.exists(lines.sparkSession, f"{restored}/_SUCCESS"):
+        return Drops(restored, LINE_SEP)
+    return restore(lines, restored, mode="overwrite")
+
+
 def with_archived_name(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the archive's ``file_name`` to rows per ``dataset`` and restored ``source_file``."""
     names = lines.select(*FILE).distinct().withColumn("delivery", _folder_name(F.col("file_name")))

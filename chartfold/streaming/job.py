@@ -22,11 +22,15 @@ _STATE_SETTINGS = {
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, for the queries started in the block."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition has a store to commit at every batch, and one machine has no use for Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -71,7 +75,7 @@ class StreamJob(ABC):
         rows = self.stream(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(process)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, inbox: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:

@@ -18,9 +18,9 @@ from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob, TableStr
 DEFAULT_BATCHES = 3
 
 
-def _deliver_once(job: StreamJob, name: str, write: Callable[[str], object]) -> str:
+def _deliver_once(job: StreamJob, write: Callable[[str], object], delivery: int = 0) -> str:
     """Have ``write`` fill a folder of the job's own, unless an earlier run got that far."""
-    folder = f"{job.folder}/{name}"
+    folder = f"{job.folder}/backfill/{delivery}"
     if not files.exists(job.spark, f"{folder}/_SUCCESS"):
         write(folder)
     return folder
@@ -37,19 +37,19 @@ def replay_table(job: TableStreamJob, path: str, batches: int = DEFAULT_BATCHES)
     file_count = len(rows.inputFiles())
     if file_count >= max(batches, 2):
         return _drain(job, path, file_count, batches)
-    return _drain(job, _deliver_once(job, "inbox", partial(write_parquet, rows.repartition(batches))), batches, batches)
+    return _drain(job, _deliver_once(job, partial(write_parquet, rows.repartition(batches))), batches, batches)
 
 
 def replay_feed_in_order(job: StreamJob, feed: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream the feed's messages in the order they were received."""
     for number, messages in enumerate(in_order_of_receipt(feed, batches)):
-        _deliver_once(job, f"inbox/delivery-{number}", partial(write_parquet, messages))
-        job.catch_up(f"{job.folder}/inbox/*")
+        _deliver_once(job, partial(write_parquet, messages), number)
+        job.catch_up(f"{job.folder}/backfill/*")
     return job.result()
 
 
 def replay_archive(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Restore archived CSV files into the job's inbox and stream them from there."""
-    inbox = _deliver_once(job, "inbox", partial(restore, lines))
+    inbox = _deliver_once(job, partial(restore, lines, mode="overwrite"))
     listing = job.spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
     return _drain(job, inbox, len(listing.inputFiles()), batches)

@@ -8,11 +8,12 @@ from chartfold import lake as lake_module
 from chartfold.cli import PLANS, main
 from chartfold.fhir.resource import DocumentStyle
 from chartfold.lake import Lake
+from chartfold.plans.bronze import csv_to_fhir_job
 from chartfold.sources import layers
 from chartfold.sources.csv_drops import Drops
 from chartfold.sources.layers import UnfinishedLayerError
 from chartfold.sources.schemas import MissingColumnsError
-from tests.support import table, text_lines, tuples
+from tests.support import table, text_lines, tuples, write_tables
 
 FILES = {
     "patients.csv": '''\
@@ -112,7 +113,7 @@ def test_bronze_keeps_text_and_drops_the_unnamed_column(spark, built):
 
 def test_exports_hold_the_same_persons(built, tmp_path):
     for form in ("json", "csv", "bundles"):
-        main(["export", "--lake", str(built), "--format", form, "--output", str(tmp_path / form)])
+        main(["export", "--lake", str(built), "--format", form, "--output", str(tmp_path)])
     assert sorted(text_lines(tmp_path / "json")) == DOCUMENTS
     (bundle,) = map(json.loads, text_lines(tmp_path / "bundles"))
     assert [entry["resource"] for entry in bundle["entry"]] == [json.loads(line) for line in DOCUMENTS]
@@ -194,6 +195,16 @@ def test_a_stopped_run_resumes_behind_the_last_finished_layer(spark, tmp_path, m
     assert ["extension" in line for line in text_lines(tmp_path / "gold/patients_fhir")] == [False] * 4
 
 
+def test_an_archive_is_landed_again_only_when_it_has_changed(spark, tmp_path):
+    def bronze_run(*answers):
+        lines = ["ipp,opposition,date_recueil", *answers]
+        archive = [(line_id, "opposition_recherche", "a.csv", text) for line_id, text in enumerate(lines)]
+        csv_to_fhir_job(spark, write_tables(tmp_path / "tables", csv_lines=archive), str(tmp_path))
+        return layers.last_run(spark, str(tmp_path / "bronze"))
+
+    assert bronze_run("1,O,") == bronze_run("1,O,") != bronze_run("1,N,")
+
+
 def test_a_layer_from_another_tool_is_checked_for_its_columns(spark, built, tmp_path):
     bronze = Lake(spark, str(built)).bronze()
     layers.write_datasets(bronze._replace(answers=bronze.answers.drop("opposition")), str(tmp_path / "bronze"))

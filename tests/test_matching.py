@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from chartfold.matching import pairs
+from chartfold.matching import duplicates, pairs
 from chartfold.matching.duplicates import near_name_pairs
 from chartfold.plans import gold_sql, matching, matching_sql
 from chartfold.sources.tables import small_table
@@ -23,8 +24,9 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_distance", [0, 2, 3])
-def test_near_names_of_any_length_are_all_found(spark, hot_keys, monkeypatch, max_distance):
+@pytest.mark.parametrize("max_distance, small_block", [(0, 0), (2, 0), (3, 0), (2, 1000), (3, 1000)])
+def test_near_names_of_any_length_are_all_found(spark, hot_keys, monkeypatch, max_distance, small_block):
+    monkeypatch.setattr(duplicates, "SMALL_BLOCK", small_block)
     monkeypatch.setattr(pairs, "TILE_SIZE", 4)
     draw = random.Random(max_distance)
 
@@ -138,3 +140,44 @@ def test_consolidation_merges_held_out_duplicates_and_loses_nobody(spark, medium
     )
     assert outcomes[True, True] > 0.9 * (outcomes[True, True] + outcomes[False, True])
     assert outcomes[True, True] > 0.8 * (outcomes[True, True] + outcomes[True, False])
+    report = spark.read.parquet(str(tmp_path / "linkage/merge_quality")).first()
+    assert report.precision == pytest.approx(outcomes[True, True] / (outcomes[True, True] + outcomes[False, True]))
+    assert report.recall == pytest.approx(outcomes[True, True] / (outcomes[True, True] + outcomes[True, False]))
+
+
+def test_consolidation_merges_mistyped_copies_but_no_twins_and_no_catch_all(spark, tmp_path):
+    draw = random.Random(0)
+    patients, verdicts = [(None, "Nobody"), ("7", None), ("8", " ")], []
+    # Each human has a number, a mistyped copy under the next, a twin under the one after, and a visit under number 1.
+    humans = range(100, 400, 3)
+    for number in humans:
+        family, given, twin = ("".join(draw.choices(ascii_lowercase, k=8)) for _ in range(3))
+        birth = f"{1800 + number // 3}-03-{draw.randint(10, 28)}"
+        records = [(1, family, given), (number, family, given), (number + 1, family[1:], given)]
+        records.append((number + 2, family, twin))
+        patients += [(str(ipp), name, None, first, birth, "F") for ipp, name, first in records]
+        if number < 340:
+            verdicts += [(True, str(number), str(number + 1)), (False, str(number + 2), str(number))]
+    reviewed = [(pair_id, *verdict) for pair_id, verdict in enumerate([*verdicts, (None, "7", "8"), (True, "x", "8")])]
+    folder = write_tables(tmp_path / "tables", patients=patients, reviewed_pairs=reviewed)
+
+    documents = matching.probabilistic_consolidation(spark, folder, str(tmp_path))
+    proposals = spark.read.parquet(str(tmp_path / "linkage/proposed_crosswalk"))
+    merged = sorted(sorted(pair) for pair in tuples(proposals.select("ipp", "ipp_principal")))
+    assert merged == [[number, number + 1] for number in humans]
+    untouched = tuples(documents.where("absorbed_persons = 0").select("patient_id"))
+    assert untouched == [(1,), (8,), *[(number + 2,) for number in humans]]
+    for_a_clerk = spark.read.parquet(str(tmp_path / "linkage/candidates")).where("decision = 'clerk'")
+    assert tuples(for_a_clerk.select("a").distinct()) == [(1,)]
+
+
+def test_the_sex_model_flags_a_keying_error_and_judges_new_names_by_their_ending(spark, tmp_path):
+    usual = [(name, sex) for name, sex in [("Annette", "F"), ("Lisette", "2"), ("Robert", "M")] for _ in range(40)]
+    odd = [("Robert", "F"), ("Zouzette", None), ("???", "autre"), ("[]", "F"), (None, "M")]
+    persons = dict(enumerate(usual)) | dict(enumerate(odd, start=1001))
+    rows = [(str(ipp), "Vidal", None, name, None, sex) for ipp, (name, sex) in persons.items()]
+    folder = write_tables(tmp_path, patients=rows)
+    scored = {row.patient_id: row for row in matching.sex_code_model(spark, folder).collect()}
+    assert set(scored) == set(persons) - {1004, 1005}
+    assert [number for number, row in scored.items() if row.suspect] == [1001]
+    assert scored[1002].female_score > 0.9 and scored[1003].female_score == 0.5

@@ -133,7 +133,7 @@ def test_a_backfill_takes_several_batches_and_is_not_repeated(spark, tmp_path, c
     for _ in range(2):
         assert replay_table(job, str(tmp_path / "answers")).count() == 70
         assert job.table.version == 3
-    assert (tmp_path / "job/inbox").exists() == (file_count == 1)
+    assert (tmp_path / "job/backfill").exists() == (file_count == 1)
 
 
 def test_each_dropped_file_lands_once(spark, tmp_path):
