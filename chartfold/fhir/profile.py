@@ -14,7 +14,7 @@ from chartfold.fhir.definitions import CALENDAR_TYPES, PRIMITIVES, TYPES
 from chartfold.fhir.narrative import narrative_fault
 from chartfold.functions import json_values as json
 from chartfold.functions.text import labels_where
-from chartfold.operators.ordering import keep_where, union_all
+from chartfold.operators.frames import keep_where, union_all
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import small_table
 

@@ -12,8 +12,8 @@ from chartfold.matching.evidence import Evidence, compare, profile_of, record_va
 from chartfold.matching.matcher import pair_features
 from chartfold.operators.contacts import national_identifiers, usable_telecoms, values_per_person
 from chartfold.operators.crosswalk import attach_person, person_links, possible_numbers_of
+from chartfold.operators.frames import union_all
 from chartfold.operators.graphs import connected_components
-from chartfold.operators.ordering import union_all
 from chartfold.operators.skew import with_group_figures
 from chartfold.operators.survivorship import best_candidates, candidate_records
 from chartfold.sources.schemas import Datasets

@@ -7,7 +7,7 @@ from chartfold.functions.names import UNKNOWN_NAME, first_name
 from chartfold.functions.signatures import band_shape, edit_signatures, minhash_bands, segment_signatures, trigrams
 from chartfold.functions.text import fold
 from chartfold.matching.pairs import Identities, pairs_sharing_signature
-from chartfold.operators.ordering import keep_where
+from chartfold.operators.frames import keep_where
 from chartfold.operators.skew import salted_join, with_group_figures
 from chartfold.sources.scratch import materialize
 

@@ -8,7 +8,7 @@ those persons, and a null number belongs to nobody.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.operators.ordering import union_all
+from chartfold.operators.frames import union_all
 from chartfold.operators.skew import HotKeys, Transform, find_hot_keys, salted_join
 from chartfold.session import together
 from chartfold.sources.schemas import Datasets

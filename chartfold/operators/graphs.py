@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.operators.ordering import union_all
+from chartfold.operators.frames import union_all
 from chartfold.session import side_by_side
 from chartfold.sources.scratch import materialize
 

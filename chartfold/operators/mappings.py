@@ -8,7 +8,7 @@ from chartfold.functions.identifiers import patient_number
 from chartfold.functions.text import lookup_key
 from chartfold.operators.addresses import MAPPED_USE
 from chartfold.operators.cleaning import clean_addresses, clean_answers, clean_crosswalk, clean_patients
-from chartfold.operators.ordering import union_all
+from chartfold.operators.frames import union_all
 from chartfold.operators.skew import fits_broadcast, look_up
 from chartfold.sources.schemas import Datasets
 

@@ -7,8 +7,9 @@ from chartfold.functions.text import labels_where
 from chartfold.operators.cleaning import with_numbers
 from chartfold.operators.contacts import national_identifiers
 from chartfold.operators.crosswalk import person_links
+from chartfold.operators.frames import union_all
 from chartfold.operators.graphs import connected_components, follow_to_roots, nearest_marked
-from chartfold.operators.ordering import first_per_key, union_all
+from chartfold.operators.ordering import first_per_key
 from chartfold.operators.persons import with_opposition
 from chartfold.operators.skew import salted_join, with_group_figures
 from chartfold.operators.survivorship import master_records

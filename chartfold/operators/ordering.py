@@ -1,7 +1,6 @@
 """First rows, positions and neighbours in an order, for groups of any size."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,17 +12,6 @@ from chartfold.sources.tables import small_table
 Neighbours = Mapping[str, tuple[str, int]]
 
 
-def union_all(tables: Sequence[DataFrame], fill: bool = False) -> DataFrame:
-    """All rows of tables with the same column names; with ``fill``, a column that some lack is null there."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=fill), tables)
-
-
-def keep_where(rows: DataFrame, condition: Column | str) -> DataFrame:
-    """``where`` on columns that are costly to compute. Spark would push a filter down and compute them twice."""
-    holds = F.expr(condition) if isinstance(condition, str) else condition
-    return rows.select(F.inline(F.when(holds, F.array(F.struct(*rows.columns)))))
-
-
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that order by the columns with nulls last; structs put them first."""
     return [field for name in names for field in (F.isnull(name).alias(f"no_{name}"), F.col(name))]

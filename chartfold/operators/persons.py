@@ -14,8 +14,8 @@ from chartfold.operators.addresses import (
     entry_in_list_order,
 )
 from chartfold.operators.crosswalk import attach_person, person_links
+from chartfold.operators.frames import union_all
 from chartfold.operators.opposition import opposition_flags
-from chartfold.operators.ordering import union_all
 from chartfold.operators.survivorship import candidate, master_records, named_survivors, ranked_record
 from chartfold.sources.schemas import Datasets
 

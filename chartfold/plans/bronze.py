@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartfold.lake import Lake
 from chartfold.operators.csv_records import check_headers, ragged_records
-from chartfold.operators.ordering import union_all
+from chartfold.operators.frames import union_all
 from chartfold.plans.inputs import Tables, output_path
 from chartfold.sources.csv_drops import Drops
 from chartfold.sources.line_archive import restore, restore_once

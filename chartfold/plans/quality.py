@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartfold.operators.frames import union_all
 from chartfold.operators.opposition import conflicting_answers
-from chartfold.operators.ordering import union_all
 from chartfold.operators.persons import consolidate
 from chartfold.plans.inputs import Tables, output_path
 from chartfold.quality import identity_audits, plausibility, profiles, reconciliation

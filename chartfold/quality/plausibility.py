@@ -2,65 +2,70 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.identifiers import has_national_form, is_valid_national_id
 from chartfold.functions.text import labels_where
 from chartfold.operators.contacts import national_identifiers, values_per_person
 from chartfold.operators.crosswalk import join_persons, person_links, persons_with_many_rows
-from chartfold.operators.ordering import first_per_key, union_all
+from chartfold.operators.frames import union_all
+from chartfold.operators.ordering import first_per_key
 from chartfold.operators.skew import salted_join, with_group_figures
 from chartfold.operators.survivorship import master_records
-from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, Datasets
+from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, Datasets, Source
 from chartfold.sources.scratch import materialize
 
 
-def _broken_within_rows(silver: Datasets, extracted_on: date) -> DataFrame:
+def _date_rules(extracted_on: date) -> dict[Source, dict[str, Column]]:
+    """Per source: the rules that one row can break on its own."""
     today = extracted_on.isoformat()
-    rules = {
-        PATIENTS.name: {
+    return {
+        PATIENTS: {
             "death_before_birth": F.col("date_deces") < F.col("date_naissance"),
             "validity_before_birth": F.col("date_fin_validite") < F.col("date_naissance"),
             "future": F.greatest("date_naissance", "date_deces") > today,
         },
-        ADDRESSES.name: {
+        ADDRESSES: {
             "end_before_start": F.col("date_fin") < F.col("date_debut"),
             "future": F.col("date_debut") > today,
         },
-        CROSSWALK.name: {"future": F.col("date_modification") > today},
-        ANSWERS.name: {"future": F.col("date_recueil") > today},
+        CROSSWALK: {"future": F.col("date_modification") > today},
+        ANSWERS: {"future": F.col("date_recueil") > today},
     }
-    return union_all(
-        [
-            rows.select(F.lit(name).alias("dataset"), "ipp", F.explode(labels_where(rules[name])).alias("rule_name"))
-            for name, rows in silver.by_name().items()
-        ]
-    )
 
 
-def _outside_life(silver: Datasets) -> DataFrame:
-    events = union_all(
-        [
-            silver.addresses.selectExpr(f"'{ADDRESSES.name}' AS dataset", "ipp", "date_debut AS day"),
-            silver.answers.selectExpr(f"'{ANSWERS.name}' AS dataset", "ipp", "date_recueil AS day"),
-        ]
-    ).where("ipp IS NOT NULL")
-    masters = master_records(silver.patients, person_links(silver.crosswalk))
-    # A day is outside the life of one of a number's persons when it is outside the span they all share.
-    lives = (
-        join_persons(events.select("ipp").distinct(), masters, silver.crosswalk, "inner")
+def _life_spans(patients: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per number of a Gold person: the span from ``born`` to ``died`` in which all its persons were alive."""
+    masters = master_records(patients, person_links(crosswalk))
+    lives = materialize(masters.select("patient_id", "date_naissance", "date_deces"), "lives")
+    numbers = crosswalk.select("ipp").union(lives.select("patient_id")).distinct()
+    return (
+        join_persons(numbers, lives, crosswalk, "inner")
         .groupBy("ipp")
         .agg(F.max("date_naissance").alias("born"), F.min("date_deces").alias("died"))
     )
-    outside = salted_join(events, lives, ["ipp"], "inner").where("day < born OR day > died")
-    return outside.selectExpr("dataset", "ipp", "'outside_life' AS rule_name")
 
 
 def incoherent_dates(silver: Datasets, extracted_on: date) -> DataFrame:
     """Per dataset, number and rule: the rows whose dates contradict each other, the person or the extraction day."""
-    broken = _broken_within_rows(silver, extracted_on).where("ipp IS NOT NULL").union(_outside_life(silver))
-    return broken.groupBy("dataset", "ipp", "rule_name").agg(F.count("*").alias("row_count"))
+    rules = _date_rules(extracted_on)
+
+    def checked(source: Source, *kept: str) -> DataFrame:
+        rows = silver.by_name()[source.name].where("ipp IS NOT NULL").withColumn("dataset", F.lit(source.name))
+        return rows.select("dataset", "ipp", labels_where(rules[source]).alias("broken"), *kept)
+
+    events = checked(ADDRESSES, "date_debut").union(checked(ANSWERS, "date_recueil"))
+    spans = _life_spans(silver.patients, silver.crosswalk)
+    outside = labels_where({"outside_life": F.expr("day < born OR day > died")})
+    lived = salted_join(events.withColumnRenamed("date_debut", "day"), spans, ["ipp"]).select(
+        "dataset", "ipp", F.concat("broken", outside).alias("broken")
+    )
+    # A plain explode would have Spark test every rule twice, first to skip the sound rows.
+    findings = union_all([checked(PATIENTS), checked(CROSSWALK), lived]).select(
+        "dataset", "ipp", F.explode_outer("broken").alias("rule_name")
+    )
+    return findings.dropna().groupBy("dataset", "ipp", "rule_name").agg(F.count("*").alias("row_count"))
 
 
 def faulty_postal_codes(addresses: DataFrame) -> DataFrame:

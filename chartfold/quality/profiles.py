@@ -11,7 +11,7 @@ from chartfold.functions.dates import normalize_date, written_form
 from chartfold.functions.identifiers import patient_number
 from chartfold.operators.cleaning import CLEANING_RULES
 from chartfold.operators.feed import delay_seconds
-from chartfold.operators.ordering import union_all
+from chartfold.operators.frames import union_all
 from chartfold.sources.schemas import SOURCES, Datasets
 
 # The cleaning rules that turn what they cannot read into null.

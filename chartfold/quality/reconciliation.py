@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from chartfold.functions.text import non_empty
 from chartfold.operators.addresses import distinct_entries
 from chartfold.operators.crosswalk import join_persons, person_links
+from chartfold.operators.frames import union_all
 from chartfold.operators.opposition import opposition_flags
-from chartfold.operators.ordering import union_all
 from chartfold.operators.persons import with_opposition
 from chartfold.operators.survivorship import best_candidates, candidate_records, master_records, survivor_columns
+from chartfold.session import together
 from chartfold.sources.schemas import ADDRESSES, ANSWERS, PATIENTS, Datasets
 from chartfold.sources.scratch import materialize
 
@@ -24,42 +25,47 @@ def _entry_counts(addresses: DataFrame, links: DataFrame) -> DataFrame:
     return distinct_entries(addresses, links).groupBy("patient_id").agg(F.count("*").alias("entries"))
 
 
+def _row_classes(counts: DataFrame, persons: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Put the ``count`` of each dataset and number under the class of its rows."""
+    numbered = (
+        join_persons(counts, persons.withColumn("is_gold", F.lit(True)), crosswalk)
+        .groupBy("dataset", "ipp", "count")
+        .agg(F.bool_or("is_gold").alias("attached"))
+        .selectExpr("dataset", "if(attached, count, 0) AS attached_rows", "if(attached, 0, count) AS unattached_rows")
+    )
+    unnumbered = counts.where("ipp IS NULL").selectExpr("dataset", "count AS no_number_rows")
+    return union_all([numbered, unnumbered], fill=True)
+
+
+def _gold_items(silver: Datasets, persons: DataFrame, links: DataFrame) -> DataFrame:
+    items = {PATIENTS.name: F.count("*"), ADDRESSES.name: F.sum("entries"), ANSWERS.name: F.count_if("opposed")}
+    return (
+        persons.join(_entry_counts(silver.addresses, links), "patient_id", "left")
+        .join(opposition_flags(silver.answers, links), "patient_id", "left")
+        .agg(*[count.alias(name) for name, count in items.items()])
+        .unpivot([], list(items), "dataset", "gold_items")
+    )
+
+
 def reconcile(silver: Datasets) -> DataFrame:
     """Per dataset: its rows without a number, those that reach a Gold person, the others, and what Gold holds.
 
     ``source_rows`` is counted apart from the classes, so that their sum is a real check.
     """
-    links = person_links(silver.crosswalk)
-    persons = master_records(silver.patients, links).select("patient_id", F.lit(True).alias("is_gold"))
-    persons = materialize(persons, "persons")
+    spark, links = silver.patients.sparkSession, person_links(silver.crosswalk)
     datasets = {source.name: silver.by_name()[source.name] for source in (PATIENTS, ADDRESSES, ANSWERS)}
-
     tagged = union_all([rows.select(F.lit(name).alias("dataset"), "ipp") for name, rows in datasets.items()])
-    per_number = tagged.groupBy("dataset", "ipp").count()
-    classes = (
-        join_persons(per_number, persons, silver.crosswalk)
-        .groupBy("dataset", "ipp", "count")
-        .agg(F.bool_or("is_gold").alias("attached"))
-        .selectExpr("dataset", "if(attached, count, 0) AS attached_rows", "if(attached, 0, count) AS unattached_rows")
+    persons, counts = together(
+        spark,
+        lambda: materialize(master_records(silver.patients, links).select("patient_id"), "persons"),
+        lambda: materialize(tagged.groupBy("dataset", "ipp").count(), "counts"),
     )
-    totals = [
-        rows.selectExpr(f"'{name}' AS dataset", "count(*) AS source_rows", "count_if(ipp IS NULL) AS no_number_rows")
-        for name, rows in datasets.items()
-    ]
-    held = (
-        persons.join(_entry_counts(silver.addresses, links), "patient_id", "left")
-        .join(opposition_flags(silver.answers, links), "patient_id", "left")
-        .agg(
-            F.count("*").alias(PATIENTS.name),
-            F.sum("entries").alias(ADDRESSES.name),
-            F.count_if("opposed").alias(ANSWERS.name),
-        )
-        .unpivot([], list(datasets), "dataset", "gold_items")
+    parts = together(
+        spark, lambda: _row_classes(counts, persons, silver.crosswalk), lambda: _gold_items(silver, persons, links)
     )
-    figures = classes
-    for part in (*totals, held):
-        figures = figures.unionByName(part, allowMissingColumns=True)
-    return figures.groupBy("dataset").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _FIGURES])
+    parts += [rows.selectExpr(f"'{name}' AS dataset", "count(*) AS source_rows") for name, rows in datasets.items()]
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _FIGURES]
+    return union_all(parts, fill=True).groupBy("dataset").agg(*totals)
 
 
 def check_balance(report: DataFrame) -> DataFrame:

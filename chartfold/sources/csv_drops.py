@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chartfold.functions.csv_text import split_record
 from chartfold.operators.csv_records import check_headers, whole_records
-from chartfold.operators.ordering import sequence_in_task, union_all
+from chartfold.operators.frames import union_all
+from chartfold.operators.ordering import sequence_in_task
 from chartfold.operators.skew import fits_broadcast, look_up
 from chartfold.session import side_by_side, together
 from chartfold.sources import files

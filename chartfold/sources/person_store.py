@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartfold.operators.crosswalk import attach_person_to_rows, person_links
-from chartfold.operators.ordering import union_all
+from chartfold.operators.frames import union_all
 from chartfold.session import side_by_side
 from chartfold.sources import files
 from chartfold.sources.layers import require_finished, writing_layer

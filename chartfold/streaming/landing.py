@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from chartfold.operators.ordering import union_all
+from chartfold.operators.frames import union_all
 from chartfold.session import side_by_side
 from chartfold.sources.csv_drops import SOURCE_FILE, Drops, land
 from chartfold.sources.schemas import SOURCES, Source

@@ -17,6 +17,8 @@ from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH, StreamJob, TableStr
 
 DEFAULT_BATCHES = 3
 
+_PIECES_PER_BATCH = 4
+
 
 def _deliver_once(job: StreamJob, write: Callable[[str], object], delivery: int = 0) -> str:
     """Have ``write`` fill a folder of the job's own, unless an earlier run got that far."""
@@ -26,18 +28,22 @@ def _deliver_once(job: StreamJob, write: Callable[[str], object], delivery: int
     return folder
 
 
-def _drain(job: StreamJob, inbox: str, file_count: int, batches: int) -> DataFrame:
+def _drain(job: StreamJob, inbox: str, batches: int) -> DataFrame:
+    file_count = len(job.spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True).inputFiles())
     job.catch_up(inbox, files_per_batch=min(math.ceil(file_count / batches) or 1, DEFAULT_FILES_PER_BATCH))
     return job.result()
 
 
+def _write_in_pieces(rows: DataFrame, pieces: int, path: str) -> None:
+    rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(path)
+
+
 def replay_table(job: TableStreamJob, path: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream a table's files where they lie. Only a table of fewer files than batches is copied, to cut it up."""
     rows = read_table(job.spark, path, job.table_name)
-    file_count = len(rows.inputFiles())
-    if file_count >= max(batches, 2):
-        return _drain(job, path, file_count, batches)
-    return _drain(job, _deliver_once(job, partial(write_parquet, rows.repartition(batches))), batches, batches)
+    if len(rows.inputFiles()) < max(batches, 2):
+        path = _deliver_once(job, partial(_write_in_pieces, rows, batches * _PIECES_PER_BATCH))
+    return _drain(job, path, batches)
 
 
 def replay_feed_in_order(job: StreamJob, feed: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -49,7 +55,5 @@ def replay_feed_in_order(job: StreamJob, feed: DataFrame, batches: int = DEFAULT
 
 
 def replay_archive(job: StreamJob, lines: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Restore archived CSV files into the job's inbox and stream them from there."""
-    inbox = _deliver_once(job, partial(restore, lines, mode="overwrite"))
-    listing = job.spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
-    return _drain(job, inbox, len(listing.inputFiles()), batches)
+    """Restore archived CSV files into a folder of the job's own and stream them from there."""
+    return _drain(job, _deliver_once(job, partial(restore, lines, mode="overwrite")), batches)
