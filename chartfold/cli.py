@@ -14,8 +14,9 @@ from chartfold.operators.persons import consolidate_attached
 from chartfold.plans import bronze, exchange, gold, matching, merges, quality, research, silver, streams, updates
 from chartfold.session import build_session
 from chartfold.sources.csv_drops import Drops
+from chartfold.sources.layers import UnfinishedLayerError
 from chartfold.sources.person_store import PersonStore
-from chartfold.sources.schemas import check_columns
+from chartfold.sources.schemas import MissingColumnsError, check_columns
 from chartfold.sources.tables import write_parquet
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
 from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH
@@ -120,7 +121,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _add_plan_commands(parser: argparse.ArgumentParser) -> None:
     names = parser.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, plan in PLANS.items():
-        about = inspect.getdoc(plan)
+        about = inspect.getdoc(plan).replace("``", "`")
         command = names.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--tables", required=True, help="folder of <table>.parquet files, or a lake's bronze/")
         command.add_argument("--output", help="folder for all the plan writes; without it, the first rows are shown")
@@ -168,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command. Faulty input ends it with a message instead of a traceback."""
     args = _parser().parse_args(argv)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (FileNotFoundError, MissingColumnsError, UnfinishedLayerError) as error:
+        raise SystemExit(f"chartfold: {error}") from error

@@ -163,6 +163,11 @@ def test_an_edited_mapping_table_rebuilds_from_silver(spark, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == ["built: bronze, silver, gold", "built: silver, gold"]
 
 
+def test_a_missing_layer_ends_the_command_with_a_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="silver is missing or unfinished"):
+        main(["gold", "--lake", str(tmp_path)])
+
+
 def test_the_help_lists_every_plan(capsys):
     with pytest.raises(SystemExit):
         main(["plan", "--help"])
