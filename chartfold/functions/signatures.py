@@ -73,13 +73,13 @@ def band_shape(threshold: float, miss_rate: float) -> tuple[int, int]:
     return math.ceil(math.log(miss_rate) / math.log(1 - threshold**width)), width
 
 
-def minhash_bands(text: Column, bands: int, width: int) -> Column:
+def minhash_bands(text: Column, bands: int, width: int, seed: int = 0) -> Column:
     """One hash per band of ``width`` MinHashes over the trigrams of an ASCII text of three characters or more.
 
     Hundreds of minima per row are beyond what Spark compiles into one stage, so NumPy takes them
     for a whole Arrow batch at a time.
     """
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, width), dtype=np.uint64) | np.uint64(1)
+    multipliers = np.random.default_rng(seed).integers(0, 2**64, (bands, width), dtype=np.uint64) | np.uint64(1)
 
     def scramble(values: np.ndarray) -> np.ndarray:
         # The finaliser of the SplitMix64 generator.

@@ -61,12 +61,14 @@ def similar_identity_pairs(masters: DataFrame, threshold: float = 0.8, miss_rate
 
     MinHash bands propose the pairs and the exact index decides. Equal trigram sets are always
     found; a pair right at the threshold is missed at ``miss_rate``, more similar ones less often.
+    A band that is crowded, as by a very common name, is split by a second set of bands, which at
+    most doubles that rate.
     """
     spelling = F.concat("family", "given", F.translate("birth", "-", ""))
     identities = Identities(comparable_persons(masters).withColumn("spelling", spelling), ["spelling"])
-    bands = minhash_bands(F.col("spelling"), *band_shape(threshold, miss_rate))
+    bands, finer = (minhash_bands(F.col("spelling"), *band_shape(threshold, miss_rate), seed) for seed in (0, 1))
     measured = (
-        identities.describe(pairs_sharing_signature(identities.distinct, "identity", bands))
+        identities.describe(pairs_sharing_signature(identities.distinct, "identity", bands, finer))
         .withColumns({"in_a": trigrams(F.col("a.spelling")), "in_b": trigrams(F.col("b.spelling"))})
         .withColumn("shared", F.size(F.array_intersect("in_a", "in_b")))
         .selectExpr("a", "b", "shared / (size(in_a) + size(in_b) - shared) AS similarity")

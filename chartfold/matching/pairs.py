@@ -25,15 +25,28 @@ def _meet(visitors: DataFrame, members: DataFrame, group: str, member: str) -> D
     return calling.join(seated.hint("merge"), [group, "tile"]).drop("tile")
 
 
-def pairs_sharing_signature(rows: DataFrame, item: str, signatures: Column) -> DataFrame:
-    """The distinct pairs ``a < b`` of ``item`` values whose lists of ``signatures`` overlap."""
+def _shared_signatures(rows: DataFrame, item: str, signatures: Column) -> DataFrame:
+    """Each ``item`` with every ``signature`` that it does not hold alone, and the ``size`` of that group."""
 
     def signed(part: DataFrame) -> DataFrame:
         return part.select(item, F.explode(signatures).alias("signature"))
 
     hot = find_hot_keys(rows, ["signature"], via=signed)
     sized = with_group_figures(signed(rows), ["signature"], {"size": F.count("*")}, hot)
-    shared = materialize(sized.where("size > 1"), "shared-signatures")
+    return materialize(sized.where("size > 1"), "shared-signatures")
+
+
+def pairs_sharing_signature(rows: DataFrame, item: str, signatures: Column, finer: Column | None = None) -> DataFrame:
+    """The distinct pairs ``a < b`` of ``item`` values whose lists of ``signatures`` overlap.
+
+    With ``finer``, a second such list, the holders of a crowded signature must overlap in that one too.
+    """
+    shared = _shared_signatures(rows, item, signatures)
+    crowds = shared.where(F.col("size") > TILE_SIZE).selectExpr(item, "signature AS crowd")
+    if finer is not None and not crowds.isEmpty():
+        members = materialize(rows.join(crowds, item), "crowds")
+        parts = _shared_signatures(members, item, F.transform(finer, lambda part: F.xxhash64("crowd", part)))
+        shared = shared.where(F.col("size") <= TILE_SIZE).union(parts)
     met = _meet(shared.withColumnRenamed(item, "a"), shared.withColumnRenamed(item, "b"), "signature", "b")
     return met.where("a < b").select("a", "b").distinct()
 

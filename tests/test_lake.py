@@ -1,6 +1,7 @@
 """From CSV files to documents, through the library and the command line. All persons are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -174,6 +175,11 @@ def test_the_help_lists_every_plan(capsys):
     assert set(PLANS) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_names_every_plan():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in readme] == []
+
+
 def test_a_stopped_run_resumes_behind_the_last_finished_layer(spark, tmp_path, monkeypatch):
     lake, drops = Lake(spark, str(tmp_path)), Drops(deliver(tmp_path / "drops"))
     write_parquet = layers.write_parquet

@@ -49,8 +49,10 @@ def test_near_names_of_any_length_are_all_found(spark, hot_keys, monkeypatch, ma
     assert tuples(near_name_pairs(masters, max_distance)) == expected
 
 
+@pytest.mark.parametrize("tile_size", [pairs.TILE_SIZE, 1], ids=["usual", "crowded"])
 @pytest.mark.parametrize("folder", ["small_folder", "odd_folder"])
-def test_similar_persons_are_exact_and_nearly_complete(spark, request, folder):
+def test_similar_persons_are_exact_and_nearly_complete(spark, request, monkeypatch, folder, tile_size):
+    monkeypatch.setattr(pairs, "TILE_SIZE", tile_size)
     folder = request.getfixturevalue(folder)
     trigrams = {}
     for row in sql_rows(folder, matching_sql.COMPARABLE_PERSONS):
