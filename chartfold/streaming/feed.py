@@ -165,7 +165,7 @@ class IdentityAlerts(FeedJob):
         self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, ["message_id"])
 
     def _horizon(self, batch_id: int) -> Column:
-        """The horizon that the batches before this one have set, the same if the batch is run again."""
+        """The horizon set by the earlier batches. Two notes take turns, so a batch run again finds the same one."""
         note = files.read_note(self.spark, f"{self.folder}/horizons/{batch_id % 2}")
         return F.lit(note or None).cast("timestamp_ntz")
 

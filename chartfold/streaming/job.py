@@ -12,6 +12,8 @@ from chartfold.sources.scratch import scratch_scope
 
 DEFAULT_FILES_PER_BATCH = 1000
 
+# Left to itself, Spark silently skips a new file whose time stamp is a week behind the others.
+_ANY_FILE_AGE = "36500d"
 # State that grows with the feed belongs on disk, with only its changes uploaded at each batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,7 +74,8 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.process(batch, batch_id)
 
-        rows = self.stream(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), inbox)
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        rows = self.stream(reader, inbox)
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(process)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with _state_settings(self.spark):

@@ -1,6 +1,7 @@
 """Late, repeated and interrupted deliveries to the streaming and incremental jobs. All persons are made up."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -142,6 +143,8 @@ def test_each_dropped_file_lands_once(spark, tmp_path):
     (inbox / ANSWERS.name / "a [1].csv").write_text("ipp,opposition,date_recueil\n1,O,\n")
     job.catch_up(str(inbox))
     (inbox / ANSWERS.name / "b.csv").write_text("opposition,date_recueil,ipp\nN,,2\n")
+    # A file moved in from an archive keeps its old time stamp.
+    os.utime(inbox / ANSWERS.name / "b.csv", (10**9, 10**9))
     (inbox / ANSWERS.name / "c.csv").write_text("ipp\n3\n")
     stop_after_writing(job, str(inbox))
     job.catch_up(str(inbox))
