@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.contacts import email_address, phone_number
-from chartfold.functions.identifiers import (
-    NATIONAL_ID_TYPES,
-    compact_identifier,
-    is_valid_national_id,
-    patient_number,
-)
+from chartfold.functions.identifiers import NATIONAL_ID_TYPES, compact_identifier, is_valid_national_id, patient_number
 from chartfold.functions.text import canonical_text, lookup_key
 from chartfold.operators.crosswalk import attach_person_to_rows
+from chartfold.operators.frames import keep_where
 
 
 def usable_telecoms(telecoms: DataFrame) -> DataFrame:
     """The well-formed phones and e-mail addresses: ``ipp``, ``contact_system``, ``contact_value``."""
     system, contact = lookup_key(F.col("channel")), F.col("contact")
     value = F.when(system == "phone", phone_number(contact)).when(system == "email", email_address(contact))
-    return telecoms.select(
+    cleaned = telecoms.select(
         patient_number(F.col("ipp")).alias("ipp"), system.alias("contact_system"), value.alias("contact_value")
-    ).where("contact_value IS NOT NULL")
+    )
+    return keep_where(cleaned, "contact_value IS NOT NULL")
 
 
 def _filled_identifiers(external_ids: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from chartfold.fhir.resource import DEFAULT_STYLE, DOCUMENT_SCHEMA, DocumentStyl
 from chartfold.operators.cleaning import clean_messages
 from chartfold.operators.crosswalk import attach_person, attach_person_to_rows, person_links
 from chartfold.operators.feed import IDENTITY_TRAITS, is_later_than, trait_changes
+from chartfold.operators.skew import look_up
 from chartfold.operators.updates import (
     SILVER_PATIENT_SCHEMA,
     Concerned,
@@ -176,7 +177,7 @@ class IdentityAlerts(FeedJob):
 
     def _compare(self, messages: DataFrame, horizon: Column) -> None:
         news = messages.where("NOT withdrawn AND ipp IS NOT NULL").select(*self.recent.schema.names)
-        known = self.recent.read().join(news.select("ipp").distinct(), "ipp", "left_semi")
+        known = look_up(self.recent.read(), news.select("ipp").distinct(), ["ipp"], "left_semi")
         compared = materialize(trait_changes(materialize(news.unionByName(known), "unsettled")), "compared")
         alerts = compared.where("previous_message_id IS NOT NULL")
         together(

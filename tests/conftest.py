@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from chartfold.operators.skew import HOT_ROWS_SETTING
 from chartfold.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import FEW_ROWS_ARE_HOT, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,5 +43,5 @@ def odd_folder(tmp_path_factory):
 @pytest.fixture
 def hot_keys(spark):
     """Treat keys of a few rows as hot, so that small tables take the paths meant for huge groups."""
-    with settings(spark, {HOT_ROWS_SETTING: "12"}):
+    with settings(spark, FEW_ROWS_ARE_HOT):
         yield

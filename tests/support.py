@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chartfold.operators.skew import HOT_ROWS_SETTING
 from chartfold.sources.schemas import TABLE_SCHEMAS
 
 FEED_START = datetime(2025, 3, 29)
+FEW_ROWS_ARE_HOT = {HOT_ROWS_SETTING: "12"}
 
 
 def arrow_table(name: str, rows) -> pa.Table:

@@ -1,5 +1,7 @@
 """Every plan with an exact result, against its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chartfold.plans import (
@@ -24,7 +26,7 @@ from chartfold.plans import (
     updates,
     updates_sql,
 )
-from tests.support import assert_same_rows, dicts, sql_rows
+from tests.support import FEW_ROWS_ARE_HOT, assert_same_rows, dicts, settings, sql_rows
 
 STATEMENTS = {
     bronze.bronze_job: bronze_sql.LANDED_RECORDS,
@@ -101,13 +103,31 @@ STATEMENTS = {
 each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 
 
+def run_selected_plans(request, spark, folder):
+    """Each plan's future rows, for the tests that use the fixture. One plan alone would leave most cores idle."""
+    plans = [test.callspec.params["plan"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {plan: pool.submit(lambda run: dicts(run(spark, folder)), plan) for plan in plans}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_folder):
+    return run_selected_plans(request, spark, small_folder)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_folder):
+    with settings(spark, FEW_ROWS_ARE_HOT):
+        return run_selected_plans(request, spark, odd_folder)
+
+
 @each_plan
-def test_on_sample_tables(spark, small_folder, plan):
-    assert_same_rows(dicts(plan(spark, small_folder)), sql_rows(small_folder, STATEMENTS[plan]))
+def test_on_sample_tables(small_folder, sample_results, plan):
+    assert_same_rows(sample_results[plan].result(), sql_rows(small_folder, STATEMENTS[plan]))
 
 
 @each_plan
-def test_on_odd_rows_with_hot_keys(spark, odd_folder, hot_keys, plan):
+def test_on_odd_rows_with_hot_keys(odd_folder, odd_results, plan):
     expected = sql_rows(odd_folder, STATEMENTS[plan])
     assert expected
-    assert_same_rows(dicts(plan(spark, odd_folder)), expected)
+    assert_same_rows(odd_results[plan].result(), expected)
