@@ -85,7 +85,8 @@ def salted_join(
         return rows.join(table, list(keys), how)
     # The partition number separates exact copies and, unlike a random number, is the same when a
     # lost task is run again.
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(hot.salts)).cast("int")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.lit(hot.salts)).cast("int")
     last_salt = F.when(hot.test(), hot.salts - 1).otherwise(0)
     salted_rows = rows.withColumn("_salt", F.when(hot.test(), spread).otherwise(0))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -50,9 +50,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, content: str) -> None:
     """Create or overwrite a small text file."""
+    write_bytes(spark, path, content.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a small file."""
     storage, location = locate(spark, path)
     stream = storage.create(location, True)
     try:
-        stream.write(bytearray(content.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()

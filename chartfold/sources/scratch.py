@@ -24,13 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chartfold-"))
     return context.getCheckpointDir()
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """The folder of this process, which lasts as long as the application."""
     folder = f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
     storage, location = files.locate(spark, folder)
     if not storage.exists(location):
@@ -41,7 +42,7 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path that lasts until the end of the current ``scratch_scope``, or of the application."""
-    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
