@@ -44,16 +44,16 @@ class TokenCounter:
         if path.endswith(".model"):
             model = SentencePieceProcessor(model_file=path)
             self._encode = lambda texts: model.encode(texts, num_threads=1)
-            tokens = model.id_to_piece(list(range(len(model))))
+            pieces = model.id_to_piece(list(range(len(model))))
+            self._can_cut = not any("▁" in piece.lstrip("▁") for piece in pieces)
             # SentencePiece puts a space before every text, which stands in for the one at a cut.
-            self._skip, space = 1, "▁"
+            self._skip = 1
         else:
             tokenizer = _json_tokenizer(path)
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            tokens = tokenizer.get_vocab()
-            self._skip, space = 0, " ▁Ġ"
-        crosses_words = re.compile(f"[^{space}][{space}]")
-        self._can_cut = not any(map(crosses_words.search, tokens))
+            splitter = tokenizer.pre_tokenizer
+            self._can_cut = splitter is not None and len(splitter.pre_tokenize_str("a b")) == 2
+            self._skip = 0
         self._can_cut &= self.lengths(list(self.segments(_PROBE, 1))).sum() == self.lengths([_PROBE])[0]
 
     def lengths(self, texts: list[str]) -> np.ndarray:
