@@ -119,25 +119,41 @@ def with_text_results(
     return with_fields(docs, results(whole_text(text)), declared.names)
 
 
-def map_portions(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable], schema: T.StructType | str, budget=PORTION_BYTES
+def map_partitions(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Iterable]],
+    schema: T.StructType | str,
+    budget: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Turn rows into any number of rows of ``schema``, of which ``compute`` returns one array per column.
+    """Turn each partition into rows of ``schema``, which ``compute`` yields as one array per column.
 
-    It is given portions whose text columns, which must not be null, hold about ``budget`` bytes.
+    It is given the partition in portions whose text columns, never null, hold about ``budget`` bytes.
     """
     ship_library(rows.sparkSession)
     declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _portion_slices(sum(text_sizes(batch[name]) for name in text_columns), budget):
-                yield pa.record_batch(list(compute(batch[part])), declared.names)
+            sizes = sum(text_sizes(batch[name]) for name in text_columns)
+            yield from (batch[part] for part in _portion_slices(sizes, budget))
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(columns), declared.names) for columns in compute(portions(batches)))
 
     return rows.mapInArrow(results, declared)
 
 
-def after_row(rows: DataFrame, columns: str) -> T.StructType:
-    """The schema of the carried ``row`` followed by further columns."""
-    return T.StructType([rows.schema["row"], *T.StructType.fromDDL(columns)])
+def map_portions(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable],
+    schema: T.StructType | str,
+    budget: int = PORTION_BYTES,
+) -> DataFrame:
+    """``map_partitions`` for work that takes each portion on its own."""
+    return map_partitions(rows, lambda portions: map(compute, portions), schema, budget)
+
+
+def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of values as one list each."""
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
