@@ -6,21 +6,29 @@ source, n_chars) and ``embeddings.parquet`` (vec_id, embedding).
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartfold.llm.language_id import identify_languages, train_identifier
+from chartfold.llm.language_model import score_documents, train_language_model
 from chartfold.llm.mixing import plan_mix
+from chartfold.llm.near_duplicates import group_near_duplicates
+from chartfold.llm.packing import cut_into_pieces, pack_pieces
 from chartfold.llm.personal_data import find_personal_data
 from chartfold.llm.quality_rules import judge_documents
 from chartfold.llm.secret_scan import GENERIC_RULES, find_secrets
 from chartfold.llm.spans import span_list, spans_of
 from chartfold.llm.token_counts import count_tokens
 from chartfold.llm.tokenizing import vocabulary_path
+from chartfold.llm.top_k import exact_top_k, quantized
 
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_LIMIT = 4096
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT = 1
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +36,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _held_out(folds: int) -> Column:
+    """One of ``folds`` parts of the documents, set aside by id. A document without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
 def _span_report(found: DataFrame, counted: Sequence[str]) -> DataFrame:
     """Per document: the number of spans of each counted kind, a digest of those spans, and the list of all."""
     spans = F.col("spans")
@@ -39,6 +52,21 @@ def _span_report(found: DataFrame, counted: Sequence[str]) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of the corpus, and under its word counts alone.
+
+    A seventh of the documents is ``held_out`` of training, to show how well the model generalises.
+    """
+    docs = documents(spark, folder).withColumn("held_out", _held_out(7))
+    model = train_language_model(docs.where("NOT held_out"))
+    return score_documents(docs, model, keep=["doc_id", "held_out"]).select(
+        *("doc_id", "held_out", "n_tokens", "n_known"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        *("score", "perplexity"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, repeating none more than three times."""
     return plan_mix(documents(spark, folder), SOURCE_WEIGHTS, keep=["doc_id"])
@@ -50,6 +78,33 @@ def secret_report(spark: SparkSession, folder: str, ledger: str | None = None) -
     return _span_report(found, [rule.kind for rule in GENERIC_RULES])
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of exact and near copies that each document belongs to, named by its least id."""
+    return group_near_duplicates(documents(spark, folder))
+
+
+def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool = True) -> DataFrame:
+    """The pieces of the documents, with a checksum of their ids and their place in a training sequence."""
+    vocabulary = vocabulary_path(PACKING_VOCABULARY, tokenizer_folder)
+    pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    content = ["ids"] if with_ids else []
+    placed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH, keep=described + content)
+    return placed.select(*described, "sequence_id", "offset", *content)
+
+
+def sequence_layout(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when the corpus is packed into training sequences."""
+    return packed_pieces(documents(spark, folder), tokenizer_folder, with_ids=False)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in fixed point."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = embeddings.withColumn("embedding", quantized(F.col("embedding"), 1024))
+    return exact_top_k(vectors, is_query=F.col("vec_id") % 100 == 0, k=10)
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it is longer than the model's context."""
     counted = count_tokens(documents(spark, folder), vocabulary_path(COUNTING_VOCABULARY, tokenizer_folder))
@@ -72,3 +127,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data."""
     return _span_report(find_personal_data(documents(spark, folder)), ["email", "ip", "card", "phone"])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, told from its text alone. A quarter is ``held_out`` of training."""
+    docs = documents(spark, folder).withColumn("held_out", _held_out(4))
+    identified = identify_languages(docs, train_identifier(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
