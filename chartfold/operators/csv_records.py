@@ -28,18 +28,31 @@ def is_multiline() -> Column:
     return F.col("dataset").isin([source.name for source in SOURCES if source.multiline])
 
 
+def most_values_in_a_record() -> Column:
+    """An aggregate over a file's lines that no record's number of values exceeds.
+
+    A record is one last line, after any number of lines that may end inside quotes.
+    """
+    text = F.col("line_text")
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    ends_inside = _by_quoting(lambda escape: ends_inside_quotes(text, escape) | ends_inside_quotes(text, escape, True))
+    return F.max(commas) + F.sum(F.when(is_multiline() & text.contains('"') & ends_inside, commas).otherwise(0)) + 1
+
+
 def check_headers(lines: DataFrame, *figures: Column) -> DataFrame:
     """Per file: its header ``cells``, how they differ from its source's columns, and any further aggregates.
 
     A file is ``accepted`` if its dataset is known and its header names each column exactly once.
+    A byte-order mark is no part of the header.
     """
     files = lines.groupBy(*FILE).agg(
         F.count("*").alias("line_count"), F.min(F.struct("block", "line_id", "line_text")).alias("header"), *figures
     )
     columns = [F.when(F.col("dataset") == source.name, F.lit(list(source.columns))) for source in SOURCES]
+    header = F.ltrim("header.line_text", F.lit("\N{BYTE ORDER MARK}"))
     compared = files.withColumns(
         {
-            "cells": _by_quoting(lambda escape: split_record(F.col("header.line_text"), escape)),
+            "cells": _by_quoting(lambda escape: split_record(header, escape)),
             "expected": F.coalesce(*columns, F.array()),
         }
     )

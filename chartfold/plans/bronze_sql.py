@@ -8,7 +8,7 @@ _EXPECTED = ", ".join(f"('{source.name}', {list(source.columns)})" for source in
 LANDING = rf"""
 csv_records AS (
     SELECT dataset, file_name, record_no, min(line_id) AS line_id, count(*) AS line_count,
-           string_agg(line_text, chr(10) ORDER BY line_id) AS record_text
+           ltrim(string_agg(line_text, chr(10) ORDER BY line_id), if(record_no = 1, chr(65279), '')) AS record_text
     FROM (SELECT *, count(*) FILTER (dataset != 'patients' OR coalesce(quotes_before, 0) % 2 = 0)
                     OVER (PARTITION BY dataset, file_name ORDER BY line_id) AS record_no
           FROM (SELECT *, sum(len(line_text) - len(replace(line_text, '"', ''))) OVER (

@@ -14,10 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.functions.csv_text import split_record
-from chartfold.operators.csv_records import check_headers, whole_records
+from chartfold.operators.csv_records import check_headers, most_values_in_a_record
 from chartfold.operators.frames import union_all
-from chartfold.operators.ordering import sequence_in_task
 from chartfold.operators.skew import fits_broadcast, look_up
 from chartfold.session import side_by_side, together
 from chartfold.sources import files
@@ -26,7 +24,8 @@ from chartfold.sources.scratch import materialize
 
 SOURCE_FILE = "source_file"
 UNKNOWN_DATASET = "unknown"
-MAX_EXTRA_COLUMNS = 1000
+# The reader must be told the most values that a record can have. This many more allow for broken quoting.
+_SPARE_VALUES = 20_480
 
 
 @dataclass(frozen=True)
@@ -34,12 +33,11 @@ class Drops:
     """A folder of deliveries: ``<source>.csv``, or any files below ``<source>/`` or ``dataset=<source>/``.
 
     ``line_sep`` is None to accept any line ending. Spark reads a file whose records may span lines
-    in one task, so such a file above ``whole_file_bytes`` is read in blocks and pieced together.
+    in one task, so a large delivery of such a source should come as many files.
     """
 
     folder: str
     line_sep: str | None = None
-    whole_file_bytes: int = 512 * 2**20
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         reader = spark.read.option("recursiveFileLookup", "true")
@@ -69,20 +67,20 @@ def _paths_by_dataset(spark: SparkSession, drops: Drops, paths: Iterable[str] |
     known = {source.name for source in SOURCES}
     grouped = defaultdict(list)
     for path in paths:
-        dataset = path.removeprefix(root).split("/")[0].removeprefix("dataset=").removesuffix(".csv")
+        top = path.removeprefix(root).split("/")[0]
+        dataset = top.removeprefix("dataset=") if top.startswith("dataset=") else top.removesuffix(".csv")
         grouped[dataset if dataset in known else UNKNOWN_DATASET].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
     return grouped
 
 
-def _read_lines(spark: SparkSession, drops: Drops, dataset: str, paths: list[str], above_bytes: int = -1) -> DataFrame:
+def _read_lines(spark: SparkSession, drops: Drops, dataset: str, paths: list[str]) -> DataFrame:
     text = drops.reader(spark).schema("value string").text(paths)
-    return text.where(F.col("_metadata.file_size") > above_bytes).select(
+    return text.select(
         F.lit(dataset).alias("dataset"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_size").alias("file_size"),
     )
 
 
@@ -96,7 +94,7 @@ class _Layout(NamedTuple):
     """What the accepted files of one source call for, taken together."""
 
     width: int = 1
-    largest_file: int = 0
+    most_values: int = 1
     has_blank_lines: bool = False
     names: Sequence[str] = ()
 
@@ -107,22 +105,12 @@ def _read_values(spark: SparkSession, drops: Drops, source: Source, paths: list[
     # With a column to prune, the parser pads and cuts records instead of raising on each of them.
     reader = drops.reader(spark).schema(", ".join(f"{name} string" for name in [*positions, "_unused"]))
     reader.options(header="true", mode="PERMISSIVE", escape=source.escape, multiLine=source.multiline)
-    records = reader.option("charToEscapeQuoteEscaping", "\0").csv(paths)
-
-    leftover = None
-    if source.multiline and layout.largest_file > drops.whole_file_bytes:
-        records = records.where(F.col("_metadata.file_size") <= drops.whole_file_bytes)
-        lines = _read_lines(spark, drops, source.name, paths, above_bytes=drops.whole_file_bytes)
-        numbered = sequence_in_task(lines, ["dataset", "file_name", "block"], ["line_id"])
-        renumbered = numbered.withColumn("line_id", F.col("position"))
-        leftover = whole_records(renumbered).where("line_text != '' AND (block > 0 OR line_id > 1)")
-    elif not source.multiline and layout.has_blank_lines:
-        leftover = _read_lines(spark, drops, source.name, paths).where(_is_blank_line())
-
+    records = reader.options(charToEscapeQuoteEscaping="\0", maxColumns=layout.most_values + _SPARE_VALUES).csv(paths)
     values = records.select(F.col("_metadata.file_path").alias("file_name"), F.array(*positions).alias("values"))
-    if leftover is None:
+    if source.multiline or not layout.has_blank_lines:
         return values
-    return values.union(leftover.select("file_name", split_record(F.col("line_text"), source.escape)))
+    blank_lines = _read_lines(spark, drops, source.name, paths).where(_is_blank_line())
+    return values.union(blank_lines.select("file_name", F.array("line_text")))
 
 
 def _column_names(headers: Sequence[str]) -> list[str]:
@@ -139,8 +127,6 @@ def _column_names(headers: Sequence[str]) -> list[str]:
 def _bind(values: DataFrame, accepted: DataFrame, source: Source, layout: _Layout, few_files: bool) -> DataFrame:
     """Give the values their names. Unnamed columns are dropped and further named ones are kept."""
     extras = sorted(set(layout.names) - {"", *source.columns})
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the {source.name} files name more than {MAX_EXTRA_COLUMNS} unexpected columns")
     headers = [*source.columns, *extras]
     positions = F.transform(F.lit(headers), lambda name: (F.array_position("cells", name) - 1).cast("int"))
     layouts = accepted.select("file_name", positions.alias("positions"))
@@ -151,14 +137,9 @@ def _bind(values: DataFrame, accepted: DataFrame, source: Source, layout: _Layou
 
 def _layouts(accepted: DataFrame) -> dict[str, _Layout]:
     summaries = (
-        accepted.withColumn("name", F.explode("cells"))
+        accepted.withColumns({"width": F.size("cells"), "name": F.explode("cells")})
         .groupBy("dataset")
-        .agg(
-            F.max(F.size("cells")),
-            F.max("file_size"),
-            F.bool_or("has_blank_lines"),
-            F.slice(F.collect_set("name"), 1, 2 * MAX_EXTRA_COLUMNS),
-        )
+        .agg(F.max("width"), F.max("most_values"), F.bool_or("has_blank_lines"), F.collect_set("name"))
     )
     return {dataset: _Layout(*figures) for dataset, *figures in summaries.collect()}
 
@@ -173,7 +154,7 @@ def land(spark: SparkSession, drops: Drops, paths: Iterable[str] | None = None)
     datasets = list(delivered) or [UNKNOWN_DATASET]
     scans = side_by_side(spark, lambda dataset: _read_lines(spark, drops, dataset, delivered[dataset]), datasets)
     figures = [
-        F.max("file_size").alias("file_size"),
+        most_values_in_a_record().alias("most_values"),
         # With a set among the aggregates, Spark keeps one entry per file instead of sorting all lines.
         F.array_contains(F.collect_set(_is_blank_line()), True).alias("has_blank_lines"),
     ]

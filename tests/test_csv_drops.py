@@ -7,11 +7,12 @@ import random
 import pytest
 
 from chartfold.operators.csv_records import whole_records
+from chartfold.plans.bronze import bronze_job, csv_header_check
 from chartfold.sources import csv_drops
 from chartfold.sources.csv_drops import Drops, land
 from chartfold.sources.line_archive import archived_lines
 from chartfold.sources.schemas import ANSWERS, PATIENTS
-from tests.support import settings, table, tuples
+from tests.support import settings, table, tuples, write_tables
 
 PATIENT_HEADER = ",".join(PATIENTS.columns)
 
@@ -51,20 +52,44 @@ def test_a_missing_drop_folder_is_an_error_not_an_empty_delivery(spark, tmp_path
         land(spark, Drops(str(tmp_path / "mistyped")))
 
 
-def test_a_large_file_read_in_blocks_gives_the_records_it_was_written_from(spark, tmp_path):
+def test_a_file_gives_at_any_size_the_records_it_was_written_from(spark, tmp_path):
     draw = random.Random(0)
     records = [
-        (f"{number:03d}", *("".join(draw.choices('ab",\n ', k=draw.randint(1, 6))) for _ in range(7)))
+        (f"{number:03d}", *("".join(draw.choices('ab",\n\r ', k=draw.randint(1, 6))) for _ in range(7)))
         for number in range(300)
     ]
     records.append(("999", "a value over many blocks\n" * 200, *"abcdef"))
     content = io.StringIO()
     csv.writer(content, lineterminator="\n").writerows([PATIENTS.columns, *records])
     folder = drop_folder(tmp_path, {"patients/large.csv": content.getvalue(), "patients/small.csv": PATIENT_HEADER})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        for whole_file_bytes in (1000, 10**6):
-            patients = land(spark, Drops(folder, whole_file_bytes=whole_file_bytes)).datasets.patients
-            assert tuples(patients.drop("source_file")) == records
+    for block_size in ("1000", "1m"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": block_size}):
+            assert tuples(land(spark, Drops(folder)).datasets.patients.drop("source_file")) == records
+
+
+def test_any_number_of_further_columns_and_surplus_values_lands(spark, tmp_path):
+    extras = [f"extra{number:04d}" for number in range(1001)]
+    files = {
+        "opposition_recherche/wide.csv": f"ipp,opposition,date_recueil,{','.join(extras)}\n1,O,,{','.join(extras)}\n",
+        "opposition_recherche/long.csv": f"ipp,opposition,date_recueil\n2,N,{',' * 50_000}\n",
+        "patients.csv": f"{PATIENT_HEADER}\n3" + f'{"," * 15_000}"two\nlines"' * 5 + "\n4,next\n",
+    }
+    datasets = land(spark, Drops(drop_folder(tmp_path, files))).datasets
+    assert datasets.answers.columns == [*ANSWERS.columns, *extras, "source_file"]
+    assert tuples(datasets.answers.select("ipp", extras[-1])) == [("1", extras[-1]), ("2", None)]
+    assert tuples(datasets.patients.select("ipp", "nom_naissance")) == [("3", None), ("4", "next")]
+
+
+def test_the_header_check_accepts_exactly_what_lands(spark, tmp_path):
+    files = [
+        (ANSWERS.name, "marked", '\ufeff"ipp",opposition,date_recueil'),
+        (ANSWERS.name, "spaced", " ipp,opposition,date_recueil"),
+        ("patients.csv", "suffixed", PATIENT_HEADER),
+    ]
+    texts = [(dataset, name, text) for dataset, name, header in files for text in (header, name)]
+    folder = write_tables(tmp_path, csv_lines=[(line_id, *line) for line_id, line in enumerate(texts)])
+    accepted = tuples(csv_header_check(spark, folder).where("accepted").select("file_name"))
+    assert accepted == tuples(bronze_job(spark, folder).selectExpr("field_values[0] AS ipp")) == [("marked",)]
 
 
 def test_broken_quoting_stops_nothing(spark, tmp_path):
