@@ -1,6 +1,6 @@
 """Recoding free values from a mapping table kept by hand, instead of the built-in code lists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.functions.codes import DEFAULT_ADDRESS_USE, address_use, opposition_code, sex_code
@@ -45,26 +45,30 @@ class MappingTable:
         self.entries = codes.withColumn("in_table", F.lit(True))
         self._small = fits_broadcast(self.entries)
 
-    def recode(self, values: DataFrame) -> DataFrame:
-        """Add ``mapped_code`` and ``in_table`` to rows with a ``field_name`` and a ``raw_value``."""
-        defaults = [F.when(F.col("field_name") == field, code) for field, code in DEFAULT_CODES.items()]
+    def _with_entry(self, values: DataFrame, otherwise: Column) -> DataFrame:
         found = look_up(_with_spelling(values), self.entries, _ENTRY, small=self._small)
         return found.select(
             *[f"`{name}`" for name in values.columns],
-            F.coalesce("mapped_code", *defaults).alias("mapped_code"),
+            F.coalesce("mapped_code", otherwise).alias("mapped_code"),
             F.isnotnull("in_table").alias("in_table"),
         )
 
+    def recode(self, values: DataFrame) -> DataFrame:
+        """Add ``mapped_code`` and ``in_table`` to rows with a ``field_name`` and a ``raw_value``."""
+        defaults = [F.when(F.col("field_name") == field, code) for field, code in DEFAULT_CODES.items()]
+        return self._with_entry(values, otherwise=F.coalesce(*defaults))
+
     def clean(self, bronze: Datasets) -> Datasets:
         """The Silver layer with sex, opposition and address use as the table says.
 
-        A spelling that the table lacks keeps its built-in code, so a gap in it never loses an opposition.
+        A spelling that the table lacks, or lists without a code, keeps its built-in code. So a gap in
+        the table never loses an opposition.
         """
 
         def with_code(rows: DataFrame, field: str) -> DataFrame:
-            found = self.recode(rows.withColumns({"field_name": F.lit(field), "raw_value": F.col(field)}))
-            code = F.when(F.col("in_table"), F.col("mapped_code")).otherwise(BUILTIN_RECODERS[field](F.col(field)))
-            return found.withColumn("mapped_code", code).drop("field_name", "raw_value", "in_table")
+            values = rows.withColumns({"field_name": F.lit(field), "raw_value": F.col(field)})
+            found = self._with_entry(values, otherwise=BUILTIN_RECODERS[field](F.col(field)))
+            return found.drop("field_name", "raw_value", "in_table")
 
         def stored_as(rows: DataFrame, column: str) -> DataFrame:
             return rows.withColumn(column, F.col("mapped_code")).drop("mapped_code")

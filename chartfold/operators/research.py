@@ -57,16 +57,18 @@ def generalize(members: DataFrame, min_group: int) -> DataFrame:
     Persons are shown at the finest ``level`` at which enough of those not yet shown share their
     traits. The few left after the coarsest have all traits withheld. Levels are chosen on the counts
     per combination of traits, which the calendar and the five digits of a postal code keep bounded.
+
+    Nothing else is shown: no patient number, and no row order that could stand in for one.
     """
     postal_code = F.regexp_substr("postal_code", F.lit(r"\A[0-9]{5}\z")).alias("postal_code")
     traits = F.struct("gender", "birth_year", postal_code).alias("traits")
-    persons = materialize(members.select("patient_id", traits), "traits")
+    persons = materialize(members.select(traits), "traits")
     groups = persons.groupBy("traits").count().withColumn("shown", F.lit(None))
     for shown in map(_shown_at, range(len(GENERALIZATION_LEVELS))):
         alike = F.sum(F.when(F.isnull("shown"), F.col("count"))).over(Window.partitionBy(shown))
         groups = groups.withColumn("shown", F.coalesce("shown", F.when(alike >= min_group, shown)))
     chosen = materialize(groups.select("traits", "shown"), "levels")
-    return look_up(persons, chosen, ["traits"]).select("patient_id", "shown.*")
+    return look_up(persons, chosen, ["traits"]).sortWithinPartitions("shown").select("shown.*")
 
 
 def opposition_by_gender_and_decade(patients: DataFrame, answers: DataFrame, links: DataFrame) -> DataFrame:

@@ -160,13 +160,13 @@ FROM streets WHERE street_key != '' QUALIFY same_as < entry_no"""
 
 
 def _mapped(field: str, builtin: str) -> str:
-    """SQL for a field's code in the mapping table, or its built-in code if the table lacks the spelling."""
+    """SQL for a field's code in the mapping table, or its built-in code if the table has none for it."""
     applying = f"""FROM code_mappings
         WHERE field_name = '{field}' AND lower(trim(raw_value, ' ')) = lower(trim(written, ' '))"""
-    return f"if(EXISTS ({applying}), (SELECT max(mapped_code) {applying}), {builtin})"
+    return f"coalesce((SELECT max(mapped_code) {applying}), {builtin})"
 
 
-_MAPPED_USE = f"""coalesce({_mapped("type_adresse", _ADDRESS_USE)}, 'home')"""
+_MAPPED_USE = _mapped("type_adresse", _ADDRESS_USE)
 
 MAPPED_DOCUMENTS = f"""
 WITH patients AS (SELECT *, sexe AS written FROM main.patients),

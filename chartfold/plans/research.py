@@ -22,7 +22,7 @@ def research_cohort(spark: SparkSession, folder: str, output: str | None = None)
 def research_cohort_generalized(
     spark: SparkSession, folder: str, output: str | None = None, min_group: int = 5
 ) -> DataFrame:
-    """Store the cohort with birth year and postal code made just coarse enough that they single nobody out."""
+    """Store the cohort without numbers, and with birth year and postal code coarse enough to single nobody out."""
     extract = generalize(cohort(Tables(spark, folder).silver), min_group)
     return write_parquet(extract, output_path(spark, output, "research/cohort_generalized"))
 

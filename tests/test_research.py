@@ -33,5 +33,5 @@ def test_each_person_is_shown_at_the_finest_level_that_hides_them(spark, request
     expected |= {person["patient_id"]: WITHHELD for person in waiting}
 
     found = tuples(research.research_cohort_generalized(spark, folder, min_group=min_group))
-    assert found == [(patient_id, *expected[patient_id]) for patient_id in sorted(expected)]
-    assert min(Counter(row[1:] for row in found if row[1:] != WITHHELD).values()) >= min_group
+    assert Counter(found) == Counter(expected.values())
+    assert min(Counter(row for row in found if row != WITHHELD).values()) >= min_group
