@@ -1,5 +1,6 @@
 """The constraints that a Patient JSON line must meet to be published or loaded."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ RECEIVED_PATIENT = {
     "address": "array<struct<line: variant, postalCode: string, city: string>>",
     "extension": "array<struct<url: variant>>",
 }
+_KNOWN_KEYS = sorted({*RECEIVED_PATIENT, *re.findall(r"(\w+):", " ".join(RECEIVED_PATIENT.values()))})
 GENDERS = ("male", "female", "other", "unknown")
 RESERVED_DOMAIN = "example.org"
 # Rules whose breach is reported without holding the document back.
@@ -74,7 +76,7 @@ def _requirements(patient: Column, members: Column) -> dict[str, Column]:
 def validate(lines: DataFrame, column: str) -> DataFrame:
     """Add the ``patient`` as read, the sorted list ``broken`` of rule names, and whether it ``passes``.
 
-    A line that is not one JSON object breaks only the rule ``json``.
+    A line that is not one JSON object breaks only the rule ``json``. Unknown members may be repeated.
     """
     members = F.col("_members")
     declared = [
@@ -84,9 +86,10 @@ def validate(lines: DataFrame, column: str) -> DataFrame:
     requirements = _requirements(F.col("patient"), members)
     breaches = {rule: ~holds.eqNullSafe(True) for rule, holds in sorted(requirements.items())}
     return (
-        lines.withColumn("_members", json.read_object(F.col(column), list(RECEIVED_PATIENT)))
+        lines.withColumn("_line", json.with_distinct_keys(F.col(column), _KNOWN_KEYS))
+        .withColumn("_members", json.read_object(F.col("_line"), list(RECEIVED_PATIENT)))
         .withColumn("patient", F.struct(*declared))
         .withColumn("broken", F.when(members.isNull(), F.lit(["json"])).otherwise(labels_where(breaches)))
         .withColumn("passes", F.array_size(F.array_except("broken", F.lit(list(WARNING_RULES)))) == 0)
-        .drop("_members")
+        .drop("_line", "_members")
     )

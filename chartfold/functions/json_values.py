@@ -31,6 +31,21 @@ def read_object(line: Column, members: Sequence[str]) -> Column:
     return F.transform(F.array(parsed), only_object)[0]
 
 
+def with_distinct_keys(line: Column, known: Sequence[str]) -> Column:
+    """The line in a form that VARIANT accepts although it repeats keys other than the ``known`` ones.
+
+    Only a line that is refused as it stands is rewritten, by numbering those keys.
+    """
+
+    def numbered(token: Column, place: Column) -> Column:
+        name = F.when(token.startswith('"') & token.endswith(":"), F.try_parse_json(F.rtrim(token, F.lit(":"))))
+        renamed = F.overlay(token, F.format_string("%d ", place), 2, 0)
+        return F.when(~name.cast("string").isin(*known), renamed).otherwise(token)
+
+    tokens = F.regexp_extract_all(line, F.lit(r'(?s)"(?:[^"\\]++|\\.)*+"?(?:\s*+:)?|[^"]++'), 0)
+    return F.when(F.try_parse_json(line).isNull(), F.array_join(F.transform(tokens, numbered), "")).otherwise(line)
+
+
 def shaped(value: Column, shape: str) -> Column:
     """The value as the DDL type ``shape``, with null in every place where it has another shape."""
     return F.try_variant_get(value, "$", shape)
