@@ -1,8 +1,7 @@
 """Walks over links between numbers, in a number of passes that grows with the logarithm of their length.
 
 Every pass is written to shared storage, so a lost executor costs one task and plans stay shallow.
-Both sides of each join are stored tables, which lets adaptive execution broadcast the one that has
-become small and split the partition of a node that many others point to.
+A catch-all number is a node that very many others point to, so every join on such a node is salted.
 """
 
 from itertools import count
@@ -11,12 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.frames import union_all
-from chartfold.session import side_by_side
+from chartfold.operators.skew import HotKeys, find_hot_keys, join_both_ends, salted_join
 from chartfold.sources.scratch import materialize
 
-# Shortcuts around a cycle could double for ever; beyond this length they only add cost.
-_LONGEST_SHORTCUT = 2**30
-
 
 def _walk(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Double the reach of ``(node, ahead, hops)`` until it brings nothing new.
@@ -25,7 +21,7 @@ def _walk(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``lowest``, the least node they come to and the hops until they first do.
     """
     goes_on = steps.selectExpr("node AS ahead", "true AS goes_on")
-    state = steps.join(goes_on, "ahead", "left").selectExpr(
+    state = salted_join(steps, goes_on, ["ahead"]).selectExpr(
         "node", "ahead", "hops", "struct(ahead AS node, hops) AS lowest", "goes_on IS NULL AS ended", "true AS changed"
     )
     ended = []
@@ -37,7 +33,7 @@ def _walk(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
         if not state.selectExpr("any(NOT ended) AND any(changed)").first()[0]:
             return union_all(ended), walking
         onward = union_all([*ended[:-1], state]).selectExpr("node AS ahead", "struct(*) AS onward")
-        state = walking.join(onward, "ahead").selectExpr(
+        state = salted_join(walking, onward, ["ahead"], "inner").selectExpr(
             "node",
             "onward.ahead",
             "hops + onward.hops AS hops",
@@ -84,7 +80,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     picks = materialize(picks, "picks")
     leader = F.when(draw("pick") < draw("second_pick"), F.col("pick")).otherwise(F.col("second_pick"))
     second_picks = picks.selectExpr("node AS pick", "pick AS second_pick")
-    return picks.join(second_picks, "pick").select("node", leader.alias("leader"))
+    return salted_join(picks, second_picks, ["pick"], "inner").select("node", leader.alias("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -101,59 +97,81 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         leaders = _leaders(edges, seed)
         levels.append(leaders)
-        edges = (
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .selectExpr("leader_a AS a", "leader_b AS b")
-        )
+        edges = join_both_ends(edges, leaders).selectExpr("leader_a AS a", "leader_b AS b")
     components = levels.pop().toDF("node", "component") if levels else edges.toDF("node", "component")
     for leaders in reversed(levels):
-        joined = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        joined = salted_join(leaders, components.toDF("leader", "component"), ["leader"])
         components = joined.selectExpr("node", "coalesce(component, leader) AS component")
     return components
 
 
-def _relax(known: DataFrame, routes: DataFrame) -> DataFrame:
-    """Offer the distances that ``improved`` in the last pass along every route."""
-    offers = (
-        known.where("improved")
-        .join(_both_ways(routes), "node")
-        .selectExpr("other AS node", "struct(nearest.distance + length AS distance, nearest.origin) AS offer")
-    )
-    return (
-        union_all([known.select("node", "nearest"), offers], fill=True)
-        .groupBy("node")
-        .agg(F.min("nearest").alias("before"), F.min("offer").alias("offer"))
-        .selectExpr("node", "least(before, offer) AS nearest", "before IS NULL OR offer < before AS improved")
+def _leaving(routes: DataFrame, settled: int, seed: int, hot: HotKeys) -> DataFrame:
+    """The nodes that can be taken out of the graph together, with their ``nearest`` origin so far.
+
+    A node can go if that distance is ``settled``, since no path gains by passing it. It can also go
+    if it has at most two routes, ``one`` and ``two``, and their other ends stay.
+    """
+    nodes = routes.groupBy("node").agg(
+        F.expr("min(struct(length AS distance, origin)) FILTER (WHERE other IS NULL) AS nearest"),
+        F.expr("min(struct(other, length)) FILTER (WHERE other IS NOT NULL) AS one"),
+        F.expr("max(struct(other, length)) FILTER (WHERE other IS NOT NULL) AS two"),
+        F.expr("count(other) <= 2 AS thin"),
     )
+    nodes = nodes.withColumn("final", F.col("nearest.distance").eqNullSafe(settled)).where("final OR thin")
+    around = salted_join(routes, nodes.select("node", "final"), ["node"], "inner", hot)
+    held = around.where(f"final OR xxhash64(node, {seed}) < xxhash64(other, {seed})").select("other").distinct()
+    return nodes.join(held, F.expr("node = other AND NOT final"), "left_anti").drop("thin")
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    onward = shortcuts.join(shortcuts.toDF("b", "beyond", "further"), "b").where(f"length < {_LONGEST_SHORTCUT}")
-    return onward.selectExpr("a", "beyond AS b", "length + further AS length")
+def _without(routes: DataFrame, leaving: DataFrame, hot: HotKeys) -> DataFrame:
+    """The routes among the nodes that stay. Those that leave pass on their origin and a route between their ends."""
+    offers = salted_join(routes, leaving.where("nearest IS NOT NULL"), ["node"], "inner", hot).selectExpr(
+        "other AS node", "bigint(NULL) AS other", "nearest.distance + length AS length", "nearest.origin"
+    )
+    bridged = leaving.where("NOT final AND one.other != two.other")
+    bridges = _both_ways(bridged.selectExpr("one.other AS a", "two.other AS b", "one.length + two.length AS length"))
+    staying = union_all([routes, offers.where("node IS NOT NULL"), bridges], fill=True)
+    for end in ("node", "other"):
+        # Rows without another end are tested by their node again, so that null is no hot key.
+        ends = staying.withColumn("end", F.coalesce(end, "node"))
+        staying = salted_join(ends, leaving.selectExpr("node AS end"), ["end"], "left_anti", hot.named("end"))
+    shortest = staying.groupBy("node", "other").agg(F.min(F.struct("length", "origin")).alias("shortest"))
+    return shortest.select("node", "other", "shortest.*")
+
+
+def _put_back(leaving: DataFrame, known: DataFrame) -> DataFrame:
+    """The true ``nearest`` of nodes that left: the one they had, or one through the ends of their routes."""
+    for route in ("one", "two"):
+        ends = leaving.withColumn("end", F.coalesce(f"{route}.other", "node"))
+        via = F.expr(f"if(beyond IS NULL, NULL, struct(beyond.distance + {route}.length AS distance, beyond.origin))")
+        joined = salted_join(ends, known.toDF("end", "beyond"), ["end"])
+        leaving = joined.withColumn("nearest", F.least("nearest", via)).drop("beyond")
+    return leaving.select("node", "nearest").where("nearest IS NOT NULL")
 
 
 def nearest_marked(edges: DataFrame, marked: DataFrame) -> DataFrame:
     """Per node that reaches a ``marked`` one: the ``distance`` and the least such node, ``origin``.
 
     ``(a, b)`` edges count in both directions, and a marked node is at distance 0 from itself.
-    Distances are relaxed until none improves. Each pass adds shortcuts twice as long as the last
-    along the direction from ``a`` to ``b``; they are lengths of real paths, so results stay exact.
-    """
-
-    def stored(*tables: DataFrame) -> list[DataFrame]:
-        return side_by_side(edges.sparkSession, lambda rows: materialize(rows, "distances"), tables)
 
-    steps = materialize(edges.where("a != b").distinct().withColumn("length", F.lit(1).cast("bigint")), "edges")
-    origins = marked.distinct().selectExpr("node", "struct(0L AS distance, node AS origin) AS nearest")
-    linked = _both_ways(steps).select("node").distinct()
-    known, shortcuts = stored(
-        origins.join(linked, "node", "left_semi").withColumn("improved", F.lit(True)),
-        steps.groupBy("a").agg(F.min("b").alias("b"), F.min("length").alias("length")),
-    )
-    routes = steps
-    while not known.where("improved").isEmpty():
-        known, shortcuts = stored(_relax(known, routes), _doubled(shortcuts))
-        routes = routes.union(shortcuts)
-    unlinked = origins.join(linked, "node", "left_anti")
-    return known.select("node", "nearest.*").union(unlinked.select("node", "nearest.*"))
+    Each pass takes out the nodes whose distance is settled and about a third of those with at most two
+    routes (Miller and Reif, tree contraction); they are then put back in reverse order. Chains, trees
+    and cycles thus shrink geometrically, whichever way their links point. Only a part in which every
+    node keeps three routes is walked distance by distance.
+    """
+    # A route without another end stands for the way to the nearest origin found so far.
+    origins = marked.selectExpr("node", "0L AS length", "node AS origin")
+    links = _both_ways(edges.where("a != b").selectExpr("a", "b", "1L AS length"))
+    routes, levels = union_all([links, origins], fill=True).distinct(), []
+    for seed in count():
+        routes = materialize(routes, "routes")
+        (settled,) = routes.where("other IS NULL").agg(F.min("length")).first()
+        if settled is None:
+            break
+        hot = find_hot_keys(routes, ["node"])
+        levels.append(materialize(_leaving(routes, settled, seed, hot), "leaving"))
+        routes = _without(routes, levels[-1], hot)
+    known = [routes.limit(0).selectExpr("node", "struct(length AS distance, origin) AS nearest")]
+    for leaving in reversed(levels):
+        known.append(materialize(_put_back(leaving, union_all(known)), "distances"))
+    return union_all(known).select("node", "nearest.*")

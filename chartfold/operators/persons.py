@@ -1,6 +1,7 @@
 """The Gold person: best record, addresses and opposition in one typed row."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,16 @@ from chartfold.operators.addresses import (
     distinct_entries,
     entry_in_list_order,
 )
-from chartfold.operators.crosswalk import attach_person, person_links
+from chartfold.operators.crosswalk import attach_person, person_links, persons_with_many_rows
 from chartfold.operators.frames import union_all
 from chartfold.operators.opposition import opposition_flags
+from chartfold.operators.skew import HotKeys, hot_row_count, input_bytes, look_up
 from chartfold.operators.survivorship import candidate, master_records, named_survivors, ranked_record
 from chartfold.sources.schemas import Datasets
+from chartfold.sources.scratch import materialize
+
+# Files of fewer bytes than this per hot row hold no list that is worth a job to avoid.
+_LIST_ITEM_BYTES = 100
 
 
 def _published_identity() -> list[Column]:
@@ -74,6 +80,24 @@ def _persons(facts: DataFrame, further_lists: Collection[str] = ()) -> DataFrame
     )
 
 
+def _unpublished_catch_alls(silver: Datasets, links: DataFrame) -> HotKeys | None:
+    """The persons with very many addresses who have no usable record, and so get no document."""
+    if input_bytes(silver.addresses) < hot_row_count(links) * _LIST_ITEM_BYTES:
+        return None
+    hot = persons_with_many_rows(silver.addresses, links)
+    if not hot:
+        return None
+    published = master_records(silver.patients, links).where(hot.test()).select(F.xxhash64("patient_id")).collect()
+    return replace(hot, hashes=tuple(set(hot.hashes) - {value for (value,) in published}))
+
+
+def _without_persons(rows: DataFrame, links: DataFrame, persons: HotKeys) -> DataFrame:
+    """Drop the rows that belong to none but these persons."""
+    numbers = attach_person(rows.select("ipp").distinct(), links).groupBy("ipp")
+    theirs = numbers.agg(F.bool_and(persons.test()).alias("theirs")).where("theirs").select("ipp")
+    return look_up(rows.where("ipp IS NOT NULL"), materialize(theirs, "numbers"), ["ipp"], "left_anti")
+
+
 def consolidate(silver: Datasets, links: DataFrame | None = None, **further_lists: DataFrame) -> DataFrame:
     """One row per Gold person. ``links`` replaces the one-hop reading of the crosswalk.
 
@@ -83,13 +107,17 @@ def consolidate(silver: Datasets, links: DataFrame | None = None, **further_list
     Records, addresses and oppositions travel as one table of facts. It is folded per number, joined
     to the links and folded per person, so any number of sources take two shuffles and one join.
     Tasks fold their own rows before each shuffle, which leaves of a catch-all number only what its
-    document will show.
+    document will show. No address list is built for a catch-all that gets no document.
     """
     if links is None:
         links = person_links(silver.crosswalk)
-    lists = {"sightings": address_sightings(silver.addresses), **further_lists}
+    unpublished = _unpublished_catch_alls(silver, links)
+    addresses = _without_persons(silver.addresses, links, unpublished) if unpublished else silver.addresses
+    lists = {"sightings": address_sightings(addresses), **further_lists}
     facts = _facts("ipp", silver.patients.select("ipp", ranked_record().alias("record")), silver.answers, lists)
     per_number = attach_person(_fold(facts, "ipp", "record", lists), links)
+    if unpublished:
+        per_number = per_number.where(~unpublished.test())
     # Lists go on item by item, so that many numbers of one person add each item once. The record rides on the first.
     itemized = per_number.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("item_no", "items"))
     riding = F.when(F.expr("record IS NOT NULL AND coalesce(item_no, 0) = 0"), candidate()).alias("candidate")

@@ -7,7 +7,7 @@ every row find the hot keys here and treat them apart.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ _SAMPLED_ROWS_OF_A_HOT_KEY = 50
 # Beyond the heaviest thousand, a key holds less than 0.1% of the rows and takes the usual path.
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 2048
+# Hardly any stored row is smaller, so files of fewer bytes than this per hot row need no sample.
+_LEAST_ROW_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def named(self, *keys: str) -> "HotKeys":
+        """The same hot values in columns of other names."""
+        return replace(self, keys=keys)
+
     def test(self) -> Column:
         """Whether a row has a hot key; never null."""
         listed = ", ".join(f"{value}L" for value in self.hashes)
@@ -55,12 +61,20 @@ def hot_row_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from, by file statistics. It is huge where Spark does not know it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], via: Transform | None = None) -> HotKeys:
-    """Estimate from a thin sample which keys are hot. This runs a job.
+    """Estimate from a thin sample which keys are hot. This runs a job, unless the input is tiny.
 
     ``via`` derives the keys from the sampled rows, for keys that are costly to work out for all.
     """
     limit = hot_row_count(rows)
+    if input_bytes(rows) < limit * _LEAST_ROW_BYTES:
+        return HotKeys(tuple(keys), (), 1)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / limit)
     sample = rows.sample(fraction, seed=0)
     counts = (via(sample) if via else sample).groupBy(F.xxhash64(*keys).alias("hash")).count()
@@ -93,6 +107,20 @@ def salted_join(
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_ends(pairs: DataFrame) -> HotKeys:
+    """The values that very many pairs have as their ``a`` or ``b``."""
+    return find_hot_keys(pairs, ["end"], via=lambda sample: sample.selectExpr("explode(array(a, b)) AS end"))
+
+
+def join_both_ends(pairs: DataFrame, table: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+    """Join ``a`` and ``b`` to the table's first column, adding each other column as ``<name>_a`` and ``<name>_b``."""
+    hot = hot_ends(pairs) if hot is None else hot
+    for end in ("a", "b"):
+        renamed = table.toDF(end, *[f"{name}_{end}" for name in table.columns[1:]])
+        pairs = salted_join(pairs, renamed, [end], how, hot.named(end))
+    return pairs
+
+
 def with_group_figures(
     rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -1,10 +1,11 @@
+import inspect
 import os
 
 import pytest
 
 from chartfold.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import FEW_ROWS_ARE_HOT, settings, write_tables
+from tests.support import FEW_ROWS_ARE_HOT, settings, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,13 +27,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
 
 
 @pytest.fixture(scope="session")
-def medium_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_folder(samples):
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_folder(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +51,20 @@ def hot_keys(spark):
     """Treat keys of a few rows as hot, so that small tables take the paths meant for huge groups."""
     with settings(spark, FEW_ROWS_ARE_HOT):
         yield
+
+
+@pytest.fixture
+def run(spark, tmp_path, tmp_path_factory):
+    """Run a plan on tables given as rows. What it writes goes to the test's folder."""
+
+    def run_plan(plan, *arguments, **tables):
+        output = {"output": str(tmp_path)} if "output" in inspect.signature(plan).parameters else {}
+        return plan(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables), *arguments, **output)
+
+    return run_plan
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    """Read back a table that ``run`` has written."""
+    return lambda name: tuples(spark.read.parquet(str(tmp_path / name)))

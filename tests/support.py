@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
-from collections import Counter
+import json
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -16,6 +17,7 @@ from chartfold.sources.schemas import TABLE_SCHEMAS
 
 FEED_START = datetime(2025, 3, 29)
 FEW_ROWS_ARE_HOT = {HOT_ROWS_SETTING: "12"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def arrow_table(name: str, rows) -> pa.Table:
@@ -37,6 +39,11 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def record(ipp, name="Vidal", given=None, born=None, sex=None, died=None, until=None) -> tuple:
+    """A row of ``patients``."""
+    return str(ipp), name, None, given, born, sex, died, until
+
+
 def message(message_id: int, ipp: str | None, hour: float, delay: float = 0, **values) -> dict:
     """A feed message sent at ``hour`` and received ``delay`` hours later."""
     sent_at = FEED_START + timedelta(hours=hour)
@@ -96,3 +103,35 @@ def settings(spark, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def task_metrics(spark, folder: Path):
+    """Yields a dict that afterwards lists, by stage, the metrics of the tasks run in the block, from an event log."""
+    folder.mkdir()
+    context, jvm, stages = spark._jsc.sc(), spark._jvm, defaultdict(list)
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield stages
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / "events").open() as lines:
+        for event in map(json.loads, lines):
+            if "Task Metrics" in event:
+                stages[event["Stage ID"]].append(event["Task Metrics"])
+
+
+def rows_scanned(stages: dict[int, list]) -> int:
+    return sum(task["Input Metrics"]["Records Read"] for tasks in stages.values() for task in tasks)
+
+
+def most_rows_shuffled_to_a_task(stages: dict[int, list]) -> int:
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for tasks in stages.values() for task in tasks)

@@ -89,3 +89,19 @@ def test_nearest_marked_node(spark, edges, passes):
     expected = sorted((node, *found) for node, found in search(edges, marked).items())
     assert tuples(nearest) == expected
     assert len(passes) < 60 < max(distance for _, distance, _ in expected)
+
+
+@pytest.mark.parametrize("legs", [0, 2], ids=["path", "caterpillar"])
+def test_links_of_alternating_direction_take_few_passes(spark, passes, legs):
+    edges = [(node, node + 1)[:: (-1) ** node] for node in range(1000)]
+    edges += [(node + 2000 * leg, node + 2000 * (leg + 1)) for node in range(1000) for leg in range(legs)]
+    nearest = graphs.nearest_marked(small_table(spark, edges, "a bigint, b bigint"), spark.range(1).toDF("node"))
+    assert tuples(nearest) == sorted((node, *found) for node, found in search(edges, [0]).items())
+    assert passes.count("leaving") < 25
+
+
+def test_distances_in_a_tangle_that_does_not_contract(spark):
+    draw = random.Random(1)
+    edges = [(draw.randrange(400), draw.randrange(400)) for _ in range(900)]
+    nearest = graphs.nearest_marked(small_table(spark, edges, "a bigint, b bigint"), spark.range(3).toDF("node"))
+    assert tuples(nearest) == sorted((node, *found) for node, found in search(edges, range(3)).items())
