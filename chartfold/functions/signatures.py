@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 _MAX_DELETION_VARIANTS = 500
 _MAX_DELETION_LENGTH = 64
-# A band agrees on about this share of the pairs right at the similarity threshold.
-_BAND_AGREEMENT = 1 / 6
+# A band agrees on about this share of the pairs right at the similarity threshold, and hardly ever on namesakes.
+_BAND_AGREEMENT = 1 / 16
 
 
 def _deletion_variants(text: Column, edits: int) -> Column:

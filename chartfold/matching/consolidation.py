@@ -3,25 +3,29 @@
 Nothing here changes the crosswalk itself: the merges are proposals for a clerk to confirm.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.functions.signatures import edit_signatures
 from chartfold.functions.text import canonical_text, fold, non_empty, street_key
-from chartfold.matching.duplicates import MATCH_KEYS, one_key_apart
 from chartfold.matching.evidence import Evidence, compare, profile_of, record_values
 from chartfold.matching.matcher import pair_features
+from chartfold.matching.pairs import pairs_sharing_signature
 from chartfold.operators.contacts import national_identifiers, usable_telecoms, values_per_person
 from chartfold.operators.crosswalk import attach_person, person_links, possible_numbers_of
 from chartfold.operators.frames import union_all
 from chartfold.operators.graphs import connected_components
-from chartfold.operators.skew import with_group_figures
+from chartfold.operators.skew import join_both_ends, salted_join, with_group_figures
 from chartfold.operators.survivorship import best_candidates, candidate_records
+from chartfold.session import together
 from chartfold.sources.schemas import Datasets
 from chartfold.sources.scratch import materialize
 
 SHARED_TRAITS = ("national_id", "contact", "address")
 # Records with more family names and more birth dates than this describe a crowd, not a human with typing errors.
-MAX_TRAIT_VARIANTS = 5
+DEFAULT_MAX_VARIANTS = 5
 
 
 def all_values(silver: Datasets, telecoms: DataFrame, external_ids: DataFrame) -> DataFrame:
@@ -38,7 +42,7 @@ def all_values(silver: Datasets, telecoms: DataFrame, external_ids: DataFrame) -
     )
 
 
-def person_evidence(patients: DataFrame, values: DataFrame, links: DataFrame) -> Evidence:
+def person_evidence(patients: DataFrame, values: DataFrame, links: DataFrame, max_variants: int) -> Evidence:
     """Stored evidence on every Gold person. Profiles also carry the winning ``candidate`` and ``is_crowd``."""
     held = materialize(values_per_person(values, links).withColumnRenamed("patient_id", "entity"), "evidence")
     best = best_candidates(candidate_records(patients, links)).where("candidate.record.nom_naissance IS NOT NULL")
@@ -46,71 +50,98 @@ def person_evidence(patients: DataFrame, values: DataFrame, links: DataFrame) ->
         F.col("patient_id").alias("entity"), profile_of(F.col("candidate.record")).alias("profile"), "candidate"
     )
     variants = F.least(*[F.count_if(F.col("trait") == trait) for trait in ("family", "birth")])
-    sizes = held.groupBy("entity").agg(F.count("*").alias("bulk"), (variants > MAX_TRAIT_VARIANTS).alias("is_crowd"))
+    sizes = held.groupBy("entity").agg(F.count("*").alias("bulk"), (variants > max_variants).alias("is_crowd"))
     return Evidence(materialize(profiles.join(sizes, "entity"), "evidence"), held)
 
 
-def _hub() -> Column:
-    """The person who stands for a group of look-alikes: the least, but a catch-all only if there is no other."""
-    return F.min_by("entity", F.struct("is_crowd", "entity"))
+def _key(*parts: Column) -> Column:
+    """A hash of the parts in any order, so that swapped names meet. It is null if a part is."""
+    listed = F.array(*parts)
+    return F.when(F.forall(listed, F.isnotnull), F.xxhash64(F.sort_array(listed)))
+
+
+def _traits_and_the_rest() -> list[tuple[Column, list[Column]]]:
+    traits = [F.col("profile.family"), F.get("profile.names", 0), F.col("profile.birth")]
+    return [(trait, traits[:place] + traits[place + 1 :]) for place, trait in enumerate(traits)]
+
 
+def _ends(name: Column, letters: int) -> list[Column]:
+    """One of these survives a typing error in a name, or its being cut short or joined to another."""
+    return [F.substring(name, 1, letters), F.substring(name, -letters, letters)]
 
-def _exact_keys(persons: DataFrame, values: DataFrame) -> DataFrame:
-    """Each person's hashed keys.
 
-    These are both names in either order, the birth date with one name or both, and each shared
-    value, alone and with a name or the birth date.
+def _selective_keys() -> Column:
+    """A holder's keys. Each has three parts, so that no one common name, date or shared value makes a crowd.
+
+    Without a shared ``value``, they are two of family name, first name and birth date with an edit
+    signature of the third, and the birth date with an end of each name. With one, they are the value
+    and an end of one name, with the other name or the birth date.
     """
-    names = "if(family < given, family || ' ' || given, given || ' ' || family)"
-    by_traits = persons.selectExpr(
-        "entity", "is_crowd", f"array({names}, {names} || birth, family || birth, given || birth) AS keys"
-    )
-    by_values = (
-        values.where(F.col("trait").isin(*SHARED_TRAITS))
-        .join(persons, "entity")
-        .selectExpr("entity", "is_crowd", "array(value, value || family, value || given, value || birth) AS keys")
+    (family, not_family), (given, not_given), (birth, not_birth) = _traits_and_the_rest()
+    by_traits = F.concat(
+        F.transform(edit_signatures(family, 1), lambda form: _key(form, *not_family)),
+        F.transform(edit_signatures(given, 1), lambda form: _key(form, *not_given)),
+        F.transform(edit_signatures(F.replace(birth, F.lit("-")), 1), lambda form: _key(form, *not_birth)),
+        F.transform(F.coalesce("profile.names", F.array()), lambda name: _key(name, *not_given)),
+        F.array(*[_key(birth, *ends) for ends in product(_ends(family, 4), _ends(given, 4))]),
     )
-    keyed = by_traits.union(by_values).select("entity", "is_crowd", F.explode("keys").alias("key")).dropna()
-    return keyed.withColumn("key", F.xxhash64("key"))
+    value = F.col("value")
+    by_value = [
+        _key(value, *parts)
+        for name, rest in ((family, not_family), (given, not_given))
+        for parts in product(_ends(name, 2), rest)
+    ]
+    return F.array_distinct(F.array_compact(F.when(value.isNull(), by_traits).otherwise(F.array(*by_value))))
+
+
+def _pairs_with_a_gap(persons: DataFrame) -> DataFrame:
+    """Each person who lacks one of the three traits, with all who agree on the other two."""
+    views = [
+        F.struct(_key(*rest).alias("key"), trait.isNull().alias("lacks")) for trait, rest in _traits_and_the_rest()
+    ]
+    keyed = persons.select(F.col("entity").alias("a"), F.inline(F.array(*views))).where("key IS NOT NULL")
+    return salted_join(keyed, keyed.where("lacks").selectExpr("key", "a AS b"), ["key"], "inner").select("a", "b")
 
 
 def candidate_pairs(evidence: Evidence) -> DataFrame:
-    """The pairs ``a < b`` of persons worth scoring.
+    """The pairs ``a < b`` of persons worth scoring: all holders of each of the ``_selective_keys``.
 
-    Persons meet if one of their names or their birth date is a typing error apart and the rest is
-    equal. They also meet under exact keys. Those under one key are each paired with its hub, which
-    stays linear for any number of holders; where a wide key is crowded, the narrower ones bring the
-    right persons together.
+    Whether two persons are paired thus depends on no third, with one exception that keeps the pairs
+    linear: persons of an identical profile are paired with the least of them, who stands for all.
     """
-    persons = evidence.profiles.selectExpr(
-        "entity", "is_crowd", "profile.birth", "profile.family", "get(profile.names, 0) AS given"
+    persons = evidence.profiles.select("entity", "profile", F.xxhash64(F.to_json("profile"), "is_crowd").alias("look"))
+    shared = evidence.values.where(F.col("trait").isin(*SHARED_TRAITS)).select("entity", "value")
+    holders = union_all([persons, salted_join(shared, persons, ["entity"], "inner")], fill=True)
+    holders = holders.withColumn("look", F.xxhash64("look", "value"))
+    holders = materialize(with_group_figures(holders, ["look"], {"least": F.min("entity")}), "holders")
+    distinct = holders.where("entity = least")
+    found = together(
+        holders.sparkSession,
+        lambda: pairs_sharing_signature(distinct, "entity", _selective_keys()),
+        lambda: _pairs_with_a_gap(distinct.where("value IS NULL")),
     )
-    identities = persons.dropna().groupBy(*MATCH_KEYS).agg(_hub().alias("identity"))
-    # One deletion on each side also covers two neighbouring characters changing places.
-    mistyped = one_key_apart(materialize(identities, "identities"), MATCH_KEYS, edits=1)
-    keyed = materialize(_exact_keys(persons, evidence.values), "match-keys")
-    spokes = with_group_figures(keyed, ["key"], {"hub": _hub()}).where("entity != hub")
-    stars = spokes.select(F.least("hub", "entity"), F.greatest("hub", "entity"))
-    return materialize(mistyped.union(stars).distinct(), "candidates")
+    pairs = union_all([*found, holders.selectExpr("least AS a", "entity AS b")]).where("a != b")
+    return materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "candidates")
 
 
-def compared_candidates(silver: Datasets, values: DataFrame) -> tuple[Evidence, DataFrame]:
+def compared_candidates(silver: Datasets, values: DataFrame, max_variants: int) -> tuple[Evidence, DataFrame]:
     """The evidence on all Gold persons, and the matcher's features for their candidate pairs."""
-    evidence = person_evidence(silver.patients, values, person_links(silver.crosswalk))
+    evidence = person_evidence(silver.patients, values, person_links(silver.crosswalk), max_variants)
     return evidence, materialize(pair_features(compare(candidate_pairs(evidence), evidence)), "features")
 
 
 def decisions(scored: DataFrame, evidence: Evidence, min_score: float) -> DataFrame:
-    """Add a ``decision`` to each scored pair: ``merge``, ``clerk`` for a doubtful one, or ``apart``.
+    """Add a ``decision`` to each scored pair: ``merge``, ``apart``, or ``clerk`` with the ``reason`` for asking one.
 
-    A catch-all person resembles whoever was once filed under it. Merging would hand that human the
-    addresses and answers of all the others, so such a pair always goes to a clerk.
+    A pair is ``doubtful`` if it is likelier than not but below ``min_score``. A ``catch_all`` person
+    resembles whoever was once filed under it. Merging would hand that human the addresses and answers
+    of all the others, so such a pair always goes to a clerk.
     """
-    crowds = evidence.profiles.where("is_crowd").select("entity", "is_crowd")
-    marked = scored.join(crowds.toDF("a", "crowd_a"), "a", "left").join(crowds.toDF("b", "crowd_b"), "b", "left")
-    sure = (F.col("score") >= min_score) & F.isnull("crowd_a") & F.isnull("crowd_b")
-    decision = F.when(sure, "merge").when(F.col("score") >= min(min_score, 0.5), "clerk").otherwise("apart")
-    return marked.select("a", "b", "score", decision.alias("decision"))
+    marked = join_both_ends(scored, evidence.profiles.where("is_crowd").select("entity", "is_crowd"), "left")
+    likely = F.col("score") >= min(min_score, 0.5)
+    reason = F.when(F.expr("is_crowd_a OR is_crowd_b"), "catch_all").when(F.col("score") < min_score, "doubtful")
+    decision = F.when(~likely, "apart").when(reason.isNull(), "merge").otherwise("clerk")
+    return marked.select("a", "b", "score", decision.alias("decision"), F.when(likely, reason).alias("reason"))
 
 
 def absorptions(matches: DataFrame, evidence: Evidence) -> DataFrame:

@@ -46,14 +46,19 @@ def one_key_apart(identities: DataFrame, loose_keys: tuple[str, ...], edits: int
     return pairs_sharing_signature(crowded, "identity", signatures)
 
 
-def near_name_pairs(masters: DataFrame, max_distance: int = 2) -> DataFrame:
-    """All pairs born on one day with one name equal and the other within ``max_distance`` edits."""
-    identities = Identities(comparable_persons(masters), MATCH_KEYS)
+def near_identities(identities: Identities, max_distance: int) -> DataFrame:
+    """The described pairs of identities born on one day with one name equal and the other within ``max_distance``."""
     candidates = identities.describe(one_key_apart(identities.distinct, ("family", "given"), max_distance))
     # Past its threshold, levenshtein stops early and answers -1.
     distances = {f"{key}_distance": F.levenshtein(f"a.{key}", f"b.{key}", max_distance) for key in ("family", "given")}
-    near = candidates.withColumns(distances).where("a.birth = b.birth AND least(family_distance, given_distance) = 0")
-    return identities.person_pairs(near, dict.fromkeys(distances, 0))
+    return candidates.withColumns(distances).where("a.birth = b.birth AND least(family_distance, given_distance) = 0")
+
+
+def near_name_pairs(masters: DataFrame, max_distance: int = 2) -> DataFrame:
+    """All pairs born on one day with one name equal and the other within ``max_distance`` edits."""
+    identities = Identities(comparable_persons(masters), MATCH_KEYS)
+    near = near_identities(identities, max_distance)
+    return identities.person_pairs(near, {"family_distance": 0, "given_distance": 0})
 
 
 def similar_identity_pairs(masters: DataFrame, threshold: float = 0.8, miss_rate: float = 0.005) -> DataFrame:
@@ -61,14 +66,13 @@ def similar_identity_pairs(masters: DataFrame, threshold: float = 0.8, miss_rate
 
     MinHash bands propose the pairs and the exact index decides. Equal trigram sets are always
     found; a pair right at the threshold is missed at ``miss_rate``, more similar ones less often.
-    A band that is crowded, as by a very common name, is split by a second set of bands, which at
-    most doubles that rate.
+    Whether a pair is found depends on its two persons alone.
     """
     spelling = F.concat("family", "given", F.translate("birth", "-", ""))
     identities = Identities(comparable_persons(masters).withColumn("spelling", spelling), ["spelling"])
-    bands, finer = (minhash_bands(F.col("spelling"), *band_shape(threshold, miss_rate), seed) for seed in (0, 1))
+    bands = minhash_bands(F.col("spelling"), *band_shape(threshold, miss_rate))
     measured = (
-        identities.describe(pairs_sharing_signature(identities.distinct, "identity", bands, finer))
+        identities.describe(pairs_sharing_signature(identities.distinct, "identity", bands))
         .withColumns({"in_a": trigrams(F.col("a.spelling")), "in_b": trigrams(F.col("b.spelling"))})
         .withColumn("shared", F.size(F.array_intersect("in_a", "in_b")))
         .selectExpr("a", "b", "shared / (size(in_a) + size(in_b) - shared) AS similarity")

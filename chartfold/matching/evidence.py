@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chartfold.functions.identifiers import patient_number
 from chartfold.functions.names import UNKNOWN_NAME, first_name
 from chartfold.functions.text import fold, non_empty
-from chartfold.operators.skew import fits_broadcast, look_up
+from chartfold.operators.skew import fits_broadcast, hot_ends, join_both_ends, look_up, salted_join
 from chartfold.operators.survivorship import ranked_record
 from chartfold.session import side_by_side
 from chartfold.sources.scratch import materialize
@@ -85,22 +85,18 @@ def compare(pairs: DataFrame, evidence: Evidence) -> DataFrame:
 
     A trait is agreed if any record of the one and any of the other hold the same value. Only the
     values of the less bulky side are looked up in the other, so pairing a catch-all number costs
-    no more than pairing any number. With stored evidence, adaptive execution splits the partition
-    of an entity that is in many pairs.
+    no more than pairing any number. An entity that is in very many pairs is salted in every join.
     """
+    hot = hot_ends(pairs)
     profiles = evidence.profiles.select("entity", "bulk", "profile")
-    described = (
-        pairs.select("a", "b")
-        .distinct()
-        .join(profiles.toDF("a", "bulk_a", "profile_a"), "a")
-        .join(profiles.toDF("b", "bulk_b", "profile_b"), "b")
-    )
+    described = join_both_ends(pairs.select("a", "b").distinct(), profiles, hot=hot)
     oriented = described.selectExpr(
         "a", "b", "if(bulk_a <= bulk_b, a, b) AS entity", "if(bulk_a <= bulk_b, b, a) AS other"
     )
+    offered = salted_join(oriented, evidence.values, ["entity"], "inner", hot.named("entity"))
+    others = evidence.values.withColumnRenamed("entity", "other")
     agreed = (
-        oriented.join(evidence.values, "entity")
-        .join(evidence.values.withColumnRenamed("entity", "other"), ["other", "trait", "value"])
+        salted_join(offered, others, ["other", "trait", "value"], "inner", hot.named("other"))
         .groupBy("a", "b")
         .agg(F.sort_array(F.collect_set("trait")).alias("agreed"))
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.operators.skew import find_hot_keys, with_group_figures
+from chartfold.operators.skew import find_hot_keys, join_both_ends, with_group_figures
 from chartfold.sources.scratch import materialize
 
 TILE_SIZE = 256
@@ -36,17 +36,9 @@ def _shared_signatures(rows: DataFrame, item: str, signatures: Column) -> DataFr
     return materialize(sized.where("size > 1"), "shared-signatures")
 
 
-def pairs_sharing_signature(rows: DataFrame, item: str, signatures: Column, finer: Column | None = None) -> DataFrame:
-    """The distinct pairs ``a < b`` of ``item`` values whose lists of ``signatures`` overlap.
-
-    With ``finer``, a second such list, the holders of a crowded signature must overlap in that one too.
-    """
+def pairs_sharing_signature(rows: DataFrame, item: str, signatures: Column) -> DataFrame:
+    """All distinct pairs ``a < b`` of ``item`` values whose lists of ``signatures`` overlap."""
     shared = _shared_signatures(rows, item, signatures)
-    crowds = shared.where(F.col("size") > TILE_SIZE).selectExpr(item, "signature AS crowd")
-    if finer is not None and not crowds.isEmpty():
-        members = materialize(rows.join(crowds, item), "crowds")
-        parts = _shared_signatures(members, item, F.transform(finer, lambda part: F.xxhash64("crowd", part)))
-        shared = shared.where(F.col("size") <= TILE_SIZE).union(parts)
     met = _meet(shared.withColumnRenamed(item, "a"), shared.withColumnRenamed(item, "b"), "signature", "b")
     return met.where("a < b").select("a", "b").distinct()
 
@@ -63,13 +55,8 @@ class Identities:
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """For pairs ``(a, b)`` of identities: the structs ``a`` and ``b`` of ``identity``, ``size`` and traits."""
-        described = self.distinct.select("identity", F.struct("identity", "size", *self.traits))
-        return (
-            pairs.toDF("id_a", "id_b")
-            .join(described.toDF("id_a", "a"), "id_a")
-            .join(described.toDF("id_b", "b"), "id_b")
-            .select("a", "b")
-        )
+        described = self.distinct.select("identity", F.struct("identity", "size", *self.traits).alias("traits"))
+        return join_both_ends(materialize(pairs, "pairs"), described).selectExpr("traits_a AS a", "traits_b AS b")
 
     def person_pairs(self, described: DataFrame, when_equal: Mapping[str, int | float]) -> DataFrame:
         """Turn measured pairs of identities into ``patient_a < patient_b``, adding those within one identity.

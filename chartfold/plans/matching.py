@@ -1,10 +1,13 @@
 """Finding persons that are one human, by rule and with learned models."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.fhir.resource import patient_documents, with_patient_id
 from chartfold.matching import consolidation, duplicates, matcher, sex_model
+from chartfold.matching.backtest import backtest
 from chartfold.matching.evidence import number_evidence, numbered_pairs
 from chartfold.matching.weights import agreement_weights
 from chartfold.operators.persons import consolidate
@@ -25,6 +28,20 @@ def duplicate_person_candidates(spark: SparkSession, folder: str, max_distance:
     return duplicates.near_name_pairs(Tables(spark, folder).masters, max_distance)
 
 
+def duplicate_search_backtest(
+    spark: SparkSession, folder: str, output: str | None = None, distances: Iterable[int] = range(3)
+) -> DataFrame:
+    """Hide the crosswalk, search for duplicates again, and count how many of its merges each distance finds.
+
+    ``recall`` against ``candidate_pairs`` shows what a wider search gains and what it costs the clerks.
+    The merges that the widest search misses are stored, with whether both persons could be compared at all.
+    """
+    tables = Tables(spark, folder)
+    outcome = backtest(tables.patients, tables.crosswalk, distances)
+    write_parquet(outcome.missed, output_path(spark, output, "reports/missed_merges"))
+    return outcome.figures
+
+
 def approx_similar_persons(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Search all persons for near-identical identities, even where no single trait is equal.
 
@@ -80,13 +97,20 @@ def sex_code_model(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def probabilistic_consolidation(
-    spark: SparkSession, folder: str, output: str | None = None, min_score: float = 0.9
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    min_score: float = 0.9,
+    max_variants: int = consolidation.DEFAULT_MAX_VARIANTS,
 ) -> DataFrame:
     """Find unmerged duplicates with a learned matcher, propose crosswalk rows and rebuild the documents.
 
     Stores the model, the decision on each candidate pair, the proposed rows, the documents, and how
     well model and merges agree with held-out verdicts. Returns each document with
     ``absorbed_persons``, the count of Gold persons newly merged into it.
+
+    A person with more than ``max_variants`` family names and as many birth dates counts as a catch-all.
+    Their pairs are never merged, but go to a clerk with that reason.
     """
     tables = Tables(spark, folder)
     root = output_path(spark, output, "linkage")
@@ -95,7 +119,7 @@ def probabilistic_consolidation(
     reviewed, (evidence, candidates) = together(
         spark,
         lambda: matcher.learn(tables.raw("reviewed_pairs"), silver.patients, root, values),
-        lambda: consolidation.compared_candidates(silver, values),
+        lambda: consolidation.compared_candidates(silver, values, max_variants),
     )
     decided = consolidation.decisions(matcher.score_pairs(candidates, f"{root}/model"), evidence, min_score)
     matches = write_parquet(decided, f"{root}/candidates").where("decision = 'merge'")

@@ -17,6 +17,20 @@ SELECT a.patient_id AS patient_a, b.patient_id AS patient_b,
 FROM comparable a JOIN comparable b ON a.date_naissance = b.date_naissance AND a.patient_id < b.patient_id
 WHERE least(family_distance, given_distance) = 0 AND greatest(family_distance, given_distance) <= 2"""
 
+SEARCH_RECALL = f"""
+WITH merges AS (SELECT {number("ipp")} AS a, {number("ipp_principal")} AS b FROM main.identifiants_ipp),
+identifiants_ipp AS (FROM main.identifiants_ipp LIMIT 0),
+alone AS (WITH {GOLD} SELECT patient_id FROM masters),
+known AS (
+    SELECT DISTINCT least(a, b) AS patient_a, greatest(a, b) AS patient_b
+    FROM merges WHERE a != b AND a IN (FROM alone) AND b IN (FROM alone)),
+candidates AS (SELECT *, greatest(family_distance, given_distance) AS distance FROM ({NEAR_NAME_PAIRS}))
+SELECT max_distance, (SELECT count(*) FROM candidates WHERE distance <= max_distance) AS candidate_pairs,
+       (SELECT count(*) FROM known) AS known_pairs, found_pairs,
+       found_pairs / nullif((SELECT count(*) FROM known), 0) AS recall
+FROM (SELECT *, (SELECT count(*) FROM candidates NATURAL JOIN known WHERE distance <= max_distance) AS found_pairs
+      FROM (VALUES (0), (1), (2)) distances (max_distance))"""
+
 MATCHED_RESOURCES = f"""
 SELECT partner, resource_id, count(c.patient_id) AS candidate_count,
        if(candidate_count = 1, min(c.patient_id), NULL) AS patient_id,

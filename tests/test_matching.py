@@ -9,10 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartfold.matching import duplicates, pairs
+from chartfold.matching.consolidation import candidate_pairs
 from chartfold.matching.duplicates import near_name_pairs
+from chartfold.matching.evidence import Evidence
 from chartfold.plans import gold_sql, matching, matching_sql
 from chartfold.sources.tables import small_table
-from tests.support import dicts, sql_rows, tuples, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    dicts,
+    most_rows_shuffled_to_a_task,
+    settings,
+    sql_rows,
+    task_metrics,
+    tuples,
+    write_tables,
+)
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -170,7 +181,40 @@ def test_consolidation_merges_mistyped_copies_but_no_twins_and_no_catch_all(spar
     untouched = tuples(documents.where("absorbed_persons = 0").select("patient_id"))
     assert untouched == [(1,), (8,), *[(number + 2,) for number in humans]]
     for_a_clerk = spark.read.parquet(str(tmp_path / "linkage/candidates")).where("decision = 'clerk'")
-    assert tuples(for_a_clerk.select("a").distinct()) == [(1,)]
+    assert tuples(for_a_clerk.select("a", "reason").distinct()) == [(1, "catch_all")]
+
+
+def sharing_one_phone(persons):
+    """Evidence on ``(entity, family, given, birth)`` rows that all hold the same contact."""
+    profile = "struct(family, if(given IS NULL, NULL, array(given)) AS names, birth) AS profile"
+    phones = persons.selectExpr("entity", "'contact' AS trait", "'switchboard' AS value")
+    return Evidence(persons.selectExpr("entity", profile, "false AS is_crowd"), phones)
+
+
+def test_an_unrelated_holder_of_a_key_removes_no_candidate(spark):
+    persons = [
+        (5, "DUPONT", "MARIE", "1980-01-02"),
+        (6, "DUPOND", "MARIA", "1980-01-02"),
+        (7, "MARIE", "DUPONT", "1980-01-20"),
+        (8, "DUPOND", None, "1980-01-02"),
+        (1, "ZELLER", "OTTO", "1955-05-05"),
+    ]
+    for holders in (persons[:-1], persons):
+        rows = small_table(spark, holders, "entity bigint, family string, given string, birth string")
+        assert tuples(candidate_pairs(sharing_one_phone(rows))) == [(5, 6), (5, 7), (5, 8), (6, 8)]
+
+
+def test_a_switchboard_number_gives_few_candidates_and_no_hot_task(spark, tmp_path):
+    def name(seed):
+        return f"translate(right(conv(xxhash64(id, {seed}), 10, 26), 6), '0123456789', 'QRSTUVWXYZ')"
+
+    birth = "string(date_add('1930-01-01', int(pmod(xxhash64(id), 30000))))"
+    persons = spark.range(50_000).selectExpr("id", name(1), name(2), birth).toDF("entity", "family", "given", "birth")
+    with settings(spark, AS_IF_LARGE), task_metrics(spark, tmp_path / "log") as stages:
+        assert candidate_pairs(sharing_one_phone(persons)).count() < 5000
+    for stage, tasks in stages.items():
+        shuffled = sum(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        assert most_rows_shuffled_to_a_task({stage: tasks}) < max(5000, shuffled / 5)
 
 
 def test_the_sex_model_flags_a_keying_error_and_judges_new_names_by_their_ending(spark, tmp_path):

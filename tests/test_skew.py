@@ -1,9 +1,14 @@
 """Hot keys: found, spread over tasks, and without effect on results."""
 
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
+from chartfold.matching.evidence import Evidence, compare
+from chartfold.operators import graphs
 from chartfold.operators.ordering import sequence_across_tasks, sequence_in_task, with_position
+from chartfold.operators.persons import consolidate
 from chartfold.operators.skew import (
     HOT_ROWS_SETTING,
     find_hot_keys,
@@ -13,9 +18,17 @@ from chartfold.operators.skew import (
     with_group_figures,
 )
 from chartfold.plans import gold, quality
-from tests.support import executed_plan, settings, tuples
-
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from chartfold.plans.inputs import Tables
+from chartfold.sources.scratch import materialize
+from tests.support import (
+    AS_IF_LARGE,
+    executed_plan,
+    most_rows_shuffled_to_a_task,
+    settings,
+    task_metrics,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -82,3 +95,39 @@ def test_consolidation_aggregates_before_every_shuffle_and_reads_only_what_it_ne
 def test_heavy_numbers_shuffle_no_row_per_number(spark, small_folder):
     with settings(spark, AS_IF_LARGE):
         assert "SortMergeJoin" not in executed_plan(quality.approx_heavy_numbers(spark, small_folder))
+
+
+def compared(pairs):
+    entities = pairs.sparkSession.range(12_001).toDF("entity")
+    profiles = entities.selectExpr("*", "1 AS bulk", "entity AS profile")
+    return compare(pairs, Evidence(profiles, entities.selectExpr("*", "'contact' AS trait", "'shared' AS value")))
+
+
+@pytest.mark.parametrize(
+    "work",
+    [
+        lambda star: graphs.follow_to_roots(star.toDF("node", "successor")),
+        graphs.connected_components,
+        lambda star: graphs.nearest_marked(star, star.sparkSession.range(1, 2).toDF("node")),
+        compared,
+    ],
+    ids=["roots", "components", "distances", "pairs"],
+)
+def test_graph_and_pair_joins_spread_a_catch_all(spark, tmp_path, work):
+    star = materialize(spark.range(1, 12_001).selectExpr("id AS a", "0L AS b"), "star")
+    plain = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16", **AS_IF_LARGE}
+    with settings(spark, {HOT_ROWS_SETTING: "100", **plain}), task_metrics(spark, tmp_path / "log") as stages:
+        assert len(work(star).toArrow()) >= 12_000
+    assert most_rows_shuffled_to_a_task(stages) < 4000
+
+
+def test_no_list_is_built_for_a_catch_all_without_a_record(spark, tmp_path, hot_keys):
+    numbers = ["9"] * 3000 + [str(number) for number in range(100, 200)] * 10 + ["2"] * 20
+    merges = [(str(number), "DEPRECIE", "9") for number in [2, *range(100, 200)]] + [("2", "DEPRECIE", "1")]
+    addresses = [(number, uuid4().hex) for number in numbers]
+    folder = write_tables(tmp_path, patients=[("1", "Vidal")], adresses=addresses, identifiants_ipp=merges)
+    persons = consolidate(Tables(spark, folder).silver)
+    with task_metrics(spark, tmp_path / "log") as stages:
+        assert [(person.patient_id, len(person.address)) for person in persons.collect()] == [(1, 20)]
+    shuffled = [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for tasks in stages.values() for task in tasks]
+    assert sum(shuffled) < 15_000
