@@ -109,12 +109,12 @@ def patient_documents(persons: DataFrame, style: DocumentStyle = DEFAULT_STYLE)
 def redirect_documents(retired: DataFrame, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
     """Add ``json`` to retired numbers: an inactive Patient, without personal data, that links to its successor.
 
-    Where the crosswalk names several successors, the link claims no more than ``seealso``.
+    Where rival merges lead to several persons, the link claims no more than ``seealso``.
     """
     number = F.col("ipp").cast("string")
     link = json_object(
         other=json_object(reference=F.format_string("Patient/%d", "replaced_by")),
-        type=F.when(F.col("successor_count") == 1, "replaced-by").otherwise("seealso"),
+        type=F.when(F.col("ambiguous"), "seealso").otherwise("replaced-by"),
     )
     resource = json_object(
         resourceType="Patient",

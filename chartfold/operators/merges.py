@@ -88,15 +88,37 @@ def repaired_crosswalk(crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def _widened(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("node").agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+
+
+def _taken_over(steps: DataFrame, reached: DataFrame, how: str = "inner") -> DataFrame:
+    """For ``(node, successor)`` steps: the ``least`` and ``greatest`` person that the successor has reached."""
+    joined = salted_join(steps, reached.withColumnRenamed("node", "successor"), ["successor"], how)
+    return joined.select(*reached.columns)
+
+
 def retired_numbers(masters: DataFrame, links: DataFrame) -> DataFrame:
-    """The numbers that are no Gold person but belong to some: the least, ``replaced_by``, and ``successor_count``."""
-    persons = materialize(masters.select("patient_id"), "persons")
-    successors = (
-        salted_join(materialize(links.where("ipp != patient_id"), "merges"), persons, ["patient_id"], "left_semi")
-        .groupBy("ipp")
-        .agg(F.min("patient_id").alias("replaced_by"), F.count("*").alias("successor_count"))
-    )
-    return successors.join(persons.toDF("ipp"), "ipp", "left_anti")
+    """Every merged number that is no Gold person, with the Gold persons at which its merges first arrive.
+
+    ``replaced_by`` is the least of these, or null if there is none, and ``ambiguous`` says that rival
+    merges lead to several. Plain chains are skipped by doubling; only rival merges take a pass each.
+    """
+    persons = masters.selectExpr("patient_id AS node", "patient_id AS least", "patient_id AS greatest")
+    persons = materialize(persons, "persons")
+    steps = links.where("ipp != patient_id").selectExpr("ipp AS node", "patient_id AS successor")
+    steps = materialize(salted_join(steps, persons, ["node"], "left_anti"), "merges")
+    steps = with_group_figures(steps, ["node"], {"rivals": F.count("*")})
+    chain_ends = follow_to_roots(steps.where("rivals = 1")).selectExpr("node", "root AS successor")
+    forks = salted_join(steps.where("rivals > 1"), chain_ends.toDF("successor", "end"), ["successor"])
+    forks = materialize(forks.selectExpr("node", "coalesce(end, successor) AS successor"), "forks")
+
+    from_forks = news = materialize(_widened(_taken_over(forks, persons)), "reached")
+    while not news.isEmpty():
+        widened = materialize(_widened(from_forks.union(_taken_over(forks, news))), "reached")
+        from_forks, news = widened, widened.subtract(from_forks)
+    reached = _widened(_taken_over(chain_ends.union(forks), persons.union(from_forks), "left"))
+    return reached.selectExpr("node AS ipp", "least AS replaced_by", "(least < greatest) IS TRUE AS ambiguous")
 
 
 def number_clusters(patients: DataFrame, crosswalk: DataFrame, external_ids: DataFrame) -> DataFrame:

@@ -5,7 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chartfold.fhir.resource import patient_documents, redirect_documents, with_patient_id
 from chartfold.operators import merges
 from chartfold.operators.persons import consolidate
+from chartfold.operators.verdicts import apply_verdicts
 from chartfold.plans.inputs import Tables, output_path
+from chartfold.session import side_by_side
+from chartfold.sources.schemas import CROSSWALK
+from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import write_lines, write_parquet, write_table_and_lines
 
 
@@ -31,11 +35,35 @@ def crosswalk_repair(spark: SparkSession, folder: str, output: str | None = None
     return write_parquet(repaired, output_path(spark, output, "proposals/repaired_crosswalk"))
 
 
+def clerk_verdicts_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Undo the merges that clerks refuted and merge the duplicates they confirmed; returns each number's person.
+
+    Where verdicts contradict each other, the numbers are ``disputed`` and nothing more is merged. Stores
+    the corrected crosswalk, which can stand in for the source table, the merges undone and made, and
+    the verdicts within each disputed group.
+    """
+    tables, root = Tables(spark, folder), output_path(spark, output, "verdicts")
+    ruling = apply_verdicts(tables.crosswalk, tables.raw("reviewed_pairs"))
+    stored = {
+        f"{CROSSWALK.name}.parquet": ruling.crosswalk,
+        "merges_undone": ruling.merges_undone,
+        "merges_made": ruling.merges_made,
+        "disputes": ruling.disputes,
+    }
+    side_by_side(spark, lambda name: write_parquet(stored[name], f"{root}/{name}"), stored)
+    return ruling.numbers
+
+
 def fhir_merge_redirects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write an inactive Patient for each merged number, so that a system that still holds it finds the person."""
-    tables = Tables(spark, folder)
-    redirects = redirect_documents(merges.retired_numbers(tables.masters, tables.links))
-    return write_table_and_lines(redirects, output_path(spark, output, "gold/redirects"))
+    """Write an inactive Patient for each merged number, so that a system that still holds it finds the person.
+
+    Each links straight to a published person, however many merges lie between. Numbers whose merges
+    reach none are listed in ``gold/redirects/unresolved``.
+    """
+    tables, root = Tables(spark, folder), output_path(spark, output, "gold/redirects")
+    retired = materialize(merges.retired_numbers(tables.masters, tables.links), "retired")
+    write_parquet(retired.where("replaced_by IS NULL").select("ipp"), f"{root}/unresolved")
+    return write_table_and_lines(redirect_documents(retired.where("replaced_by IS NOT NULL")), root)
 
 
 def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,13 +36,15 @@ SELECT r.ipp, due_status AS statut, nullif(root_ipp, r.ipp) AS ipp_principal,
 FROM roots r LEFT JOIN crosswalk c ON c.ipp = r.ipp GROUP BY r.ipp, root_ipp, due_status"""
 
 REDIRECTS = f"""
-WITH {GOLD}
-SELECT ipp, min(person) AS replaced_by, count(*) AS successor_count,
+WITH RECURSIVE {GOLD},
+steps AS (SELECT ipp, person FROM links ANTI JOIN masters ON patient_id = ipp WHERE ipp != person),
+reach (ipp, person) AS (FROM steps UNION SELECT r.ipp, s.person FROM reach r JOIN steps s ON s.ipp = r.person)
+SELECT ipp, min(person) AS replaced_by, count(*) > 1 AS ambiguous,
        to_json({{'resourceType': 'Patient', 'id': ipp::VARCHAR, 'text': {NARRATIVE},
                 'identifier': [{{'use': 'old', 'system': {IPP_SYSTEM}, 'value': ipp::VARCHAR}}], 'active': false,
                 'link': [{{'other': {{'reference': 'Patient/' || min(person)}},
                           'type': if(count(*) = 1, 'replaced-by', 'seealso')}}]}})::VARCHAR AS json
-FROM links JOIN masters ON patient_id = person WHERE ipp NOT IN (SELECT patient_id FROM masters) GROUP BY ipp"""
+FROM reach JOIN masters ON patient_id = person GROUP BY ipp"""
 
 NUMBER_CLUSTERS = f"""
 WITH RECURSIVE {GOLD},
@@ -67,3 +69,25 @@ walks (trail) AS (
     WHERE b NOT IN trail AND a NOT IN (FROM opposing))
 SELECT DISTINCT ON (patient_id) trail[1] AS patient_id, ipp AS opposing_ipp, (len(trail) - 1)::INT AS distance
 FROM walks JOIN opposing ON ipp = trail[-1] ORDER BY distance, opposing_ipp"""
+
+RULED_NUMBERS = f"""
+WITH RECURSIVE
+reviewed AS (SELECT {number("ipp_a")} AS a, {number("ipp_b")} AS b, same_person FROM reviewed_pairs),
+verdicts AS (
+    SELECT a, b, bool_and(same_person) AS confirmed
+    FROM (FROM reviewed UNION ALL SELECT b, a, same_person FROM reviewed)
+    WHERE a != b AND same_person IS NOT NULL GROUP BY a, b),
+declared AS (SELECT *, {number("ipp")} AS a, {number("ipp_principal")} AS b FROM identifiants_ipp),
+remaining AS (SELECT * EXCLUDE (a, b) FROM declared ANTI JOIN (FROM verdicts WHERE NOT confirmed) USING (a, b)),
+chains AS (WITH identifiants_ipp AS (FROM remaining) FROM ({CHAIN_ROOTS})),
+numbers AS (SELECT unnest([a, b]) AS ipp FROM declared UNION SELECT unnest([a, b]) FROM reviewed),
+roots AS (SELECT ipp, coalesce(root_ipp, ipp) AS root FROM numbers LEFT JOIN chains USING (ipp) WHERE ipp IS NOT NULL),
+ties AS (
+    SELECT one.root AS a, other.root AS b, confirmed
+    FROM verdicts JOIN roots one ON one.ipp = verdicts.a JOIN roots other ON other.ipp = verdicts.b),
+reach (root, reached) AS (
+    SELECT root, root FROM roots UNION SELECT root, b FROM reach JOIN ties ON a = reached WHERE confirmed),
+united AS (SELECT root, list(reached) AS members FROM reach GROUP BY root)
+SELECT ipp, if(disputed, root, list_min(members)) AS patient_id, disputed
+FROM roots JOIN (SELECT *, EXISTS (FROM ties WHERE NOT confirmed AND a IN members AND b IN members) AS disputed
+                 FROM united) USING (root)"""

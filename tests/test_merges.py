@@ -1,11 +1,11 @@
-"""What repairing the crosswalk and redirecting merged numbers must achieve."""
+"""What repairing the crosswalk and redirecting merged numbers must achieve. All persons are made up."""
 
 from chartfold.fhir.profile import profile_findings
 from chartfold.operators.crosswalk import person_links
 from chartfold.operators.merges import repaired_crosswalk
-from chartfold.plans import gold_sql, merges, merges_sql
+from chartfold.plans import gold, gold_sql, merges, merges_sql
 from chartfold.quality.identity_audits import crosswalk_faults
-from tests.support import sql_rows, tuples
+from tests.support import sql_rows, tuples, write_tables
 
 
 def test_a_repaired_crosswalk_is_sound_and_resolves_every_chain_in_one_hop(spark, odd_folder):
@@ -22,3 +22,34 @@ def test_redirects_are_valid_resources_that_lead_to_published_persons(spark, odd
     successors = dict(tuples(redirects.select("ipp", "replaced_by")))
     assert successors and published.isdisjoint(successors) and published.issuperset(successors.values())
     assert profile_findings(redirects, "ipp", "json").isEmpty()
+
+
+def test_redirects_follow_chains_and_rival_merges_to_published_persons(spark, tmp_path):
+    links = [(10, 11), (11, 12), (12, 1), (20, 21), (20, 22), (22, 23), (22, 10), (30, 20), (30, 2), (31, 30)]
+    links += [(40, 41), (41, 40), (50, 51), (51, 50), (51, 2)]
+    crosswalk = [(str(ipp), "DEPRECIE", str(principal)) for ipp, principal in links]
+    folder = write_tables(tmp_path, patients=[("1", "Vidal"), ("2", "Blanc")], identifiants_ipp=crosswalk)
+    assert tuples(merges.fhir_merge_redirects(spark, folder, folder).drop("json")) == [
+        *[(ipp, 1, False) for ipp in (10, 11, 12, 20, 22)],
+        *[(30, 1, True), (31, 1, True), (50, 2, False), (51, 2, False)],
+    ]
+    assert tuples(spark.read.parquet(f"{folder}/gold/redirects/unresolved")) == [(40,), (41,)]
+
+
+def test_verdicts_undo_and_make_merges_unless_they_contradict_each_other(spark, tmp_path):
+    crosswalk = [("2", "DEPRECIE", "1"), ("5", "DEPRECIE", "6", "01/02/2020"), (None, "ACTIF", "13")]
+    verdicts = [(False, "1", "2"), (True, "2", "1"), (True, "5", " 3"), (None, "1", "3"), (False, "4", "4")]
+    verdicts += [(True, "7", "8"), (True, "8", "9"), (False, "9", "7"), (True, "x", "12")]
+    patients = [(number, "Vidal") for number in "1235"]
+    reviewed = [(pair_id, *verdict) for pair_id, verdict in enumerate(verdicts)]
+    folder = write_tables(tmp_path, identifiants_ipp=crosswalk, reviewed_pairs=reviewed)
+    root = write_tables(tmp_path / "verdicts", patients=patients)
+
+    assert tuples(merges.clerk_verdicts_job(spark, folder, folder)) == [
+        *[(1, 1, False), (2, 2, False), (3, 3, False), (4, 4, False), (5, 3, False), (6, 3, False)],
+        *[(7, 7, True), (8, 8, True), (9, 9, True), (12, 12, False), (13, 13, False)],
+    ]
+    assert tuples(spark.read.parquet(f"{root}/merges_undone")) == [(2, 1, 1)]
+    assert tuples(spark.read.parquet(f"{root}/merges_made")) == [(6, 3)]
+    assert tuples(spark.read.parquet(f"{root}/disputes")) == [(7, 7, 8, 1, 0), (7, 7, 9, 0, 1), (7, 8, 9, 1, 0)]
+    assert tuples(gold.gold_job(spark, root).select("patient_id")) == [(1,), (2,), (3,)]
