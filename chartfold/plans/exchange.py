@@ -16,6 +16,7 @@ from chartfold.fhir.resource import (
     with_patient_id,
 )
 from chartfold.fhir.rules import validate
+from chartfold.fhir.search import search_terms, write_index
 from chartfold.operators.contacts import usable_identifiers, usable_telecoms
 from chartfold.operators.persons import consolidate, flat_persons
 from chartfold.plans.inputs import Tables, output_path
@@ -43,6 +44,18 @@ def fhir_extended_job(
     return with_patient_id(write_lines(documents, output_path(spark, output, "gold/patients_fhir_extended")))
 
 
+def fhir_search_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the index for searching the fuller documents by name, date, gender, place, contact or identifier.
+
+    Names and places are indexed without case, accents or punctuation. ``match_count`` lets an API start
+    a search on several parameters from the rarest.
+    """
+    tables = Tables(spark, folder)
+    telecoms, identifiers = usable_telecoms(tables.raw("telecoms")), usable_identifiers(tables.raw("external_ids"))
+    terms = search_terms(tables.silver, telecoms, identifiers)
+    return write_index(terms, output_path(spark, output, "gold/search_index"))
+
+
 def export_json_resources(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the resources as a nested JSON dataset; returns the persons read back with the declared schema."""
     resources = patient_resources(consolidate(Tables(spark, folder).silver)).select("resource.*")

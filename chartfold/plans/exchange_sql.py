@@ -1,7 +1,7 @@
 """DuckDB SQL for the plans in ``exchange``."""
 
 from chartfold.plans.gold_sql import GOLD, document
-from chartfold.plans.silver_sql import day
+from chartfold.plans.silver_sql import day, fold
 
 
 def _text(value: str, path: str) -> str:
@@ -103,3 +103,27 @@ SELECT page_no, min(patient_id) AS first_id, max(patient_id) AS last_id, count(*
            || string_agg('{{"resource":' || paged.json || '}}', ',' ORDER BY patient_id) || ']}}' AS json
 FROM (SELECT *, (row_number() OVER (ORDER BY patient_id) + 99) // 100 AS page_no FROM documents) paged
 GROUP BY page_no"""
+
+
+def _terms(parameter: str, path: str, value: str = "item") -> str:
+    """SQL for one parameter's terms, read back from the JSON of the documents."""
+    items = f"SELECT patient_id, unnest(json_extract_string('[' || json || ']', '$[*].{path}')) AS item FROM extended"
+    return f"SELECT {parameter} AS search_parameter, {value} AS search_value, patient_id FROM ({items})"
+
+
+_TERMS = (
+    _terms("'family'", "name[*].family", fold("item")),
+    _terms("'given'", "name[*].given[*]", fold("nullif(item, 'UNKNOWN')")),
+    _terms("'address-city'", "address[*].city", fold("item")),
+    _terms("'address-postalcode'", "address[*].postalCode", fold("item")),
+    _terms("'gender'", "gender"),
+    _terms("'birthdate'", "birthDate"),
+    _terms("'death-date'", "deceasedDateTime"),
+    _terms("(item ->> 'system')", "telecom[*]", "(item ->> 'value')"),
+    _terms("'identifier'", "identifier[*]", "(item ->> 'system') || '|' || (item ->> 'value')"),
+)
+
+SEARCH_TERMS = f"""
+WITH extended AS ({EXTENDED_DOCUMENTS})
+SELECT *, count(*) OVER (PARTITION BY search_parameter, search_value) AS match_count
+FROM ({" UNION ".join(_TERMS)}) WHERE search_value != ''"""
