@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle, patient_documents
+from chartfold.fhir.search import search
 from chartfold.lake import EXPORT_FORMATS, Lake
 from chartfold.operators.mappings import MappingTable
 from chartfold.operators.persons import consolidate_attached
@@ -20,6 +21,7 @@ from chartfold.sources.schemas import MissingColumnsError, check_columns
 from chartfold.sources.tables import write_parquet
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
 from chartfold.streaming.job import DEFAULT_FILES_PER_BATCH
+from chartfold.streaming.lake import LiveLake
 from chartfold.streaming.landing import FileLanding
 from chartfold.streaming.registers import AddressLists, MasterRecords, OppositionRegister
 
@@ -32,6 +34,7 @@ PLANS: dict[str, Callable[..., DataFrame]] = {
 
 STREAMS = {
     "landing": FileLanding,
+    "lake": LiveLake,
     "master-records": MasterRecords,
     "addresses": AddressLists,
     "opposition": OppositionRegister,
@@ -97,6 +100,10 @@ def _run_person(spark: SparkSession, args: argparse.Namespace) -> None:
     print(document.json)
 
 
+def _run_search(spark: SparkSession, args: argparse.Namespace) -> None:
+    search(spark.read.parquet(args.index), args.parameter, args.value).orderBy("patient_id").show(truncate=False)
+
+
 def _parameters(plan: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(plan).parameters.values() if each.default is not each.empty]
 
@@ -159,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     person = command("person", _run_person, "print one person's document from a store by person", style)
     person.add_argument("patient_id", type=int)
     person.add_argument("--store", required=True, help="the by_person folder of the plan person_partitioned_store")
+    finder = command("search", _run_search, "show the first persons that a FHIR search finds, and their count")
+    finder.add_argument("parameter", help="such as family, birthdate or identifier")
+    finder.add_argument("value")
+    finder.add_argument("--index", required=True, help="the gold/search_index folder of the plan fhir_search_index")
     _add_plan_commands(command("plan", _run_plan, "run a ready-made query or job on a folder of tables"))
     stream = command("stream", _run_stream, "run a streaming job, keeping its tables in <lake>/streams", lake)
     stream.add_argument("name", choices=STREAMS)

@@ -40,6 +40,7 @@ class Lake:
         mappings: MappingTable | None = None,
     ):
         self.spark = spark
+        self.folder = folder
         self.style = style
         self.mappings = mappings
         self.bronze_folder = f"{folder}/bronze"
@@ -82,9 +83,7 @@ class Lake:
         """Clean this lake's Bronze layer, or one that is kept elsewhere."""
         built_from = self._silver_input() if bronze is None else None
         clean = self.mappings.clean if self.mappings else clean_datasets
-        cleaned = clean(bronze or self.bronze())
-        with layers.writing_layer(self.spark, self.silver_folder, built_from):
-            return layers.write_datasets(cleaned, self.silver_folder)
+        return layers.write_layer(clean(bronze or self.bronze()), self.silver_folder, built_from)
 
     def build_gold(self) -> DataFrame:
         """Consolidate the Silver layer into one document per person."""
@@ -98,11 +97,15 @@ class Lake:
 
         After a stop this resumes behind the last finished layer.
         """
-        built = []
         delivery = fingerprint(self.spark, drops)
-        if not layers.is_up_to_date(self.spark, self.bronze_folder, delivery):
-            self._land(drops, delivery)
-            built.append("bronze")
+        if layers.is_up_to_date(self.spark, self.bronze_folder, delivery):
+            return self.refine()
+        self._land(drops, delivery)
+        return ["bronze", *self.refine()]
+
+    def refine(self) -> list[str]:
+        """``build`` from the Bronze layer as it is stored."""
+        built = []
         if not layers.is_up_to_date(self.spark, self.silver_folder, self._silver_input()):
             self.build_silver()
             built.append("silver")

@@ -89,10 +89,9 @@ def address_sightings(addresses: DataFrame, key: str = "ipp") -> DataFrame:
     return with_entry_columns(addresses).select(key, entry.alias("entry"), "rank")
 
 
-def sightings_per_number(addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """Per person and number: ``sightings``, the distinct pairs of entry and rank."""
-    sightings = F.collect_set(F.struct("entry", "rank")).alias("sightings")
-    return attach_person(address_sightings(addresses).groupBy("ipp").agg(sightings), links)
+def attached_sightings(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """``address_sightings`` under ``patient_id`` instead of the number."""
+    return attach_person_to_rows(address_sightings(addresses), links).select("patient_id", "entry", "rank")
 
 
 def best_sightings(sorted_sightings: Column) -> Column:
@@ -103,21 +102,17 @@ def best_sightings(sorted_sightings: Column) -> Column:
     )
 
 
-def merge_sightings(partial_sets: DataFrame) -> DataFrame:
-    """Unite each person's ``sightings``, keeping every entry once, with its best rank."""
-    united = (
-        partial_sets.select("patient_id", F.explode("sightings").alias("sighting"))
-        .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_set("sighting")).alias("sorted"))
-    )
-    return united.select("patient_id", best_sightings(F.col("sorted")).alias("sightings"))
-
-
 def address_list(sightings: Column) -> Column:
     """The ordered list of FHIR addresses for merged sightings."""
     return F.sort_array(F.transform(sightings, lambda item: F.struct(item.rank, item.entry))).entry
 
 
+def address_lists(sightings: DataFrame) -> DataFrame:
+    """Each person's ``address`` list, from rows of ``patient_id``, ``entry`` and ``rank``."""
+    united = sightings.groupBy("patient_id").agg(F.sort_array(F.collect_set(F.struct("entry", "rank"))).alias("sorted"))
+    return united.select("patient_id", address_list(best_sightings(F.col("sorted"))).alias("address"))
+
+
 def near_duplicates(entries: DataFrame) -> DataFrame:
     """The numbered entries that repeat an earlier one's street and city in another spelling."""
     keys = {"street_key": street_key(F.col("line")), "city_key": fold(F.col("city"))}

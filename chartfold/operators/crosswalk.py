@@ -82,6 +82,11 @@ def persons_of(numbers: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return attach_person(numbers.select("ipp").distinct(), links).select("patient_id").distinct()
 
 
+def declared_merges(crosswalk: DataFrame) -> DataFrame:
+    """``(ipp, ipp_principal)`` for the rows that merge a number into another."""
+    return crosswalk.where("ipp != ipp_principal").select("ipp", "ipp_principal")
+
+
 def possible_numbers_of(persons: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Every number whose rows can belong to the persons: their own and those merged into them."""
     merged = crosswalk.join(persons.selectExpr("patient_id AS ipp_principal"), "ipp_principal", "left_semi")

@@ -3,15 +3,21 @@
 Every step leaves the same tables when it is repeated, so after a stop it is simply run again.
 """
 
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.fhir.resource import DEFAULT_STYLE, DOCUMENT_SCHEMA, DocumentStyle, patient_documents
 from chartfold.functions.identifiers import patient_number
-from chartfold.operators.crosswalk import attach_person, person_links, persons_of, possible_numbers_of
+from chartfold.operators.crosswalk import attach_person, declared_merges, person_links, persons_of, possible_numbers_of
 from chartfold.operators.feed import deciding_messages
 from chartfold.operators.persons import consolidate
-from chartfold.operators.skew import fits_broadcast, look_up
+from chartfold.operators.skew import salted_join
+from chartfold.session import together
+from chartfold.sources.by_key import ByKey, Findable, Wanted
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import PATIENTS, TABLE_SCHEMAS, Datasets
 from chartfold.sources.scratch import materialize
@@ -31,7 +37,7 @@ class PatientStore:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SILVER_PATIENT_SCHEMA}, message_id bigint, sent_at timestamp_ntz, withdrawn boolean"
-        self.table = KeyedTable(spark, path, schema, ["ipp"])
+        self.table = KeyedTable(spark, path, schema, ["ipp"], found_by="ipp")
 
     def start_from(self, patients: DataFrame) -> None:
         """Store the starting records, unless the store has been started already."""
@@ -39,14 +45,14 @@ class PatientStore:
             unsent = ["bigint(NULL) AS message_id", "CAST(NULL AS timestamp_ntz) AS sent_at", "false AS withdrawn"]
             self.table.overwrite(patients.selectExpr(*PATIENTS.columns, *unsent))
 
-    def apply(self, messages: DataFrame) -> None:
-        """Let cleaned messages compete with those that have decided their numbers so far."""
-        standing = self.decisions(only=messages.where("ipp IS NOT NULL"))
+    def apply(self, messages: DataFrame, numbers: Wanted | None = None) -> None:
+        """Let cleaned messages compete with those that have decided their ``numbers`` so far."""
+        standing = self.table.find(numbers or Wanted(messages, "ipp")).where("message_id IS NOT NULL")
         self.table.upsert(deciding_messages(messages.select(*standing.columns).union(standing)))
 
-    def decisions(self, only: DataFrame | None = None) -> DataFrame:
-        """The deciding message of each number that has had one."""
-        return self.table.read(only).where("message_id IS NOT NULL")
+    def find(self, wanted: Wanted) -> DataFrame:
+        """The current records of some numbers."""
+        return self.table.find(wanted).where("NOT withdrawn")
 
     def records(self) -> DataFrame:
         """The current records, with the ``message_id`` that put them there, if any."""
@@ -68,23 +74,44 @@ def unnumbered_messages(feed: DataFrame) -> DataFrame:
     return feed.where(patient_number(F.col("ipp")).isNull()).distinct()
 
 
+class SilverLookup(NamedTuple):
+    """The four Silver datasets to be looked up by number, and the ``merges`` by their principal."""
+
+    patients: Findable
+    addresses: Findable
+    crosswalk: Findable
+    answers: Findable
+    merges: Findable
+
+    @classmethod
+    def laid_out(cls, silver: Datasets, lay_out: Callable[[DataFrame, str, str], Findable]) -> "SilverLookup":
+        """Have ``lay_out`` turn each table's rows, name and key into something to look rows up in."""
+        tables = zip([*silver, declared_merges(silver.crosswalk)], cls._fields, ["ipp"] * 4 + ["ipp_principal"])
+        return cls(*together(silver.patients.sparkSession, *[partial(lay_out, *table) for table in tables]))
+
+    @classmethod
+    def scanning(cls, silver: Datasets) -> "SilverLookup":
+        """The datasets as they lie, for a single lookup that would not repay storing them by key."""
+        return cls.laid_out(silver, lambda rows, name, key: ByKey(rows, key))
+
+
 class Concerned:
     """The persons that a change concerns, one row each, with the numbers whose rows can belong to them."""
 
-    def __init__(self, persons: DataFrame, crosswalk: DataFrame):
+    def __init__(self, persons: DataFrame, merges: Findable):
         self.persons = materialize(persons, "persons")
-        self.numbers = materialize(possible_numbers_of(self.persons, crosswalk), "numbers")
-        self._few = fits_broadcast(self.numbers)
+        self.ids = Wanted(self.persons, "patient_id")
+        self.numbers = Wanted(materialize(possible_numbers_of(self.persons, merges.find(self.ids)), "numbers"), "ipp")
 
-    def documents(self, silver: Datasets, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
+    def documents(self, silver: SilverLookup, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
         """Add to each person their ``json`` as a full run would give it, null if they have none.
 
         The datasets are cut down to these persons' numbers before anything is aggregated.
         """
-        own_rows = Datasets(*[look_up(rows, self.numbers, ["ipp"], "left_semi", self._few) for rows in silver])
+        own_rows = Datasets(*[getattr(silver, name).find(self.numbers) for name in Datasets._fields])
         return self.persons.join(patient_documents(consolidate(own_rows), style), "patient_id", "left")
 
-    def refresh(self, store: KeyedTable, silver: Datasets, style: DocumentStyle = DEFAULT_STYLE) -> None:
+    def refresh(self, store: KeyedTable, silver: SilverLookup, style: DocumentStyle = DEFAULT_STYLE) -> None:
         """Insert, replace or delete these persons' stored documents."""
         store.upsert(self.documents(silver, style), delete_where=F.isnull("json"))
 
@@ -127,5 +154,6 @@ def with_successors(changes: DataFrame, store: KeyedTable, crosswalk: DataFrame)
     """Add ``replaced_by`` to deletions: the least person with a document that the number now belongs to."""
     retired = changes.where("change_kind = 'delete'").selectExpr("patient_id AS ipp")
     heirs = attach_person(retired, person_links(crosswalk, only=retired))
-    successors = store.read().select("patient_id").join(heirs, "patient_id").groupBy("ipp").agg(F.min("patient_id"))
+    published = salted_join(heirs, store.read().select("patient_id"), ["patient_id"], "inner")
+    successors = published.groupBy("ipp").agg(F.min("patient_id"))
     return changes.join(successors.toDF("patient_id", "replaced_by"), "patient_id", "left")

@@ -1,6 +1,7 @@
 """Where the plans read from and write to."""
 
-from functools import cached_property
+import logging
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, S
 from chartfold.sources.scratch import scratch_folder
 from chartfold.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 class Tables:
     """A folder of source tables, and the views of them that many plans need.
@@ -79,6 +82,13 @@ class Tables:
         return archived_lines(self.raw("csv_lines"))
 
 
+@cache
+def _warn_of_scratch_output() -> None:
+    log.warning("without an output folder, what a job writes ends with the application and cannot be resumed")
+
+
 def output_path(spark: SparkSession, output: str | None, name: str = "") -> str:
     """The path ``name`` under the caller's output folder, or under a fresh scratch folder."""
+    if not output:
+        _warn_of_scratch_output()
     return f"{output or scratch_folder(spark, 'output')}/{name}".rstrip("/")

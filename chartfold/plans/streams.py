@@ -13,6 +13,7 @@ from chartfold.plans.inputs import Tables, output_path
 from chartfold.sources.line_archive import LINE_SEP, with_archived_name
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
 from chartfold.streaming.job import TableStreamJob
+from chartfold.streaming.lake import LiveLake
 from chartfold.streaming.landing import FileLanding
 from chartfold.streaming.registers import AddressLists, MasterRecords, OppositionRegister, Register
 from chartfold.streaming.replay import replay_archive, replay_feed_in_order, replay_table
@@ -35,6 +36,16 @@ def stream_bronze_files(spark: SparkSession, folder: str, output: str | None = N
     return landed.groupBy(*FILE).sum(*figures).toDF(*FILE, *figures)
 
 
+def stream_lake_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep the Patient documents current while CSV files of all four sources arrive; returns the documents.
+
+    After each batch they are what a full run on the files so far would give, so a late opposition,
+    address or merge still reaches the document that it concerns.
+    """
+    job = LiveLake(spark, output_path(spark, output, "streams/lake"), LINE_SEP)
+    return replay_archive(job, Tables(spark, folder).csv_lines)
+
+
 def stream_master_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each person's best record current while patient rows stream in.
 

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.fhir.bundles import DEFAULT_PAGE_SIZE, transaction_pages
-from chartfold.fhir.resource import patient_documents
+from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle, patient_documents
+from chartfold.lake import Lake
 from chartfold.operators import updates
 from chartfold.operators.cleaning import clean_messages
 from chartfold.operators.crosswalk import persons_of
 from chartfold.operators.feed import in_order_of_receipt, record_versions
 from chartfold.operators.persons import consolidate
 from chartfold.plans.inputs import Tables, output_path
+from chartfold.retention import purge
 from chartfold.session import together
+from chartfold.sources import files, layers
 from chartfold.sources.keyed_table import KeyedTable
-from chartfold.sources.schemas import Datasets
+from chartfold.sources.schemas import SOURCES, Datasets
 from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import write_json, write_parquet, write_table_and_lines
 from chartfold.streaming.replay import DEFAULT_BATCHES
@@ -27,31 +30,32 @@ from chartfold.streaming.replay import DEFAULT_BATCHES
 _STARTING_VERSION = 1
 
 
-def _started_store(silver: Datasets, root: str) -> KeyedTable:
+def _started_store(silver: Datasets, root: str, style: DocumentStyle = DEFAULT_STYLE) -> KeyedTable:
     store = updates.document_store(silver.patients.sparkSession, f"{root}/documents")
     if store.version == 0:
-        store.overwrite(patient_documents(consolidate(silver)))
+        store.overwrite(patient_documents(consolidate(silver), style))
     return store
 
 
-def _fed_patients(patients: DataFrame, batches: Iterable[DataFrame], root: str) -> DataFrame:
+def _fed_patients(patients: DataFrame, batches: Iterable[DataFrame], root: str) -> updates.PatientStore:
     store = updates.PatientStore(patients.sparkSession, f"{root}/patients")
     store.start_from(patients)
     for messages in batches:
         store.apply(messages)
-    return store.records()
+    return store
 
 
-def _store_after_feed(spark: SparkSession, folder: str, root: str) -> KeyedTable:
+def _store_after_feed(spark: SparkSession, folder: str, root: str, style: DocumentStyle = DEFAULT_STYLE) -> KeyedTable:
     tables = Tables(spark, folder)
     silver, messages = tables.silver, clean_messages(tables.raw("patient_feed"))
+    lookup = updates.SilverLookup.scanning(silver)
     store, patients, concerned = together(
         spark,
-        lambda: _started_store(silver, root),
+        lambda: _started_store(silver, root, style),
         lambda: _fed_patients(silver.patients, [messages], root),
-        lambda: updates.Concerned(persons_of(messages, silver.crosswalk), silver.crosswalk),
+        lambda: updates.Concerned(persons_of(messages, silver.crosswalk), lookup.merges),
     )
-    concerned.refresh(store, silver._replace(patients=patients))
+    concerned.refresh(store, lookup._replace(patients=patients), style)
     return store
 
 
@@ -66,12 +70,12 @@ def silver_feed_upsert(
     tables = Tables(spark, folder)
     root = output_path(spark, output, "fed")
     feed = tables.raw("patient_feed")
-    records, _ = together(
+    patients, _ = together(
         spark,
         lambda: _fed_patients(tables.patients, in_order_of_receipt(clean_messages(feed), batches), root),
         lambda: updates.message_quarantine(spark, f"{root}/quarantine").upsert(updates.unnumbered_messages(feed)),
     )
-    return records
+    return patients.records()
 
 
 def gold_incremental_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -95,9 +99,21 @@ def gold_change_set(spark: SparkSession, folder: str, output: str | None = None)
 def fhir_change_transactions(
     spark: SparkSession, folder: str, output: str | None = None, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """Pack what the feed changed into transaction Bundles, which bring a FHIR server up to date when posted."""
-    pages = transaction_pages(gold_change_set(spark, folder, output), page_size)
-    return write_table_and_lines(pages, output_path(spark, output, "fed/transactions"))
+    """Pack what the feed changed into transaction Bundles, which bring a FHIR server up to date when posted.
+
+    Resources have their address lines as lists, as a server demands. Each run on the same ``output`` adds
+    a numbered folder under ``transactions/deliveries`` with what changed since the last; post them in
+    order. A run that finds no change adds none. Returns the newest delivery.
+    """
+    root = output_path(spark, output, "transactions")
+    store = _store_after_feed(spark, folder, root, DocumentStyle(line_as_list=True))
+    names = files.child_names(spark, f"{root}/deliveries")
+    complete = [name for name in names if files.exists(spark, f"{root}/deliveries/{name}/lines/_SUCCESS")]
+    last = max(complete, default=None)
+    changes = materialize(updates.changes_since(store, int(last or _STARTING_VERSION)), "changes")
+    if last and changes.isEmpty():
+        return spark.read.parquet(f"{root}/deliveries/{last}/table")
+    return write_table_and_lines(transaction_pages(changes, page_size), f"{root}/deliveries/{store.version:08d}")
 
 
 def crosswalk_remerge(
@@ -110,12 +126,14 @@ def crosswalk_remerge(
     silver = Tables(spark, folder).silver
     root, crosswalk = output_path(spark, output, "remerged"), silver.crosswalk
     is_new = (F.col("date_modification") >= cut_off.isoformat()).eqNullSafe(True)
+    lookup = updates.SilverLookup.scanning(silver)
+    persons = updates.persons_concerned_by_merges(crosswalk.where(is_new), crosswalk)
     store, concerned = together(
         spark,
         lambda: _started_store(silver._replace(crosswalk=crosswalk.where(~is_new)), root),
-        lambda: updates.Concerned(updates.persons_concerned_by_merges(crosswalk.where(is_new), crosswalk), crosswalk),
+        lambda: updates.Concerned(persons, lookup.merges),
     )
-    concerned.refresh(store, silver)
+    concerned.refresh(store, lookup)
     changes = materialize(updates.changes_since(store, _STARTING_VERSION).drop("changed_members"), "changes")
     return updates.with_successors(changes, store, crosswalk).select("patient_id", "change_kind", "replaced_by", "json")
 
@@ -128,3 +146,20 @@ def patient_versions(spark: SparkSession, folder: str, output: str | None = None
     """
     versions = record_versions(clean_messages(Tables(spark, folder).raw("patient_feed")))
     return write_parquet(versions, output_path(spark, output, "history/patient_versions"))
+
+
+def retention_purge_job(
+    spark: SparkSession, folder: str, output: str | None = None, died_before: date = date(2015, 1, 1)
+) -> DataFrame:
+    """Erase the persons who died before a day from Bronze, Silver and Gold; returns the rows kept and erased.
+
+    ``output`` is the lake to purge. If it has no Bronze layer yet, one is copied from the tables, which
+    are never changed. A row that also belongs to somebody who stays is kept, so all other documents
+    remain as they were. The counts are per dataset and number, and per document under ``gold``.
+    """
+    lake = Lake(spark, output_path(spark, output))
+    state, origin = layers.layer_state(spark, lake.bronze_folder), f"the tables in {folder}"
+    if not files.exists(spark, lake.bronze_folder) or state and state.built_from == origin and not state.finished:
+        tables = Datasets(*[Tables(spark, folder).raw(source.name) for source in SOURCES])
+        layers.write_layer(tables, lake.bronze_folder, origin)
+    return purge(lake, died_before)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the plans in ``updates``, by full recomputation."""
 
-from chartfold.plans.gold_sql import CONSOLIDATION, GOLD, LINKS
+from chartfold.plans.gold_sql import CONSOLIDATION, GOLD, LINKS, attached, document
 from chartfold.plans.silver_sql import cleaned_records
 
 _VALUES = ("nom_naissance", "nom_usuel", "prenoms", "date_naissance", "sexe", "date_deces", "date_fin_validite")
@@ -31,6 +31,8 @@ SELECT patient_id, {_CHANGE_KIND} AS change_kind,
 FROM documents earlier FULL JOIN fed_documents later USING (patient_id)
 WHERE earlier.json IS DISTINCT FROM later.json"""
 
+_CHANGES_WITH_LINE_LISTS = FEED_CHANGES.replace(document(), document(line="if(a.line IS NULL, NULL, [a.line])"))
+
 CHANGE_TRANSACTIONS = f"""
 SELECT page_no, min(patient_id) AS first_id, max(patient_id) AS last_id, count(*)::INT AS entry_count,
        printf('{{"resourceType":"Bundle","id":"%d","type":"transaction","entry":[%s]}}',
@@ -38,7 +40,7 @@ SELECT page_no, min(patient_id) AS first_id, max(patient_id) AS last_id, count(*
 FROM (SELECT patient_id, (row_number() OVER (ORDER BY patient_id) + 99) // 100 AS page_no,
              if(change_kind = 'delete', printf('{{"request":{{"method":"DELETE","url":"Patient/%d"}}}}', patient_id),
                 printf('{{"resource":%s,"request":{{"method":"PUT","url":"Patient/%d"}}}}', json, patient_id)) AS entry
-      FROM ({FEED_CHANGES}))
+      FROM ({_CHANGES_WITH_LINE_LISTS}))
 GROUP BY page_no"""
 
 MERGE_CHANGES = f"""
@@ -66,3 +68,16 @@ versions AS (
 SELECT ipp, version_no::INT AS version_no, valid_from,
        lead(valid_from) OVER (PARTITION BY ipp ORDER BY versions.version_no) AS valid_to, message_count, unnest(state)
 FROM versions"""
+
+ERASURE_COUNTS = f"""
+WITH {GOLD},
+expired AS (SELECT patient_id FROM persons WHERE death_date < '2015-01-01'),
+held AS (
+    SELECT 'patients' AS dataset, ipp FROM records UNION ALL SELECT 'adresses', ipp FROM places
+    UNION ALL SELECT 'opposition_recherche', ipp FROM answers),
+staying AS (SELECT ipp FROM {attached("held")} WHERE patient_id NOT IN (FROM expired))
+SELECT dataset, ipp, count(*) FILTER (NOT goes) AS kept_rows, count(*) FILTER (goes) AS erased_rows
+FROM (SELECT dataset, ipp, ipp NOT IN (FROM staying) AS goes FROM held
+      UNION ALL SELECT 'identifiants_ipp', ipp, coalesce(ipp_principal, ipp) IN (FROM expired) FROM crosswalk
+      UNION ALL SELECT 'gold', patient_id, patient_id IN (FROM expired) FROM persons)
+WHERE ipp IS NOT NULL GROUP BY dataset, ipp"""

@@ -8,7 +8,8 @@ Superseded folders stay in place for the storage's retention rules to remove.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartfold.sources import files
+from chartfold.sources.by_key import ByKey, Wanted, sorted_writer, writer_by_key
 
 _FOLDER_NAME = re.compile(r"([0-9]{8})-(snapshot|changes)")
 
@@ -32,6 +34,8 @@ class KeyedTable:
     A snapshot may hold several rows per key; a change replaces them all by one row or by none.
     After ``max_changes`` changes a new snapshot is written, which bounds the cost of reading.
     There must be one writer at a time.
+
+    With ``found_by``, a number column that never changes for a key, the files are laid out for ``find``.
     """
 
     def __init__(
@@ -41,12 +45,16 @@ class KeyedTable:
         schema: T.StructType | str,
         keys: Sequence[str],
         max_changes: int = 100,
+        found_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.found_by = found_by
+        # A snapshot never changes, so its many files are listed only once.
+        self._open_snapshot = lru_cache(1)(partial(ByKey.open, spark, schema=self.schema, key=found_by))
 
     @property
     def version(self) -> int:
@@ -70,26 +78,36 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
         """The rows now or at version ``as_of``, optionally just those whose keys are in ``only``."""
-        steps = self._steps(as_of)
-        snapshot = [step.path for step in steps if step.kind == "snapshot"]
-        changed = [step.path for step in steps if step.kind == "changes"]
 
-        def scan(paths: list[str], schema: T.StructType) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*paths)
+        def narrow(rows: DataFrame) -> DataFrame:
             return rows if only is None else self._match(rows, only.select(*self.keys).distinct(), "left_semi")
 
+        return self._current(self._steps(as_of), lambda snapshot: narrow(snapshot.rows), narrow)
+
+    def find(self, wanted: Wanted) -> DataFrame:
+        """The rows whose ``found_by`` is wanted, reading little else."""
+        narrow = partial(wanted.among, key=self.found_by)
+        return self._current(self._steps(), lambda snapshot: snapshot.find(wanted), narrow)
+
+    def _current(
+        self,
+        steps: list[_Step],
+        of_snapshot: Callable[[ByKey], DataFrame],
+        of_changes: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        stored = None
+        if steps and steps[0].kind == "snapshot":
+            stored = of_snapshot(self._open_snapshot(steps[0].path)).select(*self.schema.names)
+        changed = [step.path for step in steps if step.kind == "changes"]
         if not changed:
-            return scan(snapshot, self.schema)
+            return self.spark.read.schema(self.schema).parquet() if stored is None else stored
         marks = [T.StructField("_deleted", T.BooleanType()), T.StructField("_version", T.IntegerType())]
-        changes = scan(changed, T.StructType([*self.schema.fields, *marks]))
-        latest = changes
+        latest = changes = of_changes(self.spark.read.schema(T.StructType([*self.schema, *marks])).parquet(*changed))
         if len(changed) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         current = latest.where("NOT _deleted").select(*self.schema.names)
-        if not snapshot:
-            return current
-        return self._match(scan(snapshot, self.schema), changes, "left_anti").unionByName(current)
+        return current if stored is None else self._match(stored, changes, "left_anti").unionByName(current)
 
     def keys_changed_since(self, version: int) -> DataFrame:
         """The keys given to ``upsert`` after a version, possibly repeated."""
@@ -105,7 +123,13 @@ class KeyedTable:
         return rows.join(other, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if not self.found_by:
+            writer = rows.write
+        elif kind == "snapshot":
+            writer = writer_by_key(rows, self.found_by, rows.count())
+        else:
+            writer = sorted_writer(rows, self.found_by)
+        writer = writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:08d}-{kind}")
 
     def _folders(self) -> list[_Step]:

@@ -80,6 +80,12 @@ def write_datasets(datasets: Datasets, folder: str) -> Datasets:
     return Datasets(*side_by_side(datasets.patients.sparkSession, write, SOURCES))
 
 
+def write_layer(datasets: Datasets, folder: str, built_from: str | None = None) -> Datasets:
+    """``write_datasets`` as one finished layer."""
+    with writing_layer(datasets.patients.sparkSession, folder, built_from):
+        return write_datasets(datasets, folder)
+
+
 def require_finished(spark: SparkSession, folder: str) -> None:
     """Raise unless the layer is whole. Without a note, Spark's markers on the four datasets decide."""
     state = layer_state(spark, folder)

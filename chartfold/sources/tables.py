@@ -56,13 +56,14 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Append one batch to a Parquet table. Writing the same batch again replaces it."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return write_parquet(rows, f"{path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """All rows appended by ``write_batch``, none before the first batch."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, batch_id: int | None = None) -> DataFrame:
+    """The rows that ``write_batch`` has appended, in all batches or in one. There may be none yet."""
+    path = path if batch_id is None else f"{path}/batch={batch_id}"
     paths = [path] if files.exists(spark, path) else []
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 

@@ -11,16 +11,17 @@ from chartfold.fhir.resource import DEFAULT_STYLE, DOCUMENT_SCHEMA, DocumentStyl
 from chartfold.operators.cleaning import clean_messages
 from chartfold.operators.crosswalk import attach_person, attach_person_to_rows, person_links
 from chartfold.operators.feed import IDENTITY_TRAITS, is_later_than, trait_changes
-from chartfold.operators.skew import look_up
 from chartfold.operators.updates import (
     SILVER_PATIENT_SCHEMA,
     Concerned,
     PatientStore,
+    SilverLookup,
     message_quarantine,
     unnumbered_messages,
 )
 from chartfold.session import together
 from chartfold.sources import files
+from chartfold.sources.by_key import ByKey, Findable, Wanted
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import PATIENTS, Datasets
 from chartfold.sources.scratch import materialize
@@ -43,7 +44,7 @@ class SilverFeed(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, crosswalk: DataFrame):
         super().__init__(spark, folder)
-        self.crosswalk = crosswalk
+        self.links = ByKey.stored_once(person_links(crosswalk), f"{folder}/static/links", "ipp")
 
     def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return super().stream(reader, inbox).dropDuplicates(["message_id"])
@@ -54,7 +55,7 @@ class SilverFeed(FeedJob):
         cleaned = clean_messages(fresh).select("message_id", "sent_at", "withdrawn", *PATIENTS.columns)
 
         def append_messages() -> None:
-            attached = attach_person_to_rows(cleaned, person_links(self.crosswalk, only=cleaned))
+            attached = attach_person_to_rows(cleaned, self.links.find(Wanted(cleaned, "ipp")))
             write_batch(attached.drop("is_deprecated"), f"{self.folder}/messages", batch_id)
 
         quarantine = partial(write_batch, unnumbered_messages(fresh), f"{self.folder}/quarantine", batch_id)
@@ -68,40 +69,43 @@ class SilverFeed(FeedJob):
 class DocumentUpserts(FeedJob):
     """Keeps a fresh document, or a deletion mark, for every person that the feed has concerned.
 
-    ``silver`` is the state before the first message.
+    ``silver`` is the state before the first message. It is stored by key once, so that a batch reads
+    only the rows of its own persons.
     """
 
     def __init__(self, spark: SparkSession, folder: str, silver: Datasets, style: DocumentStyle = DEFAULT_STYLE):
         super().__init__(spark, folder)
-        self.silver = silver
         self.style = style
         self.quarantine = message_quarantine(spark, f"{folder}/quarantine")
         schema = f"{DOCUMENT_SCHEMA}, deleted boolean, last_sent_at timestamp_ntz"
-        self.documents = KeyedTable(spark, f"{folder}/documents", schema, ["patient_id"])
+        self.documents = KeyedTable(spark, f"{folder}/documents", schema, ["patient_id"], found_by="patient_id")
         self.patients = PatientStore(spark, f"{folder}/patients")
+        self.silver = SilverLookup.laid_out(silver, self._store)
 
-    def _update_patients(self, messages: DataFrame) -> None:
-        self.patients.start_from(self.silver.patients)
-        self.patients.apply(messages)
+    def _store(self, rows: DataFrame, name: str, key: str) -> Findable:
+        if name != "patients":
+            return ByKey.stored_once(rows, f"{self.folder}/static/{name}", key)
+        self.patients.start_from(rows)
+        return self.patients
 
-    def _concerned_persons(self, messages: DataFrame) -> Concerned:
-        per_number = messages.groupBy("ipp").agg(F.max("sent_at").alias("last_sent_at"))
-        attached = attach_person(per_number, person_links(self.silver.crosswalk, only=messages))
-        news = attached.select("patient_id", "last_sent_at")
-        known = self.documents.read(only=news).select(*news.columns)
-        persons = news.union(known).groupBy("patient_id").agg(F.max("last_sent_at").alias("last_sent_at"))
-        return Concerned(persons, self.silver.crosswalk)
+    def _concerned_persons(self, messages: DataFrame, numbers: Wanted) -> Concerned:
+        per_number = messages.groupBy("ipp").agg(F.max("sent_at").alias("sent_at"))
+        attached = attach_person(per_number, person_links(self.silver.crosswalk.find(numbers)))
+        return Concerned(attached.groupBy("patient_id").agg(F.max("sent_at").alias("sent_at")), self.silver.merges)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         messages = clean_messages(batch)
+        numbers = Wanted(messages, "ipp")
         concerned, *_ = together(
             self.spark,
-            partial(self._concerned_persons, messages),
-            partial(self._update_patients, messages),
+            partial(self._concerned_persons, messages, numbers),
+            partial(self.patients.apply, messages, numbers),
             partial(self.quarantine.upsert, unnumbered_messages(batch)),
         )
-        rebuilt = concerned.documents(self.silver._replace(patients=self.patients.records()), self.style)
-        self.documents.upsert(rebuilt.withColumn("deleted", F.isnull("json")))
+        known = self.documents.find(concerned.ids).select("patient_id", "last_sent_at")
+        rebuilt = concerned.documents(self.silver, self.style).join(known, "patient_id", "left")
+        marks = {"deleted": F.isnull("json"), "last_sent_at": F.greatest("last_sent_at", "sent_at")}
+        self.documents.upsert(rebuilt.withColumns(marks))
 
     def result(self) -> DataFrame:
         return self.documents.read()
@@ -161,7 +165,7 @@ class IdentityAlerts(FeedJob):
         self.too_late = message_quarantine(spark, f"{folder}/too_late")
         message = "message_id bigint, ipp bigint, sent_at timestamp_ntz"
         traits = ", ".join(f"{trait} string" for trait in IDENTITY_TRAITS)
-        self.recent = KeyedTable(spark, f"{folder}/recent", f"{message}, {traits}", ["message_id"])
+        self.recent = KeyedTable(spark, f"{folder}/recent", f"{message}, {traits}", ["message_id"], found_by="ipp")
         alert = f"{message}, previous_message_id bigint, changed_traits string"
         self.alerts = KeyedTable(spark, f"{folder}/alerts", alert, ["message_id"])
 
@@ -177,7 +181,7 @@ class IdentityAlerts(FeedJob):
 
     def _compare(self, messages: DataFrame, horizon: Column) -> None:
         news = messages.where("NOT withdrawn AND ipp IS NOT NULL").select(*self.recent.schema.names)
-        known = look_up(self.recent.read(), news.select("ipp").distinct(), ["ipp"], "left_semi")
+        known = self.recent.find(Wanted(news, "ipp"))
         compared = materialize(trait_changes(materialize(news.unionByName(known), "unsettled")), "compared")
         alerts = compared.where("previous_message_id IS NOT NULL")
         together(

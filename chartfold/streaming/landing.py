@@ -41,10 +41,10 @@ class FileLanding(StreamJob):
             self.spark, lambda name: write_batch(tables[name], f"{self.folder}/bronze/{name}", batch_id), tables
         )
 
-    def records(self, source: Source) -> DataFrame:
-        """The landed records of one source, with their ``source_file``."""
+    def records(self, source: Source, batch_id: int | None = None) -> DataFrame:
+        """The records of one source that all batches or one batch landed, with their ``source_file``."""
         schema = ", ".join(f"{name} string" for name in (*source.columns, SOURCE_FILE))
-        return read_batches(self.spark, f"{self.folder}/bronze/{source.folder}", schema)
+        return read_batches(self.spark, f"{self.folder}/bronze/{source.folder}", schema, batch_id)
 
     def result(self) -> DataFrame:
         """Per landed file: its records, their null values and the characters in the others."""

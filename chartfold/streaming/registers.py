@@ -5,6 +5,8 @@ times. So each batch is summarised by the batch operators, merged with the store
 persons and written back for those persons only. No row is ever too late, and nothing is held in
 memory between batches. Summarising per number before the crosswalk is joined also defuses
 catch-all numbers, which a stream-static join would send to a single task.
+
+The links are worked out once, and like the registers are stored by key, so a batch reads only its part.
 """
 
 from abc import abstractmethod
@@ -12,11 +14,12 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.operators.addresses import address_list, merge_sightings, sightings_per_number
+from chartfold.operators.addresses import address_lists, attached_sightings
 from chartfold.operators.cleaning import clean_addresses, clean_answers, clean_patients
 from chartfold.operators.crosswalk import person_links
 from chartfold.operators.opposition import merge_opposition_periods, opposition_periods_per_number
 from chartfold.operators.survivorship import best_candidates, candidate_records, named_survivors
+from chartfold.sources.by_key import ByKey, Wanted
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import ADDRESSES, ANSWERS, PATIENTS
 from chartfold.sources.scratch import materialize
@@ -27,11 +30,14 @@ from chartfold.streaming.job import TableStreamJob
 class Register(TableStreamJob):
     """A stored summary per person of a table's rows, resolved through a static Silver crosswalk."""
 
+    keys = ("patient_id",)
+
     def __init__(self, spark: SparkSession, folder: str, crosswalk: DataFrame):
         super().__init__(spark, folder)
-        self.crosswalk = crosswalk
-        no_rows = self.merge(self.summarize(self.clean(empty_table(spark, self.table_name)), person_links(crosswalk)))
-        self.table = KeyedTable(spark, f"{folder}/register", no_rows.schema, ["patient_id"])
+        links = person_links(crosswalk)
+        self.links = ByKey.stored_once(links, f"{folder}/static/links", "ipp")
+        no_rows = self.merge(self.summarize(self.clean(empty_table(spark, self.table_name)), links))
+        self.table = KeyedTable(spark, f"{folder}/register", no_rows.schema, self.keys, found_by="patient_id")
 
     @staticmethod
     @abstractmethod
@@ -48,11 +54,13 @@ class Register(TableStreamJob):
     def merge(summaries: DataFrame) -> DataFrame:
         """Partial or merged summaries as one per person."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def _news(self, batch: DataFrame) -> DataFrame:
         rows = self.clean(batch)
-        news = self.summarize(rows, person_links(self.crosswalk, only=rows))
-        news = materialize(news.select(*self.table.schema.names), "news", self.spark)
-        self.table.upsert(self.merge(news.union(self.table.read(only=news))))
+        return self.summarize(rows, self.links.find(Wanted(rows, "ipp"))).select(*self.table.schema.names)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        news = materialize(self._news(batch), "news", self.spark)
+        self.table.upsert(self.merge(news.union(self.table.find(Wanted(news, "patient_id")))))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -71,17 +79,26 @@ class MasterRecords(Register):
 
 
 class AddressLists(Register):
-    """Each person's ordered, distinct addresses. Ranks are stored, so a later copy can move one forward."""
+    """Each person's ordered, distinct addresses.
+
+    A list is stored as one row per entry and rank, so a later copy can move an entry forward. A batch
+    only adds its own rows; it neither reads nor rewrites the long list of a catch-all.
+    """
 
     table_name = ADDRESSES.name
+    keys = ("patient_id", "entry", "rank")
     clean = staticmethod(clean_addresses)
-    summarize = staticmethod(sightings_per_number)
-    merge = staticmethod(merge_sightings)
+    summarize = staticmethod(attached_sightings)
+
+    @staticmethod
+    def merge(summaries: DataFrame) -> DataFrame:
+        return summaries.distinct()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self.merge(self._news(batch)))
 
     def result(self) -> DataFrame:
-        return self.table.read().select(
-            "patient_id", address_list(F.col("sightings")).alias("address"), F.size("sightings").alias("address_count")
-        )
+        return address_lists(self.table.read()).withColumn("address_count", F.size("address"))
 
 
 class OppositionRegister(Register):

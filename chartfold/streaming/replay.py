@@ -28,8 +28,12 @@ def _deliver_once(job: StreamJob, write: Callable[[str], object], delivery: int
     return folder
 
 
+def _file_count(job: StreamJob, path: str) -> int:
+    return job.spark.read.format("binaryFile").load(path, recursiveFileLookup=True).count()
+
+
 def _drain(job: StreamJob, inbox: str, batches: int) -> DataFrame:
-    file_count = len(job.spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True).inputFiles())
+    file_count = _file_count(job, inbox)
     job.catch_up(inbox, files_per_batch=min(math.ceil(file_count / batches) or 1, DEFAULT_FILES_PER_BATCH))
     return job.result()
 
@@ -41,7 +45,7 @@ def _write_in_pieces(rows: DataFrame, pieces: int, path: str) -> None:
 def replay_table(job: TableStreamJob, path: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream a table's files where they lie. Only a table of fewer files than batches is copied, to cut it up."""
     rows = read_table(job.spark, path, job.table_name)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if _file_count(job, path) < max(batches, 2):
         path = _deliver_once(job, partial(_write_in_pieces, rows, batches * _PIECES_PER_BATCH))
     return _drain(job, path, batches)
 

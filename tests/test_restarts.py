@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from chartfold.operators.cleaning import clean_crosswalk, clean_datasets
 from chartfold.plans import updates, updates_sql
-from chartfold.sources.schemas import ANSWERS, Datasets
+from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS, Datasets
 from chartfold.streaming.feed import DocumentUpserts, FeedQuality, IdentityAlerts, SilverFeed
+from chartfold.streaming.lake import LiveLake
 from chartfold.streaming.landing import FileLanding
 from chartfold.streaming.registers import AddressLists, MasterRecords, OppositionRegister
 from chartfold.streaming.replay import replay_table
@@ -152,6 +153,29 @@ def test_each_dropped_file_lands_once(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "bronze/refused_files")).select("header")) == [("ipp",)]
 
 
+def test_late_files_of_every_source_reach_the_documents(spark, tmp_path):
+    job, inbox = LiveLake(spark, str(tmp_path)), tmp_path / "inbox"
+
+    def documents_after(source, *records, interrupted=False):
+        (inbox / source.name).mkdir(parents=True, exist_ok=True)
+        (inbox / source.name / f"{records[0]}.csv").write_text("\n".join([",".join(source.columns), *records]))
+        if interrupted:
+            stop_after_writing(job, str(inbox))
+        job.catch_up(str(inbox))
+        documents = {number: json.loads(line) for number, line in tuples(job.result())}
+        return {
+            number: " ".join([each["name"][0]["family"], *sorted(each.keys() & {"address", "extension"})])
+            for number, each in documents.items()
+        }
+
+    assert documents_after(ADDRESSES, "2,1 rue A", "2,1 rue A", interrupted=True) == {}
+    assert documents_after(PATIENTS, "2,Vidal", "3,Blanc") == {2: "VIDAL address", 3: "BLANC"}
+    assert documents_after(CROSSWALK, "2,DEPRECIE,1", interrupted=True) == {1: "VIDAL address", 3: "BLANC"}
+    assert documents_after(ANSWERS, "1,oui") == {1: "VIDAL address extension", 3: "BLANC"}
+    assert [spark.read.parquet(f"{tmp_path}/{layer}/adresses").count() for layer in ("bronze", "silver")] == [2, 2]
+    assert tuples(job.documents.keys_changed_since(job.documents.version - 1)) == [(1,)]
+
+
 @pytest.mark.parametrize(
     "plan, sql",
     [
