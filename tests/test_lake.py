@@ -112,6 +112,13 @@ def test_bronze_keeps_text_and_drops_the_unnamed_column(spark, built):
     assert patients.count() == 10
 
 
+def test_a_preview_prints_the_rows_of_each_dataset(spark, tmp_path, capsys):
+    main(["bronze", "--drops", deliver(tmp_path / "drops"), "--lake", str(tmp_path), "--preview"])
+    printed = capsys.readouterr().out
+    assert {name.removesuffix(".csv") for name in FILES} <= set(printed.splitlines())
+    assert "|Vidal  roche" in printed and "|5 quai C" in printed
+
+
 def test_exports_hold_the_same_persons(built, tmp_path):
     for form in ("json", "csv", "bundles"):
         main(["export", "--lake", str(built), "--format", form, "--output", str(tmp_path)])

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from chartfold.cli import PLANS
 from chartfold.plans import (
     bronze,
     bronze_sql,
@@ -26,7 +27,7 @@ from chartfold.plans import (
     updates,
     updates_sql,
 )
-from tests.support import FEW_ROWS_ARE_HOT, assert_same_rows, dicts, settings, sql_rows
+from tests.support import FEW_ROWS_ARE_HOT, assert_same_rows, dicts, settings, sql_rows, write_tables
 
 STATEMENTS = {
     bronze.bronze_job: bronze_sql.LANDED_RECORDS,
@@ -52,6 +53,7 @@ STATEMENTS = {
     gold.gold_identifiers: gold_sql.IDENTIFIERS,
     gold.address_near_duplicates: gold_sql.NEAR_DUPLICATE_ADDRESSES,
     exchange.fhir_extended_job: exchange_sql.EXTENDED_DOCUMENTS,
+    exchange.fhir_search_index: exchange_sql.SEARCH_TERMS,
     exchange.export_json_resources: exchange_sql.EXPORTED_RESOURCES,
     exchange.export_flat_csv: exchange_sql.FLAT_PERSONS,
     exchange.fhir_bundle_pages: exchange_sql.BUNDLE_PAGES,
@@ -78,10 +80,12 @@ STATEMENTS = {
     merges.ipp_chain_resolution: merges_sql.CHAIN_ROOTS,
     merges.gold_chained_job: merges_sql.CHAINED_DOCUMENTS,
     merges.crosswalk_repair: merges_sql.REPAIRED_CROSSWALK,
+    merges.clerk_verdicts_job: merges_sql.RULED_NUMBERS,
     merges.fhir_merge_redirects: merges_sql.REDIRECTS,
     merges.identity_clusters: merges_sql.NUMBER_CLUSTERS,
     merges.missed_oppositions: merges_sql.MISSED_OPPOSITIONS,
     matching.duplicate_person_candidates: matching_sql.NEAR_NAME_PAIRS,
+    matching.duplicate_search_backtest: matching_sql.SEARCH_RECALL,
     matching.partner_matching: matching_sql.MATCHED_RESOURCES,
     matching.match_weights_em: matching_sql.AGREEMENT_WEIGHTS,
     updates.silver_feed_upsert: updates_sql.FED_RECORDS,
@@ -90,7 +94,9 @@ STATEMENTS = {
     updates.fhir_change_transactions: updates_sql.CHANGE_TRANSACTIONS,
     updates.crosswalk_remerge: updates_sql.MERGE_CHANGES,
     updates.patient_versions: updates_sql.RECORD_VERSIONS,
+    updates.retention_purge_job: updates_sql.ERASURE_COUNTS,
     streams.stream_bronze_files: streams_sql.LANDED_FILES,
+    streams.stream_lake_job: bronze_sql.DOCUMENTS_FROM_CSV,
     streams.stream_master_records: gold_sql.MASTER_RECORDS,
     streams.stream_addresses: streams_sql.ADDRESS_LISTS,
     streams.stream_opposition: streams_sql.OPPOSITION_REGISTER,
@@ -121,6 +127,16 @@ def odd_results(request, spark, odd_folder):
         return run_selected_plans(request, spark, odd_folder)
 
 
+@pytest.fixture(scope="module")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_folder):
+    return run_selected_plans(request, spark, empty_folder)
+
+
 @each_plan
 def test_on_sample_tables(small_folder, sample_results, plan):
     assert_same_rows(sample_results[plan].result(), sql_rows(small_folder, STATEMENTS[plan]))
@@ -131,3 +147,10 @@ def test_on_odd_rows_with_hot_keys(odd_folder, odd_results, plan):
     expected = sql_rows(odd_folder, STATEMENTS[plan])
     assert expected
     assert_same_rows(odd_results[plan].result(), expected)
+
+
+@pytest.mark.parametrize("plan", PLANS.values(), ids=PLANS)
+def test_on_empty_tables(empty_folder, empty_results, plan):
+    rows = empty_results[plan].result()
+    if plan in STATEMENTS:
+        assert_same_rows(rows, sql_rows(empty_folder, STATEMENTS[plan]))
