@@ -100,12 +100,12 @@ def plan_mix(
         raise ValueError("a mix needs weights and a share that are not negative, and at least one epoch")
     content = whole_text(text)
     size = F.regexp_count(content, F.lit(WORD)) if size is None else size
-    key = _exponential_key([F.lit(seed), named(doc_id), content], prose_quality(content) if quality is None else quality)
+    quality = prose_quality(content) if quality is None else quality
     rows = docs.select(
         carried(docs, keep),
         group_key(named(source)).alias("source"),
         F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        key.alias("key"),
+        _exponential_key([F.lit(seed), named(doc_id), content], quality).alias("key"),
     )
     rows = stored_with_row_no(rows, "draws")
     sources = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")

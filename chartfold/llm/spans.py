@@ -23,7 +23,8 @@ def spans_of(spans: Column, *kinds: str) -> Column:
 
 def span_list(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def masked(text: str, spans: Iterable[tuple[str, int, int]]) -> str:

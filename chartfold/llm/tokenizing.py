@@ -72,6 +72,12 @@ class TokenCounter:
         yield text[start:]
 
 
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitting = [(settings["pre_tokenizer"] or {}).get(name) for name in ("type", "use_regex", "add_prefix_space")]
+    takes_spaces = [token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"]]
+    return splitting == ["ByteLevel", True, False] and not settings["normalizer"] and not any(takes_spaces)
+
+
 class ByteBpeEncoder:
     """Encodes texts by a byte-level BPE ``.json``, asking the tokenizer only about words it has not met.
 
@@ -85,13 +91,10 @@ class ByteBpeEncoder:
     def __init__(self, path: str, remembered_bytes: int = 2**23):
         self._tokenizer = _json_tokenizer(path)
         settings = json.loads(self._tokenizer.to_str())
-        splitting = settings["pre_tokenizer"] or {}
-        standard = [splitting.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
-        added = settings["added_tokens"]
-        if settings["normalizer"] or not standard or any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added):
+        if not _is_plain_byte_level(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
-        sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         self._remembered_bytes = remembered_bytes
         self._words = pa.array([], pa.string())

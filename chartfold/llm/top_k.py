@@ -31,6 +31,7 @@ Choice = Callable[[np.ndarray, pa.Table, np.ndarray], tuple[np.ndarray, np.ndarr
 # Each list nominates so many times k entries. More of them set a higher bar.
 _NOMINEES = 16
 _LOWEST = np.iinfo(np.int64).min
+_ENTRY = ["query", "candidate", "list", "score"]
 
 
 @dataclass(frozen=True)
@@ -107,21 +108,21 @@ class _Lists:
         width = self._width
 
         def answer(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            columns = [np.zeros(0, np.int64)] * 4
-            if len(queries) and len(candidates):
-                candidates = candidates.sort_by("candidate")
-                asking, numbers = queries["query"].to_numpy(), candidates["candidate"].to_numpy()
-                is_self = asking[:, None] == numbers
-                scores = _inner_products(_matrix(queries["part"], width), _matrix(candidates["part"], width), is_self)
-                scores[is_self] = _LOWEST
-                chosen = choose(scores, queries, numbers)
-                row, column = (places[~is_self[chosen]] for places in chosen)
-                columns = [asking[row], numbers[column], np.full(len(row), queries["list"][0].as_py()), scores[row, column]]
-            return pa.table(columns, ["query", "candidate", "list", "score"])
+            if not len(queries) or not len(candidates):
+                return pa.table([np.zeros(0, np.int64)] * len(_ENTRY), _ENTRY)
+            candidates = candidates.sort_by("candidate")
+            asking, numbers = queries["query"].to_numpy(), candidates["candidate"].to_numpy()
+            is_self = asking[:, None] == numbers
+            scores = _inner_products(_matrix(queries["part"], width), _matrix(candidates["part"], width), is_self)
+            scores[is_self] = _LOWEST
+            chosen = choose(scores, queries, numbers)
+            row, column = (places[~is_self[chosen]] for places in chosen)
+            own_list = np.full(len(row), queries["list"][0].as_py())
+            return pa.table([asking[row], numbers[column], own_list, scores[row, column]], _ENTRY)
 
         tile = ("list", "block", "query_block")
         tiles = questions.groupBy(*tile).cogroup(self._candidates.groupBy(*tile))
-        return tiles.applyInArrow(answer, "query bigint, candidate bigint, list bigint, score bigint")
+        return tiles.applyInArrow(answer, ", ".join(f"{name} bigint" for name in _ENTRY))
 
     def best_entries(self, k: int) -> DataFrame:
         """The ``k`` highest partial scores of each query in each tile."""

@@ -61,7 +61,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
     outcomes = {f"fine{number}": (28 - number % 4, 2 + number % 4) for number in range(12)}
-    outcomes |= {"https://WWW.spam.example/a": (3, 20), "http://spam.example:80/b": (1, 20), "tiny": (1, 2), None: (2, 40)}
+    outcomes |= {"https://WWW.spam.example/a": (3, 20), "http://spam.example:80/b": (1, 20)}
+    outcomes |= {"tiny": (1, 2), None: (2, 40)}
     docs = [
         corpus.document(0, text, origin)
         for origin, (good, bad) in outcomes.items()

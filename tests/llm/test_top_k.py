@@ -20,8 +20,9 @@ EMBEDDING_SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.flo
 def odd_embeddings():
     draw = random.Random(0)
     rows = [(number, [draw.gauss(0, 1) for _ in range(7)]) for number in range(350)]
-    rows += [(400, None), (500, [1.0, None]), (600, [math.nan] * 7), (700, [-math.inf] * 7), (800, []), (900, [0.0] * 7)]
-    rows += [(1000, [-2.5]), (-100, [1e6] * 7), (1001, [1e6 + 1] * 7), (None, [9.0] * 7), rows[100]]
+    rows += [(400, None), (500, [1.0, None]), (600, [math.nan] * 7), (700, [-math.inf] * 7)]
+    rows += [(800, []), (900, [0.0] * 7), (1000, [-2.5])]
+    rows += [(-100, [1e6] * 7), (1001, [1e6 + 1] * 7), (None, [9.0] * 7), rows[100]]
     return rows + [(2000 + number, rows[0][1]) for number in range(150)]
 
 
