@@ -26,18 +26,23 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _MAX_SPREAD = 64
 
 
-def read_table(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
-    """Open a Parquet file or folder and check that it has the columns of the table ``name``.
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Open a Parquet file or folder ahead of costly work on each row.
 
-    A file of one row group is read by one task. Ask for ``spread`` ahead of costly work on each row,
-    and such a file is dealt out to all cores; larger tables are never shuffled for this.
+    A file of one row group would be read by one task, so it is dealt out to all cores. Larger tables
+    are never shuffled for this.
     """
-    rows = check_columns(spark.read.parquet(path), name)
-    if spread and _SPREAD_FROM_BYTES <= (files.file_size(spark, path) or 0) <= _ROW_GROUP_BYTES:
+    rows = spark.read.parquet(path)
+    if _SPREAD_FROM_BYTES <= (files.file_size(spark, path) or 0) <= _ROW_GROUP_BYTES:
         return rows.repartition(min(spark.sparkContext.defaultParallelism, _MAX_SPREAD))
     return rows
 
 
+def read_table(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
+    """Open a Parquet file or folder, ``spread`` or as it lies, and check that it has the columns of table ``name``."""
+    return check_columns(read_spread(spark, path) if spread else spark.read.parquet(path), name)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A source table without rows."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet()
