@@ -7,7 +7,7 @@ finds the boundaries and validates what lies between them. The time is linear in
 
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from itertools import product
 from typing import NamedTuple
@@ -36,6 +36,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _GROUPED_DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _DIALLED = re.compile(r"[ ().0-9-]*[0-9]")
+# The usual ways to write a card number. As a look-ahead, it also finds those that overlap.
+_CARD_LAYOUT = re.compile(r"(?<![0-9])(?=([0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4,6}){2,3})(?![0-9]))")
+# The fewest whole groups that hold ten digits.
+_SHORTEST_PHONE = re.compile(r"\+(?:[ ().-]*+[0-9]){10}(?:[.-]?[0-9]){0,5}+(?![0-9])")
 _HANDLE = re.compile(r"[A-Za-z_][A-Za-z0-9_]{2,29}+(?![\w(@]|\.\w)")
 _URL_REST = re.compile(r"""[^\s<>"']*[^\s<>"'.,;:!?)\]]""")
 # A login before the host, a profile page, or a person named in the query.
@@ -53,8 +57,10 @@ def _run_start(text: str, end: int, characters: frozenset[str] | str, floor: int
     return end
 
 
-def _passes_luhn(digits: list[int]) -> bool:
-    return (sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])) % 10 == 0
+def _is_card(value: str) -> bool:
+    digits = _digits(value)
+    luhn_sum = sum(digits[-1::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 def _is_iban(value: str) -> bool:
@@ -79,8 +85,7 @@ def _ip(text: str, start: int, end: int, floor: int) -> Reading | None:
 
 def _card(text: str, start: int, end: int, floor: int) -> Reading:
     found = _GROUPED_DIGITS.match(text, start)
-    digits = _digits(found[0])
-    return Reading(*found.span(), 14 <= len(digits) <= 19 and _passes_luhn(digits))
+    return Reading(*found.span(), _is_card(found[0]))
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Reading:
@@ -88,6 +93,18 @@ def _phone(text: str, start: int, end: int, floor: int) -> Reading:
     return Reading(start, found.end(), 10 <= len(_digits(found[0])) <= 15)
 
 
+def _cards_within(text: str, run: Reading) -> Iterator[tuple[int, int]]:
+    done = run.start
+    for found in _CARD_LAYOUT.finditer(text, run.start, run.end):
+        if found.start() >= done and _is_card(found[1]):
+            done = found.end(1)
+            yield found.span(1)
+
+
+def _phones_within(text: str, run: Reading) -> Iterator[tuple[int, int]]:
+    return (found.span() for found in _SHORTEST_PHONE.finditer(text, run.start, run.end))
+
+
 def _handle(text: str, start: int, end: int, floor: int) -> Reading | None:
     found = (start == 0 or text[start - 1].isspace()) and _HANDLE.match(text, end)
     return Reading(start, found.end()) if found else None
@@ -136,8 +153,10 @@ KINDS: dict[str, tuple[Sequence[str], Parser]] = {
     ),
     "account": (_spellings("account", "acct", "konto", "compte", "cuenta"), _announced(r"[0-9](?:[ -]?[0-9]){5,23}")),
 }
+# Numbers that stand side by side are read as one, which is not valid. These kinds look inside such a reading.
+INNER_KINDS = {"card": ("inner_card", _cards_within), "phone": ("inner_phone", _phones_within)}
 
-_PLACES = {kind: place for place, kind in enumerate(KINDS)}
+_PLACES = {kind: place for place, kind in enumerate([*KINDS, *(inner for inner, _ in INNER_KINDS.values())])}
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -161,6 +180,9 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
                 read_to[kind] = reading.end
                 if reading.valid:
                     spans.append((kind, reading.start, reading.end))
+                elif kind in INNER_KINDS:
+                    inner, within = INNER_KINDS[kind]
+                    spans += [(inner, *span) for span in within(text, reading)]
     return sorted(spans, key=lambda span: (span[1], _PLACES[span[0]]))
 
 

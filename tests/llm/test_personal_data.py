@@ -66,9 +66,12 @@ def test_anchor_expansion_finds_what_a_full_search_finds():
         ("SSN: 000-45-6789", []),
         ("Account no. 12345678", [("account", "12345678")]),
         ("on account of 1848", []),
+        ("+1 (202) 555-0100 4111111111111111", [("inner_phone", "+1 (202) 555-0100"), ("inner_card", "4" + "1" * 15)]),
+        ("in 2024 4111 1111 1111 1111 12/29", [("inner_card", "4111 1111 1111 1111")]),
+        ("order 4111111111111112", []),
     ],
 )
-def test_schemes_and_cues(text, expected):
+def test_schemes_cues_and_numbers_side_by_side(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in personal_spans(text)] == expected
 
 
