@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -20,22 +21,27 @@ from chartfold.sources.scratch import run_folder
 PORTION_BYTES = 2 * 2**20
 
 _supplied = WeakSet()
+_shipping = Lock()
+
+
+def _zipped(package: Path) -> bytes:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as writer:
+        for module in sorted(package.rglob("*.py")):
+            writer.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    return archive.getvalue()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python import this library, whether or not it is installed there."""
-    if spark.sparkContext in _supplied:
-        return
     package = Path(__file__).parents[1]
-    if package.is_dir():
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as writer:
-            for module in sorted(package.rglob("*.py")):
-                writer.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{run_folder(spark)}/{package.name}-modules.zip"
-        files.write_bytes(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
+    with _shipping:
+        # A package that is no folder came in an archive, which Spark has handed out already.
+        if package.is_dir() and spark.sparkContext not in _supplied:
+            path = f"{run_folder(spark)}/{package.name}-modules.zip"
+            files.write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(files.qualified(spark, path))
+            _supplied.add(spark.sparkContext)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
