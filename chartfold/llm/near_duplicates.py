@@ -119,20 +119,29 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
 
 
+def _spans_classes() -> Column:
+    return (F.min("class") < F.max("class")).alias("mixed")
+
+
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """``(node, class)`` for the members of buckets that span several classes."""
     placed = _with_class(members, classes)
-    mixed = placed.groupBy("bucket", "size").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
+    mixed = placed.groupBy("bucket", "size").agg(_spans_classes()).where("mixed")
     seated = members.withColumn("tile", _tile_of("node"))
     nodes = seated.join(_in_every_tile(mixed), ["bucket", "tile"], "left_semi").select("node").distinct()
     return materialize(_with_class(nodes, classes), "unsettled")
 
 
+def _can_be_similar(one_share: Column, other_share: Column, similarity: Similarity) -> Column:
+    """Whether two texts can reach the threshold if their common shingles weigh at most these shares of them."""
+    return 1 / (1 / one_share + 1 / other_share - 1) >= similarity.threshold - 2 * _TOLERANCE
+
+
 def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For ``(node, class, text)``: the shingles that can be the rarest one shared with a link to another class.
 
-    If the shingles that are rarer still have the weight w in a text, its ``slack`` there is
-    ``w / (1 - w)``. The similarity of two texts is at most ``1 / (1 + the sum of their slacks)``.
+    Only that shingle and commoner ones can then be shared. ``rest`` has their ``count`` and ``weight`` in
+    the text, and the weight of the ``lightest``.
     """
 
     def listed(portion: pa.RecordBatch) -> list:
@@ -142,32 +151,43 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     held = map_portions(texts, listed, "node bigint, class bigint, shingle bigint, weight double")
     held = materialize(held, "shingles")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("class") < F.max("class")).alias("mixed"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_classes())
     shared = salted_join(held, materialize(counts.where("mixed").drop("mixed"), "shingles"), ["shingle"], "inner")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    rated = shared.select("shingle", "node", "class", (1 / F.sum("weight").over(commonest_first) - 1).alias("slack"))
-    return materialize(rated.where(_within_reach(F.col("slack"), similarity)), "rare-shingles")
-
-
-def _within_reach(slack: Column, similarity: Similarity) -> Column:
-    return 1 / (1 + slack) >= similarity.threshold - 2 * _TOLERANCE
+    figures = {"count": F.count("*"), "weight": F.sum("weight"), "lightest": F.min("weight")}
+    rest = F.struct(*[figure.over(commonest_first).alias(name) for name, figure in figures.items()])
+    rated = shared.select("shingle", "node", "class", rest.alias("rest"))
+    return materialize(rated.where(_can_be_similar(F.col("rest.weight"), F.lit(1), similarity)), "rare-shingles")
 
 
 def _remaining_pairs(rare: DataFrame, similarity: Similarity) -> DataFrame:
     """The holders of a rare shingle that lie in different classes and can still be similar enough.
 
-    Only those outside the shingle's largest class go round its tiles.
+    Two texts share at most as many shingles as the shorter ``rest`` has (Xiao et al., positional filter).
+    That is first tested against the best partner that the shingle's holders could make up together.
+    Of those who pass, only the ones outside the largest class go round the tiles.
     """
-    groups = rare.groupBy("shingle", "class").count().groupBy("shingle")
-    groups = groups.agg(F.sum("count").alias("size"), F.max(F.struct("count", "class")).alias("largest"))
-    groups = materialize(groups.where("largest.count < size"), "groups")
-    holders = materialize(salted_join(rare, groups, ["shingle"], "inner"), "holders")
-    holders = holders.selectExpr("shingle", "size", "node", "class", "slack", "class = largest.class AS stays")
+    by_class = rare.groupBy("shingle", "class").agg(
+        F.count("*").alias("count"),
+        F.max("rest.lightest").alias("per_shingle"),
+        F.expr("max(rest.weight - rest.count * rest.lightest) AS surplus"),
+    )
+    groups = by_class.groupBy("shingle").agg(
+        F.sum("count").alias("size"),
+        F.max(F.struct("count", "class")).alias("largest"),
+        *[F.max(name).alias(name) for name in ("per_shingle", "surplus")],
+    )
+    holders = salted_join(rare, materialize(groups.where("largest.count < size"), "groups"), ["shingle"], "inner")
+    hopeful = _can_be_similar(F.col("rest.weight"), F.expr("least(surplus + rest.count * per_shingle, 1)"), similarity)
+    holders = holders.where(hopeful).selectExpr(*rare.columns, "size", "class = largest.class AS stays")
+    holders = materialize(holders, "holders")
+
     seated = holders.withColumnRenamed("node", "a").withColumn("tile", _tile_of("a"))
-    visitors = holders.where("NOT stays").drop("stays").toDF("shingle", "size", "b", "class_b", "slack_b")
+    visitors = holders.where("NOT stays").drop("stays").toDF("shingle", "b", "class_b", "rest_b", "size")
     met = seated.join(_in_every_tile(visitors).hint("merge"), ["shingle", "tile"])
-    reachable = _within_reach(F.col("slack") + F.col("slack_b"), similarity)
-    return met.where(F.expr("stays OR class < class_b") & reachable).select("a", "b", "size")
+    common = F.least("rest.count", "rest_b.count")
+    shares = [rest["weight"] - (rest["count"] - common) * rest["lightest"] for rest in map(F.col, ["rest", "rest_b"])]
+    return met.where(F.expr("stays OR class < class_b") & _can_be_similar(*shares, similarity)).select("a", "b", "size")
 
 
 def _classes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
