@@ -21,6 +21,7 @@ from chartfold.llm.spans import span_list, spans_of
 from chartfold.llm.token_counts import count_tokens
 from chartfold.llm.tokenizing import vocabulary_path
 from chartfold.llm.top_k import exact_top_k, quantized
+from chartfold.sources.tables import read_spread
 
 # The weights that the sources take in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -33,7 +34,7 @@ END_OF_DOCUMENT = 1
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return read_spread(spark, f"{folder}/documents.parquet")
 
 
 def _held_out(folds: int) -> Column:
@@ -80,7 +81,7 @@ def secret_report(spark: SparkSession, folder: str, ledger: str | None = None) -
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of exact and near copies that each document belongs to, named by its least id."""
-    return group_near_duplicates(documents(spark, folder))
+    return group_near_duplicates(documents(spark, folder)).select("doc_id", "class_id")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool = True) -> DataFrame:

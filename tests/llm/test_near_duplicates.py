@@ -79,7 +79,7 @@ def test_classes_are_those_of_comparing_all_pairs(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(near_duplicates, "_TILE", 4)
     texts = families()
     found = queries.near_duplicate_classes(spark, corpus.corpus_folder(tmp_path, numbered(texts)))
-    assert tuples(found) == classes_of_all_pairs(texts)
+    assert tuples(found) == [row[:2] for row in classes_of_all_pairs(texts)]
 
 
 def test_links_that_no_central_member_has_are_found(spark, monkeypatch):
@@ -99,8 +99,13 @@ def test_large_groups_and_common_passages_need_few_comparisons(spark, monkeypatc
     monkeypatch.setattr(near_duplicates, "_verified", counted)
     texts = [f"{corpus.prose(0, 100)} page {number}" for number in range(1000)]
     texts += [f"{corpus.prose(1, 80)} {corpus.prose(number, 20)}" for number in range(1000, 2000)]
+    # Three changed words put each of these just too far from the first thousand.
+    words = texts[0].split()
+    for number in range(500):
+        words[20] = words[50] = words[80] = f"changed{number}"
+        texts.append(" ".join(words))
     classes = Counter(row["class_id"] for row in dicts(group_near_duplicates(corpus.frame(spark, numbered(texts)))))
-    assert classes == {0: 1000, **dict.fromkeys(range(1000, 2000), 1)}
+    assert classes == {0: 1000, **dict.fromkeys(range(1000, 2500), 1)}
     assert sum(compared) < 10 * len(texts)
 
 
