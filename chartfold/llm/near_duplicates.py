@@ -28,7 +28,7 @@ from chartfold.operators.skew import fits_broadcast, salted_join, with_group_fig
 from chartfold.session import together
 from chartfold.sources.scratch import materialize
 
-# A large group is joined in tiles of about so many members.
+# A large group is joined in tiles of at least about so many members.
 _TILE = 128
 # A similarity right at the threshold must pass despite rounding.
 _TOLERANCE = 1e-9
@@ -57,12 +57,17 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
 
 
+def _tile_count() -> Column:
+    """For a huge group, both the tiles and their number grow as the root of its ``size``."""
+    return F.ceil(F.least(F.col("size") / _TILE, F.sqrt("size")))
+
+
 def _tile_of(member: str) -> Column:
-    return F.pmod(F.xxhash64(member), F.ceil(F.col("size") / _TILE))
+    return F.pmod(F.xxhash64(member), _tile_count())
 
 
 def _in_every_tile(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("tile", F.explode(F.sequence(F.lit(0), F.ceil(F.col("size") / _TILE) - 1))).drop("size")
+    return rows.withColumn("tile", F.explode(F.sequence(F.lit(0), _tile_count() - 1))).drop("size")
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:

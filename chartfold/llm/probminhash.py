@@ -15,7 +15,7 @@ from chartfold.llm.batches import offsets_of, owners, ranges, split_words, text_
 
 # The increment of the SplitMix64 generator, whose finaliser is ``_scrambled``.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MOST_ARRIVALS_PER_ROUND = 32
+_MOST_ARRIVALS_AT_ONCE = 32
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
     hashes, rates, texts = shingles.hashes, shingles.weights, owners(np.diff(shingles.offsets))
     clocks, sent = np.zeros(len(hashes)), 0
     while len(hashes):
-        arrivals = min(max(sent // 2, 1), _MOST_ARRIVALS_PER_ROUND)
+        arrivals = min(max(sent // 2, 1), _MOST_ARRIVALS_AT_ONCE)
         bits = _scrambled(hashes + _GOLDEN * np.arange(sent, sent + arrivals, dtype=np.uint64)[:, None])
         times = np.log(((bits >> 32) + 0.5) * 2.0**-32) / -rates
         for gaps in times:

@@ -8,7 +8,7 @@ The components are split among a few *lists*, and a score is the sum of one part
 3. Entries that cannot reach the bar even at best are dropped, and the rest get their missing parts.
 
 A task is a *tile*: one list, one block of candidates and one block of queries. Neither the queries
-nor the candidates have to fit in any one place, and nothing but counts reaches the driver.
+nor the candidates have to fit in any one place, and nothing but counts is collected.
 """
 
 import math
