@@ -35,9 +35,19 @@ def prose_quality(text: Column) -> Column:
     return F.pow(0.5, noise / 0.02)
 
 
-def _exponential_key(identity: Sequence[Column], quality: Column) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / float(2**52)
-    return -F.log(uniform) / F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
+def with_draws(
+    docs: DataFrame, quality: Column | None = None, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Add each document's ``size`` in words and its ``mix_key``, an exponential draw divided by its quality.
+
+    ``quality`` defaults to ``prose_quality``; where it is null or not positive, it counts as very low.
+    The draw is a hash of the seed, id and text, so reruns agree however the table is partitioned.
+    """
+    content = whole_text(text)
+    quality = (prose_quality(content) if quality is None else quality).cast("double")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), named(doc_id), content), 12) + 0.5) / float(2**52)
+    key = -F.log(uniform) / F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY))
+    return docs.withColumns({"size": F.regexp_count(content, F.lit(WORD)).cast("bigint"), "mix_key": key})
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -63,60 +73,61 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
         per_weight, full_before = max(per_weight, (share * total - (held or 0)) / open_weight), full_count
 
 
-def _last_draws(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per source, the greatest key that the part of an epoch still takes."""
-    draws = rows.select("source", "key", "row_no", "size")
-    summed = look_up(with_running_total(draws, "source", ["key", "row_no"], F.col("size")), budgets, ["source"])
-    taken = summed.where("before + size / 2 < target - epochs * source_size")
-    return taken.groupBy("source").agg(F.max(F.struct("key", "row_no")).alias("last_draw"))
+def _last_draws(draws: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per source, the greatest ``key`` that the partial epoch reaches, and how many of its ``rows`` are ``taken``."""
+    summed = look_up(with_running_total(draws, "source", ["key"], F.col("size")), budgets, ["source"])
+    room = F.expr("target - epochs * source_size - before")
+    reached = summed.withColumn("room", room).where("size / rows / 2 < room")
+    taken = F.expr("least(rows, ceil(try_divide(room * rows, size) - 0.5)) AS taken")
+    return reached.groupBy("source").agg(F.max(F.struct("key", "rows", taken)).alias("last"))
+
+
+def _with_ties_counted(rows: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add ``before``, which tells repeated rows apart where a budget ends among them, and is 0 for all others."""
+    untied = rows.withColumn("before", F.lit(0))
+    if budgets.where("last.taken < last.rows").isEmpty():
+        return untied
+    is_tied = F.expr("(key = last.key AND last.taken < last.rows) IS TRUE")
+    tied = with_running_total(stored_with_row_no(rows.where(is_tied), "ties"), "source", ["row_no"], F.lit(1))
+    return untied.where(~is_tied).unionByName(tied.drop("row_no"))
 
 
 def plan_mix(
-    docs: DataFrame,
-    weights: Weights,
-    share: float = 1.0,
-    max_epochs: int = 3,
-    quality: Column | None = None,
-    size: Column | None = None,
-    seed: int = 0,
-    source: str = "source",
-    doc_id: str = "doc_id",
-    text: str = "text",
-    keep: Sequence[str] | None = None,
+    drawn: DataFrame, weights: Weights, share: float = 1.0, max_epochs: int = 3, source: str = "source"
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, the source's ``target``, and how many ``copies`` and words are ``taken``.
+    """Add to the rows of ``with_draws``: ``source_size``, the source's ``target``, the words ``taken`` and ``copies``.
 
     ``weights`` names each source's weight, where a source that is left out gets none, or is a list
     that the sources take in turn, by code point and null last. Together they get ``share`` of all
     sizes, but none more than ``max_epochs`` times its own. Documents are taken whole, so a source
     misses its target by at most half a document.
 
-    ``size`` defaults to the words of the text, and ``quality`` to ``prose_quality``. A null size counts
-    as 0, and a quality that is null or not positive as very low. Null is a source like any other. Keys
-    are hashes of the seed, id and text, so reruns agree however the table is partitioned.
+    Replace ``size`` to budget in tokens; null counts as 0. Null is a source like any other. The rows
+    are read twice, and only their sources, sizes and keys are stored or sorted.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:
         raise ValueError("a mix needs weights and a share that are not negative, and at least one epoch")
-    content = whole_text(text)
-    size = F.regexp_count(content, F.lit(WORD)) if size is None else size
-    quality = prose_quality(content) if quality is None else quality
-    rows = docs.select(
-        carried(docs, keep),
+    rows = drawn.select(
+        carried(drawn),
         group_key(named(source)).alias("source"),
-        F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        _exponential_key([F.lit(seed), named(doc_id), content], quality).alias("key"),
+        F.greatest(F.col("size").cast("bigint"), F.lit(0)).alias("size"),
+        F.col("mix_key").alias("key"),
     )
-    rows = stored_with_row_no(rows, "draws")
-    sources = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    draws = rows.groupBy("source", "key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    draws = materialize(draws, "draws")
+    sources = materialize(draws.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     budgets = _with_targets(_with_weights(sources, weights), share, max_epochs).drop("weight")
     budgets = budgets.withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-    budgets = materialize(budgets.join(_last_draws(rows, budgets), "source", "left"), "budgets")
-    copies = F.col("epochs") + F.when(F.struct("key", "row_no") <= F.col("last_draw"), 1).otherwise(0)
-    planned = look_up(rows, budgets, ["source"]).withColumns({"copies": copies, "taken": copies * F.col("size")})
+    budgets = materialize(budgets.join(_last_draws(draws, budgets), "source", "left"), "budgets")
+
+    planned = _with_ties_counted(look_up(rows, budgets, ["source"]), budgets)
+    copies = F.expr("epochs + if(key < last.key OR key = last.key AND before < last.taken, 1, 0)")
+    planned = planned.withColumns({"copies": copies, "taken": copies * F.col("size")})
     return unwrapped(planned, ["size", "source_size", "target", "taken", "copies"])
 
 
 def apply_mix(planned: DataFrame) -> DataFrame:
     """Each row of ``plan_mix`` as often as it is taken, with its ``epoch`` from 1."""
-    return planned.where("copies > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(1).cast("bigint"), "copies"))
+    return planned.withColumn("epoch", F.explode(epochs))

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from chartfold.llm.batches import as_lists, map_portions, owners, with_text_results
 from chartfold.llm.probminhash import band_keys, probability_jaccard, signatures, weighted_shingles
-from chartfold.llm.rows import carried, named, stored_with_row_no, unwrapped, whole_text
+from chartfold.llm.rows import carried, digest, named, stored_with_row_no, unwrapped, whole_text
 from chartfold.operators.graphs import connected_components
 from chartfold.operators.ordering import first_per_key
 from chartfold.operators.skew import fits_broadcast, salted_join, with_group_figures
 from chartfold.session import together
-from chartfold.sources.scratch import materialize
+from chartfold.sources.scratch import materialize, scratch_folder, scratch_scope
+from chartfold.sources.tables import write_parquet
 
 # A large group is joined in tiles of at least about so many members.
 _TILE = 128
@@ -53,10 +54,6 @@ class Similarity:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-min(self.threshold**self.band_width, 0.99)))
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
-
-
 def _tile_count() -> Column:
     """For a huge group, both the tiles and their number grow as the root of its ``size``."""
     return F.ceil(F.least(F.col("size") / _TILE, F.sqrt("size")))
@@ -220,7 +217,7 @@ def _classes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
 def _classified(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> tuple[DataFrame, ...]:
     """Three stored tables: each row's ``digest``, each digest's ``class``, and each class's figures."""
     texts = docs.select(named(doc_id).alias("doc_id"), whole_text(text).alias("text"))
-    texts = texts.select("*", _digest(F.col("text")))
+    texts = texts.select("*", digest(F.col("text")))
     signed = materialize(_signed(texts, similarity), "signatures")
     nodes = signed.groupBy("digest").agg(
         F.first("buckets").alias("buckets"), F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
@@ -252,8 +249,11 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Exactly one row of each class, unchanged: that with the least id, null last, then by its values."""
-    *_, figures = _classified(docs, similarity, doc_id, text)
+    path = scratch_folder(docs.sparkSession, "winners")
+    with scratch_scope(docs.sparkSession):
+        *_, figures = _classified(docs, similarity, doc_id, text)
+        winners = write_parquet(figures.selectExpr("first_digest AS digest"), path)
     others = F.to_json(F.struct(*[named(name) for name in docs.columns if name != text]))
-    rows = docs.select(carried(docs), _digest(whole_text(text)), named(doc_id).alias("id"), others.alias("others"))
+    rows = docs.select(carried(docs), digest(whole_text(text)), named(doc_id).alias("id"), others.alias("others"))
     distinct = first_per_key(rows, ["digest"], [F.asc_nulls_last("id"), "others"])
-    return unwrapped(distinct.join(figures.selectExpr("first_digest AS digest"), "digest", "left_semi"), [])
+    return unwrapped(distinct.join(winners, "digest", "left_semi"), [])

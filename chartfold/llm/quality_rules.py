@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartfold.llm.rows import WORD, carried, group_key, named, unwrapped, whole_text
+from chartfold.llm.rows import WORD, carried, digest, group_key, named, unwrapped, whole_text
 from chartfold.operators.skew import look_up
 from chartfold.sources.scratch import materialize
 
@@ -147,3 +147,12 @@ def judge_documents(
     judged = look_up(rows, verdicts, ["host"]).fillna({"host_rejected": False})
     judged = judged.withColumn("kept", ~F.col("failed") & ~F.col("host_rejected"))
     return unwrapped(judged, [*SIGNALS, "failed_rules", "host_failure_rate", "host_rejected", "kept"])
+
+
+def drop_rejected(docs: DataFrame, limits: Limits = Limits(), origin: str = "source", text: str = "text") -> DataFrame:
+    """The rows that ``judge_documents`` keeps, unchanged. Only digests are stored on the way, never a text."""
+    rows = docs.select(carried(docs), named(origin).alias("source"), whole_text(text).alias("text"))
+    rows = rows.withColumn("digest", digest(F.concat(F.sha2(group_key(F.col("source")), 256), "text")))
+    rejected = judge_documents(rows, limits, keep=["digest"]).where("NOT kept").select("digest").distinct()
+    kept = look_up(rows.select("row", "digest"), materialize(rejected, "rejected"), ["digest"], "left_anti")
+    return unwrapped(kept, [])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartfold.llm.language_id import identify_languages, train_identifier
 from chartfold.llm.language_model import score_documents, train_language_model
-from chartfold.llm.mixing import plan_mix
+from chartfold.llm.mixing import plan_mix, with_draws
 from chartfold.llm.near_duplicates import group_near_duplicates
 from chartfold.llm.packing import cut_into_pieces, pack_pieces
 from chartfold.llm.personal_data import find_personal_data
@@ -21,6 +21,7 @@ from chartfold.llm.spans import span_list, spans_of
 from chartfold.llm.token_counts import count_tokens
 from chartfold.llm.tokenizing import vocabulary_path
 from chartfold.llm.top_k import exact_top_k, quantized
+from chartfold.sources.scratch import materialize
 from chartfold.sources.tables import read_spread
 
 # The weights that the sources take in turn.
@@ -70,7 +71,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, repeating none more than three times."""
-    return plan_mix(documents(spark, folder), SOURCE_WEIGHTS, keep=["doc_id"])
+    drawn = with_draws(documents(spark, folder)).select("doc_id", "source", "size", "mix_key")
+    return plan_mix(materialize(drawn, "drawn"), SOURCE_WEIGHTS).drop("source", "mix_key")
 
 
 def secret_report(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:

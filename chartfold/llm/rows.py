@@ -21,6 +21,11 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(name), F.lit("")))
 
 
+def digest(text: Column) -> Column:
+    """128 bits of the text's SHA-256, which stand for the text among any number of others."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
+
+
 def group_key(value: Column) -> Column:
     """A text that is never null, so that null is a group like any other. It sorts by code point, null last."""
     return F.coalesce(F.concat(F.lit("0"), value.cast("string")), F.lit("1"))

@@ -12,10 +12,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartfold.llm.mixing import apply_mix, plan_mix
+from chartfold.llm.mixing import apply_mix, plan_mix, with_draws
 from chartfold.llm.near_duplicates import drop_near_duplicates
 from chartfold.llm.personal_data import mask_personal_data
-from chartfold.llm.quality_rules import judge_documents
+from chartfold.llm.quality_rules import drop_rejected
 from chartfold.llm.queries import SOURCE_WEIGHTS, documents, packed_pieces
 from chartfold.llm.rows import carried, unwrapped
 from chartfold.session import build_session
@@ -30,7 +30,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, as null and empty texts do, and those of rejected hosts."""
-    return unwrapped(judge_documents(_shielded(docs), keep=["row"]).where("kept"), [])
+    return drop_rejected(docs)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as its source's weight calls for, from not at all to three times."""
-    return unwrapped(apply_mix(plan_mix(_shielded(docs), SOURCE_WEIGHTS, keep=["row"])), [])
+    drawn = with_draws(_shielded(docs)).drop("doc_id", "text")
+    return unwrapped(apply_mix(plan_mix(drawn, SOURCE_WEIGHTS)), [])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartfold.llm import queries
-from chartfold.llm.mixing import apply_mix, plan_mix
+from chartfold.llm.mixing import apply_mix, plan_mix, with_draws
 from chartfold.llm.rows import with_running_total
 from tests.llm import corpus
 from tests.support import dicts, settings, tuples
@@ -56,7 +56,7 @@ def test_better_documents_are_likelier_and_partitioning_does_not_matter(spark):
 
     def chosen(rows):
         quality = F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)
-        return tuples(apply_mix(plan_mix(rows, {"in": 1}, share=0.1, quality=quality)).select("doc_id"))
+        return tuples(apply_mix(plan_mix(with_draws(rows, quality), {"in": 1}, share=0.1)).select("doc_id"))
 
     first = chosen(docs)
     assert len(first) == 400 and max(first) < (3990,)
@@ -67,7 +67,7 @@ def test_better_documents_are_likelier_and_partitioning_does_not_matter(spark):
 
 def test_odd_rows_are_all_planned(spark):
     docs = corpus.odd_documents() + [corpus.document(7, "one and the same", "copies")] * 100
-    planned = plan_mix(corpus.with_clashing_columns(corpus.frame(spark, docs)), {"copies": 1}, share=0.02)
+    planned = plan_mix(with_draws(corpus.with_clashing_columns(corpus.frame(spark, docs))), {"copies": 1}, share=0.02)
     rows = dicts(planned)
     assert len(rows) == len(docs) and all(map(corpus.kept_clashing_columns, rows))
     assert abs(sum(row["taken"] for row in rows) - max(row["target"] for row in rows)) <= 2

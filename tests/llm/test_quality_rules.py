@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from chartfold.llm import queries
-from chartfold.llm.quality_rules import beta_prior, judge_documents
+from chartfold.llm.quality_rules import beta_prior, drop_rejected, judge_documents
 from chartfold.sources.tables import small_table
 from tests.llm import corpus
 from tests.support import assert_same_rows, dicts
@@ -71,6 +71,7 @@ def test_a_host_is_rejected_only_on_enough_evidence(spark):
     rows = dicts(judge_documents(corpus.frame(spark, docs), keep=["source"]))
     kept = Counter(row["source"] for row in rows if row["kept"])
     assert kept == {origin: good for origin, (good, _) in outcomes.items() if "spam" not in (origin or "")}
+    assert Counter(row["source"] for row in dicts(drop_rejected(corpus.frame(spark, docs)))) == kept
     rates = {row["source"]: row["host_failure_rate"] for row in rows}
     assert 0.2 < rates["tiny"] < 2 / 3 and rates[None] is None
     assert rates["https://WWW.spam.example/a"] == rates["http://spam.example:80/b"]
