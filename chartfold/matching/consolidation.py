@@ -65,7 +65,7 @@ def _traits_and_the_rest() -> list[tuple[Column, list[Column]]]:
     return [(trait, traits[:place] + traits[place + 1 :]) for place, trait in enumerate(traits)]
 
 
-def _ends(name: Column, letters: int) -> list[Column]:
+def _ends(name: Column, letters: int = 4) -> list[Column]:
     """One of these survives a typing error in a name, or its being cut short or joined to another."""
     return [F.substring(name, 1, letters), F.substring(name, -letters, letters)]
 
@@ -83,13 +83,13 @@ def _selective_keys() -> Column:
         F.transform(edit_signatures(given, 1), lambda form: _key(form, *not_given)),
         F.transform(edit_signatures(F.replace(birth, F.lit("-")), 1), lambda form: _key(form, *not_birth)),
         F.transform(F.coalesce("profile.names", F.array()), lambda name: _key(name, *not_given)),
-        F.array(*[_key(birth, *ends) for ends in product(_ends(family, 4), _ends(given, 4))]),
+        F.array(*[_key(birth, *ends) for ends in product(_ends(family), _ends(given))]),
     )
     value = F.col("value")
     by_value = [
         _key(value, *parts)
         for name, rest in ((family, not_family), (given, not_given))
-        for parts in product(_ends(name, 2), rest)
+        for parts in product(_ends(name), rest)
     ]
     return F.array_distinct(F.array_compact(F.when(value.isNull(), by_traits).otherwise(F.array(*by_value))))
 

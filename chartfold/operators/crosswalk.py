@@ -89,8 +89,9 @@ def declared_merges(crosswalk: DataFrame) -> DataFrame:
 
 def possible_numbers_of(persons: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Every number whose rows can belong to the persons: their own and those merged into them."""
-    merged = crosswalk.join(persons.selectExpr("patient_id AS ipp_principal"), "ipp_principal", "left_semi")
-    return merged.select("ipp").dropna().union(persons.select("patient_id")).distinct()
+    principals = persons.selectExpr("patient_id AS ipp_principal")
+    merged = salted_join(declared_merges(crosswalk), principals, ["ipp_principal"], "left_semi")
+    return merged.select("ipp").union(persons.select("patient_id")).distinct()
 
 
 def resolve_numbers(silver: Datasets) -> DataFrame:

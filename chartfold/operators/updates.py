@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartfold.fhir.resource import DEFAULT_STYLE, DOCUMENT_SCHEMA, DocumentStyle, patient_documents
 from chartfold.functions.identifiers import patient_number
-from chartfold.operators.crosswalk import attach_person, declared_merges, person_links, persons_of, possible_numbers_of
+from chartfold.operators.crosswalk import attach_person, declared_merges, person_links, persons_of
 from chartfold.operators.feed import deciding_messages
 from chartfold.operators.persons import consolidate
 from chartfold.operators.skew import salted_join
@@ -101,7 +101,8 @@ class Concerned:
     def __init__(self, persons: DataFrame, merges: Findable):
         self.persons = materialize(persons, "persons")
         self.ids = Wanted(self.persons, "patient_id")
-        self.numbers = Wanted(materialize(possible_numbers_of(self.persons, merges.find(self.ids)), "numbers"), "ipp")
+        numbers = merges.find(self.ids).select("ipp").union(self.persons.select("patient_id"))
+        self.numbers = Wanted(materialize(numbers, "numbers"), "ipp")
 
     def documents(self, silver: SilverLookup, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
         """Add to each person their ``json`` as a full run would give it, null if they have none.
