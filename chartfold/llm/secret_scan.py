@@ -25,6 +25,8 @@ from chartfold.sources import files
 from chartfold.sources.scratch import materialize, scratch_folder
 
 LEDGER_SCHEMA = "blob binary, rules array<string>, findings array<struct<rule: string, start: int, end: int>>"
+# A list of due blobs up to this size is broadcast, which is some twenty thousand of them.
+_FEW_BLOBS_BYTES = 2**20
 _FINDINGS = pa.list_(pa.struct([("rule", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -109,7 +111,7 @@ def _update_ledger(blobs: DataFrame, contents: DataFrame, ledger: str, rules: Se
     if due.isEmpty():
         return
     # Copies are dropped in each task before the one shuffle. If few blobs are due, only their texts enter it.
-    if fits_broadcast(due):
+    if fits_broadcast(due, _FEW_BLOBS_BYTES):
         texts = contents.join(F.broadcast(due), "blob").dropDuplicates(["blob"])
     else:
         texts = contents.dropDuplicates(["blob"]).join(due, "blob")
