@@ -34,7 +34,6 @@ END = "\n"
 _END_UNIT = 0
 _ENDINGS = 2**16
 _LONGEST_BROADCAST_WORD = 64
-_PORTION_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -105,7 +104,7 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
         distinct, places, _ = _tokens(portion["text"])
         return distinct, _endings(distinct), np.bincount(places)
 
-    partial_counts = batches.map_portions(texts, counted, "word string, ending int, count bigint", _PORTION_BYTES)
+    partial_counts = batches.map_portions(texts, counted, "word string, ending int, count bigint")
     return materialize(partial_counts.groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
 
 
@@ -167,7 +166,7 @@ def _train_epoch(texts: DataFrame, lexicon: Broadcast, start: LogBilinear, setti
             values = network.flattened().astype(np.float64)
             yield np.arange(len(values)), values, np.full(len(values), seen)
 
-    copies = batches.map_partitions(texts, trained, "place bigint, value double, tokens bigint", _PORTION_BYTES)
+    copies = batches.map_partitions(texts, trained, "place bigint, value double, tokens bigint")
     means = copies.groupBy("place").agg(F.expr("sum(value * tokens) / sum(tokens) AS value")).toArrow()
     return start.with_values(means.sort_by("place")["value"].to_numpy()) if len(means) else start
 
@@ -211,7 +210,7 @@ def score_documents(
 
     schema = "n_tokens bigint, n_known bigint, log_shares double, log_per_share double, unlisted array<string>"
     rows = docs.select(carried(docs, keep), whole_text(text).alias("text"))
-    rows = batches.with_text_results(rows, "text", partly_scored, schema, _PORTION_BYTES)
+    rows = batches.with_text_results(rows, "text", partly_scored, schema)
     rows = stored_with_row_no(rows.drop("text"), "scores")
 
     rare = salted_join(rows.select("row_no", F.explode("unlisted").alias("word")), model.counts, ["word"], "inner")
