@@ -117,6 +117,8 @@ def identify_languages(docs: DataFrame, identifier: Identifier, text: str = "tex
     The whole text is read in windows of ``window`` bytes, so a text in two languages gets about their
     shares. Ties go to the language that sorts first. A text that is null or has no letter is ``und``
     with a score of 0, as is every text if the identifier knows no language. Nothing is shuffled.
+
+    Every input row gives one row, repeated or not, and its columns of these names are replaced.
     """
     names = pa.array([*identifier.languages, UNDETERMINED])
     known = len(identifier.languages)

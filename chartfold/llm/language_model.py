@@ -195,6 +195,8 @@ def score_documents(
 
     ``unigram_score`` is the log10 probability by the counts alone, each raised by one. A null or
     empty text is scored as its end mark.
+
+    Every input row gives one row, whatever its id, and its columns of these names are replaced.
     """
     lexicon, network = model.lexicon, model.network
 

@@ -104,6 +104,9 @@ def plan_mix(
 
     Replace ``size`` to budget in tokens; null counts as 0. Null is a source like any other. The rows
     are read twice, and only their sources, sizes and keys are stored or sorted.
+
+    Every input row gives one row, and of repeated rows some may be taken once more than the others.
+    Input columns with the name of a result are replaced.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1:

@@ -238,7 +238,8 @@ def group_near_duplicates(
     """One row per document: ``doc_id``, ``class_id``, the least id in its class, and ``class_size`` in rows.
 
     Texts that are null or have no word form one class. A text of fewer words than a shingle matches
-    only texts of the same words. A class in which every id is null has a null ``class_id``.
+    only texts of the same words. A class in which every id is null has a null ``class_id``. Repeated
+    rows are copies of each other, other columns are ignored, and no documents give no rows.
     """
     rows, placed, figures = _classified(docs, similarity, doc_id, text)
     by_digest = materialize(salted_join(placed, figures.drop("first_digest"), ["class"], "inner"), "digests")

@@ -36,6 +36,7 @@ def cut_into_pieces(
 
     A document is its ids by a byte-level BPE vocabulary, then ``end_id``. It gives as many pieces of
     ``window`` ids as it can, and one for the rest. A null or empty text is a piece of ``end_id`` alone.
+    A repeated row gives its pieces again, and columns outside ``keep`` are ignored.
     """
 
     def pieces(portion: pa.RecordBatch) -> tuple:
@@ -72,6 +73,7 @@ def pack_pieces(
 
     Pieces of one length are dealt out by a hash of their ``identity``, so reruns agree and a sequence
     mixes documents from all over the corpus. What is collected and broadcast is bounded by ``window``.
+    Repeated pieces each get a place of their own, and no pieces give no rows.
     """
     draw = F.xxhash64(*map(named, identity)).alias("draw")
     rows = stored_with_row_no(pieces.select(carried(pieces, keep), F.col("length").cast("bigint"), draw), "pieces")

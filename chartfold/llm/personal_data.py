@@ -191,6 +191,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Spans of one kind never overlap; the leftmost wins. Spans of different kinds may. A null or empty
     text has an empty list. Nothing is shuffled.
+
+    Every input row gives one row, repeated or not, and its own ``spans`` column is replaced.
     """
 
     def spans(texts: pa.Array) -> list[pa.Array]:

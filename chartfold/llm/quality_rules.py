@@ -137,6 +137,9 @@ def judge_documents(
     A document is kept if it fails no rule and its host is not rejected. ``origin`` holds URLs or the
     names of hosts. Documents with a null origin have nothing in common, so they have no host rate and
     are judged on their own. A null or empty text has no words and fails as short.
+
+    Every input row gives one row and counts for its host, repeated or not. A value right at a limit
+    passes. Input columns with the name of a result are replaced.
     """
     host = domain(named(origin).cast("string")).alias("host")
     rows = _with_signals(docs.select(carried(docs, keep), host, whole_text(text).alias("text")))

@@ -131,6 +131,8 @@ def find_secrets(
     in the order of ``rules``. A null text is the empty blob, which has none. Findings of rule versions
     that are no longer in ``rules`` stay in the ledger and are not reported. Without a ``ledger``
     folder, a fresh one is used that lasts as long as the application.
+
+    Every input row gives one row, repeated or not, and its columns of these two names are replaced.
     """
     spark = versions.sparkSession
     ledger = ledger or scratch_folder(spark, "ledger")

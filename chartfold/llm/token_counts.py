@@ -17,6 +17,8 @@ def count_tokens(
     without such a place is encoded whole. Segments are encoded in batches of about ``batch_bytes``,
     so memory does not follow the length of the texts, and only lengths return to the JVM. A null or
     empty text has no bytes and no tokens. Nothing is shuffled.
+
+    Every input row gives one row, repeated or not, and its columns of these names are replaced.
     """
 
     def lengths(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -192,7 +192,8 @@ def exact_top_k(
     Vectors are arrays of integers, as ``quantized`` makes them; a shorter one counts as filled with
     zeros. Rows whose vector is null or holds a null take no part. Ties go to the smaller id, null last.
     Rows with equal ids are rows like any other, so a repeated query is answered twice and finds its
-    twin. A score beyond 64 bits is an error.
+    twin. With fewer than ``k`` other rows, a query gets them all, and without queries there are no rows.
+    Other columns are ignored. A score beyond 64 bits is an error.
     """
     if k < 1 or not 1 <= tiling.lists <= 62:
         raise ValueError("k must be at least 1, and there must be from 1 to 62 lists")

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from chartfold.llm import queries
+from chartfold.session import side_by_side
 from tests.llm import corpus
 from tests.support import dicts, tuples
 
@@ -45,6 +46,19 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, monkeypatch
     assert tuples(corpus_pipeline.run(spark, str(tmp_path), output)) == before
 
 
+def test_each_stage_takes_odd_rows_on_its_own(spark, tokenizer_folder):
+    docs = corpus.odd_documents()
+    rows = corpus.with_clashing_columns(corpus.frame(spark, docs))
+    stages = [stage for _, stage in corpus_pipeline.STAGES]
+    *kept, packed = side_by_side(spark, lambda stage: dicts(stage(spark, rows, "")), stages)
+    given = dicts(rows)
+    assert all(row in given for stage in kept for row in stage)
+    good, distinct, masked, mixed = kept
+    assert list(map(len, (good, distinct, masked))) == [5, 8, len(docs)]
+    assert [row["text"] for row in mixed if row["source"] is None and row["text"]] == [corpus.prose(2, 70)] * 3
+    assert sum(row["start"] == 0 for row in packed) == len(docs)
+
+
 @pytest.mark.parametrize(
     "query",
     [
