@@ -55,9 +55,8 @@ def person_evidence(patients: DataFrame, values: DataFrame, links: DataFrame, ma
 
 
 def _key(*parts: Column) -> Column:
-    """A hash of the parts in any order, so that swapped names meet. It is null if a part is."""
-    listed = F.array(*parts)
-    return F.when(F.forall(listed, F.isnotnull), F.xxhash64(F.sort_array(listed)))
+    """A hash of up to four parts in any order, so that swapped names meet. It is null if a part is."""
+    return sum(F.when(part.isNotNull(), F.shiftright(F.xxhash64(part), 2)) for part in parts)
 
 
 def _traits_and_the_rest() -> list[tuple[Column, list[Column]]]:
