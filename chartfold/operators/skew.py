@@ -143,7 +143,12 @@ def with_group_figures(
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Measure whether the table is small enough to hand to every executor. This runs a job."""
+    """Measure whether the table is small enough to hand to every executor.
+
+    This runs a job, unless the table is a whole stored one whose files alone are too large.
+    """
+    if table._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation" and input_bytes(table) > max_bytes:
+        return False
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
     return (size or 0) <= max_bytes
 

@@ -53,9 +53,7 @@ class Landing(NamedTuple):
 
 def fingerprint(spark: SparkSession, drops: Drops) -> str:
     """A value that changes when any delivered file is added, removed or rewritten."""
-    listing = drops.reader(spark).format("binaryFile").load(drops.folder)
-    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
-    return f"{count} files, digest {digest}"
+    return files.fingerprint(drops.reader(spark), drops.folder)
 
 
 def _paths_by_dataset(spark: SparkSession, drops: Drops, paths: Iterable[str] | None) -> dict[str, list[str]]:

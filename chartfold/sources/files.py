@@ -1,6 +1,6 @@
 """The few file-system calls the jobs need, on whatever storage Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -30,6 +30,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def fingerprint(reader: DataFrameReader, path: str) -> str:
+    """A value that changes when a file that the reader finds there is added, removed or rewritten. None is opened."""
+    listing = reader.format("binaryFile").load(path)
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files, digest {digest}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as Spark reports the files it reads."""
     storage, location = locate(spark, path)

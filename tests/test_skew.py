@@ -68,6 +68,14 @@ def test_a_table_is_broadcast_only_within_its_size_limit(rows, names):
     assert "Broadcast" not in executed_plan(look_up(rows, names, ["key"], small=fits_broadcast(names, max_bytes=100)))
 
 
+def test_a_stored_table_is_refused_by_the_size_of_its_files_alone(spark, tmp_path):
+    stored = materialize(spark.range(10_000), "numbers")
+    with task_metrics(spark, tmp_path / "log") as stages:
+        assert not fits_broadcast(stored, max_bytes=1000)
+    assert not stages
+    assert fits_broadcast(stored.where("id < 10"), max_bytes=1000)
+
+
 def test_group_figures_reach_every_row(rows):
     with_figures = with_group_figures(rows, ["key"], {"size": F.count("*"), "least": F.min("value")})
     assert tuples(with_figures) == tuples(rows.join(rows.groupBy("key").agg(F.count("*"), F.min("value")), "key"))
