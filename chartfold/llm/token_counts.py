@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chartfold.llm.batches import balanced_slices, offsets_of, text_sizes, with_text_results
+from chartfold.llm.batches import text_sizes, with_text_results
 from chartfold.llm.tokenizing import token_counter
 
 
@@ -14,19 +14,14 @@ def count_tokens(
     """Add ``n_bytes`` and ``n_tokens``, the count that the vocabulary's own library gives without special tokens.
 
     Long texts are cut into segments of about ``segment_chars`` where that changes no token; a stretch
-    without such a place is encoded whole. Segments are encoded in batches of about ``batch_bytes``,
-    so memory does not follow the length of the texts, and only lengths return to the JVM. A null or
-    empty text has no bytes and no tokens. Nothing is shuffled.
+    without such a place, like one letter repeated, is encoded whole. Segments are encoded in batches of
+    about ``batch_bytes``, so memory does not follow the length of the texts, and only lengths return to
+    the JVM. A null or empty text has no bytes and no tokens. Nothing is shuffled.
 
     Every input row gives one row, repeated or not, and its columns of these names are replaced.
     """
 
     def lengths(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        counter = token_counter(vocabulary)
-        by_text = [list(counter.segments(whole, segment_chars)) for whole in texts.to_pylist()]
-        segments = [segment for own in by_text for segment in own]
-        sizes = np.array([len(segment.encode()) for segment in segments])
-        counts = np.concatenate([counter.lengths(segments[batch]) for batch in balanced_slices(sizes, batch_bytes)])
-        return text_sizes(texts), np.add.reduceat(counts, offsets_of([len(own) for own in by_text])[:-1])
+        return text_sizes(texts), token_counter(vocabulary).count(texts.to_pylist(), batch_bytes, segment_chars)
 
     return with_text_results(docs, text, lengths, "n_bytes bigint, n_tokens bigint")

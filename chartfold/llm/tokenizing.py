@@ -1,10 +1,15 @@
-"""Ready-made tokenizers, and the places where a text can be cut without changing its tokens."""
+"""Ready-made tokenizers, and the places where a text can be cut without changing its tokens.
+
+A tokenizer needs a hundred times the size of what it is given, so long texts are cut: at spaces where
+there are any, and otherwise at *seams*, between two characters that no token holds side by side.
+"""
 
 import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +22,18 @@ from chartfold.llm.batches import balanced_slices, offsets_of, ranges, text_byte
 # One space between two visible characters. SentencePiece reads U+2581 as a space too.
 _LONE_SPACE = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 _PROBE = "It's 12 o'clock, said Zoë.\n  Then (twice) of the same: a b"
+# A model that gives this text back unchanged normalises nothing and has a token for every byte.
+_UNNORMALISED = " A  \ufb01 e\u0301\n\U000e0001 "
+# Put before a part that begins at a seam, it keeps SentencePiece's leading space off the part's first token.
+_GUARD = "\n"
 
 # Bytes that cannot begin a white-space character in UTF-8.
 _BEGINS_VISIBLE = np.arange(256) > 0x20
 _BEGINS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# A byte-level vocabulary spells these bytes by the characters from U+0100 on, and all others as in Latin-1.
+_RESPELLED_BYTES = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
+# The longer contractions, which byte-level splitting sets apart only when it sees them whole.
+_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -41,6 +54,8 @@ class TokenCounter:
     """Counts tokens by a SentencePiece ``.model`` or a ``tokenizers`` ``.json``, adding no special ones."""
 
     def __init__(self, path: str):
+        # The pairs of characters that some token holds, if the vocabulary has seams.
+        self._joined: set[str] | None = None
         if path.endswith(".model"):
             model = SentencePieceProcessor(model_file=path)
             self._encode = lambda texts: model.encode(texts, num_threads=1)
@@ -48,29 +63,57 @@ class TokenCounter:
             self._can_cut = not any("▁" in piece.lstrip("▁") for piece in pieces)
             # SentencePiece puts a space before every text, which stands in for the one at a cut.
             self._skip = 1
+            is_lossless = model.decode(model.encode(_UNNORMALISED)) == _UNNORMALISED
+            if is_lossless and not any(_GUARD in piece for piece in pieces if piece != _GUARD):
+                self._joined = {first + second for piece in pieces for first, second in pairwise(piece)}
         else:
             tokenizer = _json_tokenizer(path)
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             splitter = tokenizer.pre_tokenizer
             self._can_cut = splitter is not None and len(splitter.pre_tokenize_str("a b")) == 2
             self._skip = 0
-        self._can_cut &= self.lengths(list(self.segments(_PROBE, 1))).sum() == self.lengths([_PROBE])[0]
+        self._can_cut &= self.lengths(list(self._between_spaces(_PROBE, 1))).sum() == self.lengths([_PROBE])[0]
+        self._guard_tokens = self.lengths([_GUARD])[0]
 
     def lengths(self, texts: list[str]) -> np.ndarray:
-        """The number of tokens in each text."""
+        """The number of tokens in each text, encoded whole."""
         return np.fromiter(map(len, self._encode(texts)), np.int64, len(texts))
 
-    def segments(self, text: str, size: int) -> Iterator[str]:
-        """Parts of about ``size`` characters whose tokens are those of the whole.
+    def count(self, texts: list[str], batch_bytes: int, segment_chars: int) -> np.ndarray:
+        """The ``lengths`` of the texts, from their ``segments`` in batches of about ``batch_bytes``."""
+        by_text = [list(self.segments(text, segment_chars)) for text in texts]
+        segments, added = map(list, zip(*chain.from_iterable(by_text)))
+        sizes = np.array([len(segment.encode()) for segment in segments])
+        counts = np.concatenate([self.lengths(segments[batch]) for batch in balanced_slices(sizes, batch_bytes)])
+        return np.add.reduceat(counts - added, offsets_of([len(own) for own in by_text])[:-1])
+
+    def segments(self, text: str, size: int) -> Iterator[tuple[str, int]]:
+        """Parts of about ``size`` characters, each with the number of tokens that cutting has added to it.
 
-        Cuts are made only at lone spaces, and only if no token of the vocabulary reaches across one.
+        Cuts are made at lone spaces if no token reaches across one, and at seams where spaces are far apart.
         """
+        for stretch in self._between_spaces(text, size):
+            first, *others = self._between_seams(stretch, 2 * size)
+            yield first, 0
+            yield from ((_GUARD + other, self._guard_tokens) for other in others)
+
+    def _between_spaces(self, text: str, size: int) -> Iterator[str]:
         start = 0
         while self._can_cut and (space := _LONE_SPACE.search(text, start + size)):
             yield text[start : space.start()]
             start = space.start() + self._skip
         yield text[start:]
 
+    def _between_seams(self, text: str, size: int) -> Iterator[str]:
+        start, cut = 0, size
+        while self._joined is not None and cut < len(text):
+            if text[cut - 1 : cut + 1].replace(" ", "▁") in self._joined:
+                cut += 1
+            else:
+                yield text[start:cut]
+                start, cut = cut, cut + size
+        yield text[start:]
+
 
 def _is_plain_byte_level(settings: dict) -> bool:
     splitting = [(settings["pre_tokenizer"] or {}).get(name) for name in ("type", "use_regex", "add_prefix_space")]
@@ -83,12 +126,13 @@ class ByteBpeEncoder:
 
     Such a tokenizer never merges across a space that precedes a visible character, so the ids of a
     text are those of the stretches between such spaces, and most stretches recur all the time.
+    Stretches of more than ``word_bytes`` are cut further, at seams.
     """
 
     _WORDS_PER_TEXT = 256
     _BYTES_PER_CALL = 2**18
 
-    def __init__(self, path: str, remembered_bytes: int = 2**23):
+    def __init__(self, path: str, remembered_bytes: int = 2**23, word_bytes: int = 2**10):
         self._tokenizer = _json_tokenizer(path)
         settings = json.loads(self._tokenizer.to_str())
         if not _is_plain_byte_level(settings):
@@ -97,6 +141,7 @@ class ByteBpeEncoder:
         sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
         self._remembered_bytes = remembered_bytes
+        self._word_bytes = word_bytes
         self._words = pa.array([], pa.string())
         self._ids = np.zeros(0, np.uint32)
         self._offsets = np.zeros(1, np.int64)
@@ -105,9 +150,7 @@ class ByteBpeEncoder:
         """The ids of all texts in order, and how many each text has."""
         self._forget_latest()
         data, offsets = text_bytes(texts)
-        cuts = self._word_starts(data)
-        cuts[offsets] = True
-        cuts = np.flatnonzero(cuts)
+        cuts = self._cuts(data, offsets)
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, texts_from(data, cuts)]))
         self._learn(coded.dictionary)
@@ -116,6 +159,34 @@ class ByteBpeEncoder:
         ids = self._ids[ranges(self._offsets[numbers], lengths)]
         return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, offsets)])
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_cut = self._word_starts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        overlong = np.flatnonzero(np.diff(cuts) > self._word_bytes)
+        for start, end in zip(cuts[overlong], cuts[overlong + 1]):
+            is_cut[start + self._seams(data[start:end])] = True
+        return np.flatnonzero(is_cut) if len(overlong) else cuts
+
+    def _seams(self, stretch: np.ndarray) -> np.ndarray:
+        """The first seam in every ``word_bytes``, never beside white space or apostrophes, which split by context."""
+        starts = np.flatnonzero(stretch & 0xC0 != 0x80)
+        plain = _BEGINS_VISIBLE[stretch[starts]] & (stretch[starts] != ord("'"))
+        places = starts[1:][plain[:-1] & plain[1:]]
+        seams = places[~self._joined[stretch[places - 1], stretch[places]]]
+        return seams[np.diff(seams // self._word_bytes, prepend=0) > 0]
+
+    @cached_property
+    def _joined(self) -> np.ndarray:
+        """For every two bytes, whether some token holds them side by side."""
+        learned = self._tokenizer.get_vocab(with_added_tokens=False)
+        tokens = [token.translate(_RESPELLED_BYTES).encode("latin-1", "ignore") for token in learned]
+        tokens += [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        joined = np.zeros((256, 256), bool)
+        for pair in {pair for token in (*tokens, *_CONTRACTIONS) for pair in pairwise(token)}:
+            joined[pair] = True
+        return joined
+
     @staticmethod
     def _word_starts(data: np.ndarray) -> np.ndarray:
         starts = np.zeros(len(data) + 1, bool)

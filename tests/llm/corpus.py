@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,6 +27,14 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi ren tu sa vel dor é
     return "\n".join(" ".join(made[start : start + 12]) for start in range(0, words, 12))
 
 
+# Like encoded files, minified code and scripts that are written without spaces.
+SPACELESS_ALPHABETS = (string.ascii_letters + string.digits + "+/", "{}[]\"':,_relvs01\n", "漢字文本中国語の。")
+
+
+def spaceless(alphabet: str, length: int) -> str:
+    return "".join(random.Random(0).choices(alphabet, k=length))
+
+
 ODD_TEXTS = [
     None,
     "",

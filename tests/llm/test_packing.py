@@ -36,6 +36,25 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(tokenizer_folder, texts)
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.fixture(scope="module")
+def eager_cutter(tokenizer_folder):
+    return ByteBpeEncoder(f"{tokenizer_folder}/byte_bpe_50k.json", remembered_bytes=200, word_bytes=1)
+
+
+@given(text=awkward_texts)
+@settings(max_examples=500, deadline=None)
+def test_a_cut_at_every_seam_changes_no_id(tokenizer_folder, eager_cutter, text):
+    assert eager_cutter.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer_folder, text)
+
+
+@pytest.mark.parametrize("alphabet", corpus.SPACELESS_ALPHABETS)
+def test_texts_without_spaces_reach_the_tokenizer_in_parts(tokenizer_folder, alphabet):
+    text = corpus.spaceless(alphabet, 20_000)
+    encoder = ByteBpeEncoder(f"{tokenizer_folder}/byte_bpe_50k.json", word_bytes=50)
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer_folder, text)
+    assert max(map(len, encoder._words.to_pylist())) < 200
+
+
 def test_other_vocabularies_are_refused(tokenizer_folder):
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpeEncoder(f"{tokenizer_folder}/word_bpe_49k.json")

@@ -21,13 +21,20 @@ awkward_texts = st.lists(st.sampled_from([*PARTS, "<s>", "<|endoftext|>", " ",
 @settings(max_examples=300, deadline=None)
 def test_cuts_change_no_count(tokenizer_folder, name, text):
     counter = token_counter(f"{tokenizer_folder}/{name}")
-    assert counter.lengths(list(counter.segments(text, 1))).sum() == counter.lengths([text])[0]
+    assert counter.count([text], batch_bytes=16, segment_chars=1) == counter.lengths([text])
 
 
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json"])
 def test_long_texts_are_cut(tokenizer_folder, name):
     segments = token_counter(f"{tokenizer_folder}/{name}").segments(corpus.prose(0, 5000), 100)
-    assert max(map(len, segments)) < 150
+    assert max(len(segment) for segment, _ in segments) < 150
+
+
+@pytest.mark.parametrize("alphabet", corpus.SPACELESS_ALPHABETS)
+def test_texts_without_spaces_are_cut_at_seams(tokenizer_folder, alphabet):
+    text, counter = corpus.spaceless(alphabet, 20_000), token_counter(f"{tokenizer_folder}/piece_bpe_32k.model")
+    assert max(len(segment) for segment, _ in counter.segments(text, 50)) < 200
+    assert counter.count([text], batch_bytes=1000, segment_chars=50) == counter.lengths([text])
 
 
 def test_batches_are_balanced_by_bytes():
