@@ -4,6 +4,7 @@ The network is fitted on a bounded sample of labelled texts. It then labels ever
 document, window by window, and a document's probabilities are the means over its bytes.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 # Windows are labelled in groups whose largest array has about so many numbers.
 _NUMBERS_PER_SWEEP = 2**22
+_FEW_LANGUAGES = 6
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,8 @@ class Settings:
     """The size of the network and of its training.
 
     The sample is bounded: at most ``max_samples`` excerpts of ``excerpt_bytes``, drawn evenly from the
-    ``max_languages`` most frequent languages. More languages call for a larger ``hidden`` state.
+    ``max_languages`` most frequent languages. ``hidden`` and ``steps`` hold for up to six languages.
+    Beyond, both grow as the root of their number.
     """
 
     hidden: int = 8
@@ -74,30 +77,34 @@ def _sample(labelled: DataFrame, settings: Settings) -> list[tuple[str, bytes]]:
     return [(row.lang, row.excerpt) for row in excerpts.orderBy("place", "lang").take(settings.max_samples)]
 
 
-def train_identifier(
-    docs: DataFrame, settings: Settings = Settings(), text: str = "text", lang: str = "lang"
-) -> Identifier:
-    """Fit the network on a sample of the documents that have a language and a letter. Without any, it knows none."""
-    labelled = docs.select(named(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
-    sample = _sample(labelled.where("lang IS NOT NULL"), settings)
-    if not sample:
-        return Identifier((), {})
+def _fitted(sample: Sequence[tuple[str, bytes]], settings: Settings) -> Identifier:
     languages = sorted({name for name, _ in sample})
     labels = np.array([languages.index(name) for name, _ in sample])
     data = np.frombuffer(b"".join(excerpt for _, excerpt in sample), np.uint8)
     offsets = batches.offsets_of([len(excerpt) for _, excerpt in sample])
 
     random = np.random.default_rng(settings.seed)
-    optimiser = Adam(byte_gru.untrained(settings.hidden, len(languages), random))
-    for step in range(settings.steps):
+    growth = math.ceil(math.sqrt(len(languages) / _FEW_LANGUAGES))
+    optimiser = Adam(byte_gru.untrained(growth * settings.hidden, len(languages), random))
+    steps = growth * settings.steps
+    for step in range(steps):
         chosen = random.integers(len(sample), size=settings.batch_windows)
         starts, ends = random.integers(offsets[chosen], offsets[chosen + 1]), offsets[chosen + 1]
         windows = _windows(data, starts, ends, settings.window)
         gradients = byte_gru.gradients(optimiser.parameters, windows, labels[chosen])
-        optimiser.step(gradients, settings.rate * min(1.0, 2 * (1 - step / settings.steps)))
+        optimiser.step(gradients, settings.rate * min(1.0, 2 * (1 - step / steps)))
     return Identifier(languages, optimiser.parameters)
 
 
+def train_identifier(
+    docs: DataFrame, settings: Settings = Settings(), text: str = "text", lang: str = "lang"
+) -> Identifier:
+    """Fit the network on a sample of the documents that have a language and a letter. Without any, it knows none."""
+    labelled = docs.select(named(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
+    sample = _sample(labelled.where("lang IS NOT NULL"), settings)
+    return _fitted(sample, settings) if sample else Identifier((), {})
+
+
 def _pooled_probabilities(texts: pa.Array, parameters: Parameters, window: int) -> np.ndarray:
     _, labels, hidden = parameters["output"].shape
     data, offsets = batches.text_bytes(texts)

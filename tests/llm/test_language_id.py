@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -50,6 +51,19 @@ def test_without_labels_everything_is_undetermined(spark):
     assert (row["lang_pred"], row["score"], row["probabilities"]) == ("und", 0, [])
 
 
+def test_the_network_grows_with_the_number_of_languages(spark):
+    # Each of these made-up languages uses just over half of the same syllables.
+    shared = [consonant + vowel for consonant in "bdklmnrst" for vowel in "aeiou"]
+    languages = {f"made-up {number}": " ".join(random.Random(number).sample(shared, 25)) for number in range(48)}
+
+    def written(seeds, words):
+        texts = [(corpus.prose(seed, words, own), lang) for lang, own in languages.items() for seed in seeds]
+        return corpus.frame(spark, [corpus.document(None, text, lang=lang) for text, lang in texts])
+
+    rows = dicts(identify_languages(written(range(100, 105), 30), train_identifier(written(range(20), 150))))
+    assert np.mean([row["lang_pred"] == row["lang"] for row in rows]) > 0.95
+
+
 def test_held_out_accuracy(spark, medium_folder):
     truth = {doc["doc_id"]: doc["lang"] for doc in corpus.sample_documents(medium_folder)}
     rows = dicts(queries.document_languages(spark, medium_folder))
