@@ -24,7 +24,7 @@ from chartfold.llm.probminhash import band_keys, probability_jaccard, signatures
 from chartfold.llm.rows import carried, digest, named, stored_with_row_no, unwrapped, whole_text
 from chartfold.operators.graphs import connected_components
 from chartfold.operators.ordering import first_per_key
-from chartfold.operators.skew import fits_broadcast, salted_join, with_group_figures
+from chartfold.operators.skew import fits_broadcast, join_both_ends, salted_join, with_group_figures
 from chartfold.session import together
 from chartfold.sources.scratch import materialize, scratch_folder, scratch_scope
 from chartfold.sources.tables import write_parquet
@@ -206,8 +206,7 @@ def _classes(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
     if unsettled.isEmpty():
         return classes
     pairs = _remaining_pairs(_rarest_shingles(unsettled.join(contenders, "node"), similarity), similarity)
-    links = _verified(pairs, contenders, similarity)
-    between = links.join(unsettled.toDF("a", "class_a"), "a").join(unsettled.toDF("b", "class_b"), "b")
+    between = join_both_ends(materialize(_verified(pairs, contenders, similarity), "links"), unsettled)
     merged = connected_components(between.selectExpr("class_a AS a", "class_b AS b")).toDF("class", "merged")
     merged = materialize(merged, "classes")
     renamed = salted_join(classes, merged, ["class"]).selectExpr("node", "coalesce(merged, class) AS class")
