@@ -8,19 +8,22 @@ last return the columns of ``docs``. Null, empty and repeated rows are treated a
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartfold.llm.mixing import apply_mix, plan_mix, with_draws
 from chartfold.llm.near_duplicates import drop_near_duplicates
+from chartfold.llm.packing import assemble_sequences
 from chartfold.llm.personal_data import mask_personal_data
 from chartfold.llm.quality_rules import drop_rejected
-from chartfold.llm.queries import SOURCE_WEIGHTS, documents, packed_pieces
+from chartfold.llm.queries import SEQUENCE_LENGTH, SOURCE_WEIGHTS, documents, packed_pieces
 from chartfold.llm.rows import carried, unwrapped
 from chartfold.session import build_session
-from chartfold.sources import files
+from chartfold.sources import files, layers
 from chartfold.sources.scratch import scratch_folder, scratch_scope
+from chartfold.sources.tables import write_parquet
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -69,23 +72,31 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, each writing a Parquet folder that the next one reads.
 
-    Run again on the same ``output``, the pipeline goes on behind the last stage that finished, so give
-    each corpus a folder of its own. Without one, the results last as long as the application.
+    Run again on the same ``output``, the pipeline keeps the stages that were finished from the input
+    they have now. So it goes on after a stop, and starts over when a file of documents has changed.
+    Without an ``output``, the results last as long as the application.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = documents(spark, sf_dir)
+    input_id = files.fingerprint(spark.read, f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         path = f"{output}/{name}"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            with scratch_scope(spark):
-                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
-        docs = spark.read.parquet(path)
+        if not layers.is_up_to_date(spark, path, input_id):
+            with layers.writing_layer(spark, path, input_id), scratch_scope(spark):
+                write_parquet(stage(spark, docs, sf_dir), path)
+        docs, input_id = spark.read.parquet(path), layers.last_run(spark, path)
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and write the padded ``sequences`` that a trainer reads."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="the folder that gets one Parquet table per stage")
-    arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
+    parser.add_argument("output", help="the folder that gets one Parquet table per stage, and the sequences")
+    arguments = parser.parse_args(argv)
+    pieces = run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
+    write_parquet(assemble_sequences(pieces, SEQUENCE_LENGTH), f"{arguments.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()
