@@ -1,6 +1,7 @@
 """The address in these tests is made up."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -40,11 +41,42 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path, monkeypatch
     assert ids(dicts(packed.where("start = 0"))) == ids(mixed)
 
     before = tuples(packed)
-    (tmp_path / "output" / "packing" / "_SUCCESS").unlink()
+    (tmp_path / "output" / "packing" / "_layer.json").unlink()
     finished = [(name, None) for name, _ in corpus_pipeline.STAGES[:-1]]
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, corpus_pipeline.STAGES[-1]])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path), output)) == before
 
+    corpus_pipeline.main([str(tmp_path), output])
+    sequences = dicts(spark.read.parquet(f"{output}/sequences"))
+    assert sum(sum(row["lengths"]) for row in sequences) == sum(length for _, _, length, *_ in before)
+
+
+def test_a_stage_is_kept_only_while_its_input_is_unchanged(spark, tmp_path, monkeypatch):
+    built, failing = [], set()
+
+    def stage(name, spark, docs, sf_dir):
+        if name in failing:
+            raise InterruptedError
+        built.append(name)
+        return docs
+
+    def rerun():
+        built.clear()
+        rows = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+        return "".join(built), rows.count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+    corpus.corpus_folder(tmp_path, [corpus.document(1, "one")])
+    assert rerun() == ("abc", 1)
+    assert rerun() == ("", 1)
+
+    corpus.corpus_folder(tmp_path, [corpus.document(1, "one"), corpus.document(2, "two")])
+    failing.add("b")
+    with pytest.raises(InterruptedError):
+        rerun()
+    failing.clear()
+    assert rerun() == ("bc", 2)
+
 
 def test_each_stage_takes_odd_rows_on_its_own(spark, tokenizer_folder):
     docs = corpus.odd_documents()
