@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.frames import union_all
-from chartfold.operators.skew import HotKeys, Transform, find_hot_keys, salted_join
+from chartfold.operators.skew import HotKeys, Transform, find_hot_keys, hot_row_count, input_bytes, salted_join
 from chartfold.session import together
 from chartfold.sources.schemas import Datasets
+from chartfold.sources.scratch import materialize
+
+_NO_NUMBERS = HotKeys(("ipp",), (), 1)
+# One task can take all the links in files of fewer bytes than this per hot row.
+_LINK_BYTES = 100
+
+
+def _is_large(rows: DataFrame) -> bool:
+    return input_bytes(rows) >= hot_row_count(rows) * _LINK_BYTES
 
 
 def person_links(crosswalk: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -19,13 +28,15 @@ def person_links(crosswalk: DataFrame, only: DataFrame | None = None) -> DataFra
 
     A link is deprecated when every crosswalk row behind it is. With ``only``, just the numbers in
     its ``ipp`` column are linked, so that a small batch does not shuffle the whole crosswalk.
+    The links of a large crosswalk are stored, because they are sampled and joined several times.
     """
     rows = crosswalk.where("ipp IS NOT NULL")
     if only is not None:
         rows = rows.join(only.select("ipp").distinct(), "ipp", "left_semi")
-    return rows.groupBy("ipp", F.coalesce("ipp_principal", "ipp").alias("patient_id")).agg(
+    links = rows.groupBy("ipp", F.coalesce("ipp_principal", "ipp").alias("patient_id")).agg(
         F.bool_and("is_deprecated").alias("is_deprecated")
     )
+    return materialize(links, "links") if _is_large(crosswalk) else links
 
 
 def _or_itself(joined: DataFrame) -> DataFrame:
@@ -34,7 +45,7 @@ def _or_itself(joined: DataFrame) -> DataFrame:
 
 def attach_person(summaries: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``patient_id`` and ``is_deprecated`` to rows of which each number has only a few."""
-    return _or_itself(summaries.where("ipp IS NOT NULL").join(links, "ipp", "left"))
+    return attach_person_to_rows(summaries, links, hot=_NO_NUMBERS)
 
 
 def _hot_numbers(rows: DataFrame) -> HotKeys:
@@ -42,9 +53,18 @@ def _hot_numbers(rows: DataFrame) -> HotKeys:
 
 
 def attach_person_to_rows(rows: DataFrame, links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """``attach_person`` for rows that are not aggregated, with the ``hot`` catch-all numbers salted."""
+    """``attach_person`` for rows that are not aggregated, with the ``hot`` catch-all numbers salted.
+
+    A number with very many rival principals is hot among the links, so there the links are salted instead.
+    """
     hot = _hot_numbers(rows) if hot is None else hot
-    return _or_itself(salted_join(rows.where("ipp IS NOT NULL"), links, ["ipp"], hot=hot))
+    contested = find_hot_keys(links, ["ipp"]) if _is_large(links) else _NO_NUMBERS
+    usual_links = links.where(~contested.test()) if contested else links
+    return contested.split(
+        rows.where("ipp IS NOT NULL"),
+        usual=lambda part: _or_itself(salted_join(part, usual_links, ["ipp"], hot=hot)),
+        hot=lambda part: salted_join(links.where(contested.test()), part, ["ipp"], "inner", contested),
+    )
 
 
 def persons_with_many_numbers(crosswalk: DataFrame) -> HotKeys:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartfold.matching.evidence import Evidence, compare
 from chartfold.operators import graphs
+from chartfold.operators.crosswalk import attach_person, attach_person_to_rows, person_links
 from chartfold.operators.ordering import sequence_across_tasks, sequence_in_task, with_position
 from chartfold.operators.persons import consolidate
 from chartfold.operators.skew import (
@@ -129,6 +130,18 @@ def test_graph_and_pair_joins_spread_a_catch_all(spark, tmp_path, work):
     assert most_rows_shuffled_to_a_task(stages) < 4000
 
 
+@pytest.mark.parametrize("attach", [attach_person, attach_person_to_rows])
+def test_the_rival_principals_of_one_number_are_spread(spark, tmp_path, attach):
+    merges = spark.range(1, 18_001).selectExpr("if(id <= 12000, 0, id) AS ipp", "-id AS ipp_principal")
+    crosswalk = materialize(merges.withColumn("is_deprecated", F.lit(True)), "crosswalk")
+    numbers = spark.sql("VALUES 0L, 5L, 15000L, NULL AS numbers(ipp)")
+    plain = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16", **AS_IF_LARGE}
+    with settings(spark, {HOT_ROWS_SETTING: "100", **plain}), task_metrics(spark, tmp_path / "log") as stages:
+        attached = tuples(attach(numbers, person_links(crosswalk)))
+    assert attached == [*[(0, person, True) for person in range(-12_000, 0)], (5, 5, None), (15_000, -15_000, True)]
+    assert most_rows_shuffled_to_a_task(stages) < 4000
+
+
 def test_no_list_is_built_for_a_catch_all_without_a_record(spark, tmp_path, hot_keys):
     numbers = ["9"] * 3000 + [str(number) for number in range(100, 200)] * 10 + ["2"] * 20
     merges = [(str(number), "DEPRECIE", "9") for number in [2, *range(100, 200)]] + [("2", "DEPRECIE", "1")]
