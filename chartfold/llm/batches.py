@@ -120,6 +120,7 @@ def with_text_results(
     @F.arrow_udf(declared)
     def results(texts: pa.Array) -> pa.Array:
         parts = [compute(texts[part]) for part in _portion_slices(text_sizes(texts), budget)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.StructArray.from_arrays(list(part), declared.names) for part in parts])
 
     return with_fields(docs, results(whole_text(text)), declared.names)
@@ -145,7 +146,9 @@ def map_partitions(
             yield from (batch[part] for part in _portion_slices(sizes, budget))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), declared.names) for columns in compute(portions(batches)))
+        yield from (pa.record_batch(list(columns), declared.names) for columns in compute(portions(batches)))
+        # A worker outlives its task, and would carry the freed pages into all later stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(results, declared)
 

@@ -22,7 +22,6 @@ from chartfold.sources.tables import small_table
 
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 4 * 2**20
 _PIECE_SCHEMA = "start bigint, length bigint, doc_tokens bigint, ids binary"
 _SLOT_SCHEMA = """
     length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, per_sequence bigint, first_offset bigint
@@ -51,7 +50,7 @@ def cut_into_pieces(
     rows = docs.select(carried(docs, keep), whole_text(text).alias("text"))
     added = T.StructType.fromDDL(_PIECE_SCHEMA)
     schema = T.StructType([rows.schema["row"], *added])
-    return unwrapped(map_portions(rows, pieces, schema, _PORTION_BYTES), added.names)
+    return unwrapped(map_portions(rows, pieces, schema), added.names)
 
 
 def _slots(layouts: Sequence[Layout]) -> Iterator[tuple[int, ...]]:

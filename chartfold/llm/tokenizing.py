@@ -130,9 +130,9 @@ class ByteBpeEncoder:
     """
 
     _WORDS_PER_TEXT = 256
-    _BYTES_PER_CALL = 2**18
+    _BYTES_PER_CALL = 2**16
 
-    def __init__(self, path: str, remembered_bytes: int = 2**23, word_bytes: int = 2**10):
+    def __init__(self, path: str, remembered_bytes: int = 2**21, word_bytes: int = 2**10):
         self._tokenizer = _json_tokenizer(path)
         settings = json.loads(self._tokenizer.to_str())
         if not _is_plain_byte_level(settings):
