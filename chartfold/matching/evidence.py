@@ -4,16 +4,16 @@ An *entity* is a patient number when learning from clerks' verdicts, and a perso
 for duplicates.
 """
 
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartfold.functions.identifiers import patient_number
 from chartfold.functions.names import UNKNOWN_NAME, first_name
 from chartfold.functions.text import fold, non_empty
-from chartfold.operators.skew import fits_broadcast, hot_ends, join_both_ends, look_up, salted_join
+from chartfold.operators.sieve import Sieve
+from chartfold.operators.skew import find_hot_keys, hot_ends, join_both_ends, salted_join
 from chartfold.operators.survivorship import ranked_record
 from chartfold.session import side_by_side
 from chartfold.sources.scratch import materialize
@@ -21,11 +21,13 @@ from chartfold.sources.scratch import materialize
 RECORD_TRAITS = ("family", "given", "birth", "sex")
 # What clerks enter when the birth date is not known.
 PLACEHOLDER_BIRTH = "1900-01-01"
+# Up to this many values of an entity travel with each of its pairs as one list.
+_MAX_LISTED_VALUES = 100
 
 
 class Evidence(NamedTuple):
-    """``profiles`` has one row per ``entity``: its best record as ``profile``, and its ``bulk`` in rows.
-    ``values`` has every distinct ``(entity, trait, value)`` of any of its records.
+    """``profiles`` has one row per ``entity``, with its best record as ``profile``.
+    ``values`` has every ``(entity, trait, value)`` of any of its records, possibly repeated.
     """
 
     profiles: DataFrame
@@ -56,20 +58,29 @@ def profile_of(record: Column) -> Column:
     )
 
 
+def pair_ends(pairs: DataFrame) -> Sieve:
+    """A sieve for the entities that are the ``a`` or ``b`` of a pair."""
+    return Sieve(pairs.selectExpr("explode(array(a, b))"))
+
+
+def _stored(profiles: DataFrame, values: DataFrame) -> Evidence:
+    tables = [profiles.select("entity", "profile"), values.where("value IS NOT NULL")]
+    return Evidence(*side_by_side(values.sparkSession, lambda rows: materialize(rows, "evidence", dense=True), tables))
+
+
+def paired_evidence(evidence: Evidence, pairs: DataFrame) -> Evidence:
+    """The evidence, stored without most of the entities that are in none of the pairs."""
+    paired = pair_ends(pairs)
+    return _stored(*[paired.passed(rows, "entity") for rows in evidence])
+
+
 def number_evidence(patients: DataFrame, pairs: DataFrame, values: DataFrame | None = None) -> Evidence:
-    """Stored evidence on the numbers in ``pairs`` that have a record. ``values`` replaces those of the records."""
-    paired = materialize(pairs.selectExpr("explode(array(a, b)) AS ipp").distinct(), "numbers")
-    only_paired = partial(look_up, table=paired, keys=["ipp"], how="left_semi", small=fits_broadcast(paired))
-    records = only_paired(patients)
-    best = records.groupBy(F.col("ipp").alias("entity")).agg(
-        F.min(ranked_record()).alias("record"), F.count("*").alias("bulk")
-    )
-    held = record_values(records) if values is None else only_paired(values)
-    tables = [
-        best.select("entity", "bulk", profile_of(F.col("record")).alias("profile")),
-        held.withColumnRenamed("ipp", "entity").distinct(),
-    ]
-    return Evidence(*side_by_side(pairs.sparkSession, lambda rows: materialize(rows, "evidence"), tables))
+    """Stored evidence that covers the numbers in ``pairs`` with a record. ``values`` replaces those of the records."""
+    paired = pair_ends(pairs)
+    records = paired.passed(patients.where("ipp IS NOT NULL"))
+    best = records.groupBy(F.col("ipp").alias("entity")).agg(F.min(ranked_record()).alias("record"))
+    held = record_values(records) if values is None else paired.passed(values.where("ipp IS NOT NULL"))
+    return _stored(best.withColumn("profile", profile_of(F.col("record"))), held.withColumnRenamed("ipp", "entity"))
 
 
 def numbered_pairs(reviewed: DataFrame) -> DataFrame:
@@ -80,26 +91,48 @@ def numbered_pairs(reviewed: DataFrame) -> DataFrame:
     )
 
 
-def compare(pairs: DataFrame, evidence: Evidence) -> DataFrame:
-    """Per distinct ``(a, b)`` with two profiles: ``profile_a``, ``profile_b`` and the ``agreed`` traits.
+def _short_lists(values: DataFrame) -> DataFrame:
+    """The ``items``, as ``trait:value``, of each entity that has few."""
+    hot = find_hot_keys(values, ["entity"])
+    usual = values.where(~hot.test()) if hot else values
+    sized = usual.withColumn("bulk", F.count("*").over(Window.partitionBy("entity")))
+    items = F.collect_set(F.concat("trait", F.lit(":"), "value")).alias("items")
+    return sized.where(F.col("bulk") <= _MAX_LISTED_VALUES).groupBy("entity").agg(items)
 
-    A trait is agreed if any record of the one and any of the other hold the same value. Only the
-    values of the less bulky side are looked up in the other, so pairing a catch-all number costs
-    no more than pairing any number. An entity that is in very many pairs is salted in every join.
-    """
+
+def _agreed_by_lookup(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs with any ``agreed`` trait. Only the values of the less bulky side are looked up in the other."""
     hot = hot_ends(pairs)
-    profiles = evidence.profiles.select("entity", "bulk", "profile")
-    described = join_both_ends(pairs.select("a", "b").distinct(), profiles, hot=hot)
-    oriented = described.selectExpr(
-        "a", "b", "if(bulk_a <= bulk_b, a, b) AS entity", "if(bulk_a <= bulk_b, b, a) AS other"
+    values = materialize(pair_ends(pairs).passed(values, "entity").distinct(), "values", dense=True)
+    sized = join_both_ends(pairs.select("a", "b"), values.groupBy("entity").count(), hot=hot)
+    oriented = sized.selectExpr(
+        "a", "b", "if(count_a <= count_b, a, b) AS entity", "if(count_a <= count_b, b, a) AS other"
     )
-    offered = salted_join(oriented, evidence.values, ["entity"], "inner", hot.named("entity"))
-    others = evidence.values.withColumnRenamed("entity", "other")
-    agreed = (
+    offered = salted_join(oriented, values, ["entity"], "inner", hot.named("entity"))
+    others = values.withColumnRenamed("entity", "other")
+    return (
         salted_join(offered, others, ["other", "trait", "value"], "inner", hot.named("other"))
         .groupBy("a", "b")
         .agg(F.sort_array(F.collect_set("trait")).alias("agreed"))
     )
-    return described.join(agreed, ["a", "b"], "left").selectExpr(
-        "a", "b", "profile_a", "profile_b", "coalesce(agreed, array()) AS agreed"
+
+
+def compare(pairs: DataFrame, evidence: Evidence) -> DataFrame:
+    """Per distinct ``(a, b)`` with two profiles: ``profile_a``, ``profile_b`` and the ``agreed`` traits.
+
+    A trait is agreed if any record of the one and any of the other hold the same value. Short lists
+    of values are intersected and long ones are looked up in, so pairing a catch-all number costs
+    no more than pairing any number. An entity that is in very many pairs is salted in every join.
+    """
+    listed = evidence.profiles.select("entity", "profile").join(_short_lists(evidence.values), "entity", "left")
+    traits = F.transform(F.array_intersect("items_a", "items_b"), lambda item: F.substring_index(item, ":", 1))
+    described = join_both_ends(pairs.select("a", "b").distinct(), listed, hot=hot_ends(pairs)).select(
+        "a", "b", "profile_a", "profile_b", F.sort_array(F.array_distinct(traits)).alias("agreed")
     )
+    described = materialize(described, "compared", dense=True)
+    unlisted = described.where("agreed IS NULL").drop("agreed")
+    if unlisted.isEmpty():
+        return described
+    looked_up = unlisted.join(_agreed_by_lookup(unlisted, evidence.values), ["a", "b"], "left")
+    looked_up = looked_up.withColumn("agreed", F.expr("coalesce(agreed, array())"))
+    return described.where("agreed IS NOT NULL").unionByName(looked_up)

@@ -7,10 +7,10 @@ is cut into tiles, each of which is a join key of its own, so it is neither capp
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartfold.operators.skew import find_hot_keys, join_both_ends, with_group_figures
+from chartfold.operators.skew import find_hot_keys, in_bounded_tasks, join_both_ends, with_group_figures
 from chartfold.sources.scratch import materialize
 
 TILE_SIZE = 256
@@ -25,20 +25,32 @@ def _meet(visitors: DataFrame, members: DataFrame, group: str, member: str) -> D
     return calling.join(seated.hint("merge"), [group, "tile"]).drop("tile")
 
 
-def _shared_signatures(rows: DataFrame, item: str, signatures: Column) -> DataFrame:
+def _shared_signatures(rows: DataFrame, item: str, signatures: Column, block: str | None) -> DataFrame:
     """Each ``item`` with every ``signature`` that it does not hold alone, and the ``size`` of that group."""
 
-    def signed(part: DataFrame) -> DataFrame:
-        return part.select(item, F.explode(signatures).alias("signature"))
+    def signed(part: DataFrame, *kept: str) -> DataFrame:
+        return part.select(*kept, item, F.explode(signatures).alias("signature"))
 
-    hot = find_hot_keys(rows, ["signature"], via=signed)
-    sized = with_group_figures(signed(rows), ["signature"], {"size": F.count("*")}, hot)
-    return materialize(sized.where("size > 1"), "shared-signatures")
+    def across_tasks(part: DataFrame) -> DataFrame:
+        hot = find_hot_keys(part, ["signature"], via=signed)
+        return with_group_figures(signed(part), ["signature"], {"size": F.count("*")}, hot)
 
+    def within_blocks(part: DataFrame) -> DataFrame:
+        placed = in_bounded_tasks(part, block).withColumn("size", F.count("*").over(Window.partitionBy(block)))
+        size = F.count("*").over(Window.partitionBy("signature", block))
+        return signed(placed.where("size > 1"), block).withColumn("size", size).drop(block)
 
-def pairs_sharing_signature(rows: DataFrame, item: str, signatures: Column) -> DataFrame:
-    """All distinct pairs ``a < b`` of ``item`` values whose lists of ``signatures`` overlap."""
-    shared = _shared_signatures(rows, item, signatures)
+    sized = find_hot_keys(rows, [block]).split(rows, within_blocks, across_tasks) if block else across_tasks(rows)
+    return materialize(sized.where("size > 1"), "shared-signatures", dense=True)
+
+
+def pairs_sharing_signature(rows: DataFrame, item: str, signatures: Column, block: str | None = None) -> DataFrame:
+    """All distinct pairs ``a < b`` of ``item`` values whose lists of ``signatures`` overlap.
+
+    ``block`` names a column in which all holders of a signature agree. The rows are then shuffled
+    instead of their many signatures, except in blocks that are too large for a task.
+    """
+    shared = _shared_signatures(rows, item, signatures, block)
     met = _meet(shared.withColumnRenamed(item, "a"), shared.withColumnRenamed(item, "b"), "signature", "b")
     return met.where("a < b").select("a", "b").distinct()
 

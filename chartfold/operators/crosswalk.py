@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartfold.operators.frames import union_all
+from chartfold.operators.sieve import Sieve
 from chartfold.operators.skew import HotKeys, Transform, find_hot_keys, hot_row_count, input_bytes, salted_join
 from chartfold.session import together
 from chartfold.sources.schemas import Datasets
@@ -39,6 +40,11 @@ def person_links(crosswalk: DataFrame, only: DataFrame | None = None) -> DataFra
     return materialize(links, "links") if _is_large(crosswalk) else links
 
 
+def merged_numbers(links: DataFrame) -> Sieve:
+    """A sieve for both ends of all merges. A number that it rejects is a person's own and only one."""
+    return Sieve(links.where("ipp != patient_id").selectExpr("explode(array(ipp, patient_id))"))
+
+
 def _or_itself(joined: DataFrame) -> DataFrame:
     return joined.withColumn("patient_id", F.coalesce("patient_id", "ipp"))
 

@@ -14,10 +14,11 @@ from chartfold.operators.addresses import (
     distinct_entries,
     entry_in_list_order,
 )
-from chartfold.operators.crosswalk import attach_person, person_links, persons_with_many_rows
+from chartfold.operators.crosswalk import attach_person, merged_numbers, person_links, persons_with_many_rows
 from chartfold.operators.frames import union_all
 from chartfold.operators.opposition import opposition_flags
-from chartfold.operators.skew import HotKeys, hot_row_count, input_bytes, look_up
+from chartfold.operators.sieve import Sieve
+from chartfold.operators.skew import HotKeys, Transform, hot_row_count, input_bytes, look_up
 from chartfold.operators.survivorship import candidate, master_records, named_survivors, ranked_record
 from chartfold.sources.schemas import Datasets
 from chartfold.sources.scratch import materialize
@@ -80,14 +81,18 @@ def _persons(facts: DataFrame, further_lists: Collection[str] = ()) -> DataFrame
     )
 
 
+def _is_large(silver: Datasets) -> bool:
+    return input_bytes(silver.addresses) >= hot_row_count(silver.addresses) * _LIST_ITEM_BYTES
+
+
 def _unpublished_catch_alls(silver: Datasets, links: DataFrame) -> HotKeys | None:
     """The persons with very many addresses who have no usable record, and so get no document."""
-    if input_bytes(silver.addresses) < hot_row_count(links) * _LIST_ITEM_BYTES:
-        return None
     hot = persons_with_many_rows(silver.addresses, links)
     if not hot:
         return None
-    published = master_records(silver.patients, links).where(hot.test()).select(F.xxhash64("patient_id")).collect()
+    own = silver.patients.where(hot.named("ipp").test())
+    records = own.union(Sieve(links.where(hot.test()).select("ipp")).passed(silver.patients))
+    published = master_records(records, links).where(hot.test()).select(F.xxhash64("patient_id")).collect()
     return replace(hot, hashes=tuple(set(hot.hashes) - {value for (value,) in published}))
 
 
@@ -98,6 +103,21 @@ def _without_persons(rows: DataFrame, links: DataFrame, persons: HotKeys) -> Dat
     return look_up(rows.where("ipp IS NOT NULL"), materialize(theirs, "numbers"), ["ipp"], "left_anti")
 
 
+def _facts_through_links(facts: DataFrame, links: DataFrame, lists: Collection[str]) -> DataFrame:
+    """Fold the facts per number and hand them on to each of its persons."""
+    per_number = attach_person(_fold(facts, "ipp", "record", lists), links)
+    # Lists go on item by item, so that many numbers of one person add each item once. The record rides on the first.
+    itemized = per_number.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("item_no", "items"))
+    riding = F.when(F.expr("record IS NOT NULL AND coalesce(item_no, 0) = 0"), candidate()).alias("candidate")
+    return itemized.select("patient_id", riding, "opposed", "items.*")
+
+
+def _facts_of_sole_numbers(facts: DataFrame, lists: Collection[str]) -> DataFrame:
+    """The facts of numbers that are a person's only one, so that their status decides nothing."""
+    own = facts.where("ipp IS NOT NULL").selectExpr("*", "ipp AS patient_id", "boolean(NULL) AS is_deprecated")
+    return own.select("patient_id", F.when(F.isnotnull("record"), candidate()).alias("candidate"), "opposed", *lists)
+
+
 def consolidate(silver: Datasets, links: DataFrame | None = None, **further_lists: DataFrame) -> DataFrame:
     """One row per Gold person. ``links`` replaces the one-hop reading of the crosswalk.
 
@@ -108,20 +128,27 @@ def consolidate(silver: Datasets, links: DataFrame | None = None, **further_list
     to the links and folded per person, so any number of sources take two shuffles and one join.
     Tasks fold their own rows before each shuffle, which leaves of a catch-all number only what its
     document will show. No address list is built for a catch-all that gets no document.
+
+    In large datasets, the facts of numbers that no merge touches skip the first shuffle and the join.
     """
     if links is None:
         links = person_links(silver.crosswalk)
+    lists = ["sightings", *further_lists]
+
+    def facts(addresses: DataFrame, among: Transform = lambda rows: rows) -> DataFrame:
+        records = among(silver.patients).select("ipp", ranked_record().alias("record"))
+        items = [address_sightings(among(addresses)), *map(among, further_lists.values())]
+        return _facts("ipp", records, among(silver.answers), dict(zip(lists, items)))
+
+    if not _is_large(silver):
+        return _persons(_facts_through_links(facts(silver.addresses), links, lists), further_lists)
+    merged = merged_numbers(links)
+    links = materialize(merged.passed(links), "links")
     unpublished = _unpublished_catch_alls(silver, links)
     addresses = _without_persons(silver.addresses, links, unpublished) if unpublished else silver.addresses
-    lists = {"sightings": address_sightings(addresses), **further_lists}
-    facts = _facts("ipp", silver.patients.select("ipp", ranked_record().alias("record")), silver.answers, lists)
-    per_number = attach_person(_fold(facts, "ipp", "record", lists), links)
-    if unpublished:
-        per_number = per_number.where(~unpublished.test())
-    # Lists go on item by item, so that many numbers of one person add each item once. The record rides on the first.
-    itemized = per_number.select("*", F.posexplode_outer(F.arrays_zip(*lists)).alias("item_no", "items"))
-    riding = F.when(F.expr("record IS NOT NULL AND coalesce(item_no, 0) = 0"), candidate()).alias("candidate")
-    return _persons(itemized.select("patient_id", riding, "opposed", "items.*"), further_lists)
+    linked = _facts_through_links(facts(addresses, merged.passed), links, lists)
+    attached = linked.unionByName(_facts_of_sole_numbers(facts(addresses, merged.rejected), lists))
+    return _persons(attached.where(~unpublished.test()) if unpublished else attached, further_lists)
 
 
 def consolidate_attached(records: DataFrame, addresses: DataFrame, answers: DataFrame) -> DataFrame:

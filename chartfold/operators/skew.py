@@ -16,6 +16,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 HOT_ROWS_SETTING = "spark.chartfold.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.chartfold.taskRows"
+DEFAULT_TASK_ROWS = 150_000
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _SAMPLED_ROWS_OF_A_HOT_KEY = 50
@@ -67,6 +69,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
+def in_bounded_tasks(rows: DataFrame, key: str, counted: DataFrame | None = None) -> DataFrame:
+    """Partition by a key that is not hot, into more tasks the more rows there are.
+
+    Spark sizes tasks by shuffled bytes, which is too coarse ahead of work that multiplies the rows or
+    holds them several times over. ``counted`` has about as many rows and is cheaper to count.
+    """
+    spark, counted = rows.sparkSession, rows if counted is None else counted
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    if input_bytes(counted) < task_rows * _LEAST_ROW_BYTES:
+        return rows.repartition(key)
+    return rows.repartition(max(math.ceil(counted.count() / task_rows), spark.sparkContext.defaultParallelism), key)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], via: Transform | None = None) -> HotKeys:
     """Estimate from a thin sample which keys are hot. This runs a job, unless the input is tiny.
 

@@ -105,8 +105,8 @@ def probabilistic_consolidation(
 ) -> DataFrame:
     """Find unmerged duplicates with a learned matcher, propose crosswalk rows and rebuild the documents.
 
-    Stores the model, the decision on each candidate pair, the proposed rows, the documents, and how
-    well model and merges agree with held-out verdicts. Returns each document with
+    Stores the model, the decision on each candidate pair, the proposed rows, the documents as gzipped
+    lines, and how well model and merges agree with held-out verdicts. Returns each document with
     ``absorbed_persons``, the count of Gold persons newly merged into it.
 
     A person with more than ``max_variants`` family names and as many birth dates counts as a catch-all.
@@ -115,7 +115,8 @@ def probabilistic_consolidation(
     tables = Tables(spark, folder)
     root = output_path(spark, output, "linkage")
     silver = write_datasets(tables.silver, scratch_folder(spark, "silver"))
-    values = materialize(consolidation.all_values(silver, tables.raw("telecoms"), tables.raw("external_ids")), "values")
+    values = consolidation.all_values(silver, tables.raw("telecoms"), tables.raw("external_ids"))
+    values = materialize(values, "values", dense=True)
     reviewed, (evidence, candidates) = together(
         spark,
         lambda: matcher.learn(tables.raw("reviewed_pairs"), silver.patients, root, values),
@@ -129,9 +130,7 @@ def probabilistic_consolidation(
     amended = silver._replace(crosswalk=consolidation.amend_crosswalk(silver.crosswalk, proposals))
     lines, _ = together(
         spark,
-        lambda: write_lines(patient_documents(consolidate(amended)), f"{root}/patients_fhir"),
+        lambda: write_lines(patient_documents(consolidate(amended)), f"{root}/patients_fhir", gzip=True),
         lambda: write_parquet(consolidation.merge_quality(reviewed, absorbed, evidence), f"{root}/merge_quality"),
     )
-    gains = absorbed.groupBy(F.col("leader").alias("patient_id")).count()
-    counted = with_patient_id(lines).join(gains, "patient_id", "left")
-    return counted.selectExpr("patient_id", "coalesce(count, 0) AS absorbed_persons", "json")
+    return consolidation.with_absorbed_count(with_patient_id(lines), absorbed)

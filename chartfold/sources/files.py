@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrameReader, SparkSession
 
+# Names and addresses take far less room in Parquet with this than with Spark's default codec.
+DENSE_CODEC = "zstd"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path in its terms."""

@@ -58,13 +58,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         storage.delete(location, True)
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None, dense: bool = False) -> DataFrame:
     """Compute the rows once into a scratch table and read them back, by default in their own session.
 
     This cuts the lineage like a checkpoint, and also gives the planner the true size of the rows
-    and lets each reader prune columns.
+    and lets each reader prune columns. ``dense`` spends a little more time on smaller files.
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=files.DENSE_CODEC if dense else None)
     return spark.read.schema(rows.schema).parquet(path)

@@ -57,7 +57,7 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as Parquet."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=files.DENSE_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -73,9 +73,9 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, bat
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def write_lines(rows: DataFrame, path: str, column: str = "json") -> DataFrame:
-    """Store one text column, a value per line."""
-    rows.select(column).write.mode("overwrite").text(path)
+def write_lines(rows: DataFrame, path: str, column: str = "json", gzip: bool = False) -> DataFrame:
+    """Store one text column, a value per line, in plain or ``gzip`` files."""
+    rows.select(column).write.mode("overwrite").text(path, compression="gzip" if gzip else None)
     return rows.sparkSession.read.text(path, lineSep="\n").toDF(column)
 
 

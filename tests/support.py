@@ -133,5 +133,9 @@ def rows_scanned(stages: dict[int, list]) -> int:
     return sum(task["Input Metrics"]["Records Read"] for tasks in stages.values() for task in tasks)
 
 
+def rows_shuffled(stages: dict[int, list]) -> int:
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for tasks in stages.values() for task in tasks)
+
+
 def most_rows_shuffled_to_a_task(stages: dict[int, list]) -> int:
     return max(task["Shuffle Read Metrics"]["Total Records Read"] for tasks in stages.values() for task in tasks)
