@@ -85,11 +85,12 @@ class Lake:
         clean = self.mappings.clean if self.mappings else clean_datasets
         return layers.write_layer(clean(bronze or self.bronze()), self.silver_folder, built_from)
 
-    def build_gold(self) -> DataFrame:
-        """Consolidate the Silver layer into one document per person."""
-        documents = patient_documents(consolidate(self.silver()), self.style)
+    def build_gold(self, documents: DataFrame | None = None, gzip: bool = False) -> DataFrame:
+        """Consolidate the Silver layer into one document per person, or store its ``documents`` if they are known."""
+        if documents is None:
+            documents = patient_documents(consolidate(self.silver()), self.style)
         with layers.writing_layer(self.spark, self.gold_folder, self._gold_input()):
-            write_lines(documents, f"{self.gold_folder}/patients_fhir")
+            write_lines(documents, f"{self.gold_folder}/patients_fhir", gzip=gzip)
         return self.documents()
 
     def build(self, drops: Drops) -> list[str]:
@@ -103,14 +104,14 @@ class Lake:
         self._land(drops, delivery)
         return ["bronze", *self.refine()]
 
-    def refine(self) -> list[str]:
-        """``build`` from the Bronze layer as it is stored."""
+    def refine(self, documents: DataFrame | None = None, gzip: bool = False) -> list[str]:
+        """``build`` from the Bronze layer as it is stored. The arguments are those of ``build_gold``."""
         built = []
         if not layers.is_up_to_date(self.spark, self.silver_folder, self._silver_input()):
             self.build_silver()
             built.append("silver")
         if not layers.is_up_to_date(self.spark, self.gold_folder, self._gold_input()):
-            self.build_gold()
+            self.build_gold(documents, gzip)
             built.append("gold")
         return built
 

@@ -1,23 +1,25 @@
 """Erasing from a lake the persons whose retention period has ended.
 
 The log is written first and is the decision: for each number of each dataset, how many rows stay and
-how many go. The Bronze rows that stay are then set aside, Bronze is rewritten from them, and Silver and
-Gold are rebuilt. Every step is marked when it is done, so a purge that stopped goes on from there.
+how many go. The Bronze rows and documents that stay are then set aside, Bronze and Gold are rewritten from
+them, and Silver is rebuilt. Every step is marked when it is done, so a purge that stopped goes on from there.
 Deliveries and exports lie outside the layers and are not touched.
 """
 
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartfold.fhir.resource import DOCUMENT_SCHEMA
 from chartfold.functions.identifiers import patient_number
 from chartfold.lake import Lake
-from chartfold.operators.crosswalk import attach_person, person_links
+from chartfold.operators.crosswalk import attach_person, person_links, persons_of, possible_numbers_of
 from chartfold.operators.frames import union_all
 from chartfold.operators.persons import identities
-from chartfold.operators.skew import look_up, salted_join
+from chartfold.operators.sieve import Sieve
+from chartfold.operators.skew import fits_broadcast, look_up, salted_join
 from chartfold.session import side_by_side
 from chartfold.sources import files, layers
 from chartfold.sources.schemas import CROSSWALK, SOURCES, Datasets, Source
@@ -27,31 +29,57 @@ from chartfold.sources.tables import write_parquet
 DOCUMENTS = "gold"
 
 
-def erasure_log(silver: Datasets, died_before: date) -> DataFrame:
-    """``kept_rows`` and ``erased_rows`` per ``dataset`` and number, and per document.
+def _expired_persons(silver: Datasets, died_before: date) -> DataFrame:
+    """The Gold persons who died before a day. Only those with some record of such a death are consolidated."""
+    day = died_before.isoformat()
+    dead = silver.patients.where(F.col("date_deces") < day).select("ipp")
+    suspects = persons_of(dead, Sieve(dead).passed(silver.crosswalk))
+    theirs = Sieve(possible_numbers_of(suspects, silver.crosswalk))
+    persons = identities(theirs.passed(silver.patients), person_links(theirs.passed(silver.crosswalk)))
+    return materialize(persons.where(F.col("death_date") < day).selectExpr("patient_id", "true AS expires"), "expired")
+
+
+def _expired_numbers(persons: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The numbers that belong to none but these persons."""
+    numbers = materialize(possible_numbers_of(persons, crosswalk), "numbers")
+    holders = attach_person(numbers, person_links(Sieve(numbers).passed(crosswalk)))
+    fates = salted_join(holders, persons, ["patient_id"]).groupBy("ipp")
+    return materialize(fates.agg(F.expr("bool_and(expires IS TRUE) AS expires")).where("expires"), "expired")
+
+
+def erasure_log(silver: Datasets, documents: DataFrame, died_before: date) -> DataFrame:
+    """``kept_rows`` and ``erased_rows`` per ``dataset`` and number, and for each of that Silver's ``documents``.
 
     A crosswalk row goes with the person it points to. Any other row goes only if all its persons do.
     """
-    links = materialize(person_links(silver.crosswalk), "links")
-    expires = (F.col("death_date") < died_before.isoformat()).eqNullSafe(True).alias("expires")
-    persons = materialize(identities(silver.patients, links).select("patient_id", expires), "persons")
-
-    def counted(name: str, rows: DataFrame) -> DataFrame:
-        numbered = rows.where("ipp IS NOT NULL").withColumn("dataset", F.lit(name))
-        if name == CROSSWALK.name:
-            targets = numbered.groupBy("dataset", "ipp", F.coalesce("ipp_principal", "ipp").alias("patient_id")).count()
-            return targets.withColumn("target", F.col("patient_id"))
-        return attach_person(numbered.groupBy("dataset", "ipp").count(), links).drop("is_deprecated")
-
-    attached = materialize(union_all([counted(*each) for each in silver.by_name().items()], fill=True), "counts")
-    fates = salted_join(attached, persons, ["patient_id"]).groupBy("dataset", "ipp", "target", "count")
-    fates = fates.agg(F.expr("bool_and(expires IS TRUE) AS expires")).drop("target")
-    documents = persons.selectExpr(f"'{DOCUMENTS}' AS dataset", "patient_id AS ipp", "1L AS count", "expires")
-    return (
-        fates.unionByName(documents)
-        .groupBy("dataset", "ipp")
-        .agg(F.expr("sum(if(expires, 0, count)) AS kept_rows"), F.expr("sum(if(expires, count, 0)) AS erased_rows"))
-    )
+    persons = _expired_persons(silver, died_before)
+    numbers = _expired_numbers(persons, silver.crosswalk)
+    kept, erased = "if(expires, 0, count)", "if(expires, count, 0)"
+    figures = ["ipp", f"{kept} AS kept_rows", f"{erased} AS erased_rows"]
+
+    def logged(name: str, rows: DataFrame) -> DataFrame:
+        numbered = rows.where("ipp IS NOT NULL")
+        if name != CROSSWALK.name:
+            return numbered.groupBy("ipp").count().join(numbers, "ipp", "left").selectExpr(*figures)
+        targets = numbered.selectExpr("ipp", "coalesce(ipp_principal, ipp) AS patient_id", "1L AS count")
+        fates = look_up(targets, persons, ["patient_id"]).groupBy("ipp")
+        return fates.agg(F.expr(f"sum({kept}) AS kept_rows"), F.expr(f"sum({erased}) AS erased_rows"))
+
+    parts = {name: logged(name, rows) for name, rows in silver.by_name().items()}
+    published = documents.selectExpr("patient_id AS ipp", "1L AS count")
+    parts[DOCUMENTS] = published.join(persons.toDF("ipp", "expires"), "ipp", "left").selectExpr(*figures)
+    return union_all([rows.select(F.lit(name).alias("dataset"), "*") for name, rows in parts.items()])
+
+
+def _not_erased(rows: DataFrame, owner: Column, log: DataFrame, dataset: str) -> DataFrame:
+    """The rows whose ``owner`` the log does not erase from a dataset. Those that clearly stay are not shuffled."""
+    erased = log.where((F.col("dataset") == dataset) & (F.col("erased_rows") > 0)).select("ipp")
+    owned = rows.select(owner.alias("ipp"), F.struct("*").alias("row"))
+    if fits_broadcast(erased):
+        return look_up(owned, erased, ["ipp"], "left_anti", small=True).select("row.*")
+    sieve = Sieve(erased)
+    spared = salted_join(sieve.passed(owned), erased, ["ipp"], "left_anti")
+    return sieve.rejected(owned).unionByName(spared).select("row.*")
 
 
 def kept_rows(bronze: Datasets, log: DataFrame) -> Datasets:
@@ -63,9 +91,7 @@ def kept_rows(bronze: Datasets, log: DataFrame) -> Datasets:
         if source is CROSSWALK:
             owner = F.when(number.isNotNull(), F.coalesce(patient_number(F.col("ipp_principal")), number))
             logged_as = DOCUMENTS
-        erased = log.where((F.col("dataset") == logged_as) & (F.col("erased_rows") > 0)).select("ipp")
-        rows = bronze.by_name()[source.name].select(owner.alias("ipp"), F.struct("*").alias("row"))
-        return look_up(rows, erased, ["ipp"], "left_anti").select("row.*")
+        return _not_erased(bronze.by_name()[source.name], owner, log, logged_as)
 
     return Datasets(*side_by_side(log.sparkSession, kept, SOURCES))
 
@@ -79,17 +105,35 @@ def _purge_name(lake: Lake, died_before: date) -> str:
     return f"{prefix}-{state.run_id if state else uuid.uuid4().hex}"
 
 
+def _kept_documents(lake: Lake, log: DataFrame, name: str, set_aside_now: bool) -> DataFrame | None:
+    """The documents that a purge has set aside, or None if it has none in this lake's style and codes."""
+    folder = f"{lake.folder}/retention/kept_gold"
+    origin = f"{name} as {lake.style} with mappings {lake.mappings and lake.mappings.digest()}"
+    if set_aside_now:
+        with layers.writing_layer(lake.spark, folder, origin):
+            write_parquet(_not_erased(lake.documents(), F.col("patient_id"), log, DOCUMENTS), f"{folder}/documents")
+    if not layers.is_up_to_date(lake.spark, folder, origin):
+        return None
+    return lake.spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{folder}/documents")
+
+
 def purge(lake: Lake, died_before: date) -> DataFrame:
     """Erase the persons who died before a day from all three layers, and return the log of numbers and counts."""
     spark, name = lake.spark, _purge_name(lake, died_before)
     log_path, set_aside = f"{lake.folder}/retention/logs/{name}", f"{lake.folder}/retention/kept_bronze"
-    if not files.exists(spark, f"{log_path}/_SUCCESS"):
-        lake.refine()
-        write_parquet(erasure_log(lake.silver(), died_before), log_path)
+    decided = files.exists(spark, f"{log_path}/_SUCCESS")
+    rewritten = layers.is_up_to_date(spark, lake.bronze_folder, name)
+    untouched = not rewritten and not layers.is_up_to_date(spark, set_aside, name)
+    if untouched or not decided:
+        # A Gold layer that has to be built here is replaced below, so it need not be plain text.
+        lake.refine(gzip=not rewritten)
+    if not decided:
+        write_parquet(erasure_log(lake.silver(), lake.documents(), died_before), log_path)
     log = spark.read.parquet(log_path)
-    if not layers.is_up_to_date(spark, lake.bronze_folder, name):
-        if not layers.is_up_to_date(spark, set_aside, name):
-            layers.write_layer(kept_rows(lake.bronze(), log), set_aside, name)
+    documents = _kept_documents(lake, log, name, set_aside_now=untouched)
+    if untouched:
+        layers.write_layer(kept_rows(lake.bronze(), log), set_aside, name)
+    if not rewritten:
         layers.write_layer(layers.read_layer(spark, set_aside), lake.bronze_folder, name)
-    lake.refine()
+    lake.refine(documents)
     return log

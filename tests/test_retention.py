@@ -1,15 +1,17 @@
 """Erasing persons from a lake. All persons are made up."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from chartfold.lake import Lake
+from chartfold.operators.persons import consolidate
 from chartfold.plans import gold_sql
 from chartfold.plans.updates import retention_purge_job
 from chartfold.sources import layers
-from tests.support import assert_same_rows, dicts, sql_rows, tuples, write_tables
+from tests.support import assert_same_rows, dicts, sql_rows, text_lines, tuples, write_tables
 
 TABLES = {
     "patients": [
@@ -64,3 +66,14 @@ def test_purges_in_turn_leave_all_other_documents_as_they_were(spark, odd_folder
         expired = f"SELECT patient_id FROM persons WHERE death_date < '{day}'"
         expected = sql_rows(odd_folder, f"{gold_sql.DOCUMENTS} WHERE patient_id NOT IN ({expired})")
         assert_same_rows(dicts(Lake(spark, str(tmp_path)).documents()), expected)
+
+
+def test_a_purge_of_many_persons_consolidates_only_once(spark, tmp_path, monkeypatch):
+    folder, lake = write_tables(tmp_path, **TABLES), tmp_path / "lake"
+    monkeypatch.setattr("chartfold.retention.fits_broadcast", lambda table: False)
+    with patch("chartfold.lake.consolidate", wraps=consolidate) as consolidations:
+        assert tuples(retention_purge_job(spark, folder, str(lake))) == LOG
+    assert consolidations.call_count == 1
+    assert [rows.count() for rows in Lake(spark, str(lake)).bronze()] == [2, 1, 2, 0]
+    kept = sql_rows(folder, f"{gold_sql.DOCUMENTS} WHERE patient_id = 3")
+    assert text_lines(lake / "gold/patients_fhir") == [row["json"] for row in kept]
