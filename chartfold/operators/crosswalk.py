@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from chartfold.operators.frames import union_all
 from chartfold.operators.sieve import Sieve
-from chartfold.operators.skew import HotKeys, Transform, find_hot_keys, hot_row_count, input_bytes, salted_join
+from chartfold.operators.skew import (
+    HotKeys,
+    Transform,
+    find_hot_keys,
+    hot_row_count,
+    in_bounded_tasks,
+    input_bytes,
+    salted_join,
+)
 from chartfold.session import together
 from chartfold.sources.schemas import Datasets
 from chartfold.sources.scratch import materialize
@@ -87,13 +95,14 @@ def transform_by_person(rows: DataFrame, links: DataFrame, usual: Transform, hot
     """Attach the rows to their persons and transform each person's rows.
 
     ``usual`` gets its rows partitioned by person, so that all its windows and aggregates share one
-    shuffle. ``hot`` gets the persons who are too large for a task, and must spread its own work.
+    shuffle. Each of them holds the rows of its task in memory, so more rows make more tasks, not larger
+    ones. ``hot`` gets the persons who are too large for a task, and must spread its own work.
     """
     hot_numbers, hot_persons = together(
         rows.sparkSession, lambda: _hot_numbers(rows), lambda: persons_with_many_rows(rows, links)
     )
     attached = attach_person_to_rows(rows, links, hot_numbers)
-    return hot_persons.split(attached, usual=lambda part: usual(part.repartition("patient_id")), hot=hot)
+    return hot_persons.split(attached, usual=lambda part: usual(in_bounded_tasks(part, "patient_id", rows)), hot=hot)
 
 
 def join_persons(summaries: DataFrame, persons: DataFrame, crosswalk: DataFrame, how: str = "left") -> DataFrame:

@@ -12,13 +12,14 @@ from chartfold.operators.ordering import sequence_across_tasks, sequence_in_task
 from chartfold.operators.persons import consolidate
 from chartfold.operators.skew import (
     HOT_ROWS_SETTING,
+    TASK_ROWS_SETTING,
     find_hot_keys,
     fits_broadcast,
     look_up,
     salted_join,
     with_group_figures,
 )
-from chartfold.plans import gold, quality
+from chartfold.plans import gold, quality, research
 from chartfold.plans.inputs import Tables
 from chartfold.sources.scratch import materialize
 from tests.support import (
@@ -152,3 +153,12 @@ def test_no_list_is_built_for_a_catch_all_without_a_record(spark, tmp_path, hot_
         assert [(person.patient_id, len(person.address)) for person in persons.collect()] == [(1, 20)]
     shuffled = [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for tasks in stages.values() for task in tasks]
     assert sum(shuffled) < 15_000
+
+
+@pytest.mark.parametrize("persons", [2000, 6000])
+def test_more_addresses_make_more_tasks_of_stays_and_not_larger_ones(spark, tmp_path, persons):
+    addresses = [{"ipp": str(number), "date_debut": "2000-01-01"} for number in range(persons)]
+    folder = write_tables(tmp_path, adresses=addresses)
+    with settings(spark, {TASK_ROWS_SETTING: "200"}), task_metrics(spark, tmp_path / "log") as stages:
+        assert len(research.address_history(spark, folder).toArrow()) == persons
+    assert most_rows_shuffled_to_a_task(stages) < 300
