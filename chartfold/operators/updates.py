@@ -110,7 +110,9 @@ class Concerned:
         The datasets are cut down to these persons' numbers before anything is aggregated.
         """
         own_rows = Datasets(*[getattr(silver, name).find(self.numbers) for name in Datasets._fields])
-        return self.persons.join(patient_documents(consolidate(own_rows), style), "patient_id", "left")
+        # Spark judges the documents by the far smaller files they come from, and would broadcast them all.
+        documents = patient_documents(consolidate(own_rows), style).hint("merge")
+        return self.persons.join(documents, "patient_id", "left")
 
     def refresh(self, store: KeyedTable, silver: SilverLookup, style: DocumentStyle = DEFAULT_STYLE) -> None:
         """Insert, replace or delete these persons' stored documents."""

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartfold.operators.skew import look_up
+from chartfold.operators.sieve import Sieve
+from chartfold.operators.skew import look_up, salted_join
 from chartfold.sources import files
 
 BUCKET_ROWS_SETTING = "spark.chartfold.bucketRows"
@@ -25,7 +26,8 @@ _PAGE_ROWS = 1000
 _MAX_PUSHED_KEYS = 100
 # Parquet tests a longer list of values against a page only by its least and greatest.
 _KEYS_PER_FILTER = 10
-_MAX_BROADCAST_KEYS = 1_000_000
+# Every job of every batch sends its broadcasts through the driver anew, so they must stay small.
+_MAX_BROADCAST_ROWS = 2**15
 _LAYOUT = [T.StructField("_buckets", T.IntegerType()), T.StructField("_bucket", T.IntegerType())]
 
 
@@ -40,15 +42,18 @@ class Wanted:
         self.keys = rows.select(F.col(column).alias("key")).dropna().distinct()
         self._count = self.keys.count()
         self._listed = [str(key) for (key,) in self.keys.collect()] if self._count <= _MAX_PUSHED_KEYS else None
+        self._sieve = Sieve(self.keys, _MAX_BROADCAST_ROWS) if self._count > _MAX_BROADCAST_ROWS else None
         self.buckets = cache(self._buckets)
 
     def _buckets(self, buckets: int) -> list[int]:
         return [bucket for (bucket,) in self.keys.select(_bucket("key", buckets)).distinct().collect()]
 
     def among(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is wanted."""
+        """The rows whose ``key`` is wanted. Of many keys, only a sieve of fixed size is broadcast."""
+        if self._sieve:
+            return salted_join(self._sieve.passed(rows, key), self.keys.toDF(key).hint("merge"), [key], "left_semi")
         if self._listed is None:
-            return look_up(rows, self.keys.toDF(key), [key], "left_semi", self._count <= _MAX_BROADCAST_KEYS)
+            return look_up(rows, self.keys.toDF(key), [key], "left_semi", small=True)
         tests = [f"{key} IN ({', '.join(some)})" for some in batched(self._listed, _KEYS_PER_FILTER)]
         return rows.where(" OR ".join(tests) or "false")
 

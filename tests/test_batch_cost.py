@@ -1,14 +1,17 @@
 """A small batch must read a small part of the stored tables. All persons are made up."""
 
+import re
+
 import pytest
 
+from chartfold.operators.updates import Concerned, SilverLookup
 from chartfold.plans.inputs import Tables
 from chartfold.sources.by_key import BUCKET_ROWS_SETTING, ByKey, Wanted
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import ADDRESSES, ANSWERS, CROSSWALK, PATIENTS
 from chartfold.streaming.feed import DocumentUpserts, IdentityAlerts, SilverFeed
 from chartfold.streaming.registers import AddressLists, MasterRecords, OppositionRegister
-from tests.support import message, rows_scanned, settings, task_metrics, tuples, write_tables
+from tests.support import executed_plan, message, rows_scanned, settings, task_metrics, tuples, write_tables
 from tests.test_restarts import deliver
 
 PERSONS = 30_000
@@ -75,3 +78,17 @@ def test_changes_are_found_across_bucketed_snapshots(spark, tmp_path):
             keyed.upsert(spark.range(*ids).selectExpr("id", "id DIV 3 AS owner", f"{value} AS value"))
     assert tuples(keyed.find(Wanted(spark.range(1), "id"))) == [(0, 0, 0), (1, 0, 1), (2, 0, 2)]
     assert keyed.read().count() == 40
+
+
+def test_rebuilt_documents_are_not_broadcast(spark, tables):
+    silver = SilverLookup.scanning(tables.silver)
+    documents = Concerned(spark.range(1000).toDF("patient_id"), silver.merges).documents(silver)
+    assert re.search(r"\w+Join", executed_plan(documents))[0] == "SortMergeJoin"
+
+
+def test_the_keys_of_a_large_batch_do_not_pass_through_the_driver(spark, tmp_path):
+    keys, stored = (spark.range(first, first + 400_000).selectExpr("xxhash64(id) AS id") for first in (0, 300_000))
+    wanted = Wanted(keys, "id")
+    with task_metrics(spark, tmp_path / "log") as stages:
+        assert wanted.among(stored, "id").count() == 100_000
+    assert sum(task["Result Size"] for tasks in stages.values() for task in tasks) < 1_500_000
