@@ -108,7 +108,7 @@ def _in_blocks(holders: DataFrame) -> DataFrame:
         return F.struct(F.lit(intact).alias("intact"), _key(*parts).alias("block"))
 
     by_traits = F.array(view("birth", birth), view("names", family, given))
-    views = F.when(F.isnull("value"), by_traits).otherwise(F.array(view("value", F.col("value"))))
+    views = F.when(F.isnull("value"), by_traits).otherwise(F.array(view("value", F.col("value"), birth)))
     return holders.select("entity", "family", "names", "birth", "value", F.inline(views)).where("block IS NOT NULL")
 
 
@@ -117,7 +117,7 @@ def _selective_keys() -> Column:
 
     Without a shared ``value``, they are two of family name, first name and birth date with an edit
     signature of the third, and the birth date with an end of each name. With one, they are the value
-    and an end of one name, with the other name or the birth date.
+    and an end of one name, with the birth date.
     """
     (family, not_family), (given, not_given), (birth, not_birth) = _traits_and_the_rest()
     by_birth = F.concat(
@@ -127,16 +127,18 @@ def _selective_keys() -> Column:
         F.array(*[_key(birth, *ends) for ends in product(_ends(family), _ends(given))]),
     )
     by_names = F.transform(edit_signatures(F.replace(birth, F.lit("-")), 1), lambda form: _key(form, *not_birth))
-    value = F.col("value")
-    by_value = [
-        _key(value, *parts)
-        for name, rest in ((family, not_family), (given, not_given))
-        for parts in product(_ends(name), rest)
-    ]
+    by_value = [_key(F.col("value"), end, birth) for end in _ends(family) + _ends(given)]
     keys = F.when(F.col("intact") == "birth", by_birth).when(F.col("intact") == "names", by_names)
     return F.array_distinct(F.array_compact(keys.otherwise(F.array(*by_value))))
 
 
+def _name_and_value_keys() -> Column:
+    """The further keys of a shared ``value``, which lie in no small block: with one name and an end of the other."""
+    (family, _), (given, _), _ = _traits_and_the_rest()
+    parts = [*product(_ends(family), [given]), *product(_ends(given), [family])]
+    return F.array_distinct(F.array_compact(F.array(*[_key(F.col("value"), *each) for each in parts])))
+
+
 def _pairs_with_a_gap(persons: DataFrame) -> DataFrame:
     """Each person who lacks one of the three traits, with all who agree on the other two."""
     views = [
@@ -148,15 +150,15 @@ def _pairs_with_a_gap(persons: DataFrame) -> DataFrame:
 
 
 def _shared_values(values: DataFrame) -> DataFrame:
-    """Each ``entity`` with a hash of every ``value`` of the ``SHARED_TRAITS`` that somebody else holds too."""
+    """Each ``entity`` with a hash of each ``value`` of the ``SHARED_TRAITS``, less most that nobody else holds."""
     filled = values.where(F.col("trait").isin(*SHARED_TRAITS) & F.isnotnull("value"))
     hashed = filled.select("entity", F.xxhash64("value").alias("value"))
-    spans = with_group_figures(hashed, ["value"], {"lowest": F.min("entity"), "highest": F.max("entity")})
-    return materialize(spans.where("lowest < highest").select("entity", "value").distinct(), "shared", dense=True)
+    common = hashed.groupBy("value").agg((F.min("entity") < F.max("entity")).alias("shared")).where("shared")
+    return materialize(Sieve(common.select("value")).passed(hashed, "value").distinct(), "shared", dense=True)
 
 
 def candidate_pairs(evidence: Evidence) -> DataFrame:
-    """The pairs ``a < b`` of persons worth scoring: all holders of each of the ``_selective_keys``.
+    """The pairs ``a < b`` of persons worth scoring: all holders of each selective key.
 
     Whether two persons are paired thus depends on no third, with one exception that keeps the pairs
     linear: persons of an identical profile are paired with the least of them, who stands for all.
@@ -172,6 +174,7 @@ def candidate_pairs(evidence: Evidence) -> DataFrame:
     found = together(
         holders.sparkSession,
         lambda: pairs_sharing_signature(_in_blocks(distinct), "entity", _selective_keys(), "block"),
+        lambda: pairs_sharing_signature(distinct.where("value IS NOT NULL"), "entity", _name_and_value_keys()),
         lambda: _pairs_with_a_gap(distinct.where("value IS NULL")),
     )
     pairs = union_all([*found, holders.selectExpr("least AS a", "entity AS b")]).where("a != b")
