@@ -31,7 +31,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     """
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     slots = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    placed = materialize(in_ranges.withColumns(slots), "ranges")
+    placed = materialize(in_ranges.withColumns(slots), "ranges", dense=True)
     sizes = placed.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()
     shifts, next_position = [], 1
     for range_no, first_slot, size in sorted(sizes):

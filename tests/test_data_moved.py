@@ -1,9 +1,11 @@
 """Jobs move no more data than their work needs. All persons are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartfold.matching.consolidation import candidate_pairs
 from chartfold.matching.evidence import Evidence, compare
+from chartfold.operators.ordering import with_position
 from chartfold.operators.sieve import Sieve
 from chartfold.operators.skew import HOT_ROWS_SETTING
 from chartfold.plans import gold, gold_sql
@@ -67,3 +69,9 @@ def test_traits_agree_whether_an_entity_has_no_few_or_many_values(spark):
     evidence = Evidence(spark.range(5).selectExpr("id AS entity", "id AS profile"), many.union(few).union(few))
     compared = compare(spark.sql("VALUES (1L, 2L), (1, 3), (2, 3), (3, 4) AS pairs(a, b)"), evidence)
     assert tuples(compared.select("a", "b", "agreed")) == [(1, 2, ["address"]), (1, 3, []), (2, 3, ["sex"]), (3, 4, [])]
+
+
+def test_rows_that_are_numbered_for_paging_are_stored_densely(spark):
+    numbered = with_position(spark.range(100).selectExpr("id", "to_json(struct(id)) AS json"), ["id"])
+    assert tuples(numbered.select("id", "position")) == [(number, number + 1) for number in range(100)]
+    assert {pq.read_metadata(part).row_group(0).column(1).compression for part in numbered.inputFiles()} == {"ZSTD"}
