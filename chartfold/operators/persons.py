@@ -20,7 +20,8 @@ from chartfold.operators.opposition import opposition_flags
 from chartfold.operators.sieve import Sieve
 from chartfold.operators.skew import HotKeys, Transform, hot_row_count, input_bytes, look_up
 from chartfold.operators.survivorship import candidate, master_records, named_survivors, ranked_record
-from chartfold.sources.schemas import Datasets
+from chartfold.session import side_by_side
+from chartfold.sources.schemas import PATIENTS, Datasets
 from chartfold.sources.scratch import materialize
 
 # Files of fewer bytes than this per hot row hold no list that is worth a job to avoid.
@@ -151,6 +152,27 @@ def consolidate(silver: Datasets, links: DataFrame | None = None, **further_list
     return _persons(attached.where(~unpublished.test()) if unpublished else attached, further_lists)
 
 
+def consolidate_selection(selection: Datasets) -> DataFrame:
+    """``consolidate`` for rows that are looked up in Silver, with each lookup run only once.
+
+    Large datasets are consolidated in several passes, so what documents need of the selected rows is stored first.
+    """
+    if not _is_large(selection):
+        return consolidate(selection)
+    needed = Datasets(
+        selection.patients.select(*PATIENTS.columns).drop("nom_usuel"),
+        selection.addresses.drop("date_debut", "date_fin"),
+        selection.crosswalk.select("ipp", "ipp_principal", "is_deprecated"),
+        selection.answers.where("opposition = 'O'").select("ipp", "opposition"),
+    )
+    stored = Datasets(*side_by_side(needed.patients.sparkSession, lambda rows: materialize(rows, "selection"), needed))
+    links = person_links(stored.crosswalk)
+    # A selection can be too small for consolidate to look for catch-alls, and still hold a whole one.
+    if not _is_large(stored) and (unpublished := _unpublished_catch_alls(stored, links)):
+        stored = stored._replace(addresses=_without_persons(stored.addresses, links, unpublished))
+    return consolidate(stored, links)
+
+
 def consolidate_attached(records: DataFrame, addresses: DataFrame, answers: DataFrame) -> DataFrame:
     """``consolidate`` for Silver rows that are attached to their persons already: one shuffle and no join."""
     candidates = records.withColumn("record", ranked_record()).select("patient_id", candidate().alias("candidate"))

@@ -14,7 +14,7 @@ from chartfold.fhir.resource import DEFAULT_STYLE, DOCUMENT_SCHEMA, DocumentStyl
 from chartfold.functions.identifiers import patient_number
 from chartfold.operators.crosswalk import attach_person, declared_merges, person_links, persons_of
 from chartfold.operators.feed import deciding_messages
-from chartfold.operators.persons import consolidate
+from chartfold.operators.persons import consolidate_selection
 from chartfold.operators.skew import salted_join
 from chartfold.session import together
 from chartfold.sources.by_key import ByKey, Findable, Wanted
@@ -102,7 +102,7 @@ class Concerned:
         self.persons = materialize(persons, "persons")
         self.ids = Wanted(self.persons, "patient_id")
         numbers = merges.find(self.ids).select("ipp").union(self.persons.select("patient_id"))
-        self.numbers = Wanted(materialize(numbers, "numbers"), "ipp")
+        self.numbers = Wanted(numbers, "ipp")
 
     def documents(self, silver: SilverLookup, style: DocumentStyle = DEFAULT_STYLE) -> DataFrame:
         """Add to each person their ``json`` as a full run would give it, null if they have none.
@@ -111,7 +111,7 @@ class Concerned:
         """
         own_rows = Datasets(*[getattr(silver, name).find(self.numbers) for name in Datasets._fields])
         # Spark judges the documents by the far smaller files they come from, and would broadcast them all.
-        documents = patient_documents(consolidate(own_rows), style).hint("merge")
+        documents = patient_documents(consolidate_selection(own_rows), style).hint("merge")
         return self.persons.join(documents, "patient_id", "left")
 
     def refresh(self, store: KeyedTable, silver: SilverLookup, style: DocumentStyle = DEFAULT_STYLE) -> None:

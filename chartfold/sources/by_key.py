@@ -5,8 +5,9 @@ handed to the scan, which skips to their pages. Many keys at least skip the fold
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import batched
 from typing import Protocol
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartfold.operators.sieve import Sieve
-from chartfold.operators.skew import look_up, salted_join
+from chartfold.operators.skew import HotKeys, find_hot_keys, look_up, salted_join
 from chartfold.sources import files
+from chartfold.sources.scratch import materialize
 
 BUCKET_ROWS_SETTING = "spark.chartfold.bucketRows"
 DEFAULT_BUCKET_ROWS = 1_000_000
@@ -36,10 +38,10 @@ def _bucket(key: str, buckets: int) -> Column:
 
 
 class Wanted:
-    """The distinct non-null numbers in a column, to be looked up. The rows should be cheap to read again."""
+    """The distinct non-null numbers in a column, to be looked up. They are stored, so the rows are read once."""
 
     def __init__(self, rows: DataFrame, column: str):
-        self.keys = rows.select(F.col(column).alias("key")).dropna().distinct()
+        self.keys = materialize(rows.select(F.col(column).alias("key")).dropna().distinct(), "keys")
         self._count = self.keys.count()
         self._listed = [str(key) for (key,) in self.keys.collect()] if self._count <= _MAX_PUSHED_KEYS else None
         self._sieve = Sieve(self.keys, _MAX_BROADCAST_ROWS) if self._count > _MAX_BROADCAST_ROWS else None
@@ -48,10 +50,14 @@ class Wanted:
     def _buckets(self, buckets: int) -> list[int]:
         return [bucket for (bucket,) in self.keys.select(_bucket("key", buckets)).distinct().collect()]
 
-    def among(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is wanted. Of many keys, only a sieve of fixed size is broadcast."""
+    def among(self, rows: DataFrame, key: str, hot: Callable[[], HotKeys] | None = None) -> DataFrame:
+        """The rows whose ``key`` is wanted. Of many keys, only a sieve of fixed size is broadcast.
+
+        Only then do hot keys matter. They are asked of ``hot``, or else found by sampling the rows.
+        """
         if self._sieve:
-            return salted_join(self._sieve.passed(rows, key), self.keys.toDF(key).hint("merge"), [key], "left_semi")
+            keys = self.keys.toDF(key).hint("merge")
+            return salted_join(self._sieve.passed(rows, key), keys, [key], "left_semi", hot() if hot else None)
         if self._listed is None:
             return look_up(rows, self.keys.toDF(key), [key], "left_semi", small=True)
         tests = [f"{key} IN ({', '.join(some)})" for some in batched(self._listed, _KEYS_PER_FILTER)]
@@ -110,10 +116,15 @@ class ByKey:
             writer_by_key(rows, key, row_count).mode("overwrite").parquet(path)
         return cls.open(spark, path, rows.schema, key)
 
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        """The rows never change, so one sample serves all lookups."""
+        return find_hot_keys(self.rows.select(self.key), [self.key], via=DataFrame.dropna)
+
     def find(self, wanted: Wanted) -> DataFrame:
         """The rows of the wanted keys."""
         rows = self.rows
         if self.buckets > 1:
             rows = rows.where(f"_bucket IN ({', '.join(map(str, wanted.buckets(self.buckets))) or 'NULL'})")
         rows = rows.drop("_buckets", "_bucket")
-        return wanted.among(rows, self.key).select(*rows.columns)
+        return wanted.among(rows, self.key, lambda: self._hot_keys).select(*rows.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartfold.operators.skew import HotKeys
 from chartfold.sources import files
 from chartfold.sources.by_key import ByKey, Wanted, sorted_writer, writer_by_key
 
@@ -87,6 +88,9 @@ class KeyedTable:
     def find(self, wanted: Wanted) -> DataFrame:
         """The rows whose ``found_by`` is wanted, reading little else."""
         narrow = partial(wanted.among, key=self.found_by)
+        if self.keys == [self.found_by]:
+            # A change holds one row per key, so no key is hot among the changes.
+            narrow = partial(narrow, hot=lambda: HotKeys((self.found_by,), (), 1))
         return self._current(self._steps(), lambda snapshot: snapshot.find(wanted), narrow)
 
     def _current(
