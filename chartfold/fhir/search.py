fhir_search_index: compute the terms and their counts only once

Symptom: The 6 million terms were read five times, their counting window ran twice, and every address was folded twice.
Evidence: Sampling for the index's ranges repeated the window, and sampling for hot numbers repeated the folding. The final write alone read 24,084,420 of the 51,821,507 rows on the large input.
Fix: Put the samples ahead of the costly work. Terms are laid out in ranges first and counted there, and one sample of bare numbers serves both joins, so one scratch copy of the terms goes. Common values stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1120 -> 1300 s, shuffle 4.77 -> 4.09 GB, spill 0.00 -> 0.05 GB, read 4.59 -> 2.90 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 789 -> 805 MB; at 6 GB of input CPU 5712 -> 5422 s, shuffle 28.62 -> 25.37 GB, spill 0.06 -> 0.05 GB, read 27.91 -> 17.68 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1128 -> 962 s, shuffle 4.77 -> 4.09 GB, spill 0.00 -> 0.05 GB, read 4.59 -> 2.90 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 789 -> 805 MB.

@@ -10,10 +10,10 @@ from chartfold.fhir.resource import DEFAULT_STYLE, DocumentStyle
 from chartfold.functions.names import UNKNOWN_NAME
 from chartfold.functions.text import fold
 from chartfold.operators.contacts import values_per_person
-from chartfold.operators.crosswalk import person_links
+from chartfold.operators.crosswalk import attach_person, person_links
 from chartfold.operators.frames import union_all
 from chartfold.operators.persons import identities
-from chartfold.operators.skew import salted_join, with_group_figures
+from chartfold.operators.skew import HotKeys, find_hot_keys, salted_join, with_group_figures
 from chartfold.session import together
 from chartfold.sources.by_key import sorted_writer
 from chartfold.sources.schemas import Datasets
@@ -29,31 +29,26 @@ def _indexed_form(parameter: str, value: Column) -> Column:
     return fold(value) if parameter in FOLDED_PARAMETERS else value
 
 
+def _stacked(rows: DataFrame, key: str, indexed: dict[str, Column]) -> DataFrame:
+    terms = [part for name, value in indexed.items() for part in (F.lit(name), value)]
+    return rows.select(key, F.stack(F.lit(len(indexed)), *terms).alias(*_TERM)).where("search_value != ''")
+
+
 def _terms(rows: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
-    terms = [part for name, value in values.items() for part in (F.lit(name), _indexed_form(name, value))]
-    return rows.select(key, F.stack(F.lit(len(values)), *terms).alias(*_TERM)).where("search_value != ''")
+    return _stacked(rows, key, {name: _indexed_form(name, value) for name, value in values.items()})
 
 
 def _token(system: Column, value: Column) -> Column:
     return F.concat(system, F.lit("|"), value)
 
 
-def search_terms(
-    silver: Datasets, telecoms: DataFrame, identifiers: DataFrame, style: DocumentStyle = DEFAULT_STYLE
-) -> DataFrame:
-    """Each distinct parameter, value and Gold person, with the ``match_count`` of persons who have that value."""
-    links = materialize(person_links(silver.crosswalk), "links")
-    system = F.concat(F.lit(style.identifier_system_prefix), F.lower("id_type"))
-    by_number = [
-        _terms(silver.addresses, "ipp", {"address-city": F.col("ville"), "address-postalcode": F.col("code_postal")}),
-        _terms(identifiers, "ipp", {"identifier": _token(system, F.col("id_value"))}),
-        telecoms.toDF("ipp", *_TERM),
-    ]
-    persons, attached = together(
-        links.sparkSession,
-        lambda: materialize(identities(silver.patients, links), "persons"),
-        lambda: materialize(values_per_person(union_all(by_number), links), "terms"),
-    )
+def _with_indexed_names(persons: DataFrame) -> DataFrame:
+    given = F.transform(F.array_remove("given", UNKNOWN_NAME), lambda name: _indexed_form("given", name))
+    return persons.withColumns({"family": _indexed_form("family", F.col("family")), "given": F.array_distinct(given)})
+
+
+def _identity_terms(persons: DataFrame, style: DocumentStyle) -> DataFrame:
+    """The terms of persons with indexed names, in one scan: the single values ride on the first given name."""
     traits = {
         "family": F.col("family"),
         "gender": F.col("gender"),
@@ -61,20 +56,65 @@ def search_terms(
         "death-date": F.col("death_date"),
         "identifier": _token(F.lit(style.ipp_system), F.col("patient_id").cast("string")),
     }
-    names = persons.select("patient_id", F.explode(F.array_remove("given", UNKNOWN_NAME)).alias("name"))
-    terms = [
-        _terms(persons, "patient_id", traits),
-        _terms(names, "patient_id", {"given": F.col("name")}).distinct(),
-        salted_join(attached, persons, ["patient_id"], "left_semi"),
-    ]
-    counted = with_group_figures(materialize(union_all(terms), "terms"), _TERM, {"match_count": F.count("*")})
-    return counted.select(*_TERM, "patient_id", "match_count")
+    names = persons.select("*", F.posexplode_outer("given").alias("name_no", "name"))
+    once = {name: F.when(F.expr("coalesce(name_no, 0) = 0"), value) for name, value in traits.items()}
+    return _stacked(names, "patient_id", {"given": F.col("name"), **once})
+
+
+def _hot_holders(numbers: DataFrame, links: DataFrame) -> HotKeys:
+    """The values that are hot as a number or as a person, from one sample."""
+
+    def holders(sample: DataFrame) -> DataFrame:
+        return attach_person(sample, links).selectExpr("explode(array_distinct(array(ipp, patient_id))) AS ipp")
+
+    return find_hot_keys(numbers, ["ipp"], via=holders)
+
+
+def _counted_in_ranges(terms: DataFrame, *keys: str) -> DataFrame:
+    """Sort in ranges of keys that are not hot and count each key's rows there, so that one shuffle serves both."""
+    in_ranges = terms.repartitionByRange(*keys).sortWithinPartitions(*keys, "patient_id")
+    return with_group_figures(in_ranges, keys, {"match_count": F.count("*")}, HotKeys(keys, (), 1))
+
+
+def _with_match_counts(terms: DataFrame) -> DataFrame:
+    """A common value is cut into ranges of persons, so its count is taken apart and broadcast."""
+    common = find_hot_keys(terms, _TERM)
+    if not common:
+        return _counted_in_ranges(terms, *_TERM)
+    spread = terms.withColumn("_spread", F.when(common.test(), F.col("patient_id")))
+    totals = terms.where(common.test()).groupBy(*_TERM).agg(F.count("*").alias("_total"))
+    counted = _counted_in_ranges(spread, *_TERM, "_spread").join(F.broadcast(totals), list(_TERM), "left")
+    return counted.withColumn("match_count", F.coalesce("_total", "match_count"))
+
+
+def search_terms(
+    silver: Datasets, telecoms: DataFrame, identifiers: DataFrame, style: DocumentStyle = DEFAULT_STYLE
+) -> DataFrame:
+    """Each distinct parameter, value and Gold person, with the ``match_count`` of persons who have that value.
+
+    The rows come sorted, in ranges of values. A common value spans several ranges.
+    """
+    links = materialize(person_links(silver.crosswalk), "links")
+    system = F.concat(F.lit(style.identifier_system_prefix), F.lower("id_type"))
+    places = {"address-city": F.col("ville"), "address-postalcode": F.col("code_postal")}
+    tokens = _terms(identifiers, "ipp", {"identifier": _token(system, F.col("id_value"))})
+    contacts = tokens.unionByName(telecoms.toDF("ipp", *_TERM))
+    # An address weighs as much as the terms it can give, which spares folding them for the sample.
+    numbers = contacts.select("ipp").union(silver.addresses.select(F.explode(F.array_repeat("ipp", len(places)))))
+    persons, hot = together(
+        links.sparkSession,
+        lambda: materialize(_with_indexed_names(identities(silver.patients, links)), "persons"),
+        lambda: _hot_holders(numbers, links),
+    )
+    attached = values_per_person(union_all([_terms(silver.addresses, "ipp", places), contacts]), links, hot)
+    published = salted_join(attached, persons.select("patient_id"), ["patient_id"], "inner", hot.named("patient_id"))
+    terms = union_all([_identity_terms(persons, style), materialize(published, "terms")])
+    return _with_match_counts(terms).select(*_TERM, "patient_id", "match_count")
 
 
 def write_index(terms: DataFrame, path: str) -> DataFrame:
-    """Store the terms in a folder per parameter and in ranges of values. A common value spans several files."""
-    in_ranges = terms.repartitionByRange(*_TERM, "patient_id")
-    writer = sorted_writer(in_ranges, *_TERM, "patient_id").option("partitionOverwriteMode", "static")
+    """Store the terms in a folder per parameter, with a file for each of the ranges that ``search_terms`` gives."""
+    writer = sorted_writer(terms, *_TERM).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").partitionBy("search_parameter").parquet(path)
     return terms.sparkSession.read.schema(terms.schema).parquet(path).select(*terms.columns)
 

@@ -8,6 +8,7 @@ from chartfold.functions.identifiers import NATIONAL_ID_TYPES, compact_identifie
 from chartfold.functions.text import canonical_text, lookup_key
 from chartfold.operators.crosswalk import attach_person_to_rows
 from chartfold.operators.frames import keep_where
+from chartfold.operators.skew import HotKeys
 
 
 def usable_telecoms(telecoms: DataFrame) -> DataFrame:
@@ -40,6 +41,6 @@ def national_identifiers(external_ids: DataFrame, valid_only: bool = True) -> Da
     return rows.where(F.col("id_type").isin(*NATIONAL_ID_TYPES)).drop("id_type")
 
 
-def values_per_person(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Replace ``ipp`` by ``patient_id`` and keep each person's values once."""
-    return attach_person_to_rows(rows, links).select("patient_id", *rows.drop("ipp").columns).distinct()
+def values_per_person(rows: DataFrame, links: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Replace ``ipp`` by ``patient_id`` and keep each person's values once. Known ``hot`` numbers spare a sample."""
+    return attach_person_to_rows(rows, links, hot).select("patient_id", *rows.drop("ipp").columns).distinct()

@@ -1,10 +1,13 @@
 """Jobs do not read or compute the same rows again and again. All persons are made up."""
 
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 import pytest
 
 from chartfold.operators import persons
 from chartfold.operators.skew import HOT_ROWS_SETTING
-from chartfold.plans import streams, streams_sql
+from chartfold.plans import exchange, exchange_sql, streams, streams_sql
 from chartfold.plans.inputs import Tables
 from chartfold.sources import by_key
 from chartfold.sources.by_key import ByKey, Wanted
@@ -12,6 +15,7 @@ from chartfold.sources.schemas import Datasets
 from chartfold.streaming.feed import DocumentUpserts
 from tests.support import (
     AS_IF_LARGE,
+    FEW_ROWS_ARE_HOT,
     assert_same_rows,
     dicts,
     message,
@@ -85,3 +89,24 @@ def test_no_list_is_built_for_a_selected_catch_all_without_a_record(spark, tmp_p
             assert [(person.patient_id, len(person.address)) for person in selected.collect()] == [(2000, 1)]
     shuffled = [task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for tasks in stages.values() for task in tasks]
     assert sum(shuffled) < 5000
+
+
+def test_the_search_index_is_counted_and_laid_out_in_few_passes(spark, folder, tmp_path):
+    with settings(spark, {**LARGE_TABLES, **AS_IF_LARGE}), task_metrics(spark, tmp_path / "log") as stages:
+        index = exchange.fhir_search_index(spark, folder, str(tmp_path))
+    assert_same_rows(dicts(index), sql_rows(folder, exchange_sql.SEARCH_TERMS))
+
+    def values_by_file(parameter):
+        parts = tmp_path.glob(f"gold/search_index/search_parameter={parameter}/*.parquet")
+        return sorted(pq.ParquetFile(part).read()["search_value"].to_pylist() for part in parts)
+
+    assert max(map(len, values_by_file("family"))) < PERSONS / 2
+    assert all(one < following for one, following in pairwise(sum(values_by_file("identifier"), [])))
+    assert rows_scanned(stages) < 17 * PERSONS
+
+
+@pytest.mark.parametrize("hotness", [{}, FEW_ROWS_ARE_HOT], ids=["usual", "hot"])
+def test_null_and_repeated_rows_give_the_right_search_terms_in_many_ranges(spark, odd_folder, tmp_path, hotness):
+    with settings(spark, {**hotness, **AS_IF_LARGE}):
+        index = exchange.fhir_search_index(spark, odd_folder, str(tmp_path))
+    assert_same_rows(dicts(index), sql_rows(odd_folder, exchange_sql.SEARCH_TERMS))
