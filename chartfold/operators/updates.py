@@ -54,9 +54,9 @@ class PatientStore:
         """The current records of some numbers."""
         return self.table.find(wanted).where("NOT withdrawn")
 
-    def records(self) -> DataFrame:
-        """The current records, with the ``message_id`` that put them there, if any."""
-        return self.table.read().where("NOT withdrawn").drop("sent_at", "withdrawn")
+    def records(self, as_of: int | None = None) -> DataFrame:
+        """The records now or at version ``as_of``, with the ``message_id`` that put them there, if any."""
+        return self.table.read(as_of=as_of).where("NOT withdrawn").drop("sent_at", "withdrawn")
 
 
 def document_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -150,7 +150,7 @@ def compare_documents(before: DataFrame, after: DataFrame) -> DataFrame:
 def changes_since(store: KeyedTable, version: int) -> DataFrame:
     """``compare_documents`` between a version of the store and now, over the keys written since."""
     touched = store.keys_changed_since(version)
-    return compare_documents(store.read(touched, as_of=version), store.read(touched))
+    return compare_documents(store.read(touched, as_of=version), store.rows_changed_since(version))
 
 
 def with_successors(changes: DataFrame, store: KeyedTable, crosswalk: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from chartfold.plans.inputs import Tables, output_path
 from chartfold.retention import purge
 from chartfold.session import together
 from chartfold.sources import files, layers
+from chartfold.sources.by_key import Wanted
 from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import SOURCES, Datasets
 from chartfold.sources.scratch import materialize
@@ -37,11 +38,13 @@ def _started_store(silver: Datasets, root: str, style: DocumentStyle = DEFAULT_S
     return store
 
 
-def _fed_patients(patients: DataFrame, batches: Iterable[DataFrame], root: str) -> updates.PatientStore:
+def _fed_patients(
+    patients: DataFrame, batches: Iterable[DataFrame], root: str, numbers: Wanted | None = None
+) -> updates.PatientStore:
     store = updates.PatientStore(patients.sparkSession, f"{root}/patients")
     store.start_from(patients)
     for messages in batches:
-        store.apply(messages)
+        store.apply(messages, numbers)
     return store
 
 
@@ -49,12 +52,16 @@ def _store_after_feed(spark: SparkSession, folder: str, root: str, style: Docume
     tables = Tables(spark, folder)
     silver, messages = tables.silver, clean_messages(tables.raw("patient_feed"))
     lookup = updates.SilverLookup.scanning(silver)
-    store, patients, concerned = together(
+    numbers = Wanted(messages, "ipp")
+    is_first_run = not files.exists(spark, f"{root}/patients")
+    patients, concerned = together(
         spark,
-        lambda: _started_store(silver, root, style),
-        lambda: _fed_patients(silver.patients, [messages], root),
-        lambda: updates.Concerned(persons_of(messages, silver.crosswalk), lookup.merges),
+        lambda: _fed_patients(silver.patients, [messages], root, numbers),
+        lambda: updates.Concerned(persons_of(numbers.keys.toDF("ipp"), silver.crosswalk), lookup.merges),
     )
+    # Records that this run has just stored need not be cleaned again. Those of an earlier run may be others.
+    records = patients.records(as_of=_STARTING_VERSION) if is_first_run else silver.patients
+    store = _started_store(silver._replace(patients=records), root, style)
     concerned.refresh(store, lookup._replace(patients=patients), style)
     return store
 

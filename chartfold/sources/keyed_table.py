@@ -122,6 +122,13 @@ class KeyedTable:
         ]
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.keys)
 
+    def rows_changed_since(self, version: int) -> DataFrame:
+        """The current rows of ``keys_changed_since``. Nothing written up to that version is read."""
+        steps = [step for step in self._steps() if step.version > version]
+        if steps and steps[0].kind == "snapshot":
+            return self.read(self.keys_changed_since(version))
+        return self._current(steps, lambda snapshot: snapshot.rows, lambda changes: changes)
+
     def _match(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         other = other.select(*[F.col(key).alias(f"_other_{key}") for key in self.keys])
         return rows.join(other, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self.keys], how)

@@ -4,14 +4,17 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from chartfold.operators import persons
 from chartfold.operators.skew import HOT_ROWS_SETTING
-from chartfold.plans import exchange, exchange_sql, streams, streams_sql
+from chartfold.plans import exchange, exchange_sql, streams, streams_sql, updates, updates_sql
 from chartfold.plans.inputs import Tables
 from chartfold.sources import by_key
 from chartfold.sources.by_key import ByKey, Wanted
+from chartfold.sources.keyed_table import KeyedTable
 from chartfold.sources.schemas import Datasets
+from chartfold.sources.tables import small_table
 from chartfold.streaming.feed import DocumentUpserts
 from tests.support import (
     AS_IF_LARGE,
@@ -24,6 +27,7 @@ from tests.support import (
     settings,
     sql_rows,
     task_metrics,
+    tuples,
     write_tables,
 )
 from tests.test_restarts import deliver
@@ -110,3 +114,31 @@ def test_null_and_repeated_rows_give_the_right_search_terms_in_many_ranges(spark
     with settings(spark, {**hotness, **AS_IF_LARGE}):
         index = exchange.fhir_search_index(spark, odd_folder, str(tmp_path))
     assert_same_rows(dicts(index), sql_rows(odd_folder, exchange_sql.SEARCH_TERMS))
+
+
+def test_a_change_set_of_null_repeated_and_hot_numbers_reuses_the_records_it_has_stored(
+    spark, odd_folder, tmp_path, monkeypatch, many_keys, hot_keys
+):
+    read_from = []
+
+    def consolidate(silver):
+        read_from.extend(silver.patients.inputFiles())
+        return persons.consolidate(silver)
+
+    monkeypatch.setattr(updates, "consolidate", consolidate)
+    changes = updates.gold_change_set(spark, odd_folder, str(tmp_path))
+    assert_same_rows(dicts(changes), sql_rows(odd_folder, updates_sql.FEED_CHANGES))
+    assert read_from and all("/fed/patients/" in path for path in read_from)
+
+
+@pytest.mark.parametrize("max_changes", [100, 2], ids=["changes", "newer snapshot"])
+def test_changed_rows_are_read_without_the_older_snapshot(spark, tmp_path, max_changes):
+    schema = "key string, value int"
+    keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], max_changes)
+    keyed.overwrite(small_table(spark, [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)], schema))
+    keyed.upsert(small_table(spark, [("a", 5), ("b", 6), (None, 7)], schema))
+    keyed.upsert(small_table(spark, [("a", 8), ("b", None)], schema), delete_where=F.isnull("value"))
+    changed = keyed.rows_changed_since(1)
+    assert tuples(changed) == [(None, 7), ("a", 8)]
+    assert not any("00000001-snapshot" in path for path in changed.inputFiles())
+    assert keyed.rows_changed_since(keyed.version).isEmpty()
